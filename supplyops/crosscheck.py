@@ -1,0 +1,30 @@
+"""The queries stated a second time, in DuckDB SQL, for tests to compare the Spark jobs with.
+
+Each statement is a file in the ``sql`` folder of its package, named for what it computes. A line
+``-- uses: a, b`` names other statements that it selects from.
+"""
+
+import re
+from collections.abc import Iterable
+from pathlib import Path
+
+LIBRARY = Path(__file__).parent
+
+
+class Statements:
+    """The SQL files below some folders, by name."""
+
+    def __init__(self, roots: Iterable[Path] = (LIBRARY,)):
+        self._texts = {file.stem: file.read_text("utf-8") for root in roots for file in root.glob("*/sql/*.sql")}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
+
+    def __getitem__(self, name: str) -> str:
+        """A statement that needs only the raw tables: all that it uses come first, as a WITH clause."""
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{self._texts[part]})" for part in self._with_used(name))
+        return f"WITH {parts}\nSELECT * FROM {name}"
+
+    def _with_used(self, name: str) -> list[str]:
+        used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)$", self._texts[name], re.MULTILINE)))
+        return list(dict.fromkeys([*(part for other in used for part in self._with_used(other)), name]))

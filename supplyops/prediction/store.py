@@ -1,0 +1,13 @@
+"""Storing a trained model."""
+
+from pyspark.ml import PipelineModel
+
+
+def stored(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model and return it as a later run would load it.
+
+    The loaded model has also shed its training summary, which holds the session and so cannot always
+    be sent to the executors.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
