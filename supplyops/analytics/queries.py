@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyops.analytics import shortages, sketches, suppliers
+from supplyops.analytics import deliveries, orders, shortages, sketches, suppliers
 from supplyops.catalog import open_catalog
 
 
@@ -34,6 +34,23 @@ def supplier_duplicate_groups(spark: SparkSession, data_dir: str, **options) ->
     return suppliers.duplicate_groups(open_catalog(spark, data_dir, **options).raw("suppliers_raw"))
 
 
+def sla_by_promised_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether deliveries keep the days that their priority promises, and not only their own schedule."""
+    return deliveries.promise_keeping(open_catalog(spark, data_dir, **options).stg_shipments)
+
+
+def sla_by_weekday(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """SLA and delivery days by the weekday on which shipments were sent, and on which they arrived."""
+    tables = open_catalog(spark, data_dir, **options)
+    return deliveries.by_weekday(tables.stg_shipments, tables.dim_date)
+
+
+def procurement_spend_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The share of each month's ordered spend that is reported, given that one line stands for an order."""
+    tables = open_catalog(spark, data_dir, **options)
+    return orders.spend_coverage(tables.raw("procurement_raw"), tables.curated_procurement)
+
+
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The median, 90th and 99th percentile of transit days per priority and carrier."""
     return sketches.delivery_percentiles(open_catalog(spark, data_dir, **options).stg_shipments)

@@ -4,35 +4,50 @@ The query functions in each package's ``queries`` module take ``(spark, data_dir
 pass all three to `open_catalog`.
 """
 
-from datetime import date
-from functools import cached_property
+from datetime import date, datetime
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.config import DEFAULT_RUN_DATE
-from supplyops.curation.feed import Feed
+from supplyops.curation.feed import SOURCE_ROW, Feed
 from supplyops.curation.feeds import INVENTORY, PROCUREMENT, SHIPMENTS
+from supplyops.functions.dates import is_within
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import SUPPLIER_KPIS
 from supplyops.lake import Lake
+from supplyops.operators.layout import is_small
+from supplyops.session import run_together
 from supplyops.sources.raw import input_path, read_input
-from supplyops.sources.scratch import shared_root
+from supplyops.sources.scratch import materialize, shared_root
 from supplyops.warehouse import dimensions, facts, staging, summary
 from supplyops.warehouse.snapshot import supplier_history
-from supplyops.warehouse.tables import Warehouse
 
+CURATED_TABLES = ("curated_inventory", "curated_shipments", "curated_procurement")
 STAGING_VIEWS = ("stg_inventory", "stg_shipments", "stg_procurement", "stg_suppliers")
+# What is worth `Catalog.keeping` before the hospital, product and supplier dimensions are all used.
+DIMENSION_SOURCES = ("curated_shipments", "counted_products", "supplier_keys")
+
+_STAGING = {
+    INVENTORY: staging.stage_inventory,
+    SHIPMENTS: staging.stage_shipments,
+    PROCUREMENT: staging.stage_procurement,
+}
 
 
 class Catalog:
-    """Tables as plans over the raw inputs in ``data_dir``. Nothing needs to have been built."""
+    """Tables as plans over the raw inputs in ``data_dir``. Nothing needs to have been built.
+
+    With ``landed_before``, the feeds and the supplier master are seen as they stood at that time.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: date):
+    def __init__(self, spark: SparkSession, data_dir: str, run_date: date, landed_before: datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.run_date = run_date
+        self._landed_before = landed_before
         self._output_name = f"supplyops-output-{uuid4().hex}"
 
     @property
@@ -43,21 +58,58 @@ class Catalog:
     def path(self, name: str) -> str:
         return input_path(self.spark, self.data_dir, name)
 
-    def raw(self, name: str, spread: bool = False) -> DataFrame:
-        return read_input(self.spark, self.path(name), name, spread)
+    def raw(self, name: str) -> DataFrame:
+        rows = read_input(self.spark, self.path(name), name)
+        if self._landed_before and "landed_at" in rows.columns:
+            return rows.where(F.col("landed_at") < self._landed_before)
+        return rows
 
     def curated(self, feed: Feed) -> DataFrame:
-        return feed.curate(self.raw(feed.raw_name, spread=True), self.run_date)
+        return self.model(f"curated_{feed.name}")
+
+    def staged(self, feed: Feed, first: date, last: date = date.max) -> DataFrame:
+        """A feed's staged rows that are dated from ``first`` to ``last``."""
+        return _STAGING[feed](self._curated_period(feed, first, last))
 
     def model(self, name: str) -> DataFrame:
-        """A staging view, dimension, fact or summary by its name."""
+        """Any of the tables below, by its name."""
         return getattr(self, name)
 
     def create_view(self, name: str) -> DataFrame:
-        """Make one of the staging views available to SQL under its name, and return it."""
+        """Make a table available to SQL under its name, and return it."""
         self.model(name).createOrReplaceTempView(name)
         return self.spark.table(name)
 
+    def keeping(self, *names: str) -> "Catalog":
+        """Compute the named tables now, side by side, so that their several readers share the work.
+
+        Call this before using any table that is derived from them.
+        """
+        kept = run_together(self.spark, (partial(self._kept, name) for name in names))
+        vars(self).update(zip(names, kept))
+        return self
+
+    def _kept(self, name: str) -> DataFrame:
+        return materialize(self.model(name))
+
+    def _curated(self, feed: Feed) -> DataFrame:
+        return feed.curate(self.raw(feed.raw_name), self.run_date)
+
+    def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
+        return feed.curate_period(self.raw(feed.raw_name), self.run_date, first, last)
+
+    @cached_property
+    def curated_inventory(self) -> DataFrame:
+        return self._curated(INVENTORY)
+
+    @cached_property
+    def curated_shipments(self) -> DataFrame:
+        return self._curated(SHIPMENTS)
+
+    @cached_property
+    def curated_procurement(self) -> DataFrame:
+        return self._curated(PROCUREMENT)
+
     @cached_property
     def stg_inventory(self) -> DataFrame:
         return staging.stage_inventory(self.curated_inventory)
@@ -68,29 +120,31 @@ class Catalog:
 
     @cached_property
     def stg_procurement(self) -> DataFrame:
-        return staging.stage_procurement(self.curated(PROCUREMENT))
+        return staging.stage_procurement(self.curated_procurement)
 
     @cached_property
     def stg_suppliers(self) -> DataFrame:
         return staging.stage_suppliers(self.raw("suppliers_raw"))
 
-    def stg_inventory_between(self, first: date, last: date) -> DataFrame:
-        """The staged counts of a period. Ids of other dates are left out before deduplication."""
-        counts = INVENTORY.accepted(self.raw(INVENTORY.raw_name, spread=True))
-        survivors = INVENTORY.survivors(counts.where(INVENTORY.key_date.between(first, last)))
-        return staging.stage_inventory(INVENTORY.finished(survivors, self.run_date))
+    @cached_property
+    def positions(self) -> DataFrame:
+        return current_positions(self.stg_inventory, self.run_date)
 
     @cached_property
-    def curated_inventory(self) -> DataFrame:
-        return self.curated(INVENTORY)
+    def counted_products(self) -> DataFrame:
+        return dimensions.counted_products(self.curated_inventory)
 
     @cached_property
-    def curated_shipments(self) -> DataFrame:
-        return self.curated(SHIPMENTS)
+    def shipped_products(self) -> DataFrame:
+        return dimensions.shipped_products(self.curated_shipments)
 
     @cached_property
-    def positions(self) -> DataFrame:
-        return current_positions(self.stg_inventory, self.run_date)
+    def supplier_snapshot(self) -> DataFrame:
+        return supplier_history(self.raw("suppliers_raw"))
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dimensions.date_dimension(self.spark)
 
     @cached_property
     def dim_hospital(self) -> DataFrame:
@@ -98,23 +152,40 @@ class Catalog:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.product_dimension(self.curated_inventory, self.curated_shipments)
+        return dimensions.product_dimension(self.counted_products, self.shipped_products)
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
-        return dimensions.supplier_dimension(supplier_history(self.raw("suppliers_raw")))
+        return dimensions.supplier_dimension(self.supplier_snapshot)
+
+    @cached_property
+    def hospital_keys(self) -> DataFrame:
+        return self.dim_hospital.where("is_active").select("hospital_id", "hospital_key")
+
+    @cached_property
+    def supplier_keys(self) -> DataFrame:
+        return dimensions.current_suppliers(self.dim_supplier).select("supplier_id", "supplier_key")
+
+    @cached_property
+    def product_keys(self) -> DataFrame:
+        return self.dim_product.select("product_id", "product_key")
+
+    @cached_property
+    def product_name_keys(self) -> DataFrame:
+        return dimensions.products_by_name(self.dim_product).select("product_name", "product_key")
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return facts.inventory_fact(self.stg_inventory, self.dim_hospital, self.dim_supplier)
+        return facts.inventory_fact(self.stg_inventory, self.hospital_keys, self.supplier_keys)
 
     @cached_property
     def fact_shipments(self) -> DataFrame:
-        return facts.shipment_fact(self.stg_shipments, self.dim_hospital, self.dim_supplier, self.dim_product)
+        return facts.shipment_fact(self.stg_shipments, self.hospital_keys, self.supplier_keys, self.product_name_keys)
 
     @cached_property
     def fact_procurement(self) -> DataFrame:
-        return facts.procurement_fact(self.stg_procurement, self.dim_hospital, self.dim_supplier, self.dim_product)
+        staged = self.stg_procurement
+        return facts.procurement_fact(staged, self.hospital_keys, self.supplier_keys, self.product_name_keys)
 
     @cached_property
     def operational_summary(self) -> DataFrame:
@@ -123,65 +194,62 @@ class Catalog:
     @cached_property
     def inventory_by_hospital(self) -> DataFrame:
         """The inventory fact, for readers that need no key but the hospital's."""
-        return facts.with_hospital_key(self.stg_inventory, self.dim_hospital)
+        return facts.with_keys(self.stg_inventory, self.hospital_keys)
 
     @cached_property
     def shipments_by_hospital(self) -> DataFrame:
         """The shipment fact, for readers that need no key but the hospital's."""
-        return facts.with_hospital_key(self.stg_shipments, self.dim_hospital)
+        return facts.with_keys(self.stg_shipments, self.hospital_keys)
 
     @cached_property
     def supplier_scores(self) -> DataFrame:
         return SUPPLIER_KPIS.compute(self.curated_shipments, self.run_date)
 
 
+def _stored(model: str) -> cached_property:
+    return cached_property(lambda catalog: catalog.warehouse.table(model).read())
+
+
 class StoredCatalog(Catalog):
     """The same tables, read from the output of a nightly run. This is how reports run in production."""
 
-    def __init__(self, data_dir: str, run_date: date, lake: Lake, warehouse: Warehouse):
+    supplier_snapshot = _stored("supplier_snapshot")
+    dim_date = _stored("dim_date")
+    dim_hospital = _stored("dim_hospital")
+    dim_product = _stored("dim_product")
+    dim_supplier = _stored("dim_supplier")
+    fact_inventory = _stored("fact_inventory")
+    fact_shipments = _stored("fact_shipments")
+    fact_procurement = _stored("fact_procurement")
+    operational_summary = _stored("operational_summary")
+    inventory_by_hospital = _stored("fact_inventory")
+    shipments_by_hospital = _stored("fact_shipments")
+
+    def __init__(self, data_dir: str, run_date: date, lake: Lake):
         super().__init__(lake.spark, data_dir, run_date)
         self.lake = lake
-        self.warehouse = warehouse
-
-    def curated(self, feed: Feed) -> DataFrame:
-        return self.lake.curated(feed).read()
-
-    def model(self, name: str) -> DataFrame:
-        return super().model(name) if name in STAGING_VIEWS else self.warehouse.table(name).read()
-
-    def stg_inventory_between(self, first: date, last: date) -> DataFrame:
-        return self.stg_inventory.where(F.col("record_date").between(first, last))
-
-    @cached_property
-    def dim_hospital(self) -> DataFrame:
-        return self.model("dim_hospital")
-
-    @cached_property
-    def dim_product(self) -> DataFrame:
-        return self.model("dim_product")
+        self.warehouse = lake.warehouse
 
     @cached_property
-    def dim_supplier(self) -> DataFrame:
-        return self.model("dim_supplier")
+    def supplier_scores(self) -> DataFrame:
+        return self.lake.kpis(SUPPLIER_KPIS.name, self.run_date).read()
 
-    @cached_property
-    def inventory_by_hospital(self) -> DataFrame:
-        return self.model("fact_inventory")
+    def _kept(self, name: str) -> DataFrame:
+        """Stored tables need no copy, except a curated one so small that opening its many files is the work."""
+        rows = self.model(name)
+        if name in CURATED_TABLES and is_small(rows):
+            return materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism))
+        return rows
 
-    @cached_property
-    def shipments_by_hospital(self) -> DataFrame:
-        return self.model("fact_shipments")
+    def _curated(self, feed: Feed) -> DataFrame:
+        return self.lake.curated(feed).read().drop(SOURCE_ROW)
 
-    @cached_property
-    def supplier_scores(self) -> DataFrame:
-        return self.lake.kpis(SUPPLIER_KPIS.name, self.run_date).read()
+    def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
+        return self.curated(feed).where(is_within(feed.date_column, first, last))
 
 
 def open_catalog(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, lake: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, lake: Lake | None = None
 ) -> Catalog:
-    """The tables for a run date: those stored under ``lake`` if it is given, else derived ones."""
-    if lake is None:
-        return Catalog(spark, data_dir, run_date)
-    stored = Lake(spark, lake)
-    return StoredCatalog(data_dir, run_date, stored, stored.warehouse)
+    """The tables for a run date: those stored in ``lake`` if it is given, else derived ones."""
+    return Catalog(spark, data_dir, run_date) if lake is None else StoredCatalog(data_dir, run_date, lake)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.curation.feed import Feed
@@ -36,7 +36,7 @@ class LoadCounts(NamedTuple):
 
 def count_outcomes(feed: Feed, raw: DataFrame) -> DataFrame:
     """One row of `LoadCounts` for a feed, without curating it: only the keys are shuffled."""
-    accepted_key = F.when(feed.is_accepted, feed.identity[feed.key]).alias("key")
+    accepted_key = F.when(feed.is_accepted, feed.key_value).alias("key")
     per_key = raw.groupBy(accepted_key).count()
     return per_key.agg(
         F.zeroifnull(F.sum("count")).alias("raw_count"),
@@ -91,3 +91,24 @@ class LoadAudit:
 
     def _folder(self, feed: Feed, run_date: date) -> str:
         return f"{self.path}/run_date={run_date.isoformat()}/entity={feed.name}"
+
+
+def rejection_summary(feed: Feed, raw: DataFrame) -> DataFrame:
+    """For each of a feed's reasons: the rows quarantined under it, and all rows that break it.
+
+    A row is quarantined under its first reason only, so the second count says what repairing a source
+    would really have to cover.
+    """
+
+    def tally(reason: str, broken: Column) -> Column:
+        return F.struct(
+            F.lit(reason).alias("quarantine_reason"),
+            F.count_if(F.col("quarantine_reason") == reason).alias("quarantined_count"),
+            F.count_if(broken).alias("violation_count"),
+            F.min(F.when(broken, F.col("landed_at"))).alias("first_landed_at"),
+            F.max(F.when(broken, F.col("landed_at"))).alias("last_landed_at"),
+        )
+
+    verdicts = feed.rejected(raw).withColumns(feed.rejections)
+    tallies = verdicts.agg(F.array(*(tally(reason, F.col(reason)) for reason in feed.rejections)).alias("tallies"))
+    return tallies.select(F.lit(feed.name).alias("entity"), F.inline("tallies"))

@@ -2,6 +2,7 @@
 
 import operator
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, reduce
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.functions.cases import first_match
+from supplyops.functions.dates import is_within
 from supplyops.operators.dedup import keep_first, smallest_row
+from supplyops.operators.layout import spread
 from supplyops.schemas import RAW_SCHEMAS
 
-# The raw row behind a curated row. A table that keeps it can later be merged with more raw rows.
+# Raw columns of the row behind a curated row. With them it can later compete with more raw rows.
 SOURCE_ROW = "source_row"
 
 
@@ -28,7 +31,8 @@ class Feed(ABC):
     key: str
     schema: StructType
     partition_by: tuple[str, str]
-    stores_source_row = False
+    # The raw columns that the nightly table keeps in its `SOURCE_ROW`.
+    traced_columns: tuple[str, ...] = ()
 
     @property
     @abstractmethod
@@ -37,8 +41,13 @@ class Feed(ABC):
 
     @property
     @abstractmethod
-    def identity(self) -> dict[str, Column]:
-        """The key, and whatever `preference` needs, under names that no raw column has."""
+    def key_value(self) -> Column:
+        """The key of a raw row."""
+
+    @property
+    @abstractmethod
+    def ranking_dates(self) -> dict[str, Column]:
+        """The dates that `preference` needs, under names that no raw column has."""
 
     @property
     @abstractmethod
@@ -51,8 +60,8 @@ class Feed(ABC):
         """The curated columns, in steps that may each use the steps before."""
 
     @property
-    def key_date(self) -> Column | None:
-        """The only business date that rows with this key can have, if the key fixes one."""
+    def key_day(self) -> Column | None:
+        """If the key fixes the business date: the only one that a raw row's key allows, as yyyyMMdd."""
         return None
 
     @property
@@ -82,11 +91,11 @@ class Feed(ABC):
         return failing.withColumn("quarantine_reason", first_match(self.rejections))
 
     def identified(self, raw: DataFrame) -> DataFrame:
-        """Raw rows with their key."""
-        return raw.withColumns(self.identity)
+        """Raw rows with their key and the dates by which they are ranked."""
+        return spread(raw.withColumn(self.key, self.key_value), self.key).withColumns(self.ranking_dates)
 
     def accepted(self, raw: DataFrame) -> DataFrame:
-        """The raw rows that pass validation, with their key."""
+        """The raw rows that pass validation, `identified`."""
         return self.identified(raw.where(self.is_accepted))
 
     def survivors(self, identified: DataFrame) -> DataFrame:
@@ -97,35 +106,38 @@ class Feed(ABC):
         """Rows with every curated column added, or put in place of the raw column of its name."""
         return reduce(lambda rows, step: rows.withColumns(step), self.derivations, identified)
 
-    def finished(self, survivors: DataFrame, run_date: date, keep_source: bool = False) -> DataFrame:
-        """Surviving raw rows as curated rows, stamped with the run that wrote them."""
-        stamps = (
-            F.lit(run_date.isoformat()).alias("etl_run_date"),
-            F.lit(self.job_name).alias("etl_job_name"),
-            F.current_timestamp().alias("etl_load_ts"),
-        )
-        if not keep_source:
-            return self.derived(survivors).select(*self._curated_columns, *stamps)
-        traced = survivors.withColumn(SOURCE_ROW, self._raw_row)
-        return self.derived(traced).select(*self._curated_columns, *stamps, SOURCE_ROW)
-
-    def curate(self, raw: DataFrame, run_date: date, keep_source: bool = False) -> DataFrame:
+    def finished(self, survivors: DataFrame, run_date: date, traced: Sequence[str] = ()) -> DataFrame:
+        """Surviving raw rows as curated rows, stamped with the run, and with ``traced`` raw columns."""
+        columns = [
+            *self.schema.names,
+            f"'{run_date.isoformat()}' AS etl_run_date",
+            f"'{self.job_name}' AS etl_job_name",
+            "current_timestamp() AS etl_load_ts",
+        ]
+        if traced:
+            survivors = survivors.withColumn(SOURCE_ROW, F.struct(*traced))
+            columns.append(SOURCE_ROW)
+        return self.derived(survivors).selectExpr(*columns)
+
+    def curate(self, raw: DataFrame, run_date: date, traced: Sequence[str] = ()) -> DataFrame:
         """The curated table for some raw rows."""
-        return self.finished(self.survivors(self.accepted(raw)), run_date, keep_source)
+        return self.finished(self.survivors(self.accepted(raw)), run_date, traced)
 
-    def source_rows(self, curated: DataFrame) -> DataFrame:
-        """The raw rows, with their key, behind curated rows that kept them."""
-        return self.identified(curated.select(f"{SOURCE_ROW}.*"))
+    def curate_period(self, raw: DataFrame, run_date: date, first: date, last: date) -> DataFrame:
+        """The rows of `curate` that are dated from ``first`` to ``last``.
+
+        Where the key fixes the date, the keys of all other dates are left out before the shuffle.
+        """
+        if self.key_day is not None:
+            raw = raw.where(self.key_day.between(day_digits(first), day_digits(last)))
+        return self.curate(raw, run_date).where(is_within(self.date_column, first, last))
 
     @cached_property
     def _survivor_order(self) -> list[Column]:
         fields = [name for name in self.raw_schema.names if name != "landed_at"]
         return [self.preference, F.desc("landed_at"), *smallest_row(fields)]
 
-    @cached_property
-    def _curated_columns(self) -> list[Column]:
-        return [F.col(name) for name in self.schema.names]
 
-    @cached_property
-    def _raw_row(self) -> Column:
-        return F.struct(*self.raw_schema.names)
+def day_digits(day: date) -> str:
+    """A day in the form of `Feed.key_day`."""
+    return day.isoformat().replace("-", "")

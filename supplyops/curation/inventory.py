@@ -37,11 +37,20 @@ class InventoryFeed(Feed):
         }
 
     @cached_property
-    def identity(self) -> dict[str, Column]:
+    def key_value(self) -> Column:
         # The id keeps the date as it was spelled, so 2024-01-05 and 01/05/2024 give different ids.
-        id_parts = clean_upper("item_id"), clean_upper("hospital_id"), F.replace("record_date", F.lit("-"))
+        return F.concat_ws("-", clean_upper("item_id"), clean_upper("hospital_id"), _spelled_date())
+
+    @cached_property
+    def key_day(self) -> Column:
+        """Read from the end of the id. A count with that id has this date, or an unreadable one."""
+        ending = F.coalesce(_spelled_date(), F.substring_index(clean_upper("hospital_id"), "-", -1))
+        year_first = F.concat(ending.substr(7, 4), ending.substr(1, 2), ending.substr(4, 2))
+        return F.when(ending.contains("/"), year_first).otherwise(ending)
+
+    @cached_property
+    def ranking_dates(self) -> dict[str, Column]:
         return {
-            "inventory_id": F.concat_ws("-", *id_parts),
             "counted_on": parse_date(F.col("record_date"), config.INVENTORY_DATE_FORMATS),
             "last_restocked_dt": parse_date(F.col("last_restocked_date"), config.INVENTORY_DATE_FORMATS),
         }
@@ -50,13 +59,6 @@ class InventoryFeed(Feed):
     def preference(self) -> Column:
         return F.datediff("counted_on", "last_restocked_dt").asc_nulls_last()
 
-    @cached_property
-    def key_date(self) -> Column:
-        """The date that ends the id. A count with that id has this date, or an unreadable one."""
-        ending = F.substring_index("inventory_id", "-", -1)
-        spelled = F.regexp_replace(ending, r"^(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-        return parse_date(spelled, config.INVENTORY_DATE_FORMATS)
-
     @cached_property
     def derivations(self) -> list[dict[str, Column]]:
         standardised = {
@@ -83,3 +85,7 @@ class InventoryFeed(Feed):
             "restock_urgency_score": mapped(status, config.RESTOCK_URGENCY),
         }
         return [standardised, position, urgency]
+
+
+def _spelled_date() -> Column:
+    return F.replace("record_date", F.lit("-"))

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.config import SHIPMENT_DATE_FORMATS
+from supplyops.curation.feed import SOURCE_ROW, day_digits
 from supplyops.curation.feeds import INVENTORY
 from supplyops.curation.shipments import ShipmentFeed
 from supplyops.functions.dates import is_among
 from supplyops.lake import Lake
 from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.spines import distinct_days
 from supplyops.sources.scratch import scratch_tables
 
 
-def refresh_inventory_dates(
-    lake: Lake, earlier: DataFrame, arrivals: DataFrame, run_date: date
-) -> list[date | None]:
+def refresh_inventory_dates(lake: Lake, earlier: DataFrame, arrivals: DataFrame, run_date: date) -> list[date | None]:
     """Fold newly landed stock counts into the curated table, rewriting only the dates they affect.
 
     ``earlier`` are the raw rows that the table was built from. A date is affected if any accepted
@@ -26,11 +26,11 @@ def refresh_inventory_dates(
     counts = INVENTORY.accepted(earlier.unionByName(arrivals))
     with scratch_tables(lake.spark) as keep:
         new_ids = keep(INVENTORY.accepted(arrivals).select("inventory_id").distinct())
-        days = _distinct_days(having_keys(counts, new_ids).select("counted_on"))
+        days = distinct_days(having_keys(counts, new_ids), "counted_on")
         if not days:
             return days
         # An id fixes its date, so the ids of all other dates are left out before the shuffle.
-        on_those_days = is_among(INVENTORY.key_date, days)
+        on_those_days = INVENTORY.key_day.isin([day_digits(day) for day in days if day])
         contenders = counts.where(on_those_days)
         if None in days:
             undated_ids = keep(counts.where(F.isnull("counted_on")).select("inventory_id").distinct())
@@ -40,32 +40,24 @@ def refresh_inventory_dates(
     return days
 
 
-def replay_shipment_quarantine(
-    lake: Lake, run_date: date, date_formats: Sequence[str] = SHIPMENT_DATE_FORMATS
-) -> None:
+def replay_shipment_quarantine(lake: Lake, run_date: date, date_formats: Sequence[str] = SHIPMENT_DATE_FORMATS) -> None:
     """Validate a run's quarantined shipments again with more date formats, and merge those that pass.
 
     A recovered line competes with the stored shipment of its id exactly as it would have during
-    curation. The quarantine is rewritten last, so a stopped replay can be run again.
+    curation. The quarantine is rewritten last, so no line leaves it before the table holds the outcome.
     """
     feed = ShipmentFeed(date_formats)
     table, quarantine = lake.curated(feed), lake.quarantine(feed, run_date)
     stored, held = table.read(), quarantine.read().drop("quarantine_reason")
     with scratch_tables(lake.spark) as keep:
-        recovered = keep(feed.survivors(feed.accepted(held)))
-        rivals = keep(having_keys(stored, recovered.select(feed.key)))
-        contenders = recovered.withColumn("_recovered", F.lit(True)).unionByName(
-            feed.source_rows(rivals), allowMissingColumns=True
-        )
-        winners = keep(feed.finished(feed.survivors(contenders).where("_recovered"), run_date, True))
+        recovered = keep(feed.survivors(feed.accepted(held)).withColumn("_recovered", F.lit(True)))
+        standing = stored.select(feed.key, *feed.ranking_dates, f"{SOURCE_ROW}.*", "ship_date")
+        rivals = keep(having_keys(standing, recovered.select(feed.key)))
+        contenders = recovered.unionByName(rivals.drop("ship_date"), allowMissingColumns=True)
+        winners = keep(feed.finished(feed.survivors(contenders).where("_recovered"), run_date, feed.traced_columns))
         winner_ids = winners.select(feed.key)
-        days = _distinct_days(winners.unionByName(having_keys(rivals, winner_ids)).select("ship_date"))
-        if days:
+        moved = winners.unionByName(having_keys(rivals, winner_ids), allowMissingColumns=True)
+        if days := distinct_days(moved, "ship_date"):
             unchanged = lacking_keys(stored.where(is_among(F.col("ship_date"), days)), winner_ids)
             table.replace_days(unchanged.unionByName(winners), days)
         quarantine.replace(keep(feed.rejected(held)))
-
-
-def _distinct_days(days: DataFrame) -> list[date | None]:
-    """The distinct values of a date column, of which there are no more than days in the calendar."""
-    return [row[0] for row in days.distinct().collect()]

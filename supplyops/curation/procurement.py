@@ -40,11 +40,12 @@ class ProcurementFeed(Feed):
         }
 
     @cached_property
-    def identity(self) -> dict[str, Column]:
-        return {
-            "purchase_order_id": prefixed("PO-", F.col("order_id")),
-            "order_date": parse_date(F.col("order_date_dateorders"), config.PROCUREMENT_DATE_FORMATS),
-        }
+    def key_value(self) -> Column:
+        return prefixed("PO-", F.col("order_id"))
+
+    @cached_property
+    def ranking_dates(self) -> dict[str, Column]:
+        return {"order_date": parse_date(F.col("order_date_dateorders"), config.PROCUREMENT_DATE_FORMATS)}
 
     @cached_property
     def preference(self) -> Column:

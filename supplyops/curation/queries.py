@@ -1,14 +1,14 @@
 """The curation jobs as queries. Each runs into a new lake and returns what it stored there."""
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.catalog import Catalog, open_catalog
 from supplyops.curation import crosswalks
-from supplyops.curation.audit import count_outcomes
+from supplyops.curation.audit import count_outcomes, rejection_summary
 from supplyops.curation.feed import SOURCE_ROW, Feed
 from supplyops.curation.feeds import FEEDS, INVENTORY, PROCUREMENT, SHIPMENTS
 from supplyops.curation.job import run_curation
@@ -56,6 +56,12 @@ def load_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return audit.read().drop("error_message", "created_at")
 
 
+def quarantine_reason_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How many rows each validation rule quarantines, how many break it, and since when."""
+    tables = open_catalog(spark, data_dir, **options)
+    return reduce(DataFrame.unionByName, (rejection_summary(feed, tables.raw(feed.raw_name)) for feed in FEEDS))
+
+
 def supplier_id_crosswalk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each vendor and department spelling with its supplier id, and where ids split or collide."""
     tables = open_catalog(spark, data_dir, **options)
@@ -74,7 +80,7 @@ def curated_partition_refresh(spark: SparkSession, data_dir: str, **options) ->
     Returns each stored partition with the run date it carries, which shows what was rewritten.
     """
     tables = open_catalog(spark, data_dir, **options)
-    raw, curated = tables.raw(INVENTORY.raw_name, spread=True), tables.output.curated(INVENTORY)
+    raw, curated = tables.raw(INVENTORY.raw_name), tables.output.curated(INVENTORY)
     last_week = tables.run_date - timedelta(weeks=1)
     had_landed = F.col("landed_at") < run_time(last_week)
     curated.replace(INVENTORY.curate(raw.where(had_landed), last_week))
@@ -108,7 +114,8 @@ def shipment_quarantine_replay(spark: SparkSession, data_dir: str, **options) ->
         "shipment_cost",
     )
     merged = tables.output.curated(SHIPMENTS).read().select(*shown, f"{SOURCE_ROW}.*")
-    return merged.select(*shown, (~SHIPMENTS.is_accepted).alias("is_recovered"))
+    was_rejected = SHIPMENTS.rejections["INVALID_SHIP_DATE"] | SHIPMENTS.rejections["INVALID_SCHED_DATE"]
+    return merged.select(*shown, was_rejected.alias("is_recovered"))
 
 
 def _curate(tables: Catalog, feed: Feed) -> DataFrame:

@@ -12,7 +12,9 @@ from supplyops.functions.cases import first_match, mapped
 from supplyops.functions.dates import parse_date
 from supplyops.functions.keys import hospital_id_of, supplier_id_of
 from supplyops.functions.text import clean_upper, says_true
-from supplyops.schemas import CURATED_SHIPMENTS
+from supplyops.schemas import CURATED_SHIPMENTS, SHIPMENT_FIELDS
+
+_FIELDS = SHIPMENT_FIELDS.names
 
 # Curated columns and the raw columns they come from.
 _TEXTS = {
@@ -39,7 +41,9 @@ class ShipmentFeed(Feed):
     key = "shipment_id"
     schema = CURATED_SHIPMENTS
     partition_by = ("ship_date", "priority")
-    stores_source_row = True
+    # A line recovered from the quarantine spells its ship or scheduled date unlike any stored one, so
+    # a tie between the two is always settled by the columns up to those.
+    traced_columns = (*_FIELDS[: _FIELDS.index("scheduled_delivery_date") + 1], "landed_at")
 
     def __init__(self, valid_date_formats: Sequence[str] = config.SHIPMENT_VALID_DATE_FORMATS):
         self._valid_date_formats = valid_date_formats
@@ -54,8 +58,12 @@ class ShipmentFeed(Feed):
         }
 
     @cached_property
-    def identity(self) -> dict[str, Column]:
-        return {"shipment_id": F.col("id"), "actual_delivery_date": _day("delivered_to_client_date")}
+    def key_value(self) -> Column:
+        return F.col("id")
+
+    @cached_property
+    def ranking_dates(self) -> dict[str, Column]:
+        return {"actual_delivery_date": _day("delivered_to_client_date")}
 
     @cached_property
     def preference(self) -> Column:

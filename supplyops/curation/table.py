@@ -29,8 +29,8 @@ class CuratedTable:
 
     @cached_property
     def schema(self) -> StructType:
-        source = {SOURCE_ROW: self.feed.raw_schema} if self.feed.stores_source_row else {}
-        return schema_of(self.feed.schema, LOAD_STAMPS, **source)
+        traced = StructType([self.feed.raw_schema[name] for name in self.feed.traced_columns])
+        return schema_of(self.feed.schema, LOAD_STAMPS, **({SOURCE_ROW: traced} if traced else {}))
 
     @cached_property
     def files(self) -> ParquetTable:

@@ -56,11 +56,7 @@ def sliced(cards: DataFrame, month: date | None = None, region: str | None = Non
 def monthly_trend(inventory: DataFrame, shipments: DataFrame, first_month: date, months: int) -> DataFrame:
     """Fill rate and shipment SLA for consecutive months, including any without data."""
     stock = inventory.groupBy(month_start("record_date").alias("month_start")).agg(*measures.stock_counts())
-    deliveries = (
-        shipments.where(F.col("ship_date") >= first_month)
-        .groupBy(month_start("ship_date").alias("month_start"))
-        .agg(*measures.delivery_counts())
-    )
+    deliveries = shipments.groupBy(month_start("ship_date").alias("month_start")).agg(*measures.delivery_counts())
     return (
         month_spine(inventory.sparkSession, first_month, months, "month_start")
         .join(stock, "month_start", "left")

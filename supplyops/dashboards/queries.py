@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.catalog import open_catalog
+from supplyops.curation.feeds import INVENTORY, SHIPMENTS
 from supplyops.dashboards import executive, inventory, logistics, security, suppliers
 from supplyops.functions.dates import months_before
 
@@ -23,7 +24,8 @@ def executive_six_month_trend(spark: SparkSession, data_dir: str, **options) ->
     tables = open_catalog(spark, data_dir, **options)
     first = months_before(tables.run_date, TREND_MONTHS - 1)
     last = months_before(tables.run_date, -1) - timedelta(days=1)
-    return executive.monthly_trend(tables.stg_inventory_between(first, last), tables.stg_shipments, first, TREND_MONTHS)
+    counts, shipments = (tables.staged(feed, first, last) for feed in (INVENTORY, SHIPMENTS))
+    return executive.monthly_trend(counts, shipments, first, TREND_MONTHS)
 
 
 def inventory_value_by_category(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -45,7 +47,7 @@ def daily_fill_rate_trend(spark: SparkSession, data_dir: str, **options) -> Data
     """Fill rate and stockout rate on each of the 30 days up to the run date."""
     tables = open_catalog(spark, data_dir, **options)
     period = tables.run_date - timedelta(days=TREND_DAYS - 1), tables.run_date
-    return inventory.daily_fill_rate(tables.stg_inventory_between(*period), *period)
+    return inventory.daily_fill_rate(tables.staged(INVENTORY, *period), *period)
 
 
 def critical_shortage_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

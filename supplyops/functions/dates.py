@@ -10,17 +10,19 @@ from supplyops.config import NIGHTLY_RUN_HOUR
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-
-# The exact shape of each numeric date format. Testing the shape and casting is about twice as fast
-# as the pattern parser, which throws an exception internally for every value in another format.
-_YEAR = r"((?!0000)\d{4})"
-_ISO_FORMAT, _ISO_SHAPE = "yyyy-MM-dd", rf"^{_YEAR}-\d\d-\d\d\z"
-_MONTH_FIRST_SHAPES = {
-    "MM/dd/yyyy": rf"^(\d\d)/(\d\d)/{_YEAR}\z",
-    "M/d/yyyy": rf"^(\d\d?)/(\d\d?)/{_YEAR}\z",
-    "M/d/yyyy H:mm": rf"^(\d\d?)/(\d\d?)/{_YEAR} (?:[01]?\d|2[0-3]):[0-5]\d\z",
+_EPOCH = date(1970, 1, 1)
+
+# The exact shape of each date format. Testing the shape and casting is several times as fast as the
+# pattern parser, which throws an exception internally for every value in another format.
+_YEAR = r"(?!0000)\d{4}"
+_SHAPES = {
+    "yyyy-MM-dd": rf"^{_YEAR}-\d\d-\d\d\z",
+    "yyyyMMdd": rf"^{_YEAR}\d{{4}}\z",
+    "MM/dd/yyyy": rf"^\d\d/\d\d/{_YEAR}\z",
+    "M/d/yyyy": rf"^\d\d?/\d\d?/{_YEAR}\z",
+    "M/d/yyyy H:mm": rf"^\d\d?/\d\d?/{_YEAR} (?:[01]?\d|2[0-3]):[0-5]\d\z",
+    "d-MMM-yy": r"^\d\d?-[A-Za-z]{3}-\d\d\z",
 }
-_MONTH_NAME_FORMAT, _MONTH_NAME_SHAPE = "d-MMM-yy", r"^\d\d?-[A-Za-z]{3}-\d\d\z"
 
 
 def parse_date(text: Column, formats: Sequence[str]) -> Column:
@@ -29,12 +31,14 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
 
 
 def _parse_as(text: Column, date_format: str) -> Column:
-    if date_format == _ISO_FORMAT:
-        return F.when(text.rlike(_ISO_SHAPE), text.try_cast("date"))
-    if shape := _MONTH_FIRST_SHAPES.get(date_format):
-        return F.when(text.rlike(shape), F.regexp_replace(text, shape, "$3-$1-$2").try_cast("date"))
-    parsed = F.try_to_date(text, date_format)
-    return F.when(text.rlike(_MONTH_NAME_SHAPE), parsed) if date_format == _MONTH_NAME_FORMAT else parsed
+    if date_format not in _SHAPES:
+        return F.try_to_date(text, date_format)
+    if "/" in date_format:
+        year, month_and_day = F.substring_index(text, "/", -1).substr(1, 4), F.substring_index(text, "/", 2)
+        day = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-"))).try_cast("date")
+    else:
+        day = text.try_cast("date") if date_format == "yyyy-MM-dd" else F.try_to_date(text, date_format)
+    return F.when(text.rlike(_SHAPES[date_format]), day)
 
 
 def month_start(day: Column | str) -> Column:
@@ -49,10 +53,15 @@ def date_number(day: Column | str) -> Column:
 
 def is_among(day: Column, days: Collection[date | None]) -> Column:
     """Whether a day is one of ``days``, in which None stands for undated. Never null."""
-    listed = day.isNotNull() & day.isin([known for known in days if known is not None])
+    listed = day.isNotNull() & F.unix_date(day).isin([(known - _EPOCH).days for known in days if known])
     return listed | day.isNull() if None in days else listed
 
 
+def is_within(day: str, first: date, last: date) -> Column:
+    """Whether a day lies from ``first`` to ``last``. As text, mistyped years such as 0024 reach Spark intact."""
+    return F.col(day).between(*(F.lit(limit.isoformat()).cast("date") for limit in (first, last)))
+
+
 def utc_midnight(day: Column | str) -> Column:
     """The instant at which a day starts in UTC."""
     return F.timestamp_micros(F.unix_date(day) * MICROS_PER_DAY)
@@ -66,7 +75,7 @@ def utc_date(instant: Column | str, shift_micros: int = 0) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """An instant as "yyyy-MM-dd HH:mm:ss" in UTC, with a fraction only if it has one."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    epoch = F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
 
 

@@ -30,13 +30,13 @@ def procurement_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def inventory_turnover(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How often each category's stock turns over in a month."""
-    tables = open_catalog(spark, data_dir, **options)
+    tables = _with_products(open_catalog(spark, data_dir, **options))
     return targets.turnover(tables.stg_inventory, tables.stg_shipments, tables.dim_product)
 
 
 def critical_shortage_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shortages per day and hospital, and whether any life-critical product was among them."""
-    tables = open_catalog(spark, data_dir, **options)
+    tables = _with_products(open_catalog(spark, data_dir, **options))
     return targets.critical_shortages(tables.stg_inventory, tables.dim_product)
 
 
@@ -60,3 +60,8 @@ def kpi_target_evaluation(spark: SparkSession, data_dir: str, **options) -> Data
 
 def _publish(tables: Catalog, kpis: KpiTable) -> DataFrame:
     return publish_kpi_table(kpis, tables.curated(kpis.feed), tables.output, tables.run_date)
+
+
+def _with_products(tables: Catalog) -> Catalog:
+    """Curate each feed once, for both the product dimension and the rows that look it up."""
+    return tables.keeping("curated_inventory", "curated_shipments").keeping("counted_products", "shipped_products")

@@ -14,10 +14,14 @@ from supplyops.warehouse.tables import Warehouse
 
 @dataclass(frozen=True)
 class Lake:
-    """The output location of the jobs. A table that is kept per run date has a folder per date."""
+    """The output location of the jobs. A table that is kept per run date has a folder per date.
+
+    The warehouse lies below ``root`` too, unless ``warehouse_root`` puts it elsewhere.
+    """
 
     spark: SparkSession
     root: str
+    warehouse_root: str | None = None
 
     def curated(self, feed: Feed) -> CuratedTable:
         return CuratedTable(self.spark, f"{self.root}/curated/{feed.name}", feed)
@@ -42,6 +46,10 @@ class Lake:
     def run_log(self, run_date: date) -> ParquetTable:
         return self._dated("audit/daily_run", run_date)
 
+    def live_path(self, name: str) -> str:
+        """The folder of a stream, or of a table that follows one."""
+        return f"{self.root}/live/{name}"
+
     def model_path(self, name: str, trained_before: date) -> str:
         return f"{self.root}/models/{name}/trained_before={trained_before.isoformat()}"
 
@@ -51,7 +59,7 @@ class Lake:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.root}/warehouse")
+        return Warehouse(self.spark, self.warehouse_root or f"{self.root}/warehouse")
 
     def _dated(self, folder: str, run_date: date) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{folder}/run_date={run_date.isoformat()}")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.operators.layout import fits_broadcast
+from supplyops.operators.layout import fits_broadcast, is_stored
 from supplyops.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def measured(lookup: DataFrame) -> DataFrame:
     first. If it really is too large, it then has a shuffle of its own, without which adaptive
     execution cannot split a hot key of the other side.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+    return lookup if is_stored(lookup) or fits_broadcast(lookup) else materialize(lookup)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

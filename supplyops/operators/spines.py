@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,11 @@ def month_spine(spark: SparkSession, first: date, months: int, name: str) -> Dat
     return offsets.select(F.add_months(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The distinct values of a date, of which there are no more than days in the calendar."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A short list of labels or settings as a DataFrame. Through Arrow, it needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -5,13 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyops.catalog import Catalog, StoredCatalog, open_catalog
+from supplyops.catalog import CURATED_TABLES, Catalog, StoredCatalog, open_catalog
 from supplyops.curation.feeds import FEEDS
 from supplyops.curation.job import run_curation
 from supplyops.kpis.job import publish_kpis
-from supplyops.lake import Lake
 from supplyops.plans.daily_run import DailyRun, RunFailed
-from supplyops.plans.export import export_curated
+from supplyops.plans.export import column_overflows, export_curated
 from supplyops.plans.warehouse_build import build_warehouse
 from supplyops.session import run_together
 from supplyops.sources.jdbc import Database
@@ -21,16 +20,13 @@ log = logging.getLogger(__name__)
 
 def kpi_aggregation_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Curate the feeds and publish the four KPI tables; one row per table with its size and amount."""
-    tables = open_catalog(spark, data_dir, **options)
-    lake = _curated_lake(tables)
-    return publish_kpis(lake, lake, tables.run_date)
+    curated = _after_curation(open_catalog(spark, data_dir, **options))
+    return publish_kpis(curated, curated.lake)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Curate the feeds and build the warehouse from empty; one row per model with its layer and size."""
-    tables = open_catalog(spark, data_dir, **options)
-    lake = _curated_lake(tables)
-    return build_warehouse(StoredCatalog(data_dir, tables.run_date, lake, lake.warehouse))
+    return build_warehouse(_after_curation(open_catalog(spark, data_dir, **options)).keeping(*CURATED_TABLES))
 
 
 def daily_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -40,18 +36,24 @@ def daily_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         tasks = DailyRun(data_dir, tables.output, tables.run_date).run()
     except RunFailed as failure:
         log.warning("%s", failure)
-        tasks = failure.tasks
+        tasks = failure.results
     return tasks.drop("problem")
 
 
 def external_warehouse_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the curated tables into the session's JDBC database; one row per table with the rows it holds."""
+    database = Database.from_session(spark)
+    return export_curated(open_catalog(spark, data_dir, **options).keeping(*CURATED_TABLES), database)
+
+
+def warehouse_column_overflows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Before a load: the curated values that are too long or too large for the warehouse's columns."""
     tables = open_catalog(spark, data_dir, **options)
-    return export_curated({feed: tables.curated(feed) for feed in FEEDS}, Database.from_session(spark))
+    return column_overflows({feed.name: tables.curated(feed) for feed in FEEDS})
 
 
-def _curated_lake(tables: Catalog) -> Lake:
+def _after_curation(tables: Catalog) -> StoredCatalog:
     lake = tables.output
     jobs = [partial(run_curation, feed, tables.path(feed.raw_name), lake, tables.run_date) for feed in FEEDS]
     run_together(tables.spark, jobs)
-    return lake
+    return StoredCatalog(tables.data_dir, tables.run_date, lake)

@@ -1,6 +1,5 @@
 """Spark ML models of late shipments, coming shortages and missing freight charges.
 
-Each model's module has ``with_features``, which prepares its rows; ``train``, which fits a model on
-them and stores it; and ``score``, which takes the model that ``train`` returned or one loaded later
-with ``pyspark.ml.PipelineModel.load``.
+Each model's module has ``with_features``, which prepares its rows; ``train``, which fits a model on those
+before a cutoff; and ``score``, which applies a model to the others. `jobs` stores and loads the models.
 """

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.operators.spines import literal_rows
-from supplyops.prediction.store import stored
 from supplyops.schemas import DOUBLE, schema_of
 
 _MEASURES = ("log_weight", "unweighed", "unweighed_log_quantity", "unweighed_log_value")
@@ -31,8 +30,8 @@ def with_features(curated: DataFrame) -> DataFrame:
     return measured.select("shipment_id", "ship_date", "freight_cost", *_HASH_SLOTS, *_MEASURES)
 
 
-def train(featured: DataFrame, cutoff: date, path: str) -> PipelineModel:
-    """Learn from the charged shipments sent before the cutoff; store the model at ``path``."""
+def train(featured: DataFrame, cutoff: date) -> PipelineModel:
+    """Learn from the charged shipments sent before the cutoff."""
     spark = featured.sparkSession
     examples = featured.where(_is_training(cutoff)).select(
         *_HASH_SLOTS, *_MEASURES, _bounded(F.log("freight_cost")).alias("label"), F.lit(1.0).alias("weight")
@@ -49,8 +48,7 @@ def train(featured: DataFrame, cutoff: date, path: str) -> PipelineModel:
     )
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE, standardization=False)
     training = examples.unionByName(prior, allowMissingColumns=True)
-    model = Pipeline(stages=[*hashers, assembler, regression]).fit(training)
-    return stored(model, path)
+    return Pipeline(stages=[*hashers, assembler, regression]).fit(training)
 
 
 def score(model: PipelineModel, featured: DataFrame, cutoff: date) -> DataFrame:

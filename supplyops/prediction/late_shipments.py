@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.prediction.classifier import fit_classifier, predicted_probability
-from supplyops.prediction.store import stored
 
 # Only what is known at dispatch.
 FEATURES = ("supplier_name", "carrier", "hospital_id", "vendor_inco_term", "priority")
@@ -20,11 +19,10 @@ def with_features(curated: DataFrame) -> DataFrame:
     return curated.select("shipment_id", "ship_date", "actual_delivery_date", *FEATURES, is_late)
 
 
-def train(featured: DataFrame, cutoff: date, path: str) -> PipelineModel:
-    """Learn from the shipments that were sent and delivered before the cutoff; store the model at ``path``."""
+def train(featured: DataFrame, cutoff: date) -> PipelineModel:
+    """Learn from the shipments that were sent and delivered before the cutoff."""
     known = featured.where((F.col("ship_date") < cutoff) & (F.col("actual_delivery_date") < cutoff))
-    model = fit_classifier(known, FEATURES, F.col("is_late"), _HASH_BITS)
-    return stored(model, path)
+    return fit_classifier(known, FEATURES, F.col("is_late"), _HASH_BITS)
 
 
 def score(model: PipelineModel, featured: DataFrame, cutoff: date) -> DataFrame:

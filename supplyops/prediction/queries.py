@@ -1,40 +1,26 @@
 """The models as queries. Each trains on the time before the last two months, and scores those months."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.catalog import Catalog, open_catalog
 from supplyops.functions.dates import months_before
-from supplyops.prediction import freight, late_shipments, shortage_risk
-from supplyops.sources.scratch import materialize
-
-MODELS = {"late_shipments": late_shipments, "shortage_risk": shortage_risk, "freight": freight}
+from supplyops.prediction.jobs import train_and_score
 
 
 def late_shipment_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each recent shipment's chance of missing its scheduled date, and whether it did."""
-    tables = open_catalog(spark, data_dir, **options)
-    return _train_and_score(tables, "late_shipments", tables.curated_shipments)
+    return _scored(open_catalog(spark, data_dir, **options), "late_shipments")
 
 
 def shortage_risk_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each recent count's chance of being followed by a critical shortage, and whether it was."""
-    tables = open_catalog(spark, data_dir, **options)
-    return _train_and_score(tables, "shortage_risk", tables.stg_inventory)
+    return _scored(open_catalog(spark, data_dir, **options), "shortage_risk")
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """An estimated freight charge for each shipment that lacks one, and for recent ones to judge by."""
-    tables = open_catalog(spark, data_dir, **options)
-    return _train_and_score(tables, "freight", tables.curated_shipments)
-
-
-def _train_and_score(tables: Catalog, name: str, rows: DataFrame) -> DataFrame:
-    method, cutoff = MODELS[name], _training_cutoff(tables.run_date)
-    featured = materialize(method.with_features(rows))
-    return method.score(method.train(featured, cutoff, tables.output.model_path(name, cutoff)), featured, cutoff)
+    return _scored(open_catalog(spark, data_dir, **options), "freight")
 
 
-def _training_cutoff(run_date: date) -> date:
-    return months_before(run_date, 1)
+def _scored(tables: Catalog, name: str) -> DataFrame:
+    return train_and_score(name, tables, tables.output, cutoff=months_before(tables.run_date, 1))

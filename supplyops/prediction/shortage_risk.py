@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from supplyops.analytics.shortages import STOCK_KEY, count_series, daily_counts
 from supplyops.prediction.classifier import fit_classifier, predicted_probability
-from supplyops.prediction.store import stored
 
 FEATURES = ("stock_status", "cover", "level_by_interval", "status_by_interval", "shortage_so_far", "shortage_record")
 _HASH_BITS = 14
@@ -50,10 +49,9 @@ def with_features(inventory: DataFrame) -> DataFrame:
     return history.withColumns(features).select(*STOCK_KEY, "record_date", *FEATURES, "next_date", "next_is_short")
 
 
-def train(featured: DataFrame, cutoff: date, path: str) -> PipelineModel:
-    """Learn from the rows of `with_features` whose outcome was known before the cutoff; store the model."""
-    model = fit_classifier(featured.where(F.col("next_date") < cutoff), FEATURES, F.col("next_is_short"), _HASH_BITS)
-    return stored(model, path)
+def train(featured: DataFrame, cutoff: date) -> PipelineModel:
+    """Learn from the rows of `with_features` whose outcome was known before the cutoff."""
+    return fit_classifier(featured.where(F.col("next_date") < cutoff), FEATURES, F.col("next_is_short"), _HASH_BITS)
 
 
 def score(model: PipelineModel, featured: DataFrame, cutoff: date) -> DataFrame:

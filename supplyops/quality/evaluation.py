@@ -36,16 +36,12 @@ def evaluate_rules(rows: DataFrame, rules: Iterable[Rule], checked_at: datetime)
     """One row per usable rule, with its failed records, pass rate and status."""
     rules = usable_rules(rules, rows)
     measure_of = [_measure_name(number, rule, rules) for number, rule in enumerate(rules)]
-    measured_rules = dict(zip(measure_of, rules))
-    scanned = rows.agg(
-        F.count("*").alias("total_records"),
-        *(_failures(rule, checked_at).alias(name) for name, rule in measured_rules.items() if rule.rule_type != DUPLICATE),
-    )
-    repeats = [_repeats(rows, rule, name) for name, rule in measured_rules.items() if rule.rule_type == DUPLICATE]
+    measures = dict(zip(measure_of, rules)).items()
+    counted = [_failures(rule, checked_at).alias(name) for name, rule in measures if rule.rule_type != DUPLICATE]
+    repeats = [_repeats(rows, rule, name) for name, rule in measures if rule.rule_type == DUPLICATE]
+    totals = side_by_side([], rows.agg(F.count("*").alias("total_records"), *counted), *repeats)
     failures = F.array(*measure_of).cast("array<bigint>")
-    results = side_by_side([], scanned, *repeats).select(
-        "total_records", F.posexplode(failures).alias("rule_no", "failed_records")
-    )
+    results = totals.select("total_records", F.posexplode(failures).alias("rule_no", "failed_records"))
     labels = [
         (number, rule.rule_id, rule.rule_name, rule.rule_type, rule.severity, ", ".join(rule.columns))
         for number, rule in enumerate(rules)

@@ -70,6 +70,8 @@ def staging_model_tests(spark: SparkSession, data_dir: str, **options) -> DataFr
 def mart_model_tests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The 12 declared tests of the facts and the operational summary, each with its number of failures."""
     tables = open_catalog(spark, data_dir, **options)
+    tables.keeping("curated_inventory", "curated_shipments", "supplier_keys")
+    tables.keeping("hospital_keys", "counted_products", "shipped_products")
     results = tables.output.test_results("mart", tables.run_date)
     return results_of(partial(run_suite, mart_suite(tables.run_date), tables.model, results))
 
@@ -89,5 +91,4 @@ def inventory_partition_gate(spark: SparkSession, data_dir: str, **options) -> D
 
 
 def _standard_checks(tables: Catalog, feed: Feed) -> DataFrame:
-    raw = tables.raw(feed.raw_name, spread=True)
-    return results_of(partial(jobs.check_feed, feed, raw, tables.output, tables.run_date))
+    return results_of(partial(jobs.check_feed, feed, tables.raw(feed.raw_name), tables.output, tables.run_date))

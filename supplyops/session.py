@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
-INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 16 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 200_000
 
 # Results depend on none of these settings. Each applies only where the cluster sets nothing.
@@ -20,6 +20,19 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets the stages that several jobs have in common share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# For a session on one machine, where a table is thousands of small files on a fast disk: no checksum
+# file beside each, no Spark job to list them, and compiled code that is kept from job to job.
+LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,8 +40,10 @@ def build_session(
     app_name: str = "supplyops", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local_master(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         _set_if_unset(spark, key, value)
     return spark
@@ -36,7 +51,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -60,6 +75,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def _set_if_unset(spark: SparkSession, key: str, value: str) -> None:
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)

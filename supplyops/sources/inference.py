@@ -23,7 +23,7 @@ def infer_columns(files: CsvFiles) -> DataFrame:
     )
     values = (
         files.records()
-        .select(*FILE_KEY, F.posexplode("fields").alias("position", "value"))
+        .select(*FILE_KEY, F.posexplode_outer("fields").alias("position", "value"))
         .where(F.isnotnull("value"))
         .groupBy(*FILE_KEY, "position")
         .agg(F.count("*").alias("values"), F.max(_type_index(F.col("value"))).alias("type_index"))

@@ -1,5 +1,6 @@
 """Bulk loads into an outside database."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyops.session import is_local
 from supplyops.sources.scratch import shared_root
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.supplyops.jdbc.url"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -35,16 +39,30 @@ class Database:
         folder = shared_root(spark).removeprefix("file:")
         return cls(f"jdbc:derby:{folder}/supplyops-database-{uuid4().hex};create=true")
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Fill a table through parallel connections, creating it or emptying it first.
+    def replace_table(self, name: str, rows: DataFrame) -> int:
+        """Fill a table through parallel connections, creating it or emptying it first. Returns its rows.
 
-        An existing table is truncated, where the database allows that, to keep its keys and grants.
+        An existing table is truncated, where the database allows that, to keep its keys and grants. A task
+        whose executor is lost just after it has committed inserts its rows twice, so the table is counted
+        and, if need be, loaded again.
         """
+        expected = rows.count()
+        for _ in range(_ATTEMPTS):
+            self._write(name, rows)
+            if (loaded := self.count(rows.sparkSession, name)) == expected:
+                return loaded
+            log.warning("%s holds %d rows instead of %d", name, loaded, expected)
+        raise RuntimeError(f"{name} does not hold its {expected} rows after {_ATTEMPTS} loads")
+
+    def read(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The result of a query that runs inside the database."""
+        return spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
+
+    def count(self, spark: SparkSession, name: str) -> int:
+        return int(self.read(spark, f"SELECT COUNT(*) AS row_count FROM {name}").first()[0])
+
+    def _write(self, name: str, rows: DataFrame) -> None:
         # A shuffle, unlike the writer's own coalescing, leaves the scan its full parallelism.
         writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
         writer.options(url=self.url, dbtable=name, batchsize=self.batch_size, truncate=True)
         writer.options(**self.options).save()
-
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that runs inside the database."""
-        return spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()

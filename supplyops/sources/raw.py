@@ -3,10 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from supplyops.operators.layout import SMALL_TABLE_BYTES
 from supplyops.schemas import RAW_SCHEMAS
 from supplyops.sources.csv import CsvFiles, CsvFolder
 from supplyops.sources.files import Folder
@@ -14,10 +12,6 @@ from supplyops.sources.files import Folder
 # These feeds have a fixed layout. All other inputs are read by their column names.
 POSITIONAL_INPUTS = ("inventory_raw", "shipments_raw")
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
-_SPREAD_BYTES_PER_TASK = 512 * 1024
-_SPREAD_RUN_LENGTH = 512
-
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a folder of inputs keeps one of them: at ``<name>.parquet`` or else at ``<name>``."""
@@ -25,17 +19,11 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{data_dir}/{table if Folder(spark, data_dir).exists(table) else name}"
 
 
-def read_input(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the named input with its declared schema. Files ending in .csv are read as CSV.
-
-    Ask for ``spread`` before work that is heavy per row: a table that is too small for Spark to split
-    is then dealt out over the cores. It changes nothing for a table of any real size.
-    """
-    folder = Folder(spark, path)
-    if ".csv" in (folder.first_data_file() or "").lower():
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the named input with its declared schema. Files ending in .csv are read as CSV."""
+    if ".csv" in (Folder(spark, path).first_data_file() or "").lower():
         return read_csv_input(spark, path, name)
-    rows = _read_parquet(spark, path, name)
-    return _spread(rows, folder.size()) if spread else rows
+    return _read_parquet(spark, path, name)
 
 
 def read_csv_input(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:
@@ -67,11 +55,3 @@ def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     stored = {normalized_name(column): column for column in reversed(spark.read.parquet(path).columns)}
     schema = StructType([StructField(stored.get(field.name, field.name), field.dataType) for field in declared])
     return spark.read.schema(schema).parquet(path).toDF(*declared.names)
-
-
-def _spread(rows: DataFrame, size: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    if tasks < 2 or size >= min(cores * _SMALLEST_SPLIT_BYTES, SMALL_TABLE_BYTES):
-        return rows
-    return rows.repartition(tasks, F.expr(f"_metadata.row_index div {_SPREAD_RUN_LENGTH}"))

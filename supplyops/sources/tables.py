@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from supplyops.functions.dates import is_among
 from supplyops.operators.layout import clustered
+from supplyops.operators.spines import distinct_days
 from supplyops.session import run_together
 from supplyops.sources.files import Folder
 from supplyops.sources.scratch import scratch_tables
@@ -71,13 +72,13 @@ class ParquetTable:
         flagged as incomplete until the last one is in place.
         """
         day = F.col(self.partition_by[0])
-        stored = ParquetTable.read(self).where(is_among(day, days))
+        stored = self.read().where(is_among(day, days))
         with scratch_tables(self.spark) as keep:
             rows = keep(rows)
             # A dynamic overwrite leaves alone a partition that gets no rows. The few days on which
             # one has become empty are therefore overwritten whole.
             emptied = stored.select(*self.partition_by).subtract(rows.select(*self.partition_by))
-            shrunk = [row[0] for row in emptied.select(day).distinct().collect()]
+            shrunk = distinct_days(emptied, day)
             writes = [partial(self._overwrite_partitions, rows.where(~is_among(day, shrunk)))]
             writes += [partial(self._overwrite_day, rows, shrunk_day) for shrunk_day in shrunk]
             flag = Folder(self.spark, self.path).new_subfolder(_REWRITE_FLAG)

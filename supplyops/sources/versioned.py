@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from supplyops.operators.evolution import SchemaChanges, sync_columns
 from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.layout import clustered
 from supplyops.session import run_together
 from supplyops.sources.files import Folder
 from supplyops.sources.scratch import scratch_tables
@@ -208,8 +209,8 @@ class VersionedTable:
         """Write new data files and return their names."""
         if self.date_column:
             month = F.coalesce(F.col(self.date_column).cast("string").substr(1, 7), F.lit(_UNDATED))
-            rows = rows.hint("rebalance", self.date_column).withColumn(_MONTH, month)
-            rows = rows.sortWithinPartitions(_MONTH, self.date_column)
+            order = _MONTH, self.date_column
+            rows = clustered(rows.withColumn(_MONTH, month), order).sortWithinPartitions(*order)
         else:
             rows = rows.hint("rebalance", *self.key).withColumn(_MONTH, F.lit(_UNDATED))
         write_id = uuid4().hex

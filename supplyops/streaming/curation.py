@@ -10,9 +10,12 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplyops.curation.feed import SOURCE_ROW
+from supplyops.functions.dates import parse_date
+from supplyops.operators.spines import distinct_days
 from supplyops.schemas import STRING, schema_of
 from supplyops.session import run_together
 from supplyops.sources.tables import ParquetTable
@@ -78,11 +81,14 @@ class CurationStream:
             self._curated.merge(best_of_batch, self._winners, load_id, self._possible_days)
 
     def _winners(self, stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        feed = self._feed
-        winners = incoming if stored is None else feed.survivors(incoming.unionByName(feed.source_rows(stored)))
-        return feed.finished(winners, self._run_date, keep_source=True)
+        feed, raw_columns = self._feed, self._feed.raw_schema.names
+        if stored is not None:
+            contenders = incoming.select(raw_columns).unionByName(stored.select(f"{SOURCE_ROW}.*"))
+            incoming = feed.survivors(feed.identified(contenders))
+        return feed.finished(incoming, self._run_date, traced=raw_columns)
 
     def _possible_days(self, incoming: DataFrame) -> Days | None:
-        if self._feed.key_date is None:
+        if self._feed.key_day is None:
             return None
-        return {None, *(row[0] for row in incoming.select(self._feed.key_date).distinct().collect())}
+        spelled = incoming.select(self._feed.key_day.alias("day")).distinct()
+        return {None, *distinct_days(spelled, parse_date(F.col("day"), ["yyyyMMdd"]))}

@@ -10,6 +10,7 @@ from supplyops.dashboards.inventory import ALERT_COLUMNS, shortage_alerts
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import KpiTable
 from supplyops.operators.joins import having_keys, lacking_keys, side_by_side
+from supplyops.operators.spines import distinct_days
 from supplyops.sources.scratch import scratch_tables
 from supplyops.sources.versioned import VersionedTable
 from supplyops.warehouse.staging import stage_inventory
@@ -49,7 +50,7 @@ class LiveKpis:
 
     def _days(self, changes: DataFrame) -> list[date | None] | None:
         day = self.table.date_column
-        return day and [row[0] for row in changes.select(day).distinct().collect()]
+        return day and distinct_days(changes, day)
 
 
 class ShortageBoard:

@@ -52,14 +52,16 @@ def hospital_dimension(master: DataFrame, curated_shipments: DataFrame) -> DataF
     )
 
 
-def product_dimension(curated_inventory: DataFrame, curated_shipments: DataFrame) -> DataFrame:
-    """Every counted item, described by the shipments of its name, and every good that was only shipped."""
-    counted = measured(
-        curated_inventory.groupBy("product_id").agg(
-            F.min("product_name").alias("product_name"), F.min("category").alias("category")
-        )
+def counted_products(curated_inventory: DataFrame) -> DataFrame:
+    """One row per item of the stock counts, with its name and category."""
+    return curated_inventory.groupBy("product_id").agg(
+        F.min("product_name").alias("product_name"), F.min("category").alias("category")
     )
-    shipped = measured(
+
+
+def shipped_products(curated_shipments: DataFrame) -> DataFrame:
+    """One row per name of a shipped good, with what its shipments say about it."""
+    return (
         curated_shipments.where(F.isnotnull("product_name"))
         .groupBy("product_name")
         .agg(
@@ -71,6 +73,11 @@ def product_dimension(curated_inventory: DataFrame, curated_shipments: DataFrame
             F.min("manufacturing_site").alias("manufacturer"),
         )
     )
+
+
+def product_dimension(counted: DataFrame, shipped: DataFrame) -> DataFrame:
+    """All `counted_products`, described by the `shipped_products` of their name, and the goods only shipped."""
+    counted, shipped = measured(counted), measured(shipped)
     described = counted.join(shipped.drop("category"), "product_name", "left")
     only_shipped = shipped.join(counted.select("product_name").distinct(), "product_name", "left_anti")
     products = described.unionByName(only_shipped.withColumn("product_id", prefixed("prd-", F.md5("product_name"))))
@@ -98,11 +105,6 @@ def supplier_dimension(history: DataFrame) -> DataFrame:
     )
 
 
-def active_hospitals(dim_hospital: DataFrame) -> DataFrame:
-    """The hospitals that facts may point to."""
-    return dim_hospital.where("is_active")
-
-
 def current_suppliers(dim_supplier: DataFrame) -> DataFrame:
     """The open version of every supplier, active or not."""
     return dim_supplier.where("is_current")

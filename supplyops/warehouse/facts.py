@@ -3,6 +3,8 @@
 Every staged row gives exactly one fact row. A key that finds no dimension row is null.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from supplyops.config import CALENDAR_END, CALENDAR_START
 from supplyops.functions.dates import date_number
 from supplyops.functions.keys import surrogate_key
 from supplyops.operators.joins import look_up
-from supplyops.warehouse.dimensions import active_hospitals, current_suppliers, products_by_name
 
 _STAMPS = ("etl_run_date", "etl_load_ts", "current_timestamp() AS updated_at")
 
@@ -76,38 +77,36 @@ PROCUREMENT_FACT_COLUMNS = (
 
 
 def inventory_fact(
-    staged: DataFrame, dim_hospital: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame | None = None
+    staged: DataFrame, hospital_keys: DataFrame, supplier_keys: DataFrame, product_keys: DataFrame | None = None
 ) -> DataFrame:
     """Stock counts with their date, hospital, supplier and product keys.
 
-    Leave ``dim_product`` out when it was built from the same curated table as ``staged``. It then has
-    every product, so the key is computed and the largest table is spared a join.
+    Leave ``product_keys`` out when the dimension was built from the same curated table as ``staged``. It
+    then has every product, so the key is computed and the largest table is spared a join.
     """
-    keyed = with_supplier_key(with_hospital_key(staged, dim_hospital), dim_supplier)
-    if dim_product is None:
+    keyed = with_keys(staged, hospital_keys, supplier_keys)
+    if product_keys is None:
         keyed = keyed.withColumn("product_key", surrogate_key(F.col("product_id")))
     else:
-        keyed = look_up(keyed, dim_product.select("product_id", "product_key"), "product_id")
+        keyed = with_keys(keyed, product_keys)
     return keyed.withColumn("date_key", date_key("record_date")).selectExpr(*INVENTORY_FACT_COLUMNS, *_STAMPS)
 
 
 def shipment_fact(
-    staged: DataFrame, dim_hospital: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame
+    staged: DataFrame, hospital_keys: DataFrame, supplier_keys: DataFrame, product_name_keys: DataFrame
 ) -> DataFrame:
     """Shipments with keys for both dates, the supplier, the hospital and the product of their name."""
     dates = {"ship_date_key": date_key("ship_date"), "delivery_date_key": date_key("actual_delivery_date")}
-    keyed = _with_keys_by_name(staged, dim_hospital, dim_supplier, dim_product)
+    keyed = with_keys(staged, hospital_keys, supplier_keys, product_name_keys)
     return keyed.withColumns(dates).selectExpr(*SHIPMENT_FACT_COLUMNS, *_STAMPS)
 
 
 def procurement_fact(
-    staged: DataFrame, dim_hospital: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame
+    staged: DataFrame, hospital_keys: DataFrame, supplier_keys: DataFrame, product_name_keys: DataFrame
 ) -> DataFrame:
     """Purchase orders with keys for the date, the supplier, the hospital and the product of their name."""
-    keyed = _with_keys_by_name(staged, dim_hospital, dim_supplier, dim_product)
-    return keyed.withColumn("order_date_key", date_key("order_date")).selectExpr(
-        *PROCUREMENT_FACT_COLUMNS, *_STAMPS
-    )
+    keyed = with_keys(staged, hospital_keys, supplier_keys, product_name_keys)
+    return keyed.withColumn("order_date_key", date_key("order_date")).selectExpr(*PROCUREMENT_FACT_COLUMNS, *_STAMPS)
 
 
 def date_key(day: str) -> Column:
@@ -115,18 +114,6 @@ def date_key(day: str) -> Column:
     return F.when(F.col(day).between(CALENDAR_START, CALENDAR_END), date_number(day))
 
 
-def with_hospital_key(rows: DataFrame, dim_hospital: DataFrame) -> DataFrame:
-    """Add the key of the row's hospital, if that is known and active."""
-    return look_up(rows, active_hospitals(dim_hospital).select("hospital_id", "hospital_key"), "hospital_id")
-
-
-def with_supplier_key(rows: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Add the key of the current version of the row's supplier."""
-    return look_up(rows, current_suppliers(dim_supplier).select("supplier_id", "supplier_key"), "supplier_id")
-
-
-def _with_keys_by_name(
-    staged: DataFrame, dim_hospital: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame
-) -> DataFrame:
-    keyed = with_supplier_key(with_hospital_key(staged, dim_hospital), dim_supplier)
-    return look_up(keyed, products_by_name(dim_product).select("product_name", "product_key"), "product_name")
+def with_keys(rows: DataFrame, *key_tables: DataFrame) -> DataFrame:
+    """Look rows up in tables of two columns each: a natural key that the rows have, and its surrogate key."""
+    return reduce(lambda keyed, keys: look_up(keyed, keys, keys.columns[0]), key_tables, rows)

@@ -1,13 +1,13 @@
 """The warehouse's models as queries. A stored model is built in a new warehouse and read back from it."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.catalog import Catalog, open_catalog
+from supplyops.catalog import DIMENSION_SOURCES, Catalog, open_catalog
 from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY, SHIPMENTS
 from supplyops.functions.dates import months_before, run_time
@@ -15,10 +15,8 @@ from supplyops.session import run_together
 from supplyops.warehouse import facts, reconcile
 from supplyops.warehouse.incremental import LoadPolicy, inventory_policy, load_increment, shipment_policy
 from supplyops.warehouse.snapshot import merge_extracts
-from supplyops.warehouse.staging import stage_inventory, stage_shipments
 
 _STAMPS = ("etl_run_date", "etl_load_ts", "updated_at")
-_STAGING = {INVENTORY: stage_inventory, SHIPMENTS: stage_shipments}
 
 
 def stg_inventory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -44,9 +42,9 @@ def stg_suppliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def supplier_snapshot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The supplier history: the extracts of earlier months as a backlog, then the newer ones merged in."""
     tables = open_catalog(spark, data_dir, **options)
-    history, extracts = tables.output.warehouse.table("supplier_snapshot"), tables.raw("suppliers_raw")
-    merge_extracts(history, _landed_by_month_end(extracts, tables, months_ago=1))
-    merge_extracts(history, extracts)
+    history = tables.output.warehouse.table("supplier_snapshot")
+    for seen in (_at_month_end(tables, months_ago=1), tables):
+        merge_extracts(history, seen.raw("suppliers_raw"))
     return history.read()
 
 
@@ -62,7 +60,8 @@ def dim_hospital(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def dim_product(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every counted item and shipped good, matched by name, with its life-critical flag."""
-    return _store(open_catalog(spark, data_dir, **options), "dim_product")
+    tables = open_catalog(spark, data_dir, **options).keeping("counted_products", "shipped_products")
+    return _store(tables, "dim_product")
 
 
 def fact_inventory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -72,12 +71,14 @@ def fact_inventory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def fact_shipments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The shipment fact rebuilt in full: every staged shipment with its five dimension keys."""
-    return _store(open_catalog(spark, data_dir, **options), "fact_shipments")
+    tables = open_catalog(spark, data_dir, **options).keeping(*DIMENSION_SOURCES)
+    return _store(tables, "fact_shipments")
 
 
 def fact_procurement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The procurement fact: every staged purchase order with its four dimension keys."""
-    return _store(open_catalog(spark, data_dir, **options), "fact_procurement")
+    tables = open_catalog(spark, data_dir, **options).keeping(*DIMENSION_SOURCES)
+    return _store(tables, "fact_procurement")
 
 
 def operational_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -88,7 +89,7 @@ def operational_summary(spark: SparkSession, data_dir: str, **options) -> DataFr
 def fact_inventory_incremental(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The inventory fact after three monthly loads, each taking only counts past the high-water mark."""
     tables = open_catalog(spark, data_dir, **options)
-    to_fact = partial(facts.inventory_fact, **_stored_dimensions(tables))
+    to_fact = partial(facts.inventory_fact, **_key_tables(tables, "product_keys"))
     return _monthly_loads(tables, INVENTORY, to_fact, inventory_policy())
 
 
@@ -100,7 +101,7 @@ def fact_shipments_incremental(spark: SparkSession, data_dir: str, **options) ->
 def fact_shipments_late_merge(spark: SparkSession, data_dir: str, lookback_days: int = 14, **options) -> DataFrame:
     """The shipment fact after three monthly loads that look back for late shipments and deliveries."""
     tables = open_catalog(spark, data_dir, **options)
-    to_fact = partial(facts.shipment_fact, **_stored_dimensions(tables))
+    to_fact = partial(facts.shipment_fact, **_key_tables(tables, "product_name_keys"))
     return _monthly_loads(tables, SHIPMENTS, to_fact, shipment_policy(lookback_days))
 
 
@@ -127,22 +128,23 @@ def incremental_load_gaps(spark: SparkSession, data_dir: str, **options) -> Data
 def orphan_keys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The hospitals, suppliers and products in the facts that the masters lack, or list as inactive."""
     tables = open_catalog(spark, data_dir, **options)
+    tables.keeping("curated_inventory", "curated_shipments").keeping("counted_products", "shipped_products")
     staged = {
         "fact_inventory": tables.stg_inventory,
         "fact_shipments": tables.stg_shipments,
         "fact_procurement": tables.stg_procurement,
     }
-    return reconcile.orphan_keys(staged, tables.dim_hospital, tables.dim_supplier, tables.dim_product)
+    return reconcile.orphan_keys(staged, tables.dim_hospital, tables.supplier_keys, tables.dim_product)
 
 
 def _store(tables: Catalog, model: str) -> DataFrame:
     return tables.output.warehouse.table(model).publish(tables.model(model)).drop(*_STAMPS)
 
 
-def _stored_dimensions(tables: Catalog) -> dict[str, DataFrame]:
-    """The dimensions, built once for a series of loads."""
-    names = ("dim_hospital", "dim_supplier", "dim_product")
-    return dict(zip(names, run_together(tables.spark, (partial(_store, tables, name) for name in names))))
+def _key_tables(tables: Catalog, product_keys: str) -> dict[str, DataFrame]:
+    """The dimensions' keys, built once for a series of loads."""
+    tables.keeping(*DIMENSION_SOURCES).keeping("hospital_keys", product_keys)
+    return {name: tables.model(name) for name in ("hospital_keys", "supplier_keys", product_keys)}
 
 
 def _monthly_loads(
@@ -152,18 +154,17 @@ def _monthly_loads(
 
     ``load_no`` says which of the three runs wrote a row.
     """
-    fact, raw = tables.output.warehouse.table(f"fact_{feed.name}"), tables.raw(feed.raw_name, spread=True)
-    for load_no, seen in enumerate((*(_landed_by_month_end(raw, tables, ago) for ago in (2, 1)), raw), start=1):
-        staged = _STAGING[feed](feed.curate(seen, tables.run_date))
-        load_increment(fact, staged, partial(_numbered, to_fact, load_no), policy, f"load-{load_no}")
-    return fact.read().drop(*_STAMPS)
 
+    def rows_from(seen: Catalog, load_no: int, first: date) -> DataFrame:
+        return to_fact(seen.staged(feed, first)).withColumn("load_no", F.lit(load_no))
 
-def _numbered(to_fact: Callable[[DataFrame], DataFrame], load_no: int, staged: DataFrame) -> DataFrame:
-    return to_fact(staged).withColumn("load_no", F.lit(load_no))
+    fact = tables.output.warehouse.table(f"fact_{feed.name}")
+    for load_no, seen in enumerate((_at_month_end(tables, 2), _at_month_end(tables, 1), tables), start=1):
+        load_increment(fact, partial(rows_from, seen, load_no), policy, f"load-{load_no}")
+    return fact.read().drop(*_STAMPS)
 
 
-def _landed_by_month_end(raw: DataFrame, tables: Catalog, months_ago: int) -> DataFrame:
-    """The raw rows that the nightly run for the last day of an earlier month could see."""
+def _at_month_end(tables: Catalog, months_ago: int) -> Catalog:
+    """The tables as the nightly run for the last day of an earlier month saw them."""
     month_end = months_before(tables.run_date, months_ago - 1) - timedelta(days=1)
-    return raw.where(F.col("landed_at") < run_time(month_end))
+    return Catalog(tables.spark, tables.data_dir, month_end, landed_before=run_time(month_end))

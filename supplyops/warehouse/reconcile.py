@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.functions.cases import first_match
-from supplyops.warehouse.dimensions import current_suppliers
 
 # Each fact's business date, and the staged column by which it looks up its product.
 _FACTS = {
@@ -18,7 +17,7 @@ _FACTS = {
 
 
 def orphan_keys(
-    staged: dict[str, DataFrame], dim_hospital: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame
+    staged: dict[str, DataFrame], dim_hospital: DataFrame, supplier_keys: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
     """The hospital, supplier and product values for which a fact gets a null key.
 
@@ -27,7 +26,7 @@ def orphan_keys(
     """
     used = reduce(DataFrame.unionByName, (_used_values(fact, rows) for fact, rows in staged.items()))
     hospitals = dim_hospital.unpivot("is_active", "hospital_id", "lookup", "natural_key")
-    suppliers = current_suppliers(dim_supplier).unpivot([], "supplier_id", "lookup", "natural_key")
+    suppliers = supplier_keys.unpivot([], "supplier_id", "lookup", "natural_key")
     products = dim_product.unpivot([], ["product_id", "product_name"], "lookup", "natural_key").distinct()
     known = hospitals.select("lookup", "natural_key", F.col("is_active").eqNullSafe(True).alias("usable"))
     known = known.unionByName(suppliers.unionByName(products).withColumn("usable", F.lit(True)))
