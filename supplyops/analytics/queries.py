@@ -26,7 +26,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFra
 def sla_by_supplier_tier_at_ship_date(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether the buyers' ratings foretell deliveries: monthly SLA by the tier held at shipping."""
     tables = open_catalog(spark, data_dir, **options)
-    return suppliers.sla_by_tier_at_shipping(tables.stg_shipments, tables.dim_supplier)
+    return suppliers.sla_by_tier_at_shipping(tables.journeys, tables.dim_supplier)
 
 
 def supplier_duplicate_groups(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -36,13 +36,13 @@ def supplier_duplicate_groups(spark: SparkSession, data_dir: str, **options) ->
 
 def sla_by_promised_days(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether deliveries keep the days that their priority promises, and not only their own schedule."""
-    return deliveries.promise_keeping(open_catalog(spark, data_dir, **options).stg_shipments)
+    return deliveries.promise_keeping(open_catalog(spark, data_dir, **options).journeys)
 
 
 def sla_by_weekday(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """SLA and delivery days by the weekday on which shipments were sent, and on which they arrived."""
     tables = open_catalog(spark, data_dir, **options)
-    return deliveries.by_weekday(tables.stg_shipments, tables.dim_date)
+    return deliveries.by_weekday(tables.journeys, tables.dim_date)
 
 
 def procurement_spend_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -53,7 +53,7 @@ def procurement_spend_coverage(spark: SparkSession, data_dir: str, **options) ->
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The median, 90th and 99th percentile of transit days per priority and carrier."""
-    return sketches.delivery_percentiles(open_catalog(spark, data_dir, **options).stg_shipments)
+    return sketches.delivery_percentiles(open_catalog(spark, data_dir, **options).journeys)
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str, **options) -> DataFrame:

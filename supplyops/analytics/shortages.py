@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from supplyops.curation.inventory import overstock_level
 from supplyops.kpis import measures
+from supplyops.kpis.measures import STOCK_KEY
 from supplyops.operators.joins import look_up
 from supplyops.sources.scratch import materialize
 
-STOCK_KEY = ["hospital_id", "product_id"]
-
 
 def count_series() -> WindowSpec:
     """The staged counts of one product at one hospital, oldest first.
@@ -56,10 +55,10 @@ def inbound_cover(positions: DataFrame, shipments: DataFrame, run_date: date) ->
     """For each current shortage, the shipments on their way and the overstock held elsewhere."""
     shortage = [*STOCK_KEY, "stock_status", "quantity_on_hand"]
     short, overstocked = F.col("is_critical_shortage"), F.col("stock_status") == "OVERSTOCK"
-    notable = materialize(positions.where(short | overstocked).select(*shortage, "product_name", "reorder_level", short))
-    surplus = notable.where(overstocked).groupBy("product_id").agg(
-        F.sum(F.col("quantity_on_hand") - overstock_level()).alias("overstock_units")
-    )
+    levels = positions.select(*shortage, "product_name", "reorder_level", short)
+    notable = materialize(levels.where(short | overstocked))
+    excess = F.sum(F.col("quantity_on_hand") - overstock_level()).alias("overstock_units")
+    surplus = notable.where(overstocked).groupBy("product_id").agg(excess)
     expected = F.col("expected_delivery_date")
     inbound = (
         shipments.where(~measures.is_delivered())

@@ -14,11 +14,12 @@ from supplyops.warehouse.dimensions import current_suppliers
 
 def scorecard(inventory: DataFrame, shipments: DataFrame, procurement: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     """One line per supplier: stockouts of its goods, its delivery record and the spend placed with it."""
+    order_totals = F.count("*").alias("total_orders"), F.sum("total_order_value").alias("spend")
     totals = side_by_side(
         ["supplier_id"],
         inventory.groupBy("supplier_id").agg(*measures.stock_counts()),
         shipments.groupBy("supplier_id").agg(*measures.delivery_counts(), F.sum("shipment_cost").alias("cost")),
-        procurement.groupBy("supplier_id").agg(F.count("*").alias("total_orders"), F.sum("total_order_value").alias("spend")),
+        procurement.groupBy("supplier_id").agg(*order_totals),
     )
     master = current_suppliers(dim_supplier).select("supplier_id", "supplier_name", "supplier_type")
     return look_up(totals.where(F.isnotnull("supplier_id")).fillna(0), master, "supplier_id").select(
@@ -46,10 +47,10 @@ def sla_by_tier_at_shipping(shipments: DataFrame, dim_supplier: DataFrame) -> Da
         F.col("effective_start_dt").alias("instant"),
         F.coalesce(clean_upper("reliability_tier"), F.lit("UNRATED")).alias("tier"),
     )
-    keys = month_start("ship_date").alias("month_start"), F.coalesce("tier", F.lit("NO_VERSION")).alias("tier_at_shipping")
+    tier = F.coalesce("tier", F.lit("NO_VERSION")).alias("tier_at_shipping")
     months = (
         join_as_of(days, ratings, "supplier_id", "instant")
-        .groupBy(*keys)
+        .groupBy(month_start("ship_date").alias("month_start"), tier)
         .agg(
             F.sum("delivered_count").alias("total_shipments"),
             F.count_distinct("supplier_id").alias("supplier_count"),

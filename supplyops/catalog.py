@@ -48,6 +48,7 @@ class Catalog:
         self.data_dir = data_dir
         self.run_date = run_date
         self._landed_before = landed_before
+        self._kept_names: set[str] = set()
         self._output_name = f"supplyops-output-{uuid4().hex}"
 
     @property
@@ -87,6 +88,7 @@ class Catalog:
         """
         kept = run_together(self.spark, (partial(self._kept, name) for name in names))
         vars(self).update(zip(names, kept))
+        self._kept_names.update(names)
         return self
 
     def _kept(self, name: str) -> DataFrame:
@@ -98,6 +100,12 @@ class Catalog:
     def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
         return feed.curate_period(self.raw(feed.raw_name), self.run_date, first, last)
 
+    def _curated_journeys(self) -> DataFrame:
+        """Curated shipments, of which only the columns that come from fields up to the vendor may be used."""
+        if "curated_shipments" in self._kept_names:
+            return self.curated_shipments
+        return SHIPMENTS.curate(SHIPMENTS.cut_after(self.raw(SHIPMENTS.raw_name), "vendor"), self.run_date)
+
     @cached_property
     def curated_inventory(self) -> DataFrame:
         return self._curated(INVENTORY)
@@ -126,8 +134,14 @@ class Catalog:
     def stg_suppliers(self) -> DataFrame:
         return staging.stage_suppliers(self.raw("suppliers_raw"))
 
+    @cached_property
+    def journeys(self) -> DataFrame:
+        """The staged shipments, for readers that need neither their goods nor their amounts."""
+        return staging.stage_shipments(self._curated_journeys()).select(*staging.JOURNEY_COLUMNS)
+
     @cached_property
     def positions(self) -> DataFrame:
+        """The latest staged count of each product at each hospital."""
         return current_positions(self.stg_inventory, self.run_date)
 
     @cached_property
@@ -148,7 +162,7 @@ class Catalog:
 
     @cached_property
     def dim_hospital(self) -> DataFrame:
-        return dimensions.hospital_dimension(self.raw("hospitals_raw"), self.curated_shipments)
+        return dimensions.hospital_dimension(self.raw("hospitals_raw"), self._curated_journeys())
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -247,6 +261,9 @@ class StoredCatalog(Catalog):
     def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
         return self.curated(feed).where(is_within(feed.date_column, first, last))
 
+    def _curated_journeys(self) -> DataFrame:
+        return self.curated_shipments
+
 
 def open_catalog(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, lake: Lake | None = None

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import is_within
 from supplyops.operators.dedup import keep_first, smallest_row
-from supplyops.operators.layout import spread
 from supplyops.schemas import RAW_SCHEMAS
 
 # Raw columns of the row behind a curated row. With them it can later compete with more raw rows.
@@ -92,7 +91,7 @@ class Feed(ABC):
 
     def identified(self, raw: DataFrame) -> DataFrame:
         """Raw rows with their key and the dates by which they are ranked."""
-        return spread(raw.withColumn(self.key, self.key_value), self.key).withColumns(self.ranking_dates)
+        return raw.withColumns({self.key: self.key_value, **self.ranking_dates})
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The raw rows that pass validation, `identified`."""
@@ -132,10 +131,22 @@ class Feed(ABC):
             raw = raw.where(self.key_day.between(day_digits(first), day_digits(last)))
         return self.curate(raw, run_date).where(is_within(self.date_column, first, last))
 
+    def cut_after(self, raw: DataFrame, last: str) -> DataFrame:
+        """Raw rows with null in every field after ``last``, so that those are neither read nor shuffled.
+
+        Ties are settled field by field, so the later fields never decide what a survivor has in the
+        earlier ones. Spark cannot know that, and would carry them all along for the sort.
+        """
+        later = self._fields[self._fields.index(last) + 1 :]
+        return raw.withColumns({name: F.lit(None).cast(self.raw_schema[name].dataType) for name in later})
+
+    @cached_property
+    def _fields(self) -> list[str]:
+        return [name for name in self.raw_schema.names if name != "landed_at"]
+
     @cached_property
     def _survivor_order(self) -> list[Column]:
-        fields = [name for name in self.raw_schema.names if name != "landed_at"]
-        return [self.preference, F.desc("landed_at"), *smallest_row(fields)]
+        return [self.preference, F.desc("landed_at"), *smallest_row(self._fields)]
 
 
 def day_digits(day: date) -> str:

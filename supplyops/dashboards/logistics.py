@@ -17,7 +17,8 @@ def kpi_cards(shipments: DataFrame) -> DataFrame:
         *measures.delivery_counts(),
         F.avg("actual_transit_days").alias("avg_delivery_days"),
     )
-    return totals.select("total_shipments", "delivered_count", "delayed_count", measures.sla_rate(), "avg_delivery_days")
+    counts = "total_shipments", "delivered_count", "delayed_count"
+    return totals.select(*counts, measures.sla_rate(), "avg_delivery_days")
 
 
 def carrier_ranking(shipments: DataFrame) -> DataFrame:

@@ -57,17 +57,17 @@ def critical_shortage_alerts(spark: SparkSession, data_dir: str, **options) -> D
 
 def shipment_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Total shipments, SLA, delayed shipments and mean delivery days, in one row."""
-    return logistics.kpi_cards(open_catalog(spark, data_dir, **options).stg_shipments)
+    return logistics.kpi_cards(open_catalog(spark, data_dir, **options).journeys)
 
 
 def delayed_by_carrier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Carriers ranked from the most delayed shipments to the fewest."""
-    return logistics.carrier_ranking(open_catalog(spark, data_dir, **options).stg_shipments)
+    return logistics.carrier_ranking(open_catalog(spark, data_dir, **options).journeys)
 
 
 def sla_heat_map(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shipment SLA per month, with one column per priority."""
-    return logistics.sla_by_month_and_priority(open_catalog(spark, data_dir, **options).stg_shipments)
+    return logistics.sla_by_month_and_priority(open_catalog(spark, data_dir, **options).journeys)
 
 
 def supplier_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:

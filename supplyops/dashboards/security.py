@@ -39,7 +39,9 @@ def visibility_report(access: DataFrame, fact_inventory: DataFrame, fact_shipmen
     stock = fact_inventory.groupBy("hospital_key").agg(
         F.count("*").alias("inventory_rows"), measures.critical_shortage_count()
     )
-    shipments = fact_shipments.groupBy("hospital_key").agg(F.count("*").alias("shipment_rows"), *measures.delivery_counts())
+    shipments = fact_shipments.groupBy("hospital_key").agg(
+        F.count("*").alias("shipment_rows"), *measures.delivery_counts()
+    )
     counts = ("inventory_rows", "critical_shortage_count", "shipment_rows", "delayed_count")
     scopes = (
         stock.unionByName(shipments, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """The supplier dashboard, on the scores computed from deliveries rather than the master's own ratings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.config import TIERS, WATCH_LIST
@@ -32,11 +32,12 @@ def best_and_worst(scores: DataFrame, n: int = 10) -> DataFrame:
         scores.select("supplier_id", "supplier_name", "total_shipments", "reliability_score", "reliability_tier")
     )
     ties = [F.desc("total_shipments"), F.asc("supplier_id"), F.asc("supplier_name")]
-    top, bottom = (
-        top_n(scores, [by_score, *ties], n, "list_rank").select(F.lit(name).alias("list_name"), "list_rank", *scores.columns)
-        for name, by_score in (("TOP", F.desc("reliability_score")), ("BOTTOM", F.asc("reliability_score")))
-    )
-    return top.unionByName(bottom)
+
+    def ranked(name: str, by_score: Column) -> DataFrame:
+        listed = top_n(scores, [by_score, *ties], n, "list_rank")
+        return listed.select(F.lit(name).alias("list_name"), "list_rank", *scores.columns)
+
+    return ranked("TOP", F.desc("reliability_score")).unionByName(ranked("BOTTOM", F.asc("reliability_score")))
 
 
 def tier_distribution(scores: DataFrame) -> DataFrame:

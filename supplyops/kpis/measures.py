@@ -15,6 +15,9 @@ from supplyops.operators.dedup import keep_first
 
 Percent = Callable[[Column, Column], Column]
 
+# The stock that a series of counts is about.
+STOCK_KEY = ("hospital_id", "product_id")
+
 
 def is_stockout() -> Column:
     return F.col("stock_status") == "STOCKOUT"
@@ -32,7 +35,7 @@ def delivered(shipments: DataFrame) -> DataFrame:
 def current_positions(staged_inventory: DataFrame, run_date: date) -> DataFrame:
     """The latest count of each product at each hospital up to the run date, however old it is."""
     counted = staged_inventory.where(F.col("record_date") <= run_date)
-    return keep_first(counted, ["hospital_id", "product_id"], [F.desc("record_date"), F.desc("inventory_id")])
+    return keep_first(counted, STOCK_KEY, [F.desc("record_date"), F.desc("inventory_id")])
 
 
 def stock_counts() -> list[Column]:

@@ -42,12 +42,12 @@ def critical_shortage_counts(spark: SparkSession, data_dir: str, **options) -> D
 
 def delivery_time_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each priority's monthly SLA, change in delays, and mean delivery days against its target."""
-    return targets.delivery_trend(open_catalog(spark, data_dir, **options).stg_shipments)
+    return targets.delivery_trend(open_catalog(spark, data_dir, **options).journeys)
 
 
 def shipment_sla_segments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shipment SLA against its target by priority, carrier and hospital, with all subtotals."""
-    return targets.sla_segments(open_catalog(spark, data_dir, **options).stg_shipments)
+    return targets.sla_segments(open_catalog(spark, data_dir, **options).journeys)
 
 
 def kpi_target_evaluation(spark: SparkSession, data_dir: str, **options) -> DataFrame:

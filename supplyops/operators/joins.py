@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.operators.layout import fits_broadcast, is_stored
@@ -28,17 +28,26 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str =
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values occur in ``keys``, compared on its columns. Null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
+    return rows.join(_renamed(keys), _same_key(keys), "left_semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `having_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
+    return rows.join(_renamed(keys), _same_key(keys), "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
+def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, with a column that says whether `having_keys` keeps them. The keys must be distinct."""
+    matched = rows.join(_renamed(keys).withColumn(flag, F.lit(True)), _same_key(keys), "left")
+    return matched.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
+def _renamed(keys: DataFrame) -> DataFrame:
+    return keys.toDF(*(f"_key_{name}" for name in keys.columns))
+
+
+def _same_key(keys: DataFrame) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
 
 
 def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:

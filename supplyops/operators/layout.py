@@ -1,22 +1,12 @@
-"""Choosing how rows are spread over tasks and files."""
+"""How large a table is, and how its rows are arranged for writing."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 # Below this size the work per file outweighs the work per row, and no group can be too large.
 SMALL_TABLE_BYTES = 64 * 1024**2
 
-# Spark gives a task several megabytes of input, which in compressed columns is seconds of work.
-_UNSPLIT_BYTES = 16 * 1024**2
-_BYTES_WORTH_A_TASK = 256 * 1024
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows are computed from."""
-    sources = _plan(rows).collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
 
 def is_stored(rows: DataFrame) -> bool:
     """Whether the rows are read as they are, with nothing computed."""
@@ -30,33 +20,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= SMALL_TABLE_BYTES
+    """Whether all the files that the rows are computed from are together a small table."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) <= SMALL_TABLE_BYTES
 
 
-def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Deal a table that is too small for Spark to split out over the cores; leave any other as it is.
-
-    Rows with one ``key`` stay together, so a window or aggregate on that key needs no further shuffle.
-    """
-    size = input_bytes(rows)
-    tasks = min(_cores(rows), size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *key) if tasks > 1 and size <= _UNSPLIT_BYTES else rows
-
-
-def clustered(rows: DataFrame, columns: Sequence[Column | str] = ()) -> DataFrame:
-    """Arrange rows for writing: equal values of ``columns`` together, in well-sized files.
+def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for writing in folders by ``columns``, so that each folder gets few, well-sized files.
 
     Rebalancing merges small groups and splits hot ones. It would merge a small table into one task,
     which then creates all partition folders in turn, so its outer folders are dealt out over the cores.
     """
     if columns and is_small(rows):
-        return rows.repartition(_cores(rows), columns[0])
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, columns[0])
     return rows.hint("rebalance", *columns)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

@@ -31,8 +31,9 @@ def train_and_score(name: str, tables: Catalog, lake: Lake, cutoff: date) -> Dat
     """Train on what was known before the cutoff, store the model in the lake, and score the other rows."""
     method, table = MODELS[name]
     featured = materialize(method.with_features(tables.model(table)))
-    method.train(featured, cutoff).write().overwrite().save(lake.model_path(name, cutoff))
-    return method.score(PipelineModel.load(lake.model_path(name, cutoff)), featured, cutoff)
+    model = method.train(featured, cutoff)
+    model.write().overwrite().save(lake.model_path(name, cutoff))
+    return method.score(model, featured, cutoff)
 
 
 def score_with_stored_model(name: str, tables: Catalog, lake: Lake, cutoff: date) -> DataFrame:

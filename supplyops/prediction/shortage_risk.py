@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.analytics.shortages import STOCK_KEY, count_series, daily_counts
+from supplyops.analytics.shortages import count_series, daily_counts
+from supplyops.kpis.measures import STOCK_KEY
 from supplyops.prediction.classifier import fit_classifier, predicted_probability
 
 FEATURES = ("stock_status", "cover", "level_by_interval", "status_by_interval", "shortage_so_far", "shortage_record")

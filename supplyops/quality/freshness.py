@@ -31,7 +31,8 @@ def feed_freshness(feeds: Mapping[str, DataFrame], first: date, last: date) -> D
     nights = landings.groupBy("entity", F.greatest(first_check_date("landed_at"), F.lit(eve)).alias("check_date")).agg(
         F.max("landed_at").alias("newest"), F.count("*").alias("new_rows")
     )
-    checks = day_spine(landings.sparkSession, eve, last, "check_date").withColumn("entity", F.explode(F.lit(list(feeds))))
+    calendar = day_spine(landings.sparkSession, eve, last, "check_date")
+    checks = calendar.withColumn("entity", F.explode(F.lit(list(feeds))))
     so_far = Window.partitionBy("entity").orderBy("check_date")
     checked_at = utc_midnight("check_date") + F.expr(f"INTERVAL {NIGHTLY_RUN_HOUR} HOURS")
     age = hours_between("last_landed_at", checked_at)

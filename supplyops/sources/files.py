@@ -9,8 +9,7 @@ class Folder:
     """A folder on one of the session's Hadoop file systems. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +26,11 @@ class Folder:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name directly in the folder that matches a pattern, or None."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def first_data_file(self) -> str | None:
         """The name of some file at any depth that Spark would read, or None if there is none."""
         if not self.exists():

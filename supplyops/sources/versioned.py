@@ -1,30 +1,28 @@
 """Parquet tables that are upserted into, and must stay readable if a load is stopped.
 
-Data files are never changed. A load writes new files and then publishes a numbered list of the
-files that make up the table, so readers see all of the load or none of it. Only files that hold a
-replaced key are rewritten. One job at a time may write a table.
+A Parquet folder cannot be overwritten while it is being read. A load therefore writes new folders, one
+per month, and ends by publishing the list of folders that now make up the table. Readers see all of a
+load or none of it, and a folder is written again only if it holds a replaced key. The list grows with
+the calendar and the loads, never with the rows. One job at a time may write a table.
 
-    data/<write id>/_month=2024-06/part-….parquet
+    data/<write id>/_month=202406/
     versions/0000000002.json
 """
 
 import json
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.operators.evolution import SchemaChanges, sync_columns
-from supplyops.operators.joins import having_keys, lacking_keys
-from supplyops.operators.layout import clustered
-from supplyops.session import run_together
+from supplyops.operators.joins import flag_keys, having_keys
 from supplyops.sources.files import Folder
 from supplyops.sources.scratch import scratch_tables
 from supplyops.sources.tables import IncompleteTable
@@ -34,23 +32,22 @@ log = logging.getLogger(__name__)
 Days = Collection[date | None]
 
 _MONTH = "_month"
-_UNDATED = "none"
+# What stands in place of a month for rows without a date, and for rows that a load takes out.
+_UNDATED, _DISPLACED = 0, -1
 
 
-@dataclass(frozen=True)
-class Version:
+class Version(NamedTuple):
     """One published state of a table."""
 
     number: int
     columns: dict
-    files: list[str]
-    # Names the load that made this version, so that a repeated load can be recognised.
+    folders: Sequence[str] = ()
+    # Columns that have left the table but linger in older folders.
+    dropped_columns: Sequence[str] = ()
+    # The load that made this version, the folders of its rows, and those of the rows it took out.
     load_id: str | None = None
-    # The files with that load's own rows, and the files of the version before that it superseded.
-    loaded_files: list[str] = field(default_factory=list)
-    replaced_files: list[str] = field(default_factory=list)
-    # Columns that have left the table but linger in older files.
-    dropped_columns: list[str] = field(default_factory=list)
+    loaded: Sequence[str] = ()
+    displaced: Sequence[str] = ()
 
     @property
     def schema(self) -> StructType:
@@ -66,7 +63,7 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with atomic upserts by ``key``, filed by month and clustered by ``date_column``."""
+    """A table with atomic upserts by ``key``, filed by the month of ``date_column``."""
 
     spark: SparkSession
     path: str
@@ -76,8 +73,8 @@ class VersionedTable:
     def version(self) -> Version | None:
         """The published version, or None before the first load."""
         folder = Folder(self.spark, f"{self.path}/versions")
-        names = folder.glob("*.json")
-        return Version(**json.loads(folder.read_text(names[-1]))) if names else None
+        name = folder.last("*.json")
+        return Version(**json.loads(folder.read_text(name))) if name else None
 
     def is_complete(self) -> bool:
         return self.version() is not None
@@ -89,33 +86,37 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         version = self._published()
-        return self._scan(version.files, version.schema)
+        return self._scan(version.folders, version.schema)
 
     def last_change(self) -> Change:
-        """What the last load did, for tables that are kept in step with this one."""
+        """What the last `upsert` or `merge` did, for tables that are kept in step with this one."""
         version = self._published()
-        after = self._scan(version.loaded_files, version.schema)
-        replaced = self._scan(version.replaced_files, version.schema)
-        return Change(having_keys(replaced, after.select(*self.key)), after)
+        return Change(self._scan(version.displaced, version.schema), self._scan(version.loaded, version.schema))
 
     def greatest_date(self) -> date | None:
         """The high-water mark: the greatest date stored. Only the newest month is read."""
         version = self._published()
-        newest = max({_month_of(name) for name in version.files} - {_UNDATED}, default=None)
-        files = [name for name in version.files if _month_of(name) == newest]
-        return self._scan(files, version.schema).agg(F.max(self.date_column)).first()[0]
+        newest = _in_months(version.folders, [max(map(_month_of, version.folders), default=_UNDATED)])
+        return self._scan(newest, version.schema).agg(F.max(self.date_column)).first()[0]
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content, with the rows of a date together in their files."""
         current = self.version()
-        files = self._write(rows)
-        self._commit(Version(current.number + 1 if current else 1, _columns(rows), files, load_id, files))
+        emptied = Version(current.number if current else 0, rows.schema.toNullable().jsonValue())
+        by_date = rows.hint("rebalance", self.date_column) if self.date_column else rows
+        self._commit(emptied, self._write(by_date), load_id)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self.replace(rows)
         return self.read()
 
+    def replace_undated(self, rows: DataFrame) -> None:
+        """Add ``rows``, dated or not, in place of all stored rows that have no date."""
+        base = self._evolved(rows.schema)
+        dated = [name for name in base.folders if _month_of(name) != _UNDATED]
+        self._commit(base._replace(folders=dated), self._write(rows))
+
     def upsert(self, rows: DataFrame, load_id: str | None = None, keys_keep_date: bool = False) -> None:
         """Add ``rows``, in place of every stored row with one of their keys.
 
@@ -125,45 +126,33 @@ class VersionedTable:
         if not self.is_complete():
             return self.replace(rows, load_id)
         base = self._evolved(rows.schema)
-        loaded = self._write(rows)
-        keys = self._scan(loaded, base.schema).select(*self.key)
-        months = {_month_of(name) for name in loaded} if keys_keep_date or not loaded else None
-        replaced = self._files_holding(keys, base, months)
-        self._commit_load(base, load_id, loaded, replaced, self._carry_over(replaced, keys, base))
+        if loaded := self._write(rows):
+            keys = self._scan(loaded, base.schema).select(*self.key).distinct()
+            base = self._without(keys, base, set(map(_month_of, loaded)) if keys_keep_date else None)
+        self._commit(base, loaded, load_id)
 
     def merge(
         self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        keys: DataFrame,
+        rewrite: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
-        days_of: Callable[[DataFrame], Days | None] | None = None,
+        days: Days | None = None,
     ) -> None:
-        """Replace the stored rows of the incoming keys by ``combine(stored rows, incoming)``.
+        """Replace the stored rows of some keys by ``rewrite(those rows)``, which may add and delete rows too.
 
-        The stored rows are None at the first load. A key for which ``combine`` returns no row is
-        deleted. ``days_of(incoming)`` may name the only dates under which those keys can be stored.
+        ``days`` may name the only dates under which the keys can be stored.
         """
-        base = self.version()
-        if base is None:
-            return self.replace(combine(None, incoming), load_id)
+        months = None if days is None else {day.year * 100 + day.month if day else _UNDATED for day in days}
         with scratch_tables(self.spark) as keep:
-            incoming = keep(incoming)
-            keys = incoming.select(*self.key)
-            days = days_of(incoming) if days_of else None
-            months = None if days is None else {day.isoformat()[:7] if day else _UNDATED for day in days}
-            replaced = self._files_holding(keys, base, months)
-            merged = combine(having_keys(self._scan(replaced, base.schema), keys), incoming)
-            writes = (
-                partial(self._write, merged.to(base.schema)),
-                partial(self._carry_over, replaced, keys, base),
-            )
-            loaded, carried = run_together(self.spark, writes)
-        self._commit_load(base, load_id, loaded, replaced, carried)
-
-    def unused_files(self) -> list[str]:
-        """Paths of the data files that are no longer part of the table, for a retention job."""
-        stored = Folder(self.spark, f"{self.path}/data").glob("*/*/*.parquet")
-        return [f"{self.path}/data/{name}" for name in sorted(set(stored) - set(self._published().files))]
+            base = self._without(keep(keys.distinct()), self._published(), months)
+        rows = rewrite(self._scan(base.displaced, base.schema))
+        self._commit(base, self._write(rows.to(base.schema)), load_id)
+
+    def unused_folders(self) -> list[str]:
+        """Paths of the data folders that the table no longer needs, for a retention job that runs between loads."""
+        version = self._published()
+        stored = Folder(self.spark, f"{self.path}/data").glob(f"*/{_MONTH}=*")
+        return [f"{self.path}/data/{name}" for name in sorted(set(stored) - {*version.folders, *version.displaced})]
 
     def _published(self) -> Version:
         version = self.version()
@@ -175,64 +164,66 @@ class VersionedTable:
         """The published version under the model's columns.
 
         Old files are read through the new columns, so adding, dropping and widening cost nothing.
-        Any other change of type, or the return of a dropped column, rewrites the files.
+        Any other change of type, or the return of a dropped column, rewrites the table.
         """
-        current = self._published()
-        model = model.toNullable()
+        current, model = self._published(), model.toNullable()
         changes = SchemaChanges.between(current.schema, model)
         if changes:
             log.info("columns of %s change: %s", self.path, changes)
-        files, dropped = current.files, sorted({*current.dropped_columns, *changes.dropped})
+        folders, dropped = current.folders, sorted({*current.dropped_columns, *changes.dropped})
         if changes.converted or set(changes.added) & set(dropped):
-            files, dropped = self._write(sync_columns(self._scan(files, current.schema), model)), []
-        return Version(current.number, model.jsonValue(), files, dropped_columns=dropped)
-
-    def _files_holding(self, keys: DataFrame, base: Version, months: Collection[str] | None) -> list[str]:
-        """Search the key columns of the given months, or of all, for files with any of the keys."""
-        candidates = [name for name in base.files if months is None or _month_of(name) in months]
-        if not candidates:
+            folders, dropped = self._write(sync_columns(self._scan(folders, current.schema), model)), []
+        return Version(current.number, model.jsonValue(), folders, dropped)
+
+    def _without(self, keys: DataFrame, base: Version, months: Collection[int] | None) -> Version:
+        """Take out the rows of distinct keys. One pass divides the folders that hold any into those and the rest."""
+        searched = base.folders if months is None else _in_months(base.folders, months)
+        holding = self._folders_holding(keys, searched, base.schema)
+        if not holding:
+            return base._replace(displaced=[])
+        flagged = flag_keys(self._scan(holding, base.schema), keys, "_leaves")
+        month = F.when(F.col("_leaves"), _DISPLACED).otherwise(self._month())
+        written = self._write_filed(flagged.withColumn(_MONTH, month).drop("_leaves"))
+        displaced = _in_months(written, [_DISPLACED])
+        return base._replace(folders=sorted({*base.folders, *written} - {*holding, *displaced}), displaced=displaced)
+
+    def _folders_holding(self, keys: DataFrame, searched: Sequence[str], schema: StructType) -> list[str]:
+        """Which of the searched folders have any of the keys. Only their key columns are read."""
+        if not searched:
             return []
-        file_name = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        stored = self._scan(candidates, base.schema).select(*self.key, file_name)
-        return sorted(row[0] for row in having_keys(stored, keys).select("_file").distinct().collect())
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+        stored = self._scan(searched, schema).select(*self.key, folder.alias("_folder"))
+        return [row[0] for row in having_keys(stored, keys).select("_folder").distinct().collect()]
 
-    def _carry_over(self, replaced: Sequence[str], keys: DataFrame, base: Version) -> list[str]:
-        """Copy the rows of other keys out of the files that are being replaced."""
-        return self._write(lacking_keys(self._scan(replaced, base.schema), keys)) if replaced else []
-
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        if not files:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
             return sync_columns(self.spark.range(0).select(), schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in files))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
+
+    def _month(self) -> Column:
+        if not self.date_column:
+            return F.lit(_UNDATED)
+        return F.coalesce(F.year(self.date_column) * 100 + F.month(self.date_column), F.lit(_UNDATED))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write new data files and return their names."""
-        if self.date_column:
-            month = F.coalesce(F.col(self.date_column).cast("string").substr(1, 7), F.lit(_UNDATED))
-            order = _MONTH, self.date_column
-            rows = clustered(rows.withColumn(_MONTH, month), order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", *self.key).withColumn(_MONTH, F.lit(_UNDATED))
+        """Write rows to new folders and return their names."""
+        return self._write_filed(rows.withColumn(_MONTH, self._month()))
+
+    def _write_filed(self, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex
         rows.write.partitionBy(_MONTH).parquet(f"{self.path}/data/{write_id}")
-        return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/*/*.parquet")
+        return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/{_MONTH}=*")
 
-    def _commit_load(
-        self, base: Version, load_id: str | None, loaded: list[str], replaced: list[str], carried: list[str]
-    ) -> None:
-        files = sorted(set(base.files) - set(replaced)) + carried + loaded
-        self._commit(
-            Version(base.number + 1, base.columns, files, load_id, loaded, replaced, base.dropped_columns)
-        )
-
-    def _commit(self, version: Version) -> None:
-        folder = Folder(self.spark, f"{self.path}/versions")
-        folder.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+    def _commit(self, base: Version, loaded: Sequence[str], load_id: str | None = None) -> None:
+        folders = [*base.folders, *loaded]
+        version = base._replace(number=base.number + 1, folders=folders, load_id=load_id, loaded=loaded)
+        name = f"{version.number:010d}.json"
+        Folder(self.spark, f"{self.path}/versions").create_text(name, json.dumps(version._asdict()))
 
 
-def _columns(rows: DataFrame) -> dict:
-    return rows.schema.toNullable().jsonValue()
+def _month_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def _month_of(file_name: str) -> str:
-    return file_name.split("/")[1].removeprefix(f"{_MONTH}=")
+def _in_months(folders: Sequence[str], months: Collection[int]) -> list[str]:
+    return [name for name in folders if _month_of(name) in months]

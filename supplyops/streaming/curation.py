@@ -7,7 +7,6 @@ with the stored one exactly as in the nightly job, however late it is, and no wa
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +20,7 @@ from supplyops.session import run_together
 from supplyops.sources.tables import ParquetTable
 from supplyops.sources.versioned import Days, VersionedTable
 from supplyops.streaming.landing import Landing, triggered
-
-
-class LiveView(Protocol):
-    """A stored table that follows a stream's curated table."""
-
-    table: VersionedTable
-
-    def apply(self, curated: VersionedTable, load_id: str) -> None:
-        """Take in the curated table's last change, and publish the result under ``load_id``."""
+from supplyops.streaming.views import LiveView
 
 
 class CurationStream:
@@ -39,7 +30,9 @@ class CurationStream:
     stop therefore performs only the steps that it had not finished.
     """
 
-    def __init__(self, spark: SparkSession, landing: Landing, root: str, run_date: date, views: Sequence[LiveView] = ()):
+    def __init__(
+        self, spark: SparkSession, landing: Landing, root: str, run_date: date, views: Sequence[LiveView] = ()
+    ):
         self._spark = spark
         self._landing = landing
         self._feed = landing.feed
@@ -49,7 +42,9 @@ class CurationStream:
         self._curated = VersionedTable(spark, f"{root}/curated", (self._feed.key,), self._feed.date_column)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start the stream; see `triggered` for ``every``."""
+        """Start the stream; see `triggered` for ``every``. Views that are new or behind catch up first."""
+        if self._curated.is_complete():
+            self._update_views()
         writer = self._landing.stream(self._spark).writeStream.option("checkpointLocation", f"{self._root}/checkpoint")
         return triggered(writer.foreachBatch(self._on_batch), every).start()
 
@@ -66,29 +61,36 @@ class CurationStream:
 
     def apply(self, raw: DataFrame, load_id: str) -> None:
         """Process one batch of raw rows."""
-        quarantine = ParquetTable(self._spark, f"{self._root}/quarantine/load_id={load_id}")
-        run_together(self._spark, (partial(quarantine.replace, self._feed.rejected(raw)), partial(self._merge, raw, load_id)))
-        behind = [view for view in self._views if not view.table.has_loaded(load_id)]
-        run_together(self._spark, (partial(view.apply, self._curated, load_id) for view in behind))
+        run_together(self._spark, (partial(step, raw, load_id) for step in (self._quarantine, self._merge)))
+        self._update_views()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(self._landing.rows(batch), f"{stream_id}-{batch_id}")
 
+    def _quarantine(self, raw: DataFrame, load_id: str) -> None:
+        ParquetTable(self._spark, f"{self._root}/quarantine/load_id={load_id}").replace(self._feed.rejected(raw))
+
     def _merge(self, raw: DataFrame, load_id: str) -> None:
-        if not self._curated.has_loaded(load_id):
-            best_of_batch = self._feed.survivors(self._feed.accepted(raw))
-            self._curated.merge(best_of_batch, self._winners, load_id, self._possible_days)
-
-    def _winners(self, stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        feed, raw_columns = self._feed, self._feed.raw_schema.names
-        if stored is not None:
-            contenders = incoming.select(raw_columns).unionByName(stored.select(f"{SOURCE_ROW}.*"))
-            incoming = feed.survivors(feed.identified(contenders))
-        return feed.finished(incoming, self._run_date, traced=raw_columns)
-
-    def _possible_days(self, incoming: DataFrame) -> Days | None:
+        feed = self._feed
+
+        def curated(rows: DataFrame) -> DataFrame:
+            return feed.curate(rows, self._run_date, traced=feed.raw_schema.names)
+
+        def against(stored: DataFrame) -> DataFrame:
+            return curated(raw.unionByName(stored.select(f"{SOURCE_ROW}.*")))
+
+        if not self._curated.is_complete():
+            self._curated.replace(curated(raw), load_id)
+        elif not self._curated.has_loaded(load_id):
+            self._curated.merge(feed.accepted(raw).select(feed.key), against, load_id, self._possible_days(raw))
+
+    def _possible_days(self, raw: DataFrame) -> Days | None:
+        """The only dates under which the batch's keys can be stored, if the feed's keys tell."""
         if self._feed.key_day is None:
             return None
-        spelled = incoming.select(self._feed.key_day.alias("day")).distinct()
+        spelled = raw.select(self._feed.key_day.alias("day")).distinct()
         return {None, *distinct_days(spelled, parse_date(F.col("day"), ["yyyyMMdd"]))}
+
+    def _update_views(self) -> None:
+        run_together(self._spark, (partial(view.follow, self._curated) for view in self._views))

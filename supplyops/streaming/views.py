@@ -1,13 +1,13 @@
-"""Tables that follow a curation stream. Each does work in proportion to the batch, not to the history."""
+"""Tables that follow a curation stream. Each is adjusted by what a batch changed, not computed afresh."""
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.analytics.shortages import STOCK_KEY
 from supplyops.dashboards.inventory import ALERT_COLUMNS, shortage_alerts
-from supplyops.kpis.measures import current_positions
+from supplyops.kpis.measures import STOCK_KEY, current_positions
 from supplyops.kpis.tables import KpiTable
 from supplyops.operators.joins import having_keys, lacking_keys, side_by_side
 from supplyops.operators.spines import distinct_days
@@ -18,7 +18,33 @@ from supplyops.warehouse.staging import stage_inventory
 _TOTALS = "totals"
 
 
-class LiveKpis:
+class LiveView(ABC):
+    """A stored table that records which version of a stream's curated table it reflects."""
+
+    table: VersionedTable
+
+    def follow(self, curated: VersionedTable) -> None:
+        """Take in the curated table's last change. A view that is new, or has missed a change, is rebuilt."""
+        number = curated.version().number
+        if self.table.has_loaded(f"curated-{number - 1}"):
+            self._adjust(curated, f"curated-{number}")
+        elif not self.table.has_loaded(f"curated-{number}"):
+            self.table.replace(self._computed(curated.read()), f"curated-{number}")
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as its readers see it."""
+
+    @abstractmethod
+    def _computed(self, curated: DataFrame) -> DataFrame:
+        """The stored rows for a whole curated table."""
+
+    @abstractmethod
+    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
+        """Merge in the curated table's last change."""
+
+
+class LiveKpis(LiveView):
     """A KPI table that adds the totals of new curated rows and subtracts those of the rows they replace."""
 
     def __init__(self, spark: SparkSession, kpis: KpiTable, path: str, run_date: date):
@@ -30,17 +56,21 @@ class LiveKpis:
     def read(self) -> DataFrame:
         return self.table.read().drop(_TOTALS)
 
-    def apply(self, curated: VersionedTable, load_id: str) -> None:
-        kpis = self._kpis
-        if not self.table.is_complete():
-            return self.table.replace(self._published(kpis.totals(curated.read())), load_id)
-        withdrawn, added = map(kpis.totals, curated.last_change())
+    def _computed(self, curated: DataFrame) -> DataFrame:
+        return self._published(self._kpis.totals(curated))
+
+    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
+        keys, day = self._kpis.keys, self.table.date_column
+        withdrawn, added = map(self._kpis.totals, curated.last_change())
         negated = withdrawn.withColumns({name: -F.col(name) for name in self._total_names(withdrawn)})
-        self.table.merge(added.unionByName(negated), self._adjusted, load_id, self._days)
+        with scratch_tables(self.table.spark) as keep:
+            changes = keep(added.unionByName(negated))
 
-    def _adjusted(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        totals = side_by_side(self._kpis.keys, changes, stored.select(*self._kpis.keys, f"{_TOTALS}.*"))
-        return self._published(totals.where(F.col(self._kpis.count_column) > 0))
+            def adjusted(stored: DataFrame) -> DataFrame:
+                totals = side_by_side(keys, changes, stored.select(*keys, f"{_TOTALS}.*"))
+                return self._published(totals.where(F.col(self._kpis.count_column) > 0))
+
+            self.table.merge(changes.select(*keys), adjusted, load_id, distinct_days(changes, day) if day else None)
 
     def _published(self, totals: DataFrame) -> DataFrame:
         return self._kpis.published(totals, self._run_date, F.struct(*self._total_names(totals)).alias(_TOTALS))
@@ -48,12 +78,8 @@ class LiveKpis:
     def _total_names(self, totals: DataFrame) -> list[str]:
         return [name for name in totals.columns if name not in self._kpis.keys]
 
-    def _days(self, changes: DataFrame) -> list[date | None] | None:
-        day = self.table.date_column
-        return day and distinct_days(changes, day)
-
 
-class ShortageBoard:
+class ShortageBoard(LiveView):
     """The open shortage alerts.
 
     The table keeps the current position of stock that is not short as well. That is what stops a late
@@ -61,33 +87,31 @@ class ShortageBoard:
     """
 
     def __init__(self, spark: SparkSession, path: str, run_date: date):
-        self._spark = spark
         self._run_date = run_date
-        self.table = VersionedTable(spark, path, tuple(STOCK_KEY))
+        self.table = VersionedTable(spark, path, STOCK_KEY)
 
     def read(self) -> DataFrame:
         return shortage_alerts(self.table.read())
 
-    def apply(self, curated: VersionedTable, load_id: str) -> None:
-        if not self.table.is_complete():
-            return self.table.replace(self._latest(self._counts(curated.read())), load_id)
+    def _computed(self, curated: DataFrame) -> DataFrame:
+        return current_positions(_counts(curated), self._run_date)
+
+    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
         before, after = curated.last_change()
-        counts = self._counts(after)
-        with scratch_tables(self._spark) as keep:
-            # A recount with an unreadable date takes a count out of its series. Only then can a
-            # position fall back to an older count, which has to be found in the curated table.
-            undated_ids = after.where(F.isnull("record_date")).select("inventory_id")
-            set_back = keep(having_keys(self._counts(before), undated_ids).select(*STOCK_KEY))
-            if not set_back.isEmpty():
-                counts = counts.unionByName(having_keys(self._counts(curated.read()), set_back))
+        withdrawn, added = _counts(before), _counts(after)
+        changed = withdrawn.unionByName(added).select(*STOCK_KEY)
+        # A recount can take a count out of its series, for instance by having an unreadable date. Only
+        # then can a position fall back to an older count, which has to be found in the curated table.
+        set_back = lacking_keys(withdrawn, added.select("inventory_id", *STOCK_KEY))
+        if not set_back.isEmpty():
+            added = added.unionByName(having_keys(_counts(curated.read()), set_back.select(*STOCK_KEY)))
 
-            def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-                return self._latest(lacking_keys(stored, after.select("inventory_id")).unionByName(incoming))
+        def newest(stored: DataFrame) -> DataFrame:
+            standing = lacking_keys(stored, withdrawn.select("inventory_id"))
+            return current_positions(standing.unionByName(added), self._run_date)
 
-            self.table.merge(self._latest(counts).unionByName(set_back, allowMissingColumns=True), newest, load_id)
+        self.table.merge(changed, newest, load_id)
 
-    def _counts(self, curated: DataFrame) -> DataFrame:
-        return stage_inventory(curated).select(*ALERT_COLUMNS, "inventory_id", "is_critical_shortage")
 
-    def _latest(self, counts: DataFrame) -> DataFrame:
-        return current_positions(counts, self._run_date)
+def _counts(curated: DataFrame) -> DataFrame:
+    return stage_inventory(curated).select(*ALERT_COLUMNS, "inventory_id", "is_critical_shortage")

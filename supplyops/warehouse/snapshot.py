@@ -21,15 +21,13 @@ def supplier_history(extracts: DataFrame, open_versions: DataFrame | None = None
 def merge_extracts(history: VersionedTable, extracts: DataFrame) -> None:
     """Apply to the stored history all extracts that are newer than its latest version.
 
-    Versions are closed and opened in one atomic upsert, so a stopped merge changes nothing, and
-    neither does an extract that is given again.
+    Versions are closed and opened in one atomic step, so a stopped merge changes nothing, and neither
+    does an extract that is given again. Closed versions are filed apart and never written again.
     """
-    stored = history.read() if history.is_complete() else None
-    newest = None if stored is None else stored.agg(F.unix_micros(F.max("valid_from"))).first()[0]
+    open_versions = history.read().where(F.isnull("valid_to")) if history.is_complete() else None
+    newest = None if open_versions is None else open_versions.agg(F.unix_micros(F.max("valid_from"))).first()[0]
     if newest is None:
         return history.replace(supplier_history(extracts))
-    applied_through = F.timestamp_micros(F.lit(newest))
-    continued = supplier_history(
-        extracts.where(F.col("landed_at") > applied_through), stored.where(F.isnull("valid_to"))
-    )
-    history.upsert(continued.where(F.isnotnull("valid_to") | (F.col("valid_from") > applied_through)))
+    unapplied = extracts.where(F.col("landed_at") > F.timestamp_micros(F.lit(newest)))
+    if not unapplied.isEmpty():
+        history.replace_undated(supplier_history(unapplied, open_versions))

@@ -49,6 +49,21 @@ _SHIPMENT_COLUMNS = (
     "etl_run_date",
     "etl_load_ts",
 )
+# The staged columns that describe a shipment's journey, as opposed to its goods and amounts.
+JOURNEY_COLUMNS = (
+    "shipment_id",
+    "supplier_id",
+    "hospital_id",
+    "ship_date",
+    "actual_delivery_date",
+    "priority",
+    "carrier",
+    "planned_transit_days",
+    "actual_transit_days",
+    "delivery_delay_days",
+    "sla_threshold_days",
+    "is_sla_met",
+)
 
 
 def stage_inventory(curated: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ STORED_MODELS = {
     "operational_summary": "kpi",
 }
 
-# The models that loads are merged into, with their key and business date. The others are replaced.
+# The models that loads are merged into, with their key and the date they are filed by. The others are replaced.
 _MERGED_MODELS = {
-    "supplier_snapshot": (("supplier_id", "valid_from"), None),
+    "supplier_snapshot": (("supplier_id", "valid_from"), "valid_to"),
     "fact_inventory": (("inventory_id",), "record_date"),
     "fact_shipments": (("shipment_id",), "ship_date"),
 }
