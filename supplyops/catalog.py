@@ -6,7 +6,6 @@ pass all three to `open_catalog`.
 
 from datetime import date, datetime
 from functools import cached_property, partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,10 @@ from supplyops.lake import Lake
 from supplyops.operators.layout import is_small
 from supplyops.session import run_together
 from supplyops.sources.raw import input_path, read_input
-from supplyops.sources.scratch import materialize, shared_root
+from supplyops.sources.scratch import materialize, scratch_folder
 from supplyops.warehouse import dimensions, facts, staging, summary
 from supplyops.warehouse.snapshot import supplier_history
+from supplyops.warehouse.tables import STORED_MODELS
 
 CURATED_TABLES = ("curated_inventory", "curated_shipments", "curated_procurement")
 STAGING_VIEWS = ("stg_inventory", "stg_shipments", "stg_procurement", "stg_suppliers")
@@ -49,12 +49,11 @@ class Catalog:
         self.run_date = run_date
         self._landed_before = landed_before
         self._kept_names: set[str] = set()
-        self._output_name = f"supplyops-output-{uuid4().hex}"
 
-    @property
+    @cached_property
     def output(self) -> Lake:
-        """A lake of its own, in the cluster's shared folder, for whatever a query has to store."""
-        return Lake(self.spark, f"{shared_root(self.spark)}/{self._output_name}")
+        """A new lake for whatever a query stores. Jobs whose tables must outlast the application take their own."""
+        return Lake(self.spark, scratch_folder(self.spark))
 
     def path(self, name: str) -> str:
         return input_path(self.spark, self.data_dir, name)
@@ -81,6 +80,13 @@ class Catalog:
         self.model(name).createOrReplaceTempView(name)
         return self.spark.table(name)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the curated tables, the staging views and the warehouse's models."""
+        for name in (*CURATED_TABLES, *STAGING_VIEWS, *STORED_MODELS):
+            if name in statement.lower():
+                self.create_view(name)
+        return self.spark.sql(statement)
+
     def keeping(self, *names: str) -> "Catalog":
         """Compute the named tables now, side by side, so that their several readers share the work.
 

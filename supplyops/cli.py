@@ -9,17 +9,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.catalog import CURATED_TABLES, Catalog, StoredCatalog
+from supplyops.catalog import CURATED_TABLES, Catalog, StoredCatalog, open_catalog
 from supplyops.curation.feeds import FEEDS, FEEDS_BY_NAME, INVENTORY
 from supplyops.curation.job import run_curation
 from supplyops.curation.maintenance import refresh_inventory_dates, replay_shipment_quarantine
+from supplyops.dashboards.security import viewer_access, visible_rows
 from supplyops.kpis.job import publish_kpis
 from supplyops.lake import Lake
 from supplyops.plans.daily_run import DailyRun, RunFailed
-from supplyops.plans.export import export_curated
+from supplyops.plans.export import export_curated, write_load_files
 from supplyops.plans.warehouse_build import build_warehouse
 from supplyops.prediction.jobs import MODELS, score_with_stored_model, train_and_score
-from supplyops.quality.jobs import check_configured_rules, check_feed, check_models
+from supplyops.quality.jobs import check_configured_rules, check_feed, check_models, quarantine_by_rules
 from supplyops.quality.outcome import ChecksFailed
 from supplyops.quality.rules import load_rules
 from supplyops.registry import all_queries
@@ -73,11 +74,14 @@ def quality(
     return check_feed(checked, read_input(lake.spark, source, checked.raw_name), lake, run_date, stages)
 
 
-def rules(data_dir: str, lake: Lake, run_date: date) -> DataFrame:
+def rules(data_dir: str, lake: Lake, run_date: date, quarantine: bool = False) -> DataFrame:
     """Run the rules of the quality_rules table on the raw feeds."""
     raw = Catalog(lake.spark, data_dir, run_date).raw
-    feeds = {feed: raw(feed.raw_name) for feed in FEEDS}
-    return check_configured_rules(load_rules(raw("quality_rules")), feeds, lake, run_date)
+    configured, feeds = load_rules(raw("quality_rules")), {feed: raw(feed.raw_name) for feed in FEEDS}
+    if quarantine:
+        for feed, rows in feeds.items():
+            quarantine_by_rules(feed, rows, configured.get(feed.name, ()), lake, run_date)
+    return check_configured_rules(configured, feeds, lake, run_date)
 
 
 def refresh(source: str, lake: Lake, run_date: date, landed_since: datetime) -> None:
@@ -92,9 +96,14 @@ def replay(lake: Lake, run_date: date) -> None:
     replay_shipment_quarantine(lake, run_date)
 
 
+def load_files(lake: Lake, run_date: date) -> None:
+    """Write the curated tables as flat Parquet files, for an outside warehouse to copy in."""
+    write_load_files(_stored(lake, run_date), lake)
+
+
 def export(lake: Lake, run_date: date) -> DataFrame:
     """Load the curated tables into the database named by spark.supplyops.jdbc.url."""
-    return export_curated(_stored(lake, run_date), Database.from_session(lake.spark))
+    return export_curated(_stored(lake, run_date), lake, Database.from_session(lake.spark))
 
 
 def stream(feed: str, source: str, lake: Lake, run_date: date, csv: bool = False, every: str | None = None) -> None:
@@ -121,6 +130,17 @@ def query(spark: SparkSession, name: str, data_dir: str, run_date: date, lake: L
     return all_queries()[name](spark, data_dir, run_date=run_date, lake=lake)
 
 
+def sql(spark: SparkSession, statement: str, data_dir: str, run_date: date, lake: Lake | None = None) -> DataFrame:
+    """Run Spark SQL over the curated tables, staging views, dimensions, facts and summary."""
+    return open_catalog(spark, data_dir, run_date, lake).sql(statement)
+
+
+def view(fact: str, viewer: str, data_dir: str, lake: Lake, run_date: date) -> DataFrame:
+    """The rows of a fact that one dashboard viewer may see."""
+    tables = _stored(lake, run_date, data_dir)
+    return visible_rows(tables.model(fact), viewer_access(tables.raw("report_viewers"), tables.dim_hospital), viewer)
+
+
 def _stored(lake: Lake, run_date: date, data_dir: str = "") -> StoredCatalog:
     return StoredCatalog(data_dir, run_date, lake)
 
@@ -140,19 +160,25 @@ COMMANDS = (
     rules,
     refresh,
     replay,
+    load_files,
     export,
     stream,
     monitor,
     predict,
     query,
+    sql,
+    view,
 )
 
 # How each parameter of a command is given. One without a default is required.
-_POSITIONAL = ("feed", "model", "name")
+_POSITIONAL = ("feed", "model", "name", "statement", "fact")
 _ARGUMENTS = {
     "feed": {"choices": FEEDS_BY_NAME},
     "model": {"choices": MODELS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "statement": {"help": "a SELECT statement"},
+    "fact": {"choices": ("fact_inventory", "fact_shipments")},
+    "viewer": {"help": "a sign-in name from the report_viewers table"},
     "data_dir": {"help": "folder with the raw inputs"},
     "source": {"help": "the feed: a Parquet table or a folder of header CSV files"},
     "lake": {"help": "root folder of the stored tables"},
@@ -165,6 +191,7 @@ _ARGUMENTS = {
     "every": {"help": 'keep running at an interval such as "5 minutes", instead of stopping when caught up'},
     "again": {"action": "store_true", "help": "repeat curations that have already finished for the run date"},
     "check": {"action": "store_true", "help": "write nothing if the curated rows would fail a standard rule"},
+    "quarantine": {"action": "store_true", "help": "also store the rows that break an ERROR rule"},
     "full_refresh": {"action": "store_true", "help": "rebuild the facts instead of adding to them"},
     "csv": {"action": "store_true", "help": "the files are header CSV instead of Parquet"},
     "train": {"action": "store_true", "help": "train and store the model first"},

@@ -77,14 +77,13 @@ class LoadAudit:
         unknown = literal_rows(self.spark, [(None, None, None)], _COUNTS)
         self.append(feed, run_date, unknown, f"{type(error).__name__}: {error}")
 
-    def last_success(self, feed: Feed, run_date: date) -> LoadCounts | None:
-        """The counts of the feed's latest successful load for the run date, if there was one."""
-        folder = self._folder(feed, run_date)
-        if not Folder(self.spark, folder).exists():
+    def standing_load(self, feed: Feed, run_date: date) -> LoadCounts | None:
+        """The counts of the feed's latest successful load, if that load was for the run date."""
+        if not Folder(self.spark, self._folder(feed, run_date)).exists():
             return None
-        successes = self.spark.read.schema(_AUDIT).parquet(folder).where("status = 'SUCCESS'")
-        latest = successes.orderBy(F.desc("created_at")).select(*LoadCounts._fields).first()
-        return None if latest is None else LoadCounts(*latest)
+        successes = self.read().where((F.col("entity") == feed.name) & (F.col("status") == "SUCCESS"))
+        latest = successes.orderBy(F.desc("created_at")).select("run_date", *LoadCounts._fields).first()
+        return LoadCounts(*latest[1:]) if latest and latest.run_date == run_date.isoformat() else None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_AUDIT).parquet(self.path).select(_AUDIT.names)

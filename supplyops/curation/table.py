@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from supplyops.curation.feed import SOURCE_ROW, Feed
 from supplyops.schemas import LOAD_STAMPS, STRING, schema_of
-from supplyops.sources.tables import ParquetTable
+from supplyops.sources.tables import NULL_PARTITION, ParquetTable
 
 # A folder name can hold neither empty nor very long text. A row with such a label is filed under
 # the null partition, and the label itself is kept in this column.
@@ -55,5 +55,6 @@ class CuratedTable:
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         name = self.feed.partition_by[1]
-        label, fits = F.col(name), F.octet_length(name).between(1, _MAX_LABEL_BYTES)
+        label = F.col(name)
+        fits = F.octet_length(label).between(1, _MAX_LABEL_BYTES) & (label != NULL_PARTITION)
         return rows.withColumns({name: F.when(fits, label), _UNFILED_LABEL: F.when(~fits, label)})

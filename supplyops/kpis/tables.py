@@ -161,18 +161,22 @@ class ProcurementKpis(KpiTable):
             F.count("*").alias("total_orders"),
             exact_sum("total_order_value").alias("actual_sum"),
             exact_sum("budget_amount").alias("budget_sum"),
+            F.count("total_order_value").alias("value_count"),
             exact_sum("cost_variance_pct").alias("variance_sum"),
             F.count("cost_variance_pct").alias("variance_count"),
-            F.sum("quantity_ordered").alias("total_units_ordered"),
+            F.sum("quantity_ordered").alias("quantity_sum"),
+            F.count("quantity_ordered").alias("quantity_count"),
         )
 
     def figures(self) -> list[Column | str]:
+        # A sum from which every value has been subtracted again is 0, but has to be published as null.
+        valued, quantified = F.col("value_count") > 0, F.col("quantity_count") > 0
         return [
             "total_orders",
-            _amount("actual_sum").alias("actual_spend"),
-            _amount("budget_sum").alias("budget_spend"),
+            F.when(valued, _amount("actual_sum")).alias("actual_spend"),
+            F.when(valued, _amount("budget_sum")).alias("budget_spend"),
             _mean("variance_sum", "variance_count").alias("avg_cost_variance_pct"),
-            "total_units_ordered",
+            F.when(quantified, F.col("quantity_sum")).alias("total_units_ordered"),
             variance_percent(F.col("actual_sum"), F.col("budget_sum")).alias("total_cost_variance_pct"),
         ]
 

@@ -37,6 +37,10 @@ class Lake:
     def kpis(self, name: str, run_date: date) -> ParquetTable:
         return self._dated(f"kpis/{name}", run_date)
 
+    def load_files(self, feed: Feed, run_date: date) -> ParquetTable:
+        """A curated table without partition folders, as an outside warehouse loads it."""
+        return self._dated(f"export/{feed.name}", run_date)
+
     def quality_audit(self, rule_set: str, feed: Feed, run_date: date) -> ParquetTable:
         return self._dated(f"audit/quality/{rule_set}/entity={feed.name}", run_date)
 

@@ -42,8 +42,8 @@ def daily_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def external_warehouse_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the curated tables into the session's JDBC database; one row per table with the rows it holds."""
-    database = Database.from_session(spark)
-    return export_curated(open_catalog(spark, data_dir, **options).keeping(*CURATED_TABLES), database)
+    tables = open_catalog(spark, data_dir, **options)
+    return export_curated(tables, tables.output, Database.from_session(spark))
 
 
 def warehouse_column_overflows(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.operators.spines import literal_rows
 from supplyops.schemas import BIGINT, DOUBLE, schema_of
-from supplyops.sources.scratch import scratch_tables
+from supplyops.sources.scratch import scratch_folder, scratch_tables
 
 _CELLS_PER_TASK = 100_000
 _MAX_ITERATIONS = 30
@@ -37,9 +37,16 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: Column,
         regression = LogisticRegression(
             weightCol="count", regParam=1 / example_count, standardization=False, maxIter=_MAX_ITERATIONS
         )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+        return _without_summary(Pipeline(stages=[hasher, regression]).fit(cells), spark)
 
 
 def predicted_probability() -> Column:
     """The probability of the positive outcome in a classifier's output."""
     return F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
+
+
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """A stored copy. The training summary refers to the session, which cannot always be sent to a task."""
+    path = f"{scratch_folder(spark)}/model"
+    model.save(path)
+    return PipelineModel.load(path)

@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.session import is_local
-from supplyops.sources.scratch import shared_root
+from supplyops.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.supplyops.jdbc.url"
+SETTINGS_PREFIX = "spark.supplyops.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 _ATTEMPTS = 3
 
 
@@ -27,17 +27,21 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.supplyops.jdbc.url``.
+        """The database named by ``spark.supplyops.jdbc.url``. Other settings with that prefix are its options.
 
         For trying the load out, a local session without that setting gets a new embedded Derby
         database. Only this process can see it, so it is never offered on a cluster.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        if url := options.pop("url", None):
+            return cls(url, options, int(options.pop("numPartitions", cls.connections)))
         if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        folder = shared_root(spark).removeprefix("file:")
-        return cls(f"jdbc:derby:{folder}/supplyops-database-{uuid4().hex};create=true")
+        return cls(f"jdbc:derby:{scratch_folder(spark).removeprefix('file:')}/database;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Fill a table through parallel connections, creating it or emptying it first. Returns its rows.

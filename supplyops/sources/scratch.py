@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.session import is_local
-from supplyops.sources.files import Folder
+from supplyops.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,24 +28,32 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new shared folder that lasts until the application ends."""
+    folder = _new_folder(spark)
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_root(spark)).new_subfolder("supplyops-scratch")
-    folder.remove_on_exit()
-    return _store(rows, folder.path)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function like `materialize` whose tables are removed at the end of the block."""
-    folder = Folder(spark, shared_root(spark)).new_subfolder("supplyops-scratch")
+    folder = _new_folder(spark)
     try:
         yield lambda rows: _store(rows, folder.path)
     finally:
         folder.remove()
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return Folder(spark, shared_root(spark)).new_subfolder("supplyops-scratch")
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)

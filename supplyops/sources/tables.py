@@ -16,7 +16,7 @@ from supplyops.session import run_together
 from supplyops.sources.files import Folder
 from supplyops.sources.scratch import scratch_tables
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REWRITE_FLAG = "_rewriting"
 
 
@@ -93,7 +93,7 @@ class ParquetTable:
         day_column, *inner = self.partition_by
         day_rows = rows.where(is_among(F.col(day_column), [day])).drop(day_column)
         writer = self._writer(day_rows.hint("rebalance", *inner))
-        writer.partitionBy(*inner).parquet(f"{self.path}/{day_column}={day or _NULL_PARTITION}")
+        writer.partitionBy(*inner).parquet(f"{self.path}/{day_column}={day or NULL_PARTITION}")
 
     def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         return (

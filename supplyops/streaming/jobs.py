@@ -3,12 +3,12 @@
 from datetime import date
 
 from supplyops.curation.feed import Feed
-from supplyops.curation.feeds import INVENTORY, SHIPMENTS
-from supplyops.kpis.tables import INVENTORY_KPIS, SHIPMENT_KPIS, SUPPLIER_KPIS, KpiTable
+from supplyops.curation.feeds import INVENTORY
+from supplyops.kpis.tables import KPI_TABLES, KpiTable
 from supplyops.lake import Lake
-from supplyops.streaming.curation import CurationStream, LiveView
+from supplyops.streaming.curation import CurationStream
 from supplyops.streaming.landing import Landing
-from supplyops.streaming.views import LiveKpis, ShortageBoard
+from supplyops.streaming.views import LiveKpis, LiveView, ShortageBoard
 
 
 def live_kpis(kpis: KpiTable, lake: Lake, run_date: date) -> LiveKpis:
@@ -21,9 +21,8 @@ def shortage_board(lake: Lake, run_date: date) -> ShortageBoard:
 
 def views_of(feed: Feed, lake: Lake, run_date: date) -> list[LiveView]:
     """All tables that can follow a feed's stream."""
-    if feed is INVENTORY:
-        return [live_kpis(INVENTORY_KPIS, lake, run_date), shortage_board(lake, run_date)]
-    return [live_kpis(kpis, lake, run_date) for kpis in (SHIPMENT_KPIS, SUPPLIER_KPIS)] if feed is SHIPMENTS else []
+    views = [live_kpis(kpis, lake, run_date) for kpis in KPI_TABLES if kpis.feed is feed]
+    return [*views, shortage_board(lake, run_date)] if feed is INVENTORY else views
 
 
 def curation_stream(landing: Landing, lake: Lake, run_date: date, *views: LiveView) -> CurationStream:

@@ -1,5 +1,6 @@
 """A folder in which a feed's files land, read as a stream."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ class Landing:
     def rows(self, batch: DataFrame) -> DataFrame:
         if self.file_format == "parquet":
             return batch
-        return read_csv_input(batch.sparkSession, [file.path for file in batch.collect()], self.feed.raw_name)
+        # At most `files_per_batch` names, escaped because a reader takes each path for a pattern.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.collect()]
+        return read_csv_input(batch.sparkSession, paths, self.feed.raw_name)
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
