@@ -32,6 +32,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert _same(got, wanted), f"{name} is {got!r}, not {wanted!r}, in {actual.slice(index, 1).to_pylist()}"
 
 
+def unstamped(rows: DataFrame) -> DataFrame:
+    """The rows without the times at which they were written."""
+    return rows.drop("etl_load_ts", "updated_at", "created_at")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text: the final one if the rows have been computed."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _normalised(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

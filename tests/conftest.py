@@ -1,30 +1,35 @@
 """One Spark session for all tests, and the tables that they run on."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from supplyops.lake import Lake
-from supplyops.operators import layout
 from supplyops.session import build_session
+from tests.conditions import nothing_is_small
 from tests.odd_tables import odd_tables
 from tests.rows import write_inputs
 
+# Thousands of tiny jobs finish sooner with the quick compiler alone and a simple collector.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session in which, as on a cluster, a task that fails is tried again."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={scratch}/derby.log",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("supplyops tests", "local[*]", settings)
+    session = build_session("supplyops tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,6 +40,11 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(sample_tables) -> str:
+    return str(sample_tables / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -51,21 +61,6 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def configure(spark) -> Iterator[Callable[[str, str], None]]:
-    """Changes a session setting for the length of one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Makes the jobs take the paths that they take when no table is small and nothing fits a broadcast."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(layout, "SMALL_TABLE_BYTES", -1)
+def as_if_large(spark) -> Iterator[None]:
+    with nothing_is_small(spark):
+        yield

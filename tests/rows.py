@@ -3,6 +3,7 @@
 All names, ids and addresses are made up for the tests.
 """
 
+import csv
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -117,6 +118,16 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> str:
     return str(path)
 
 
+def write_csv(path: Path, name: str, rows: Iterable[dict]) -> None:
+    """Write rows of a raw input as a header CSV file, which has no field for their arrival time."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    fields = [column for column in RAW_SCHEMAS[name].names if column != "landed_at"]
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, fields, extrasaction="ignore", doublequote=False, escapechar="\\")
+        writer.writeheader()
+        writer.writerows(rows)
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a folder of all raw inputs; those not given are empty."""
     for name in RAW_SCHEMAS:
@@ -139,9 +150,13 @@ def clean_inputs(folder: Path, **changes: Iterable[dict]) -> str:
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several, with nulls last."""
     found = [tuple(row.values()) for row in rows.select(*columns).toArrow().to_pylist()]
-    found.sort(key=lambda row: [(value is None, value) for value in row])
+    found.sort(key=nulls_last)
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def nulls_last(row: tuple) -> list:
+    return [(value is None, value) for value in row]
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))

@@ -1,11 +1,19 @@
-"""Every query that is also stated in SQL gives DuckDB's answer."""
+"""Every query that is also stated in SQL gives DuckDB's answer.
+
+On tables this small a query mostly waits, so those of one test class run side by side.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from supplyops.crosscheck import Statements
 from supplyops.registry import all_queries
 from supplyops.warehouse.dimensions import date_dimension
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_same_rows, duckdb_over, plan_of
+from tests.conditions import nothing_is_small, settings
 
 QUERIES, STATEMENTS = all_queries(), Statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
@@ -15,6 +23,7 @@ WITHOUT_INPUT = (
     "shipment_quarantine_replay",
     "load_audit",
     "landing_schema_inference",
+    "supplier_snapshot",
     "fact_shipments_incremental",
     "kpi_target_evaluation",
     "quality_inventory",
@@ -32,25 +41,54 @@ WITHOUT_INPUT = (
 
 def assert_agrees(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))
+    assert_same_rows(result, duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+
+
+@contextmanager
+def comparing(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Starts the comparisons for all selected tests of the requesting class, the composed jobs first."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(assert_agrees, spark, name, data_dir) for name in reversed(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, sample_dir):
+        with comparing(request, spark, sample_dir) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_agrees(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    assert_agrees(spark, name, str(sample_tables / "sf0.001"))
+class TestOddRowsWithoutBroadcastsAndFarFromUtc:
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, odd_dir):
+        elsewhere = settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+        with nothing_is_small(spark), elsewhere, comparing(request, spark, odd_dir) as started:
+            yield started
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_agrees(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts_and_far_from_utc(spark, odd_dir, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_agrees(spark, name, odd_dir)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    def comparisons(self, request, spark, empty_dir):
+        with comparing(request, spark, empty_dir) as started:
+            yield started
 
-@pytest.mark.parametrize("name", WITHOUT_INPUT)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_agrees(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", WITHOUT_INPUT)
+    def test_agrees(self, comparisons, name):
+        comparisons[name].result()
 
 
 def test_date_dimension(spark, empty_dir):
