@@ -17,7 +17,7 @@ from supplyops.functions.dates import is_within
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import SUPPLIER_KPIS
 from supplyops.lake import Lake
-from supplyops.operators.layout import is_small
+from supplyops.operators.layout import input_bytes
 from supplyops.session import run_together
 from supplyops.sources.raw import input_path, read_input
 from supplyops.sources.scratch import materialize, scratch_folder
@@ -30,6 +30,7 @@ STAGING_VIEWS = ("stg_inventory", "stg_shipments", "stg_procurement", "stg_suppl
 # What is worth `Catalog.keeping` before the hospital, product and supplier dimensions are all used.
 DIMENSION_SOURCES = ("curated_shipments", "counted_products", "supplier_keys")
 
+_COMPACTED_BYTES = 64 * 1024**2
 _STAGING = {
     INVENTORY: staging.stage_inventory,
     SHIPMENTS: staging.stage_shipments,
@@ -257,7 +258,7 @@ class StoredCatalog(Catalog):
     def _kept(self, name: str) -> DataFrame:
         """Stored tables need no copy, except a curated one so small that opening its many files is the work."""
         rows = self.model(name)
-        if name in CURATED_TABLES and is_small(rows):
+        if name in CURATED_TABLES and input_bytes(rows) <= _COMPACTED_BYTES:
             return materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism))
         return rows
 
@@ -265,7 +266,7 @@ class StoredCatalog(Catalog):
         return self.lake.curated(feed).read().drop(SOURCE_ROW)
 
     def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
-        return self.curated(feed).where(is_within(feed.date_column, first, last))
+        return self.curated(feed).where(is_within(F.col(feed.date_column), first, last))
 
     def _curated_journeys(self) -> DataFrame:
         return self.curated_shipments

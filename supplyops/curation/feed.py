@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import is_within
 from supplyops.operators.dedup import keep_first, smallest_row
-from supplyops.schemas import RAW_SCHEMAS
+from supplyops.schemas import LOAD_STAMPS, RAW_SCHEMAS
 
 # Raw columns of the row behind a curated row. With them it can later compete with more raw rows.
 SOURCE_ROW = "source_row"
@@ -60,7 +60,7 @@ class Feed(ABC):
 
     @property
     def key_day(self) -> Column | None:
-        """If the key fixes the business date: the only one that a raw row's key allows, as yyyyMMdd."""
+        """If the key fixes the business date: the only one that a raw row's key allows, or null for none."""
         return None
 
     @property
@@ -105,18 +105,18 @@ class Feed(ABC):
         """Rows with every curated column added, or put in place of the raw column of its name."""
         return reduce(lambda rows, step: rows.withColumns(step), self.derivations, identified)
 
+    def stamped(self, rows: DataFrame, run_date: date) -> DataFrame:
+        """Rows that say which run and job wrote them, and when."""
+        stamps = F.lit(run_date.isoformat()), F.lit(self.job_name), F.current_timestamp()
+        return rows.withColumns(dict(zip(LOAD_STAMPS.names, stamps)))
+
     def finished(self, survivors: DataFrame, run_date: date, traced: Sequence[str] = ()) -> DataFrame:
         """Surviving raw rows as curated rows, stamped with the run, and with ``traced`` raw columns."""
-        columns = [
-            *self.schema.names,
-            f"'{run_date.isoformat()}' AS etl_run_date",
-            f"'{self.job_name}' AS etl_job_name",
-            "current_timestamp() AS etl_load_ts",
-        ]
+        columns = [*self.schema.names, *LOAD_STAMPS.names]
         if traced:
             survivors = survivors.withColumn(SOURCE_ROW, F.struct(*traced))
             columns.append(SOURCE_ROW)
-        return self.derived(survivors).selectExpr(*columns)
+        return self.stamped(self.derived(survivors), run_date).selectExpr(*columns)
 
     def curate(self, raw: DataFrame, run_date: date, traced: Sequence[str] = ()) -> DataFrame:
         """The curated table for some raw rows."""
@@ -128,8 +128,8 @@ class Feed(ABC):
         Where the key fixes the date, the keys of all other dates are left out before the shuffle.
         """
         if self.key_day is not None:
-            raw = raw.where(self.key_day.between(day_digits(first), day_digits(last)))
-        return self.curate(raw, run_date).where(is_within(self.date_column, first, last))
+            raw = raw.where(is_within(self.key_day, first, last))
+        return self.curate(raw, run_date).where(is_within(F.col(self.date_column), first, last))
 
     def cut_after(self, raw: DataFrame, last: str) -> DataFrame:
         """Raw rows with null in every field after ``last``, so that those are neither read nor shuffled.
@@ -147,8 +147,3 @@ class Feed(ABC):
     @cached_property
     def _survivor_order(self) -> list[Column]:
         return [self.preference, F.desc("landed_at"), *smallest_row(self._fields)]
-
-
-def day_digits(day: date) -> str:
-    """A day in the form of `Feed.key_day`."""
-    return day.isoformat().replace("-", "")

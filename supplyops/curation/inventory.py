@@ -45,8 +45,7 @@ class InventoryFeed(Feed):
     def key_day(self) -> Column:
         """Read from the end of the id. A count with that id has this date, or an unreadable one."""
         ending = F.coalesce(_spelled_date(), F.substring_index(clean_upper("hospital_id"), "-", -1))
-        year_first = F.concat(ending.substr(7, 4), ending.substr(1, 2), ending.substr(4, 2))
-        return F.when(ending.contains("/"), year_first).otherwise(ending)
+        return parse_date(ending, [spelling.replace("-", "") for spelling in config.INVENTORY_DATE_FORMATS])
 
     @cached_property
     def ranking_dates(self) -> dict[str, Column]:

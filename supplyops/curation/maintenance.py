@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.config import SHIPMENT_DATE_FORMATS
-from supplyops.curation.feed import SOURCE_ROW, day_digits
+from supplyops.curation.feed import SOURCE_ROW
 from supplyops.curation.feeds import INVENTORY
 from supplyops.curation.shipments import ShipmentFeed
 from supplyops.functions.dates import is_among
@@ -23,20 +23,16 @@ def refresh_inventory_dates(lake: Lake, earlier: DataFrame, arrivals: DataFrame,
     ``earlier`` are the raw rows that the table was built from. A date is affected if any accepted
     count, old or new, that shares its id with a new one has that date. Returns those dates.
     """
-    counts = INVENTORY.accepted(earlier.unionByName(arrivals))
+    feed, table = INVENTORY, lake.curated(INVENTORY)
     with scratch_tables(lake.spark) as keep:
-        new_ids = keep(INVENTORY.accepted(arrivals).select("inventory_id").distinct())
-        days = distinct_days(having_keys(counts, new_ids), "counted_on")
-        if not days:
-            return days
-        # An id fixes its date, so the ids of all other dates are left out before the shuffle.
-        on_those_days = INVENTORY.key_day.isin([day_digits(day) for day in days if day])
-        contenders = counts.where(on_those_days)
-        if None in days:
-            undated_ids = keep(counts.where(F.isnull("counted_on")).select("inventory_id").distinct())
-            contenders = contenders.unionByName(having_keys(counts.where(~on_those_days), undated_ids))
-        curated = INVENTORY.finished(INVENTORY.survivors(contenders), run_date)
-        lake.curated(INVENTORY).replace_days(curated.where(is_among(F.col("record_date"), days)), days)
+        new = keep(feed.accepted(arrivals))
+        new_ids = new.select(feed.key).distinct()
+        # An id fixes its date, so the counts of all other dates are left out before the join.
+        same_days = earlier.where(is_among(feed.key_day, distinct_days(new, feed.key_day)))
+        contenders = new.unionByName(keep(having_keys(feed.accepted(same_days), new_ids)))
+        if days := distinct_days(contenders, "counted_on"):
+            unchanged = feed.stamped(lacking_keys(table.read_days(days), new_ids), run_date)
+            table.replace_days(unchanged.unionByName(feed.finished(feed.survivors(contenders), run_date)), days)
     return days
 
 
@@ -58,6 +54,6 @@ def replay_shipment_quarantine(lake: Lake, run_date: date, date_formats: Sequenc
         winner_ids = winners.select(feed.key)
         moved = winners.unionByName(having_keys(rivals, winner_ids), allowMissingColumns=True)
         if days := distinct_days(moved, "ship_date"):
-            unchanged = lacking_keys(stored.where(is_among(F.col("ship_date"), days)), winner_ids)
+            unchanged = lacking_keys(table.read_days(days), winner_ids)
             table.replace_days(unchanged.unionByName(winners), days)
         quarantine.replace(keep(feed.rejected(held)))

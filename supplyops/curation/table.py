@@ -1,8 +1,6 @@
 """A feed's curated table, partitioned by its business date and one label."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.curation.feed import SOURCE_ROW, Feed
+from supplyops.functions.dates import Days
 from supplyops.schemas import LOAD_STAMPS, STRING, schema_of
 from supplyops.sources.tables import NULL_PARTITION, ParquetTable
 
@@ -42,15 +41,15 @@ class CuratedTable:
 
     def read(self, merge_schema: bool = False) -> DataFrame:
         """The stored rows. Files may differ in their columns; see `ParquetTable.read`."""
-        label = self.feed.partition_by[1]
-        rows = self.files.read(merge_schema).withColumn(label, F.coalesce(label, _UNFILED_LABEL))
-        undeclared = [name for name in rows.columns if name not in self.files.schema.names]
-        return rows.select(*self.schema.names, *undeclared)
+        return self._unfiled(self.files.read(merge_schema))
+
+    def read_days(self, days: Days) -> DataFrame:
+        return self._unfiled(self.files.read_days(days))
 
     def replace(self, rows: DataFrame) -> int:
         return self.files.replace(self._filed(rows))
 
-    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
         self.files.replace_days(self._filed(rows), days)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
@@ -58,3 +57,8 @@ class CuratedTable:
         label = F.col(name)
         fits = F.octet_length(label).between(1, _MAX_LABEL_BYTES) & (label != NULL_PARTITION)
         return rows.withColumns({name: F.when(fits, label), _UNFILED_LABEL: F.when(~fits, label)})
+
+    def _unfiled(self, rows: DataFrame) -> DataFrame:
+        name = self.feed.partition_by[1]
+        undeclared = [column for column in rows.columns if column not in self.files.schema.names]
+        return rows.withColumn(name, F.coalesce(name, _UNFILED_LABEL)).select(*self.schema.names, *undeclared)

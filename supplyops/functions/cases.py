@@ -12,7 +12,7 @@ def first_match(conditions: Mapping[str, Column], default: str | None = None) ->
     return _case(((condition, label) for label, condition in conditions.items()), default)
 
 
-def mapped(value: Column, table: Mapping[str, Any], default: Any = None) -> Column:
+def mapped(value: Column, table: Mapping[Any, Any], default: Any = None) -> Column:
     """The table's entry for a value, or ``default`` for null and unlisted values."""
     return _case(((value == key, entry) for key, entry in table.items()), default)
 

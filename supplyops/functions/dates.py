@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from supplyops.config import NIGHTLY_RUN_HOUR
 
+# Some business dates, among which None stands for undated.
+Days = Collection[date | None]
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _EPOCH = date(1970, 1, 1)
+# A day number far outside the calendar.
+_NO_DAY = -(10**9)
 
 # The exact shape of each date format. Testing the shape and casting is several times as fast as the
 # pattern parser, which throws an exception internally for every value in another format.
@@ -33,11 +38,15 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
 def _parse_as(text: Column, date_format: str) -> Column:
     if date_format not in _SHAPES:
         return F.try_to_date(text, date_format)
-    if "/" in date_format:
+    if date_format == "yyyy-MM-dd":
+        day = text.try_cast("date")
+    elif date_format == "yyyyMMdd":
+        day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+    elif "/" in date_format:
         year, month_and_day = F.substring_index(text, "/", -1).substr(1, 4), F.substring_index(text, "/", 2)
         day = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-"))).try_cast("date")
     else:
-        day = text.try_cast("date") if date_format == "yyyy-MM-dd" else F.try_to_date(text, date_format)
+        day = F.try_to_date(text, date_format)
     return F.when(text.rlike(_SHAPES[date_format]), day)
 
 
@@ -51,15 +60,15 @@ def date_number(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def is_among(day: Column, days: Collection[date | None]) -> Column:
-    """Whether a day is one of ``days``, in which None stands for undated. Never null."""
-    listed = day.isNotNull() & F.unix_date(day).isin([(known - _EPOCH).days for known in days if known])
-    return listed | day.isNull() if None in days else listed
+def is_among(day: Column, days: Days) -> Column:
+    """Whether a day is one of ``days``. Never null."""
+    numbers = [(known - _EPOCH).days if known else _NO_DAY for known in days]
+    return F.coalesce(F.unix_date(day), F.lit(_NO_DAY)).isin(numbers)
 
 
-def is_within(day: str, first: date, last: date) -> Column:
+def is_within(day: Column, first: date, last: date) -> Column:
     """Whether a day lies from ``first`` to ``last``. As text, mistyped years such as 0024 reach Spark intact."""
-    return F.col(day).between(*(F.lit(limit.isoformat()).cast("date") for limit in (first, last)))
+    return day.between(*(F.lit(limit.isoformat()).cast("date") for limit in (first, last)))
 
 
 def utc_midnight(day: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # Below this size the work per file outweighs the work per row, and no group can be too large.
-SMALL_TABLE_BYTES = 64 * 1024**2
+SMALL_TABLE_BYTES = 8 * 1024**2
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -19,10 +19,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(_plan(rows).stats().sizeInBytes()) <= limit
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that the rows are computed from are together a small table."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) <= SMALL_TABLE_BYTES
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +31,7 @@ def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     Rebalancing merges small groups and splits hot ones. It would merge a small table into one task,
     which then creates all partition folders in turn, so its outer folders are dealt out over the cores.
     """
-    if columns and is_small(rows):
+    if columns and input_bytes(rows) <= SMALL_TABLE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, columns[0])
     return rows.hint("rebalance", *columns)
 

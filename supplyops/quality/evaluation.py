@@ -1,7 +1,7 @@
-"""Evaluating rules on a table: one scan for all of them, and one narrow shuffle per duplicate key."""
+"""Evaluating rules on a table: one pass for all of them, and another only for each further duplicate key."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -35,13 +35,9 @@ def usable_rules(rules: Iterable[Rule], rows: DataFrame) -> list[Rule]:
 def evaluate_rules(rows: DataFrame, rules: Iterable[Rule], checked_at: datetime) -> DataFrame:
     """One row per usable rule, with its failed records, pass rate and status."""
     rules = usable_rules(rules, rows)
-    measure_of = [_measure_name(number, rule, rules) for number, rule in enumerate(rules)]
-    measures = dict(zip(measure_of, rules)).items()
-    counted = [_failures(rule, checked_at).alias(name) for name, rule in measures if rule.rule_type != DUPLICATE]
-    repeats = [_repeats(rows, rule, name) for name, rule in measures if rule.rule_type == DUPLICATE]
-    totals = side_by_side([], rows.agg(F.count("*").alias("total_records"), *counted), *repeats)
-    failures = F.array(*measure_of).cast("array<bigint>")
-    results = totals.select("total_records", F.posexplode(failures).alias("rule_no", "failed_records"))
+    named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
+    failures = F.array(*(_failures(rule, name, checked_at) for name, rule in named.items())).cast("array<bigint>")
+    results = _measures(rows, named).select("total_records", F.posexplode(failures).alias("rule_no", "failed_records"))
     labels = [
         (number, rule.rule_id, rule.rule_name, rule.rule_type, rule.severity, ", ".join(rule.columns))
         for number, rule in enumerate(rules)
@@ -59,24 +55,37 @@ def split_by_rules(rows: DataFrame, rules: Iterable[Rule]) -> tuple[DataFrame, D
     return rows.where(passes), rows.where(~passes).withColumns(tags)
 
 
-def _measure_name(number: int, rule: Rule, rules: Sequence[Rule]) -> str:
-    """Duplicate rules on the same columns share one measure, and so one shuffle."""
-    if rule.rule_type == DUPLICATE:
-        number = [(other.rule_type, set(other.columns)) for other in rules].index((DUPLICATE, set(rule.columns)))
-    return f"failures_{number}"
-
-
-def _failures(rule: Rule, checked_at: datetime) -> Column:
+def _measures(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """One row: ``total_records``, and under each rule's name its violations, repeats or newest time."""
+    keys = {name: tuple(sorted(set(rule.columns))) for name, rule in rules.items() if rule.rule_type == DUPLICATE}
+    first_key = next(iter(keys.values()), ())
+    by_key: dict[tuple[str, ...], dict[str, Rule]] = {first_key: {}}
+    for name, rule in rules.items():
+        by_key.setdefault(keys.get(name, first_key), {})[name] = rule
+    first, *others = (_one_pass(rows, key, shared) for key, shared in by_key.items())
+    return side_by_side([], first, *(other.drop("total_records") for other in others)) if others else first
+
+
+def _one_pass(rows: DataFrame, key: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
+    """Measure rules for each value of a key, and then over all of them."""
+    per_key, overall = [F.count("*").alias("_rows")], [F.zeroifnull(F.sum("_rows")).alias("total_records")]
+    for name, rule in rules.items():
+        if rule.rule_type == DUPLICATE:
+            overall.append(F.sum(F.col("_rows") - 1).alias(name))
+        elif rule.rule_type == FRESHNESS:
+            per_key.append(F.max(quoted(rule.column_name)).alias(name))
+            overall.append(F.max(name).alias(name))
+        else:
+            per_key.append(F.count_if(rule.violation()).alias(name))
+            overall.append(F.sum(name).alias(name))
+    return rows.groupBy(*map(quoted, key)).agg(*per_key).agg(*overall)
+
+
+def _failures(rule: Rule, measure: str, checked_at: datetime) -> Column:
     if rule.rule_type != FRESHNESS:
-        return F.count_if(rule.violation())
+        return F.zeroifnull(measure)
     limit = FRESHNESS_WARN_HOURS if rule.max_age_hours is None else rule.max_age_hours
-    age = hours_between(F.max(quoted(rule.column_name)), F.lit(checked_at))
-    return F.when(age <= limit, 0).otherwise(1)
-
-
-def _repeats(rows: DataFrame, rule: Rule, name: str) -> DataFrame:
-    copies = rows.groupBy(*map(quoted, rule.columns)).agg(F.count("*").alias("_copies"))
-    return copies.agg(F.zeroifnull(F.sum(F.col("_copies") - 1)).alias(name))
+    return F.when(hours_between(measure, F.lit(checked_at)) <= limit, 0).otherwise(1)
 
 
 def _judged(results: DataFrame) -> DataFrame:

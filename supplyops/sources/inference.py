@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyops.functions.cases import mapped
 from supplyops.operators.joins import look_up
 from supplyops.sources.csv import DECIMAL_SHAPE, FILE_KEY, INTEGER_SHAPE, CsvFiles
 
@@ -35,7 +36,7 @@ def infer_columns(files: CsvFiles) -> DataFrame:
             F.count("*").alias("file_count"),
             F.count_distinct("position").alias("position_count"),
             F.zeroifnull(F.sum("values")).alias("value_count"),
-            F.coalesce(F.lit(list(_TYPES))[F.max("type_index")], F.lit("string")).alias("inferred_type"),
+            mapped(F.max("type_index"), dict(enumerate(_TYPES)), "string").alias("inferred_type"),
         )
     )
     entity_files = files.headers.groupBy("entity").agg(F.count("*").alias("entity_files"))

@@ -1,6 +1,5 @@
 """Plain Parquet folders, which any tool can read, for outputs that a job replaces."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyops.functions.dates import is_among
+from supplyops.functions.dates import Days, is_among
 from supplyops.operators.layout import clustered
 from supplyops.operators.spines import distinct_days
 from supplyops.session import run_together
@@ -47,11 +46,17 @@ class ParquetTable:
         ``merge_schema`` also returns the undeclared columns of every file, at the price of reading
         all their footers.
         """
-        if not self.is_complete():
-            raise IncompleteTable(f"{self.path} is missing or half written; run the job that builds it")
+        self._require_complete()
         schema = self._merged_schema() if merge_schema else self.schema
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
+    def read_days(self, days: Days) -> DataFrame:
+        """The rows with the given values of the leading partition column. No other folder is even listed."""
+        self._require_complete()
+        table = Folder(self.spark, self.path)
+        folders = [f"{self.path}/{name}" for name in map(self._day_folder, days) if table.exists(name)]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
         # Counted after the last shuffle, where a task that is run again cannot count twice.
@@ -65,14 +70,13 @@ class ParquetTable:
         self.replace(rows)
         return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Replace the given values of the leading partition column by ``rows``; touch no other file.
 
         The rows may be derived from this table. Folders are swapped one at a time, so the table is
         flagged as incomplete until the last one is in place.
         """
-        day = F.col(self.partition_by[0])
-        stored = self.read().where(is_among(day, days))
+        day, stored = F.col(self.partition_by[0]), self.read_days(days)
         with scratch_tables(self.spark) as keep:
             rows = keep(rows)
             # A dynamic overwrite leaves alone a partition that gets no rows. The few days on which
@@ -85,6 +89,13 @@ class ParquetTable:
             run_together(self.spark, writes)
             flag.remove()
 
+    def _require_complete(self) -> None:
+        if not self.is_complete():
+            raise IncompleteTable(f"{self.path} is missing or half written; run the job that builds it")
+
+    def _day_folder(self, day: date | None) -> str:
+        return f"{self.partition_by[0]}={day or NULL_PARTITION}"
+
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(clustered(rows, self.partition_by), "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
@@ -93,7 +104,7 @@ class ParquetTable:
         day_column, *inner = self.partition_by
         day_rows = rows.where(is_among(F.col(day_column), [day])).drop(day_column)
         writer = self._writer(day_rows.hint("rebalance", *inner))
-        writer.partitionBy(*inner).parquet(f"{self.path}/{day_column}={day or NULL_PARTITION}")
+        writer.partitionBy(*inner).parquet(f"{self.path}/{self._day_folder(day)}")
 
     def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         return (

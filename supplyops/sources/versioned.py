@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplyops.functions.dates import Days
 from supplyops.operators.evolution import SchemaChanges, sync_columns
 from supplyops.operators.joins import flag_keys, having_keys
 from supplyops.sources.files import Folder
@@ -29,8 +30,6 @@ from supplyops.sources.tables import IncompleteTable
 
 log = logging.getLogger(__name__)
 
-Days = Collection[date | None]
-
 _MONTH = "_month"
 # What stands in place of a month for rows without a date, and for rows that a load takes out.
 _UNDATED, _DISPLACED = 0, -1

@@ -9,16 +9,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplyops.curation.feed import SOURCE_ROW
-from supplyops.functions.dates import parse_date
 from supplyops.operators.spines import distinct_days
 from supplyops.schemas import STRING, schema_of
 from supplyops.session import run_together
 from supplyops.sources.tables import ParquetTable
-from supplyops.sources.versioned import Days, VersionedTable
+from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.landing import Landing, triggered
 from supplyops.streaming.views import LiveView
 
@@ -83,14 +81,8 @@ class CurationStream:
         if not self._curated.is_complete():
             self._curated.replace(curated(raw), load_id)
         elif not self._curated.has_loaded(load_id):
-            self._curated.merge(feed.accepted(raw).select(feed.key), against, load_id, self._possible_days(raw))
-
-    def _possible_days(self, raw: DataFrame) -> Days | None:
-        """The only dates under which the batch's keys can be stored, if the feed's keys tell."""
-        if self._feed.key_day is None:
-            return None
-        spelled = raw.select(self._feed.key_day.alias("day")).distinct()
-        return {None, *distinct_days(spelled, parse_date(F.col("day"), ["yyyyMMdd"]))}
+            days = None if feed.key_day is None else {None, *distinct_days(raw, feed.key_day)}
+            self._curated.merge(feed.accepted(raw).select(feed.key), against, load_id, days)
 
     def _update_views(self) -> None:
         run_together(self._spark, (partial(view.follow, self._curated) for view in self._views))

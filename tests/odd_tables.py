@@ -157,7 +157,7 @@ CSV_FILES = {
         "B",
         "B",
     ],
-    ("inventory", "header only.csv"): ["ITEM_NAME,ITEM_ID"],
+    ("inventory", "header only.csv"): ["ITEM_NAME,ITEM_ID,NEVER FILLED"],
     ("shipments", "b.csv"): ["id,pq #,project code", "1,P,Q", "#2,Q,P" + ",3" * 35, ",,,"],
     ("procurement", "c.csv"): [
         'Order Id,Order Date (DateOrders),Sales,SALES,,"Note/Remark, long"',

@@ -57,38 +57,41 @@ def comparing(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-class TestSampleTables:
-    @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, sample_dir):
-        with comparing(request, spark, sample_dir) as started:
-            yield started
+@pytest.fixture(scope="class")
+def on_sample_tables(request, spark, sample_dir):
+    with comparing(request, spark, sample_dir) as started:
+        yield started
+
+
+@pytest.fixture(scope="class")
+def on_odd_rows(request, spark, odd_dir):
+    elsewhere = settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    with nothing_is_small(spark), elsewhere, comparing(request, spark, odd_dir) as started:
+        yield started
+
+
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, empty_dir):
+    with comparing(request, spark, empty_dir) as started:
+        yield started
 
+
+class TestSampleTables:
     @pytest.mark.parametrize("name", STATED)
-    def test_agrees(self, comparisons, name):
-        comparisons[name].result()
+    def test_agrees(self, on_sample_tables, name):
+        on_sample_tables[name].result()
 
 
 class TestOddRowsWithoutBroadcastsAndFarFromUtc:
-    @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, odd_dir):
-        elsewhere = settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
-        with nothing_is_small(spark), elsewhere, comparing(request, spark, odd_dir) as started:
-            yield started
-
     @pytest.mark.parametrize("name", STATED)
-    def test_agrees(self, comparisons, name):
-        comparisons[name].result()
+    def test_agrees(self, on_odd_rows, name):
+        on_odd_rows[name].result()
 
 
 class TestEmptyTables:
-    @pytest.fixture(scope="class")
-    def comparisons(self, request, spark, empty_dir):
-        with comparing(request, spark, empty_dir) as started:
-            yield started
-
     @pytest.mark.parametrize("name", WITHOUT_INPUT)
-    def test_agrees(self, comparisons, name):
-        comparisons[name].result()
+    def test_agrees(self, on_empty_tables, name):
+        on_empty_tables[name].result()
 
 
 def test_date_dimension(spark, empty_dir):

@@ -96,11 +96,11 @@ def test_a_report_on_stored_tables_reads_only_its_dates_and_columns(spark, odd_d
     assert scanned_columns(plan) == [["inventory_id", "product_id", "hospital_id", "quantity_on_hand", "stock_status"]]
 
 
-def test_rules_share_one_scan_and_duplicate_rules_one_more(spark, sample_dir, whole_plan):
+def test_rules_share_one_scan_and_only_a_second_duplicate_key_adds_another(spark, sample_dir, whole_plan):
     raw = open_catalog(spark, sample_dir).raw("inventory_raw")
     rules = [Rule(name, NULL_CHECK, name) for name in raw.columns[:4]] + [Rule("twice", DUPLICATE, "item_id")] * 2
-    plan = whole_plan(evaluate_rules(raw, rules, run_time(RUN_DATE)))
-    assert scanned_columns(plan) == [raw.columns[:4], ["item_id"]]
+    plan = whole_plan(evaluate_rules(raw, [*rules, Rule("other", DUPLICATE, "category")], run_time(RUN_DATE)))
+    assert scanned_columns(plan) == [raw.columns[:4], ["category"]]
 
 
 def test_tasks_that_are_lost_halfway_change_neither_a_table_nor_its_count(spark, odd_dir, lake):
