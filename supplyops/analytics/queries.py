@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyops.analytics import deliveries, orders, shortages, sketches, suppliers
+from supplyops.analytics import deliveries, orders, replenishment, shortages, sketches, suppliers
 from supplyops.catalog import open_catalog
 
 
@@ -17,6 +17,17 @@ def shortage_inbound_cover(spark: SparkSession, data_dir: str, **options) -> Dat
     return shortages.inbound_cover(tables.positions, tables.stg_shipments, tables.run_date)
 
 
+def days_of_supply(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How fast each hospital uses each product, and when its last counted stock will run out at that rate."""
+    tables = open_catalog(spark, data_dir, **options)
+    return replenishment.days_of_supply(tables.stg_inventory, tables.run_date)
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Which overstocked hospital should send how many units of a product to which hospital that is short of it."""
+    return replenishment.transfer_plan(open_catalog(spark, data_dir, **options).positions)
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each supplier's stockouts, deliveries and spend, on one line."""
     tables = open_catalog(spark, data_dir, **options)
@@ -29,6 +40,11 @@ def sla_by_supplier_tier_at_ship_date(spark: SparkSession, data_dir: str, **opti
     return suppliers.sla_by_tier_at_shipping(tables.journeys, tables.dim_supplier)
 
 
+def supplier_tier_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The buyers' upgrades and downgrades of suppliers, per month and pair of tiers."""
+    return suppliers.tier_changes(open_catalog(spark, data_dir, **options).dim_supplier)
+
+
 def supplier_duplicate_groups(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each supplier id with the group of ids that appear to be the same firm."""
     return suppliers.duplicate_groups(open_catalog(spark, data_dir, **options).raw("suppliers_raw"))

@@ -1,9 +1,11 @@
 """Suppliers across the facts, through time, and across the ids they are registered under."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.functions.dates import month_start, utc_midnight
+from supplyops.config import TIERS
+from supplyops.functions.cases import first_match, mapped
+from supplyops.functions.dates import month_start, utc_date, utc_midnight
 from supplyops.functions.text import clean_lower, clean_upper
 from supplyops.kpis import measures
 from supplyops.operators.components import component_roots
@@ -11,6 +13,8 @@ from supplyops.operators.joins import join_as_of, look_up, side_by_side
 from supplyops.sources.scratch import materialize
 from supplyops.warehouse.dimensions import current_suppliers
 
+_TIER_RANKS = {tier: rank for rank, tier in enumerate(TIERS)}
+
 
 def scorecard(inventory: DataFrame, shipments: DataFrame, procurement: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     """One line per supplier: stockouts of its goods, its delivery record and the spend placed with it."""
@@ -45,7 +49,7 @@ def sla_by_tier_at_shipping(shipments: DataFrame, dim_supplier: DataFrame) -> Da
     ratings = dim_supplier.select(
         "supplier_id",
         F.col("effective_start_dt").alias("instant"),
-        F.coalesce(clean_upper("reliability_tier"), F.lit("UNRATED")).alias("tier"),
+        _rated_tier().alias("tier"),
     )
     tier = F.coalesce("tier", F.lit("NO_VERSION")).alias("tier_at_shipping")
     months = (
@@ -62,6 +66,25 @@ def sla_by_tier_at_shipping(shipments: DataFrame, dim_supplier: DataFrame) -> Da
     return months.select("*", measures.sla_rate("total_shipments"), mean_delay).drop("delay_sum")
 
 
+def tier_changes(dim_supplier: DataFrame) -> DataFrame:
+    """Per month and pair of tiers: how often the buyers moved a supplier, and how long it had held the old tier."""
+    timeline, since = Window.partitionBy("supplier_id").orderBy("effective_start_dt"), F.col("effective_start_dt")
+    # Versions also open for other reasons; without those, each row's predecessor is the start of its old tier.
+    ratings = (
+        dim_supplier.select("supplier_id", since, _rated_tier().alias("to_tier"))
+        .withColumn("from_tier", F.lag("to_tier").over(timeline))
+        .where(~F.col("from_tier").eqNullSafe(F.col("to_tier")))
+        .withColumn("days_held", F.datediff(utc_date(since), utc_date(F.lag(since).over(timeline))))
+    )
+    old_rank, new_rank = (mapped(F.col(tier), _TIER_RANKS) for tier in ("from_tier", "to_tier"))
+    return (
+        ratings.where(F.isnotnull("from_tier"))
+        .groupBy(month_start(utc_date(since)).alias("month_start"), "from_tier", "to_tier")
+        .agg(F.count("*").alias("change_count"), F.avg("days_held").alias("avg_days_held"))
+        .withColumn("direction", first_match({"UP": new_rank < old_rank, "DOWN": new_rank > old_rank}, "UNRANKED"))
+    )
+
+
 def duplicate_groups(master: DataFrame) -> DataFrame:
     """Group the supplier ids that are connected, through any chain, by a shared name or e-mail address.
 
@@ -83,3 +106,7 @@ def duplicate_groups(master: DataFrame) -> DataFrame:
     )
     sizes = roots.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     return look_up(members, sizes, "group_id").select(*members.columns, "group_size").fillna({"group_size": 1})
+
+
+def _rated_tier() -> Column:
+    return F.coalesce(clean_upper("reliability_tier"), F.lit("UNRATED"))

@@ -20,7 +20,7 @@ from supplyops.lake import Lake
 from supplyops.operators.layout import input_bytes
 from supplyops.session import run_together
 from supplyops.sources.raw import input_path, read_input
-from supplyops.sources.scratch import materialize, scratch_folder
+from supplyops.sources.scratch import materialize
 from supplyops.warehouse import dimensions, facts, staging, summary
 from supplyops.warehouse.snapshot import supplier_history
 from supplyops.warehouse.tables import STORED_MODELS
@@ -53,8 +53,8 @@ class Catalog:
 
     @cached_property
     def output(self) -> Lake:
-        """A new lake for whatever a query stores. Jobs whose tables must outlast the application take their own."""
-        return Lake(self.spark, scratch_folder(self.spark))
+        """The lake in which a query stores its tables: a scratch one, unless another is assigned."""
+        return Lake.scratch(self.spark)
 
     def path(self, name: str) -> str:
         return input_path(self.spark, self.data_dir, name)
@@ -94,7 +94,8 @@ class Catalog:
         Call this before using any table that is derived from them.
         """
         kept = run_together(self.spark, (partial(self._kept, name) for name in names))
-        vars(self).update(zip(names, kept))
+        for name, rows in zip(names, kept):
+            setattr(self, name, rows)
         self._kept_names.update(names)
         return self
 
@@ -273,7 +274,17 @@ class StoredCatalog(Catalog):
 
 
 def open_catalog(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, lake: Lake | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    lake: Lake | None = None,
+    output: Lake | None = None,
 ) -> Catalog:
-    """The tables for a run date: those stored in ``lake`` if it is given, else derived ones."""
-    return Catalog(spark, data_dir, run_date) if lake is None else StoredCatalog(data_dir, run_date, lake)
+    """The tables for a run date: those stored in ``lake`` if it is given, else ones derived from ``data_dir``.
+
+    A query that stores tables puts them in ``output``.
+    """
+    tables = Catalog(spark, data_dir, run_date) if lake is None else StoredCatalog(data_dir, run_date, lake)
+    if output is not None:
+        tables.output = output
+    return tables

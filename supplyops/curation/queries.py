@@ -1,4 +1,4 @@
-"""The curation jobs as queries. Each runs into a new lake and returns what it stored there."""
+"""The curation jobs as queries. Each runs into the output lake and returns what it stored there."""
 
 from datetime import timedelta
 from functools import partial, reduce

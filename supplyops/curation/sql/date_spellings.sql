@@ -8,7 +8,8 @@ SELECT text,
     CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') THEN try_strptime(text, '%Y-%m-%d')::DATE END AS iso,
     CASE WHEN regexp_full_match(text, '\d\d/\d\d/\d{4}') THEN try_strptime(text, '%m/%d/%Y')::DATE END AS padded,
     CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') THEN try_strptime(text, '%m/%d/%Y')::DATE END AS slashed,
-    CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4} \d\d?:\d\d') THEN try_strptime(text, '%m/%d/%Y %H:%M')::DATE END AS timed,
+    CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')
+        THEN try_strptime(text, '%m/%d/%Y %H:%M')::DATE END AS timed,
     CASE WHEN regexp_full_match(text, '\d\d?-[A-Za-z]{3}-\d\d')
         THEN try_strptime(text[:-3] || '20' || text[-2:], '%d-%b-%Y')::DATE END AS named
 FROM texts

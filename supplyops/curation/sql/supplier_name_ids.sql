@@ -13,7 +13,8 @@ WITH names AS (
     FROM octets
 ), scrambled AS (
     SELECT name, size,
-        [(((k << 15) | (k >> 17)) * 461845907) & 4294967295 FOR k IN [(w * 3432918353) & 4294967295 FOR w IN words]] AS ks
+        [(((k << 15) | (k >> 17)) * 461845907) & 4294967295 FOR k IN [(w * 3432918353) & 4294967295 FOR w IN words]]
+            AS ks
     FROM blocks
 ), mixed AS (
     SELECT name, xor(size::HUGEINT, list_reduce([42::HUGEINT] || ks,

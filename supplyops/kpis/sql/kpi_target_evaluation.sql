@@ -12,7 +12,8 @@ WITH rates AS (
     SELECT 'cost_variance_pct', 100 * (sum(total_order_value) - sum(budget_amount)) / nullif(sum(budget_amount), 0),
         5, -5, 5
     FROM stg_procurement
-    UNION ALL SELECT 'operational_health_score', 0.4 * coalesce(fill, 0) + 0.6 * coalesce(sla, 0), 88, 88, NULL FROM rates
+    UNION ALL SELECT 'operational_health_score', 0.4 * coalesce(fill, 0) + 0.6 * coalesce(sla, 0), 88, 88, NULL
+    FROM rates
 )
 SELECT kpi_name, kpi_value, target::DOUBLE AS target_value,
     CASE WHEN kpi_value IS NULL THEN 'NO_DATA'

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from supplyops.curation.audit import LoadAudit
 from supplyops.curation.feed import Feed
 from supplyops.curation.table import CuratedTable
+from supplyops.sources.scratch import scratch_folder
 from supplyops.sources.tables import ParquetTable
 from supplyops.warehouse.tables import Warehouse
 
@@ -23,16 +24,21 @@ class Lake:
     root: str
     warehouse_root: str | None = None
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """A new lake in the cluster's shared folder, which lasts until the application ends."""
+        return cls(spark, scratch_folder(spark))
+
     def curated(self, feed: Feed) -> CuratedTable:
         return CuratedTable(self.spark, f"{self.root}/curated/{feed.name}", feed)
 
     def quarantine(self, feed: Feed, run_date: date) -> ParquetTable:
         """The rows that failed a feed's own validation."""
-        return self._dated(f"quarantine/{feed.name}", run_date)
+        return self._dated(f"quarantine/{feed.name}", run_date, sparse=True)
 
     def rule_quarantine(self, feed: Feed, run_date: date) -> ParquetTable:
         """The rows that broke a configured quality rule."""
-        return self._dated(f"quarantine/{feed.name}_by_rule", run_date)
+        return self._dated(f"quarantine/{feed.name}_by_rule", run_date, sparse=True)
 
     def kpis(self, name: str, run_date: date) -> ParquetTable:
         return self._dated(f"kpis/{name}", run_date)
@@ -65,5 +71,5 @@ class Lake:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse_root or f"{self.root}/warehouse")
 
-    def _dated(self, folder: str, run_date: date) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{folder}/run_date={run_date.isoformat()}")
+    def _dated(self, folder: str, run_date: date, sparse: bool = False) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/{folder}/run_date={run_date.isoformat()}", sparse=sparse)

@@ -1,4 +1,4 @@
-"""The composed jobs as queries. Each runs into a new lake and returns an account of what it stored."""
+"""The composed jobs as queries. Each runs into the output lake and returns an account of what it stored."""
 
 import logging
 from functools import partial

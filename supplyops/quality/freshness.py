@@ -1,4 +1,4 @@
-"""Whether the feeds were there, and fresh, at each nightly run."""
+"""Whether the feeds were there, and fresh, at each nightly run, and how late their rows come."""
 
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.config import FRESHNESS_ERROR_HOURS, FRESHNESS_WARN_HOURS, NIGHTLY_RUN_HOUR
+from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, hours_between, utc_date, utc_midnight
+from supplyops.functions.numbers import percent
 from supplyops.operators.spines import day_spine
 
 
@@ -75,3 +77,25 @@ def partition_history(inventory_raw: DataFrame, curated: DataFrame, first: date,
             first_match({"MISSING": F.isnull("row_count"), "PASS": on_time}, "BACKFILLED").alias("status"),
         )
     )
+
+
+def lateness_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed and number of nights: the accepted, dated rows that missed the run for their date by so many.
+
+    ``covered_pct`` is the share that was no later than that, which a look-back of as many days would load.
+    """
+
+    def delays(feed: Feed, raw: DataFrame) -> DataFrame:
+        missed_runs = F.datediff(first_check_date("landed_at"), feed.date_column) - 1
+        rows = feed.derived(feed.accepted(raw))
+        return rows.groupBy(F.lit(feed.name).alias("entity"), missed_runs.alias("missed_runs")).count()
+
+    nights = (
+        reduce(DataFrame.unionByName, (delays(feed, raw) for feed, raw in feeds.items()))
+        .where(F.isnotnull("missed_runs"))
+        .groupBy("entity", F.greatest("missed_runs", F.lit(0)).alias("nights_late"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+    whole_feed, rows = Window.partitionBy("entity"), F.sum("row_count")
+    covered = percent(rows.over(whole_feed.orderBy("nights_late")), rows.over(whole_feed))
+    return nights.withColumn("covered_pct", covered)

@@ -90,5 +90,11 @@ def inventory_partition_gate(spark: SparkSession, data_dir: str, **options) -> D
     return freshness.partition_history(raw, tables.curated_inventory, FIRST_FEED_DATE, tables.run_date)
 
 
+def feed_lateness_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How many nights late each feed's rows land, and so what share of them a given look-back would load."""
+    tables = open_catalog(spark, data_dir, **options)
+    return freshness.lateness_profile({feed: tables.raw(feed.raw_name) for feed in FEEDS})
+
+
 def _standard_checks(tables: Catalog, feed: Feed) -> DataFrame:
     return results_of(partial(jobs.check_feed, feed, tables.raw(feed.raw_name), tables.output, tables.run_date))

@@ -18,7 +18,8 @@ WITH tests (model_name, test) AS (
     UNION ALL
     SELECT 'operational_summary', unnest([
         ('kpi_date', 'not_null', count(*) - count(kpi_date)),
-        ('operational_health_score', 'accepted_range', count(*) FILTER (operational_health_score NOT BETWEEN 0 AND 100))])
+        ('operational_health_score', 'accepted_range',
+            count(*) FILTER (operational_health_score NOT BETWEEN 0 AND 100))])
     FROM operational_summary
 )
 SELECT model_name, test[1] AS column_name, test[2] AS test_name, test[3] AS failures,

@@ -13,13 +13,15 @@ WITH inventory AS (
 ), counted AS (
     SELECT 'inventory' AS entity, stage, count(*) AS total, max(landed_at) AS newest, [
         count(*) - count(inventory_id), count(*) - count(hospital_id), count(*) - count(product_id),
-        count(*) - count(DISTINCT [inventory_id]), count(*) FILTER (quantity_on_hand < 0), count(*) FILTER (unit_cost < 0),
+        count(*) - count(DISTINCT [inventory_id]), count(*) FILTER (quantity_on_hand < 0),
+        count(*) FILTER (unit_cost < 0),
         count(*) FILTER (stock_status NOT IN ('STOCKOUT', 'CRITICAL_LOW', 'LOW', 'ADEQUATE', 'OVERSTOCK'))] AS failed
     FROM inventory GROUP BY stage
     UNION ALL
     SELECT 'shipments', stage, count(*), max(landed_at), [
         count(*) - count(shipment_id), count(*) - count(supplier_id), count(*) - count(ship_date),
-        count(*) - count(DISTINCT [shipment_id]), count(*) FILTER (priority NOT IN ('CRITICAL', 'HIGH', 'STANDARD', 'LOW')),
+        count(*) - count(DISTINCT [shipment_id]),
+        count(*) FILTER (priority NOT IN ('CRITICAL', 'HIGH', 'STANDARD', 'LOW')),
         count(*) FILTER (shipment_cost < 0), count(*) - count(carrier)]
     FROM shipments GROUP BY stage
     UNION ALL

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from supplyops.functions.cases import mapped
 from supplyops.operators.joins import look_up
@@ -9,6 +10,7 @@ from supplyops.sources.csv import DECIMAL_SHAPE, FILE_KEY, INTEGER_SHAPE, CsvFil
 
 # From the narrowest to the widest. Each holds all values of those before it.
 _TYPES = ("int", "bigint", "double", "string")
+MAX_COLUMNS = 10_000
 
 
 def infer_columns(files: CsvFiles) -> DataFrame:
@@ -47,6 +49,15 @@ def infer_columns(files: CsvFiles) -> DataFrame:
     )
 
 
+def read_inferred(files: CsvFiles) -> DataFrame:
+    """Read files that have no declared schema: every column of any header, sorted by name, in its inferred type."""
+    widest = F.max_by("inferred_type", F.array_position(F.lit(list(_TYPES)), F.col("inferred_type")))
+    columns = infer_columns(files).groupBy("column_name").agg(widest).limit(MAX_COLUMNS + 1).collect()
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_COLUMNS} different columns; do they all have a header?")
+    return files.by_header(StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in sorted(columns)]))
+
+
 def _type_index(value: Column) -> Column:
     is_integer = value.rlike(INTEGER_SHAPE)
     return (

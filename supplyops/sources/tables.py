@@ -28,13 +28,15 @@ class ParquetTable:
     """A folder of Parquet files that can be read only while its last write is complete.
 
     A partitioned table needs its ``schema``: inference would read a folder named 007 as the number
-    7, and finds nothing at all in an empty table.
+    7, and finds nothing at all in an empty table. A ``sparse`` table holds a few rows from each task of a
+    large scan, which are gathered so that they do not each become a file.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     def is_complete(self) -> bool:
         folder = Folder(self.spark, self.path)
@@ -61,13 +63,12 @@ class ParquetTable:
         """Replace the whole table and return the number of rows written."""
         # Counted after the last shuffle, where a task that is run again cannot count twice.
         written = Observation()
-        counted = clustered(rows, self.partition_by).observe(written, F.count("*").alias("rows"))
-        self._writer(counted).partitionBy(*self.partition_by).parquet(self.path)
+        self._overwrite(self._arranged(rows).observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self.replace(rows)
+        self._overwrite(self._arranged(rows))
         return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
@@ -83,7 +84,7 @@ class ParquetTable:
             # one has become empty are therefore overwritten whole.
             emptied = stored.select(*self.partition_by).subtract(rows.select(*self.partition_by))
             shrunk = distinct_days(emptied, day)
-            writes = [partial(self._overwrite_partitions, rows.where(~is_among(day, shrunk)))]
+            writes = [partial(self._overwrite, self._arranged(rows.where(~is_among(day, shrunk))), "dynamic")]
             writes += [partial(self._overwrite_day, rows, shrunk_day) for shrunk_day in shrunk]
             flag = Folder(self.spark, self.path).new_subfolder(_REWRITE_FLAG)
             run_together(self.spark, writes)
@@ -96,9 +97,11 @@ class ParquetTable:
     def _day_folder(self, day: date | None) -> str:
         return f"{self.partition_by[0]}={day or NULL_PARTITION}"
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(clustered(rows, self.partition_by), "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self.partition_by) if self.partition_by or self.sparse else rows
+
+    def _overwrite(self, rows: DataFrame, overwrite: str = "static") -> None:
+        self._writer(rows, overwrite).partitionBy(*self.partition_by).parquet(self.path)
 
     def _overwrite_day(self, rows: DataFrame, day: date | None) -> None:
         day_column, *inner = self.partition_by

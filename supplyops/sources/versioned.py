@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyops.functions.dates import Days
+from supplyops.functions.dates import Days, is_within
 from supplyops.operators.evolution import SchemaChanges, sync_columns
 from supplyops.operators.joins import flag_keys, having_keys
 from supplyops.sources.files import Folder
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 _MONTH = "_month"
 # What stands in place of a month for rows without a date, and for rows that a load takes out.
 _UNDATED, _DISPLACED = 0, -1
+# Every date is dealt out over this many tasks, and adaptive execution divides a large one further.
+_TASKS_PER_DATE = 16
 
 
 class Version(NamedTuple):
@@ -92,18 +94,23 @@ class VersionedTable:
         version = self._published()
         return Change(self._scan(version.displaced, version.schema), self._scan(version.loaded, version.schema))
 
-    def greatest_date(self) -> date | None:
-        """The high-water mark: the greatest date stored. Only the newest month is read."""
+    def greatest_date(self, up_to: date = date.max) -> date | None:
+        """The high-water mark: the greatest date stored, not counting any after ``up_to``."""
         version = self._published()
-        newest = _in_months(version.folders, [max(map(_month_of, version.folders), default=_UNDATED)])
-        return self._scan(newest, version.schema).agg(F.max(self.date_column)).first()[0]
+        # The month of the limit may hold only later dates, and the mark then lies in the one stored before it.
+        months = sorted(month for month in set(map(_month_of, version.folders)) if month <= _month_number(up_to))
+        newest = self._scan(_in_months(version.folders, months[-2:]), version.schema)
+        day = F.col(self.date_column)
+        return newest.where(is_within(day, date.min, up_to)).agg(F.max(day)).first()[0]
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make ``rows`` the table's whole content, with the rows of a date together in their files."""
+        """Make ``rows`` the table's whole content, clustered by date into well-sized files."""
         current = self.version()
         emptied = Version(current.number if current else 0, rows.schema.toNullable().jsonValue())
-        by_date = rows.hint("rebalance", self.date_column) if self.date_column else rows
-        self._commit(emptied, self._write(by_date), load_id)
+        if self.date_column:
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.key), _TASKS_PER_DATE))
+            rows = salted.hint("rebalance", self.date_column, "_salt").drop("_salt")
+        self._commit(emptied, self._write(rows), load_id)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -141,7 +148,7 @@ class VersionedTable:
 
         ``days`` may name the only dates under which the keys can be stored.
         """
-        months = None if days is None else {day.year * 100 + day.month if day else _UNDATED for day in days}
+        months = None if days is None else set(map(_month_number, days))
         with scratch_tables(self.spark) as keep:
             base = self._without(keep(keys.distinct()), self._published(), months)
         rows = rewrite(self._scan(base.displaced, base.schema))
@@ -220,6 +227,10 @@ class VersionedTable:
         Folder(self.spark, f"{self.path}/versions").create_text(name, json.dumps(version._asdict()))
 
 
+def _month_number(day: date | None) -> int:
+    return day.year * 100 + day.month if day else _UNDATED
+
+
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -67,7 +67,8 @@ class CurationStream:
         self.apply(self._landing.rows(batch), f"{stream_id}-{batch_id}")
 
     def _quarantine(self, raw: DataFrame, load_id: str) -> None:
-        ParquetTable(self._spark, f"{self._root}/quarantine/load_id={load_id}").replace(self._feed.rejected(raw))
+        held = ParquetTable(self._spark, f"{self._root}/quarantine/load_id={load_id}", sparse=True)
+        held.replace(self._feed.rejected(raw))
 
     def _merge(self, raw: DataFrame, load_id: str) -> None:
         feed = self._feed

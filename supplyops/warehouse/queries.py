@@ -1,4 +1,4 @@
-"""The warehouse's models as queries. A stored model is built in a new warehouse and read back from it."""
+"""The warehouse's models as queries. A stored model is built in the output lake and read back from it."""
 
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -11,6 +11,7 @@ from supplyops.catalog import DIMENSION_SOURCES, Catalog, open_catalog
 from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY, SHIPMENTS
 from supplyops.functions.dates import months_before, run_time
+from supplyops.lake import Lake
 from supplyops.session import run_together
 from supplyops.warehouse import facts, reconcile
 from supplyops.warehouse.incremental import LoadPolicy, inventory_policy, load_increment, shipment_policy
@@ -152,13 +153,13 @@ def _monthly_loads(
 ) -> DataFrame:
     """Load a fact as the runs at the last two month ends saw the feed, and then as it is now.
 
-    ``load_no`` says which of the three runs wrote a row.
+    ``load_no`` says which of the three runs wrote a row. Past runs are never replayed into a real warehouse.
     """
 
     def rows_from(seen: Catalog, load_no: int, first: date) -> DataFrame:
         return to_fact(seen.staged(feed, first)).withColumn("load_no", F.lit(load_no))
 
-    fact = tables.output.warehouse.table(f"fact_{feed.name}")
+    fact = Lake.scratch(tables.spark).warehouse.table(f"fact_{feed.name}")
     for load_no, seen in enumerate((_at_month_end(tables, 2), _at_month_end(tables, 1), tables), start=1):
         load_increment(fact, partial(rows_from, seen, load_no), policy, f"load-{load_no}")
     return fact.read().drop(*_STAMPS)

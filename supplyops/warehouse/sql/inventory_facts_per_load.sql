@@ -8,7 +8,8 @@ SELECT inventory_id, (SELECT date_key FROM dim_date WHERE full_date = record_dat
     hospital_key, product_key, supplier_key, quantity_on_hand, reorder_level, safety_stock,
     try_cast(unit_cost::VARCHAR AS DECIMAL(10, 4)) AS unit_cost,
     try_cast(inventory_value::VARCHAR AS DECIMAL(14, 2)) AS inventory_value,
-    last_restocked_dt, days_since_restock, restock_urgency_score, stock_status, is_critical_shortage, record_date, load_no
+    last_restocked_dt, days_since_restock, restock_urgency_score, stock_status, is_critical_shortage, record_date,
+    load_no
 FROM curated
 LEFT JOIN hospital_keys USING (hospital_id)
 LEFT JOIN dim_product USING (product_id)

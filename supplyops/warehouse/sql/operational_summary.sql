@@ -7,7 +7,8 @@ WITH stock AS (
     FROM fact_inventory GROUP BY 1, 2
 ), deliveries AS (
     SELECT ship_date AS kpi_date, hospital_key, count(*) AS n, count(*) FILTER (is_sla_met) AS met,
-        sum(actual_transit_days) AS days, sum(shipment_cost)::DECIMAL(22, 2) AS cost, (20000 * met + n) // (2 * n) AS sla
+        sum(actual_transit_days) AS days, sum(shipment_cost)::DECIMAL(22, 2) AS cost,
+        (20000 * met + n) // (2 * n) AS sla
     FROM fact_shipments WHERE actual_delivery_date IS NOT NULL GROUP BY 1, 2
 )
 SELECT kpi_date, hospital_key, skus AS total_skus, outs AS stockout_count, short AS critical_shortage_count,

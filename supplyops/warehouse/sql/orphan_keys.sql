@@ -16,7 +16,8 @@ WITH staged AS (
         if(hospital_id IN (SELECT hospital_id FROM dim_hospital), 'INACTIVE', 'UNKNOWN') AS reason
     FROM staged ANTI JOIN hospital_keys USING (hospital_id)
     UNION ALL
-    SELECT fact_name, day, 'dim_supplier', supplier_id, 'UNKNOWN' FROM staged ANTI JOIN supplier_keys USING (supplier_id)
+    SELECT fact_name, day, 'dim_supplier', supplier_id, 'UNKNOWN'
+    FROM staged ANTI JOIN supplier_keys USING (supplier_id)
     UNION ALL
     SELECT fact_name, day, 'dim_product', product, 'UNKNOWN' FROM staged WHERE product_found IS NOT TRUE
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from supplyops.catalog import open_catalog
 from supplyops.curation.feeds import FEEDS_BY_NAME
 from supplyops.sources.csv import CsvFolder, LandedLines
-from supplyops.sources.inference import infer_columns
+from supplyops.sources.inference import infer_columns, read_inferred
 from supplyops.sources.raw import bind_fields, has_rows, read_input
 from tests.comparison import assert_same_rows
 from tests.rows import frame, supplier, values, write_csv
@@ -89,6 +89,13 @@ def test_types_and_drift_are_inferred_from_a_folder(spark, tmp_path):
     ]
 
 
+def test_files_without_a_declared_schema_are_read_in_their_inferred_types(spark, tmp_path):
+    folder = write_files(tmp_path, first="Unit Cost,Lot\n1,7\n", second="Lot,Unit Cost,Boxes\nA7,2.5,3\n")
+    rows = read_inferred(CsvFolder(spark, folder, "lots")).drop("file_name", "landed_at")
+    assert rows.dtypes == [("boxes", "int"), ("lot", "string"), ("unit_cost", "double")]
+    assert values(rows, *rows.columns) == [(3, "A7", 2.5), (None, "7", 1.0)]
+
+
 def test_a_missing_or_header_only_input_has_no_rows(spark, tmp_path):
     assert not has_rows(spark, str(tmp_path / "absent"), "inventory_raw")
     assert not has_rows(spark, write_files(tmp_path, counts="item_id\n"), "inventory_raw")

@@ -84,6 +84,32 @@ def test_an_episode_lasts_until_a_count_finds_stock(run):
     assert values(episodes, "start_date", "stockout_counts", "days_out") == expected
 
 
+def test_use_is_measured_only_between_counts_without_a_restock(run):
+    found = {1: (100, "2024-05-01"), 5: (80, "2024-05-01"), 9: (70, "2024-06-08"), 10: (60, "2024-06-08")}
+    counts = [
+        count(record_date=f"2024-06-{day:02}", quantity_on_hand=units, last_restocked_date=restocked)
+        for day, (units, restocked) in found.items()
+    ]
+    supply = run(analytics.days_of_supply, inventory_raw=counts)
+    assert values(supply, "observed_days", "daily_use", "run_out_date") == [(5, 6.0, date(2024, 6, 20))]
+
+
+def test_the_largest_overstock_goes_to_the_most_urgent_shortage_first(run):
+    units = {"EMPTY": 0, "SHORT": 4, "UNSERVED": 4, "LOW": 7, "FULL": 38, "SPARE": 35}
+    counts = [count(hospital_id=name, quantity_on_hand=found) for name, found in units.items()]
+    plan = run(analytics.stock_transfer_plan, inventory_raw=[*counts, count(item_id="other", quantity_on_hand=99)])
+    expected = [("FULL", "EMPTY", 8), ("SPARE", "EMPTY", 2), ("SPARE", "SHORT", 3)]
+    assert values(plan, "from_hospital_id", "to_hospital_id", "units") == expected
+
+
+def test_a_query_stores_its_table_in_the_lake_it_is_given(spark, lake, tmp_path):
+    inputs, days = clean_inputs(tmp_path / "inputs"), [date(2024, 6, 29), date(2024, 6, 30)]
+    for day in (*days, days[1]):
+        kpis.procurement_kpis(spark, inputs, run_date=day, output=lake)
+    for day in days:
+        assert values(lake.kpis("procurement_kpis", day).read(), "etl_run_date") == [day.isoformat()]
+
+
 def test_suppliers_are_chained_by_names_and_addresses_but_not_by_blanks(run):
     known = [("a", "One", ""), ("B", " one", "x@b.example"), ("C", "Two", "X@b.example"), ("D", "", ""), ("E", "", " ")]
     master = [supplier(supplier_id=key, supplier_name=name, contact_email=address) for key, name, address in known]

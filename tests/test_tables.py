@@ -120,6 +120,7 @@ class TestVersionedTable:
         assert versioned.greatest_date() is None
         versioned.upsert(rows(("a", JUNE, 1), ("b", APRIL, 1), ("c", None, 1)))
         assert versioned.greatest_date() == JUNE
+        assert versioned.greatest_date(up_to=date(2024, 6, 1)) == APRIL
         versioned.upsert(rows(("a", MAY, 1)))
         assert versioned.greatest_date() == MAY
 

@@ -92,18 +92,19 @@ def test_a_load_takes_only_rows_past_the_mark_less_its_look_back(catalog, lake,
         assert values(stored, "shipment_id", "day", "delivery_performance") == expected
 
 
-def test_a_build_adds_new_dates_and_only_a_full_refresh_adds_late_ones(spark, catalog, lake):
+def test_a_build_adds_new_dates_despite_a_mistyped_year_and_a_full_refresh_adds_late_ones(spark, catalog, lake):
     def build(*counted_on: str, **options) -> list[date]:
-        derived = catalog(inventory_raw=[count(record_date=day) for day in counted_on])
+        derived = catalog(inventory_raw=[count(record_date=day) for day in (*counted_on, mistyped)])
         for feed in FEEDS:
             lake.curated(feed).replace(derived.curated(feed))
         build_warehouse(StoredCatalog(derived.data_dir, RUN_DATE, lake), **options)
         return [day.day for day in values(lake.warehouse.table("fact_inventory").read(), "record_date")]
 
-    assert build("2024-06-20") == [20]
-    assert build("2024-06-10", "2024-06-20", "2024-06-30") == [20, 30]
-    assert build("2024-06-10", "2024-06-20", "2024-06-30", full_refresh=True) == [10, 20, 30]
-    assert spark.sql("SELECT count(*) FROM stg_inventory").first()[0] == 3
+    mistyped = "2042-06-01"
+    assert build("2024-06-20") == [20, 1]
+    assert build("2024-06-10", "2024-06-20", "2024-06-30") == [20, 30, 1]
+    assert build("2024-06-10", "2024-06-20", "2024-06-30", full_refresh=True) == [10, 20, 30, 1]
+    assert spark.sql("SELECT count(*) FROM stg_inventory").first()[0] == 4
     for model in ("fact_shipments", "fact_procurement"):
         assert lake.warehouse.table(model).read().where("etl_load_ts <= updated_at").count() == 1
 
