@@ -211,7 +211,8 @@ class Catalog:
 
     @cached_property
     def operational_summary(self) -> DataFrame:
-        return summary.operational_summary(self.inventory_by_hospital, self.shipments_by_hospital)
+        shipments = facts.with_keys(self.stg_shipments, self.hospital_keys)
+        return summary.operational_summary(self.inventory_by_hospital, shipments)
 
     @cached_property
     def inventory_by_hospital(self) -> DataFrame:
@@ -219,9 +220,9 @@ class Catalog:
         return facts.with_keys(self.stg_inventory, self.hospital_keys)
 
     @cached_property
-    def shipments_by_hospital(self) -> DataFrame:
-        """The shipment fact, for readers that need no key but the hospital's."""
-        return facts.with_keys(self.stg_shipments, self.hospital_keys)
+    def journeys_by_hospital(self) -> DataFrame:
+        """The shipment fact, for readers of `journeys` that need no key but the hospital's."""
+        return facts.with_keys(self.journeys, self.hospital_keys)
 
     @cached_property
     def supplier_scores(self) -> DataFrame:
@@ -245,7 +246,7 @@ class StoredCatalog(Catalog):
     fact_procurement = _stored("fact_procurement")
     operational_summary = _stored("operational_summary")
     inventory_by_hospital = _stored("fact_inventory")
-    shipments_by_hospital = _stored("fact_shipments")
+    journeys_by_hospital = _stored("fact_shipments")
 
     def __init__(self, data_dir: str, run_date: date, lake: Lake):
         super().__init__(lake.spark, data_dir, run_date)

@@ -12,8 +12,8 @@ from supplyops.functions.dates import Days
 from supplyops.schemas import LOAD_STAMPS, STRING, schema_of
 from supplyops.sources.tables import NULL_PARTITION, ParquetTable
 
-# A folder name can hold neither empty nor very long text. A row with such a label is filed under
-# the null partition, and the label itself is kept in this column.
+# A folder name cannot hold every text, such as an empty or a very long one. A row with such a label is
+# filed under the null partition, and the label itself is kept in this column.
 _UNFILED_LABEL = "unfiled_label"
 _MAX_LABEL_BYTES = 80
 
@@ -55,7 +55,7 @@ class CuratedTable:
     def _filed(self, rows: DataFrame) -> DataFrame:
         name = self.feed.partition_by[1]
         label = F.col(name)
-        fits = F.octet_length(label).between(1, _MAX_LABEL_BYTES) & (label != NULL_PARTITION)
+        fits = F.octet_length(label).between(1, _MAX_LABEL_BYTES) & ~label.contains("\0") & (label != NULL_PARTITION)
         return rows.withColumns({name: F.when(fits, label), _UNFILED_LABEL: F.when(~fits, label)})
 
     def _unfiled(self, rows: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ TREND_DAYS = 30
 
 def executive_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Fill rate, SLA, shortages and health score for every setting of the month and region slicers."""
-    tables = open_catalog(spark, data_dir, **options)
-    return executive.kpi_cards(tables.inventory_by_hospital, tables.shipments_by_hospital, tables.dim_hospital)
+    tables = open_catalog(spark, data_dir, **options).keeping("dim_hospital")
+    return executive.kpi_cards(tables.inventory_by_hospital, tables.journeys_by_hospital, tables.dim_hospital)
 
 
 def executive_six_month_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -94,6 +94,6 @@ def supplier_watch_list(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def row_level_security(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each dashboard viewer's access level, and how much of the two facts it lets them see."""
-    tables = open_catalog(spark, data_dir, **options)
+    tables = open_catalog(spark, data_dir, **options).keeping("dim_hospital")
     access = security.viewer_access(tables.raw("report_viewers"), tables.dim_hospital)
-    return security.visibility_report(access, tables.inventory_by_hospital, tables.shipments_by_hospital)
+    return security.visibility_report(access, tables.inventory_by_hospital, tables.journeys_by_hospital)

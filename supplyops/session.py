@@ -20,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond this, more scan tasks only make smaller shuffle blocks.
+    "spark.sql.files.maxPartitionNum": "100000",
     # Lets the stages that several jobs have in common share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }

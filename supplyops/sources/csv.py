@@ -1,7 +1,7 @@
 """Header CSV files, from a folder or from a table that holds their lines.
 
 Lines are split into text fields by Spark's CSV parser and typed afterwards, one field at a time. A
-malformed number therefore costs only its own field, and no line can fail a read.
+malformed number therefore costs only its own field, and a ragged line does not fail the read.
 """
 
 from abc import ABC, abstractmethod
@@ -22,7 +22,8 @@ INTEGER_SHAPE = r"^[+-]?\d+\z"
 DECIMAL_SHAPE = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
 _HEADER_FIELD = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
-_PARSER_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\"}
+# Even in permissive mode the parser fails on a line with more than its maximum of fields.
+_PARSER_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColumns": "1000000"}
 
 
 class CsvFiles(ABC):

@@ -1,10 +1,12 @@
 """Bulk loads into an outside database."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyops.session import is_local
 from supplyops.sources.scratch import scratch_folder
@@ -48,7 +50,7 @@ class Database:
 
         An existing table is truncated, where the database allows that, to keep its keys and grants. A task
         whose executor is lost just after it has committed inserts its rows twice, so the table is counted
-        and, if need be, loaded again.
+        and, if need be, loaded again. Numbers that are not finite, which SQL cannot hold, are loaded as null.
         """
         expected = rows.count()
         for _ in range(_ATTEMPTS):
@@ -66,7 +68,9 @@ class Database:
         return int(self.read(spark, f"SELECT COUNT(*) AS row_count FROM {name}").first()[0])
 
     def _write(self, name: str, rows: DataFrame) -> None:
+        doubles = [column for column, kind in rows.dtypes if kind == "double"]
+        finite = {column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles}
         # A shuffle, unlike the writer's own coalescing, leaves the scan its full parallelism.
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
+        writer = rows.withColumns(finite).repartition(self.connections).write.format("jdbc").mode("overwrite")
         writer.options(url=self.url, dbtable=name, batchsize=self.batch_size, truncate=True)
         writer.options(**self.options).save()

@@ -12,6 +12,8 @@ from supplyops.functions.numbers import percent
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.landing import Landing, triggered
 
+_STATE_PARTITIONS = 4
+
 
 class FeedMonitor:
     """One streaming aggregation over the Parquet landings of all feeds, stored below ``root``.
@@ -23,7 +25,9 @@ class FeedMonitor:
     def __init__(self, spark: SparkSession, landings: Sequence[Landing], root: str):
         if any(landing.file_format != "parquet" for landing in landings):
             raise ValueError("the feed monitor reads Parquet landings only")
-        self._spark = spark
+        # A stream keeps one state store per shuffle partition, so it gets a session with few of them.
+        self._spark = spark.newSession()
+        self._spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
         self._landings = landings
         self._root = root
         self._history = VersionedTable(spark, f"{root}/history", ("entity", "landing_date"))

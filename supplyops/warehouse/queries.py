@@ -67,7 +67,8 @@ def dim_product(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def fact_inventory(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The inventory fact rebuilt in full: every staged count with its four dimension keys."""
-    return _store(open_catalog(spark, data_dir, **options), "fact_inventory")
+    tables = open_catalog(spark, data_dir, **options).keeping("hospital_keys", "supplier_keys")
+    return _store(tables, "fact_inventory")
 
 
 def fact_shipments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -84,7 +85,7 @@ def fact_procurement(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def operational_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Stock and delivery figures per day and hospital, with the operational health score."""
-    return _store(open_catalog(spark, data_dir, **options), "operational_summary")
+    return _store(open_catalog(spark, data_dir, **options).keeping("hospital_keys"), "operational_summary")
 
 
 def fact_inventory_incremental(spark: SparkSession, data_dir: str, **options) -> DataFrame:

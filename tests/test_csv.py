@@ -45,6 +45,11 @@ def test_broken_quoting_spoils_no_other_line(spark, tmp_path):
     assert values(read_input(spark, folder, "inventory_raw"), "item_id") == ["A", "B"]
 
 
+def test_a_line_with_a_great_many_fields_is_read(spark, tmp_path):
+    folder = write_files(tmp_path, counts="item_id\nA" + "," * 50_000)
+    assert values(read_input(spark, folder, "inventory_raw"), "item_id", "record_date") == [("A", None)]
+
+
 def test_orders_are_bound_by_each_files_own_header(spark, tmp_path):
     folder = write_files(
         tmp_path,

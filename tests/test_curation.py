@@ -144,7 +144,7 @@ class TestJob:
         assert lake.curated(INVENTORY).read().count() == 1
 
     def test_any_category_reads_back_as_it_was(self, lake, run_job):
-        categories = ["", "007", "A/B=C%41", "SÉRUMS", "X" * 500, "__HIVE_DEFAULT_PARTITION__", None]
+        categories = ["", "007", "A\0", "A/B=C%41", "SÉRUMS", "X" * 500, "__HIVE_DEFAULT_PARTITION__", None]
         run_job(INVENTORY, *(count(item_id=str(number), category=name) for number, name in enumerate(categories)))
         assert values(lake.curated(INVENTORY).read(), "category") == categories
 

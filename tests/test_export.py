@@ -35,6 +35,13 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_again(spark):
     assert values(database.read(spark, "SELECT * FROM numbers"), "id") == [0, 1, 2, 3, 4]
 
 
+def test_numbers_that_are_not_finite_are_loaded_as_null(spark):
+    database = Database.from_session(spark)
+    amounts = spark.sql("SELECT double(text) AS amount FROM VALUES 'NaN', 'Infinity', '-Infinity', '1.5' AS t(text)")
+    database.replace_table("amounts", amounts)
+    assert values(database.read(spark, "SELECT * FROM amounts"), "amount") == [1.5, None, None, None]
+
+
 def test_the_database_is_named_by_the_sessions_settings(spark):
     # The address and the password are made up for the test.
     given = {"url": "jdbc:postgresql://warehouse.example/supply", "password": "made-up", "numPartitions": "32"}

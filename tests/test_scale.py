@@ -17,6 +17,7 @@ from supplyops.operators.joins import look_up
 from supplyops.operators.layout import clustered
 from supplyops.quality.evaluation import evaluate_rules
 from supplyops.quality.rules import DUPLICATE, NULL_CHECK, Rule
+from supplyops.session import size_shuffles
 from supplyops.sources.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
@@ -103,6 +104,15 @@ def test_rules_share_one_scan_and_only_a_second_duplicate_key_adds_another(spark
     assert scanned_columns(plan) == [raw.columns[:4], ["category"]]
 
 
+def test_shuffles_widen_with_the_input_unless_a_width_is_set(spark):
+    session, width = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 1024**4)
+    assert session.conf.get(width) == "8"
+    session.conf.unset(width)
+    size_shuffles(session, 1024**4)
+    assert session.conf.get(width) == "65536"
+
+
 def test_tasks_that_are_lost_halfway_change_neither_a_table_nor_its_count(spark, odd_dir, lake):
     def lost_once(batches):
         yield from batches
