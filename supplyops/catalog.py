@@ -30,6 +30,7 @@ STAGING_VIEWS = ("stg_inventory", "stg_shipments", "stg_procurement", "stg_suppl
 # What is worth `Catalog.keeping` before the hospital, product and supplier dimensions are all used.
 DIMENSION_SOURCES = ("curated_shipments", "counted_products", "supplier_keys")
 
+# A stored curated table up to this size is copied into a few files before several jobs read it.
 _COMPACTED_BYTES = 64 * 1024**2
 _STAGING = {
     INVENTORY: staging.stage_inventory,
@@ -70,7 +71,9 @@ class Catalog:
 
     def staged(self, feed: Feed, first: date, last: date = date.max) -> DataFrame:
         """A feed's staged rows that are dated from ``first`` to ``last``."""
-        return _STAGING[feed](self._curated_period(feed, first, last))
+        if self._is_stored(feed):
+            return _STAGING[feed](self.curated(feed).where(is_within(F.col(feed.date_column), first, last)))
+        return _STAGING[feed](feed.curate_period(self.raw(feed.raw_name), self.run_date, first, last))
 
     def model(self, name: str) -> DataFrame:
         """Any of the tables below, by its name."""
@@ -105,12 +108,13 @@ class Catalog:
     def _curated(self, feed: Feed) -> DataFrame:
         return feed.curate(self.raw(feed.raw_name), self.run_date)
 
-    def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
-        return feed.curate_period(self.raw(feed.raw_name), self.run_date, first, last)
+    def _is_stored(self, feed: Feed) -> bool:
+        """Whether the feed's curated table can simply be read, so that curating only part of it saves nothing."""
+        return f"curated_{feed.name}" in self._kept_names
 
     def _curated_journeys(self) -> DataFrame:
         """Curated shipments, of which only the columns that come from fields up to the vendor may be used."""
-        if "curated_shipments" in self._kept_names:
+        if self._is_stored(SHIPMENTS):
             return self.curated_shipments
         return SHIPMENTS.curate(SHIPMENTS.cut_after(self.raw(SHIPMENTS.raw_name), "vendor"), self.run_date)
 
@@ -267,11 +271,8 @@ class StoredCatalog(Catalog):
     def _curated(self, feed: Feed) -> DataFrame:
         return self.lake.curated(feed).read().drop(SOURCE_ROW)
 
-    def _curated_period(self, feed: Feed, first: date, last: date) -> DataFrame:
-        return self.curated(feed).where(is_within(F.col(feed.date_column), first, last))
-
-    def _curated_journeys(self) -> DataFrame:
-        return self.curated_shipments
+    def _is_stored(self, feed: Feed) -> bool:
+        return True
 
 
 def open_catalog(

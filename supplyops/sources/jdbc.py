@@ -43,6 +43,7 @@ class Database:
             return cls(url, options, int(options.pop("numPartitions", cls.connections)))
         if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+        log.warning("%s is not set; loading a trial database that ends with this application", URL_SETTING)
         return cls(f"jdbc:derby:{scratch_folder(spark).removeprefix('file:')}/database;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> int:

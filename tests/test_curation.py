@@ -171,6 +171,15 @@ def test_a_refresh_rewrites_only_the_dates_that_new_counts_affect(spark, lake, r
     ]
 
 
+def test_a_refresh_can_add_a_new_date_or_nothing_at_all(spark, lake, run_job):
+    earlier = count(record_date="2024-06-29")
+    run_job(INVENTORY, earlier, run_date=YESTERDAY)
+    for arrivals, days in (([], []), ([count()], [RUN_DATE])):
+        raw = [frame(spark, "inventory_raw", rows) for rows in ([earlier], arrivals)]
+        assert refresh_inventory_dates(lake, *raw, RUN_DATE) == days
+    assert values(lake.curated(INVENTORY).read(), "etl_run_date") == ["2024-06-29", "2024-06-30"]
+
+
 def test_a_replay_adds_replaces_or_loses_and_survives_a_stop(lake, run_job):
     run_job(
         SHIPMENTS,
