@@ -196,9 +196,14 @@ class Catalog:
     def product_keys(self) -> DataFrame:
         return self.dim_product.select("product_id", "product_key")
 
+    @cached_property
+    def named_products(self) -> DataFrame:
+        """One row of the product dimension per name. Chosen before the join, in case very many share a name."""
+        return dimensions.product_dimension(dimensions.products_by_name(self.counted_products), self.shipped_products)
+
     @cached_property
     def product_name_keys(self) -> DataFrame:
-        return dimensions.products_by_name(self.dim_product).select("product_name", "product_key")
+        return self.named_products.select("product_name", "product_key")
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
@@ -257,6 +262,10 @@ class StoredCatalog(Catalog):
         self.lake = lake
         self.warehouse = lake.warehouse
 
+    @cached_property
+    def named_products(self) -> DataFrame:
+        return dimensions.products_by_name(self.dim_product)
+
     @cached_property
     def supplier_scores(self) -> DataFrame:
         return self.lake.kpis(SUPPLIER_KPIS.name, self.run_date).read()

@@ -31,7 +31,7 @@ def procurement_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def inventory_turnover(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How often each category's stock turns over in a month."""
     tables = _with_products(open_catalog(spark, data_dir, **options))
-    return targets.turnover(tables.stg_inventory, tables.stg_shipments, tables.dim_product)
+    return targets.turnover(tables.stg_inventory, tables.stg_shipments, tables.named_products)
 
 
 def critical_shortage_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -9,7 +9,6 @@ from supplyops.functions.dates import month_start
 from supplyops.functions.numbers import percent
 from supplyops.kpis import measures
 from supplyops.operators.joins import look_up, side_by_side
-from supplyops.warehouse.dimensions import products_by_name
 
 
 def evaluate_targets(
@@ -93,16 +92,17 @@ def sla_segments(shipments: DataFrame) -> DataFrame:
     return rated.withColumn("meets_target", measures.meets_target("shipment_sla_pct"))
 
 
-def turnover(inventory: DataFrame, shipments: DataFrame, dim_product: DataFrame) -> DataFrame:
+def turnover(inventory: DataFrame, shipments: DataFrame, named_products: DataFrame) -> DataFrame:
     """Cost of goods shipped over average inventory value, per month and category.
 
-    Stock is averaged per hospital and product first, so often-counted items weigh no more than others.
+    ``named_products`` gives the category for each product name. Stock is averaged per hospital and
+    product first, so often-counted items weigh no more than others.
     """
     keys = ["month_start", "category"]
     cost_by_name = shipments.groupBy(month_start("ship_date").alias("month_start"), "product_name").agg(
         F.sum(F.col("quantity_shipped") * F.col("cost_per_unit")).alias("cogs")
     )
-    categories = products_by_name(dim_product).select("product_name", "category")
+    categories = named_products.select("product_name", "category")
     mean_value = F.try_divide(F.sum("inventory_value"), F.count("inventory_value")).cast("decimal(28,12)")
     stock = inventory.groupBy(
         month_start("record_date").alias("month_start"), "category", "hospital_id", "product_id"

@@ -110,6 +110,6 @@ def current_suppliers(dim_supplier: DataFrame) -> DataFrame:
     return dim_supplier.where("is_current")
 
 
-def products_by_name(dim_product: DataFrame) -> DataFrame:
+def products_by_name(products: DataFrame) -> DataFrame:
     """One product per name, the one with the smallest id, so that a lookup by name cannot fan out."""
-    return keep_first(dim_product.where(F.isnotnull("product_name")), ["product_name"], [F.asc("product_id")])
+    return keep_first(products.where(F.isnotnull("product_name")), ["product_name"], [F.asc("product_id")])
