@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from supplyops.llm.documents import texts
+from supplyops.llm.documents import text_or_empty, texts
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from a batch take some thirty times its size.
@@ -41,9 +41,14 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._content),)
 
 
+def readable_text(name: str = "text") -> Column:
+    """A text with nulls made empty, and U+FFFD for bytes that are not UTF-8, which Python could not read."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def readable_texts(docs: DataFrame, *others: str | Column) -> DataFrame:
-    """Like `documents.texts`, with U+FFFD for bytes that are not UTF-8, which Python could not read."""
-    return texts(docs, *others).withColumn("text", F.make_valid_utf8("text"))
+    """Like `documents.texts`, with a `readable_text`."""
+    return texts(docs, *others).withColumn("text", readable_text())
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], columns: str) -> DataFrame:

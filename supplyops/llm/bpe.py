@@ -7,18 +7,20 @@ n bytes so takes O(n log n) steps. Decoding concatenates the vocabulary's byte s
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from supplyops.llm.batches import concatenated, flat_bytes, map_batches, objects, readable_texts, shared
-from supplyops.llm.tokens import ID_TYPE, WordwiseEncoder
+from supplyops.llm.tokens import ID_TYPE, WordwiseEncoder, packed
 
 # How byte-level tokenizers cut a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,9 +39,10 @@ class BytePairCodec:
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [ids[left + right] for left, right in merges]
         self._special = dict(special)
-        literals = "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or "(?!)"
-        self._special_pattern = regex.compile(f"({literals})")
-        self._split_pattern = regex.compile(SPLIT_PATTERN)
+        literals = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)"
+        self._special_pattern = re.compile(f"({literals})")
+        # What counts as a letter grows with each Unicode version, so the files' own regex engine runs the pattern.
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         spelled = {number: piece for piece, number in ids.items()} | {n: text.encode() for text, n in special.items()}
         self.spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary())
 
@@ -63,7 +66,7 @@ class BytePairCodec:
             if place % 2:
                 ids.append(self._special[stretch])
             else:
-                for word in self._split_pattern.findall(stretch):
+                for word, _ in self._splitter.pre_tokenize_str(stretch):
                     ids += self.merge(word.encode())
         return ids
 
@@ -96,7 +99,7 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     A null or empty text has no ids. A special token that is spelled out in a text becomes its id.
     """
-    encoder = shared(docs.sparkSession, WordwiseEncoder(lambda words: map(codec.encode, words)))
+    encoder = shared(docs.sparkSession, WordwiseEncoder(lambda words: packed(map(codec.encode, words))))
     return map_batches(
         readable_texts(docs),
         lambda batch: {"doc_id": batch["doc_id"], "ids": encoder.value.encode(batch["text"])},
@@ -131,7 +134,7 @@ def _require_plain_byte_level(file: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[flag] for token in file["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
-        *(regex.search(r"\s", token["content"]) for token in file["added_tokens"]),
+        *(re.search(r"\s", token["content"]) for token in file["added_tokens"]),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE is supported: no normaliser, affixes, dropout or spaced tokens")

@@ -16,14 +16,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from supplyops.llm.batches import bounds_of, cut_bytes, flat_bytes, map_partitions, readable_texts, shared
 from supplyops.llm.documents import stored
 from supplyops.llm.tokens import ID_TYPE, WordwiseEncoder
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary, task int, place long"
-PROBE_WORDS = ["It's", " one", "  two,", "\n\n3", "\tfour", " "]
 
 
 def pack(
@@ -45,7 +43,7 @@ def pack(
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
-    encoder = shared(docs.sparkSession, _load_encoder(tokenizer_path))
+    encoder = shared(docs.sparkSession, WordwiseEncoder.load(tokenizer_path))
     rows = readable_texts(docs)
     if seed is not None:
         order = [F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id"]
@@ -108,16 +106,3 @@ def _numbered(pieces: DataFrame, batch_tokens: int) -> DataFrame:
         (F.col("first_sequence") + F.col("place")).alias("sequence_id"),
         F.expr(f"(first_in_bucket + place) * length DIV {batch_tokens}").alias("batch"),
     )
-
-
-def _load_encoder(path: str | Path) -> WordwiseEncoder:
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-
-    if sum(encode_words(PROBE_WORDS), []) != encode_words(["".join(PROBE_WORDS)])[0]:
-        raise ValueError(f"{path} does not end its tokens before white space")
-    return WordwiseEncoder(encode_words)

@@ -5,22 +5,26 @@ loaders map into memory: ``numpy.frombuffer(ids, "<u4")`` reads it.
 """
 
 import os
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
-from supplyops.llm.batches import concatenated, cut_bytes, flat_bytes, objects
-from supplyops.llm.words import byte_set, word_spans
+from supplyops.llm.batches import bounds_of, concatenated, cut_bytes, flat_bytes, objects
+from supplyops.llm.words import WordMemo, byte_set, word_spans
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 250_000
+WORDS_PER_CALL = 200
+PROBE_WORDS = ["It's", " one", "  two,", "\n\n3", "\tfour", " "]
 
 # Unicode's white space beyond ASCII, and the bytes that stand second to last in its UTF-8.
-OTHER_SPACES = "\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
-MAY_END_IN_SPACE = byte_set(bytes(space.encode()[-2] for space in OTHER_SPACES))
+OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+MAY_END_IN_SPACE = byte_set(bytes(chr(space).encode()[-2] for space in OTHER_SPACES))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -30,18 +34,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([pack(f"<{len(ids)}I", *ids) for ids in id_lists], pa.large_binary())
+
+
 class WordwiseEncoder:
     """Encodes texts for any tokenizer whose tokens never reach from a word into the white space after it.
 
-    Texts are cut at those places, and ``encode_words`` sees only the words, each with the white space
-    before it, that were not met lately. Two generations of `REMEMBERED_WORDS` bound the memory.
+    Texts are cut at those places. ``encode_words`` sees only the words, each with the white space
+    before it, that were not met lately, and returns their packed ids.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode_words = encode_words
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._recent_bytes = 0
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+        self._ids_of = WordMemo(lambda words: encode_words(objects(words.cast(pa.large_string()))))
+
+    @classmethod
+    def load(cls, path: str | Path) -> "WordwiseEncoder":
+        """Encode by a file of the tokenizers library, without truncation, padding or added special tokens."""
+        tokenizer = Tokenizer.from_file(str(path))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.post_processor = None
+        if sum((tokenizer.encode(word).ids for word in PROBE_WORDS), []) != tokenizer.encode("".join(PROBE_WORDS)).ids:
+            raise ValueError(f"{path} does not end its tokens before white space")
+        return cls(lambda words: pa.concat_arrays([_encode_joined(tokenizer, run) for run in _joinable_runs(words)]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
@@ -52,20 +68,22 @@ class WordwiseEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed(objects(words.dictionary)), pa.large_binary())
-        return concatenated(packed, words.indices, np.searchsorted(cuts, offsets))
-
-    def _packed(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_WORDS or self._recent_bytes > 32 * REMEMBERED_WORDS:
-            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-        recent, older, unknown = self._recent, self._older, []
-        missed = [word for word in words if word not in recent]
-        for word in missed:
-            if (packed := older.get(word)) is None:
-                unknown.append(word)
-            else:
-                recent[word] = packed
-        for word, ids in zip(unknown, self._encode_words([word.decode() for word in unknown])):
-            recent[word] = pack(f"<{len(ids)}I", *ids)
-        self._recent_bytes += sum(map(len, missed))
-        return [recent[word] for word in words]
+        return concatenated(self._ids_of(words.dictionary), words.indices, np.searchsorted(cuts, offsets))
+
+
+def _joinable_runs(words: list[str]) -> Iterator[list[str]]:
+    """Stretches of words whose concatenation would be cut into the same words again."""
+    first = 0
+    for place, (previous, word) in enumerate(pairwise(words), 1):
+        if place - first == WORDS_PER_CALL or previous[-1].isspace() or word[0] not in string.whitespace:
+            yield words[first:place]
+            first = place
+    yield words[first:]
+
+
+def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    """One call for many words costs much less than a call for each."""
+    encoding = tokenizer.encode("".join(words))
+    starts = [start for start, _ in encoding.offsets]
+    bounds = np.searchsorted(starts, bounds_of(list(map(len, words))))
+    return cut_bytes(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize)

@@ -1,11 +1,16 @@
 """The words of a batch of texts, and 64-bit names for words and sequences that are the same in every task."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from supplyops.llm.batches import bounds_of, cut_bytes, flat_bytes, objects, owners_of
 
+MEMO_BYTES = 32 * 1024**2
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that says for each byte value whether it is a member."""
@@ -54,6 +59,35 @@ class Words:
         return names_of(self.distinct)[self.codes]
 
 
+class WordMemo:
+    """Remembers a costly function of words from batch to batch. When it is full, the least recent half goes."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = MEMO_BYTES):
+        self._compute, self._most_bytes = compute, most_bytes
+        self._words = self._values = pa.array([], pa.large_binary())
+        self._ages = np.zeros(0, np.int32)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The binary value of each of some distinct words."""
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(distinct), -1)
+        places[wanted_at[hits]] = hits
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        self._ages += 1
+        self._ages[hits] = 0
+        if len(unknown):
+            self._values = pa.concat_arrays([self._values, self._compute(unknown)])
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._ages = np.pad(self._ages, (0, len(unknown)))
+        values = self._values.take(places)
+        while self._words.nbytes + self._values.nbytes > self._most_bytes:
+            recent = np.argsort(self._ages, kind="stable")[: len(self._ages) // 2]
+            self._words, self._values, self._ages = (kept.take(recent) for kept in (self._words, self._values, self._ages))
+        return values
+
+
 def names_of(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, objects(values.cast(pa.large_binary()))), np.uint64, len(values))
 
