@@ -11,6 +11,8 @@ import pyarrow as pa
 from supplyops.llm.batches import flat_bytes
 
 SPACE = ord(" ")
+# One more node, whose sum is always 1. A cell's paths start from it, so that no cell waits for another.
+OUTSIDE = -1
 
 
 class Vocabulary:
@@ -69,21 +71,20 @@ class Lattice:
         self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
         changes = np.flatnonzero(np.diff(depths[order]) | np.diff(self._ends - self._starts)) + 1
         self._step_bounds = [0, *changes.tolist(), len(order)]
-        # Node 0 keeps the logarithm of 1, and stands in for the outer node of every cell.
-        self._sources = self._starts * ~self._is_cut[self._starts]
+        self._sources = np.where(self._is_cut[self._starts], OUTSIDE, self._starts)
 
     def log_probabilities(self, piece_logs: np.ndarray) -> np.ndarray:
         """Per word and model, the logarithm of the summed probability of all segmentations.
 
         ``piece_logs`` has a row for each piece and a column for each model.
         """
-        cell_totals = self._forward(piece_logs) * self._is_cut[:, None]
+        cell_totals = self._forward(piece_logs)[:OUTSIDE] * self._is_cut[:, None]
         return np.add.reduceat(cell_totals[1:], self._word_starts)
 
     def expected_counts(self, piece_logs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words occur ``word_counts`` times."""
         forward, backward = self._forward(piece_logs), self._empty_sums(piece_logs)
-        targets = self._ends * ~self._is_cut[self._ends]
+        targets = np.where(self._is_cut[self._ends], OUTSIDE, self._ends)
         for last, first in pairwise(reversed(self._step_bounds)):
             step = slice(first, last)
             through = backward[targets[step]] + piece_logs[self._pieces[step]]
@@ -103,6 +104,6 @@ class Lattice:
         return forward
 
     def _empty_sums(self, piece_logs: np.ndarray) -> np.ndarray:
-        sums = np.full((self._nodes, *piece_logs.shape[1:]), -np.inf)
-        sums[0] = 0
+        sums = np.full((self._nodes + 1, *piece_logs.shape[1:]), -np.inf)
+        sums[OUTSIDE] = 0
         return sums
