@@ -140,13 +140,14 @@ class _Shard:
         cut_to = np.minimum(np.append(words.starts, len(data))[lasts], offsets[owners + 1])
         edges = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(data)]])
         kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
+        spans = pa.StructArray.from_arrays([firsts - words.bounds[owners], lasts - firsts], ["start", "length"])
         per_text = np.searchsorted(firsts, words.bounds)
         return pa.table(
             {
                 "doc_id": self._ids,
                 "n_words": np.diff(words.bounds),
                 "n_removed": np.diff(bounds_of(lasts - firsts)[per_text]),
-                "removed": _lists(per_text, pa.StructArray.from_arrays([firsts, lasts - firsts], ["start", "length"])),
+                "removed": _lists(per_text, spans),
                 "text": cut_bytes(kept, offsets - bounds_of(cut_to - cut_from)[per_text]).cast(pa.string()),
             }
         )
