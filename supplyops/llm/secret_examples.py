@@ -4,13 +4,20 @@ Generated credentials and harmless look-alikes are set into passages of the corp
 are certain and their surroundings are real. No value here is or was a working credential.
 """
 
-from collections.abc import Sequence
+import json
+import re
+import string
+from random import Random
+from uuid import UUID
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyops.llm.documents import lot, text_or_empty
-from supplyops.llm.secret_scan import CONTEXT_CHARS
+from supplyops.llm.documents import lot, stored, text_or_empty
+from supplyops.llm.secret_scan import CONTEXT_CHARS, FINDING_COLUMNS
+
+HEX, ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
+BASE64 = ALPHANUMERIC + "+/"
 
 # Names that credentials and harmless values are assigned to, and the ways to write an assignment.
 SECRET_NAMES = "password PASSWORD db_passwd secret client_secret token TOKEN accessToken api_key SECRET_KEY".split()
@@ -19,68 +26,58 @@ ASSIGNMENTS = ["=", " = ", ' = "', "='", ": ", '": "', " ", " is "]
 # Beginnings of service keys, and what people write where a credential belongs.
 KEY_STARTS = ["AKIA", "AIza", "ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "eyJ"]
 STAND_INS = ["changeme", "YOUR_API_KEY_HERE", "xxxxxxxxxxxxxxxx", "********", "$DB_PASSWORD", "os.environ", "required"]
+# Paths of what people write, and of generated files that are full of checksums.
 PATHS = ["", "web", "crawl/page.html", "src/client.py", "config/.env", "docs/guide.md"]
 GENERATED_PATHS = ["package-lock.json", "go.sum"]
 
 
-def starter_findings(docs: DataFrame, count: int = 4000, passages: int = 500) -> DataFrame:
-    """``count`` labelled findings in the surroundings of at most ``passages`` documents. An empty corpus will do."""
-    size = max(docs.count(), 1)
-    drawn = docs.where(lot() < 2 * passages / size).select(lot().alias("lot"), _passage().alias("passage"))
-    found = [row.passage for row in drawn.orderBy("lot", "passage").take(passages)]
-    passage = _pick(F.split(F.lit("\n".join(found)), "\n"), "passage")
-    rows = docs.sparkSession.range(count, numPartitions=1).select("id", passage.alias("passage"))
-    rows = rows.select("id", "passage", _pick(F.array(*_kinds()), "kind").alias("kind"))
-    return rows.select(
-        "kind.path",
-        F.right(F.concat_ws(" ", "passage", "kind.lead"), F.lit(CONTEXT_CHARS)).alias("before"),
-        "kind.value",
-        F.left(F.concat_ws(" ", "kind.trail", "passage"), F.lit(CONTEXT_CHARS)).alias("after"),
-        "kind.is_secret",
-    )
+def starter_findings(docs: DataFrame, passages: int = 200) -> DataFrame:
+    """One finding of each kind in each of so many passages, from as many documents. An empty corpus will do."""
+    drawn = docs.where(lot() < 2 * passages / max(docs.count(), 1)).select(lot().alias("lot"), _passage().alias("passage"))
+    found = [row.passage for row in drawn.orderBy("lot", "passage").take(passages)] or [""]
+    findings = [finding for number in range(passages) for finding in _findings(found[number % len(found)], Random(number))]
+    rows = F.inline(F.from_json(F.lit(json.dumps(findings)), f"array<struct<{FINDING_COLUMNS}>>"))
+    return stored(docs.sparkSession.range(1, numPartitions=1).select(rows))
 
 
-def _kinds() -> list[Column]:
-    secret_name, harmless_name = (
-        F.concat(_one_of(names, "name"), _one_of(ASSIGNMENTS, "assignment")) for names in (SECRET_NAMES, HARMLESS_NAMES)
-    )
-    digest = F.sha2(F.col("id").cast("string"), 512)
-    encoded = F.regexp_replace(F.base64(F.unhex(digest)), r"[\s=]", "")
-    hexadecimal = _in_either_case(_first(digest, 12, 64))
-    alphanumeric = F.translate(encoded, "+/", "")
-    letters = F.rpad(F.regexp_replace(F.lower("passage"), "[^a-z]", ""), 40, "information")
-    long_word = _pick(F.array(letters, letters, F.initcap(letters), F.upper(letters)), "case")
-    password = F.concat(F.initcap(_first(letters, 4, 9)), _one_of(["!", "@", "#", ""], "sign"), _first(_digits(digest), 3, 4))
-    identifier = _first(F.regexp_replace("passage", "[^A-Za-z]+", _one_of(["_", "-", "/"], "sign")), 16, 40)
-    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    nothing = F.lit("")
-    name_or_not = _pick(F.array(harmless_name, nothing), "named")
-    return [
-        _kind(True, secret_name, hexadecimal),
-        _kind(True, secret_name, _first(alphanumeric, 10, 48)),
-        _kind(True, secret_name, _first(encoded, 24, 64)),
-        _kind(True, secret_name, password),
-        _kind(True, F.lit("Authorization: Bearer "), _first(alphanumeric, 24, 64)),
-        _kind(True, F.lit("postgres://app:"), F.concat(_first(alphanumeric, 10, 24), F.lit("@db.internal"))),
-        _kind(True, name_or_not, F.concat(_one_of(KEY_STARTS, "start"), _in_either_case(_first(alphanumeric, 16, 40)))),
-        _kind(True, nothing, _first(encoded, 32, 64)),
-        _kind(True, nothing, hexadecimal, trail=" is the access token"),
-        _kind(False, nothing, _first(long_word, 16, 24)),
-        _kind(False, name_or_not, _first(long_word, 8, 40)),
-        _kind(False, name_or_not, identifier),
-        _kind(False, name_or_not, _first(_digits(digest), 8, 24)),
-        _kind(False, name_or_not, hexadecimal),
-        _kind(False, name_or_not, uuid),
-        _kind(False, harmless_name, _first(encoded, 16, 64)),
-        _kind(False, name_or_not, _first(encoded, 32, 64), paths=GENERATED_PATHS),
-        _kind(False, secret_name, _one_of(STAND_INS, "stand-in")),
-        _kind(False, secret_name, identifier),
-    ]
+def _findings(passage: str, draw: Random) -> list[dict]:
+    def code(alphabet: str, least: int, most: int) -> str:
+        drawn = "".join(draw.choices(alphabet, k=draw.randint(least, most)))
+        return draw.choice([drawn, drawn, drawn, drawn.upper()])
 
+    def finding(is_secret: bool, lead: str, value: str, trail: str = "", paths: list[str] = PATHS) -> dict:
+        before, after = f"{passage} {lead}"[-CONTEXT_CHARS:], f"{trail} {passage}"[:CONTEXT_CHARS]
+        return {"path": draw.choice(paths), "before": before, "value": value, "after": after, "is_secret": is_secret}
 
-def _kind(is_secret: bool, lead: Column, value: Column, trail: str = "", paths: Sequence[str] = PATHS) -> Column:
-    fields = {"path": _one_of(paths, "path"), "lead": lead, "value": value, "trail": trail, "is_secret": is_secret}
-    return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+    secret_name, harmless_name = (draw.choice(names) + draw.choice(ASSIGNMENTS) for names in (SECRET_NAMES, HARMLESS_NAMES))
+    name_or_not = draw.choice([harmless_name, ""])
+    words = draw.choices(re.findall("[a-z]+", passage.lower()) or ["information"], k=20)
+    long_word = draw.choice([str.lower, str.lower, str.title, str.upper])("".join(words))
+    identifier = draw.choice("_-/").join(words)[: draw.randint(16, 40)]
+    password = long_word[: draw.randint(5, 9)].title() + draw.choice(["!", "@", "#", ""]) + code(string.digits, 3, 4)
+    return [
+        finding(True, secret_name, code(HEX, 12, 24)),
+        finding(True, secret_name, code(HEX, 24, 64)),
+        finding(True, secret_name, code(ALPHANUMERIC, 10, 48)),
+        finding(True, secret_name, code(BASE64, 24, 64)),
+        finding(True, secret_name, password),
+        finding(True, "Authorization: Bearer ", code(ALPHANUMERIC, 24, 64)),
+        finding(True, "postgres://app:", code(ALPHANUMERIC, 10, 24) + "@localhost"),
+        finding(True, name_or_not, draw.choice(KEY_STARTS) + code(ALPHANUMERIC, 16, 40)),
+        finding(True, "", code(BASE64, 32, 64)),
+        finding(True, "", code(HEX, 16, 64), " is the access token"),
+        finding(False, "", long_word[: draw.randint(16, 24)]),
+        finding(False, name_or_not, long_word[: draw.randint(8, 40)]),
+        finding(False, name_or_not, identifier),
+        finding(False, "", f"{identifier}_{draw.choice(SECRET_NAMES)}", "="),
+        finding(False, name_or_not, code(string.digits, 8, 24)),
+        finding(False, name_or_not, code(HEX, 16, 64)),
+        finding(False, name_or_not, str(UUID(int=draw.getrandbits(128)))),
+        finding(False, harmless_name, code(BASE64, 16, 64)),
+        finding(False, name_or_not, code(BASE64, 32, 64), paths=GENERATED_PATHS),
+        finding(False, secret_name, draw.choice(STAND_INS)),
+        finding(False, secret_name, identifier),
+    ]
 
 
 def _passage() -> Column:
@@ -88,23 +85,3 @@ def _passage() -> Column:
     text = text_or_empty()
     middle = F.substr(text, (F.length(text) / 2).cast("int"), F.lit(3 * CONTEXT_CHARS))
     return F.array_join(F.regexp_extract_all(middle, F.lit(r"(?<=\s)\p{L}++[.,]?(?=\s)"), 0), " ")
-
-
-def _pick(options: Column, purpose: str) -> Column:
-    return options[F.pmod(F.xxhash64("id", F.lit(purpose)), F.size(options)).cast("int")]
-
-
-def _one_of(options: Sequence[str], purpose: str) -> Column:
-    return _pick(F.lit(list(options)), purpose)
-
-
-def _first(text: Column, least: int, most: int) -> Column:
-    return F.left(text, (least + F.pmod(F.xxhash64("id", F.lit(most)), most - least + 1)).cast("int"))
-
-
-def _in_either_case(text: Column) -> Column:
-    return _pick(F.array(text, text, F.upper(text)), "case")
-
-
-def _digits(digest: Column) -> Column:
-    return F.translate(digest, "abcdef", "")

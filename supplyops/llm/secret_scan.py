@@ -4,8 +4,6 @@ A generous pattern proposes candidates: long unbroken tokens, and values after `
 harmless: long words, checksums, identifiers, placeholders. A random forest, trained on labelled
 findings, removes those by a candidate's length, its transitions between kinds of characters, how much
 of it a dictionary covers, the document's path and the neighbouring words.
-
-A table of findings has ``path``, ``before``, ``value``, ``after`` and ``is_secret``.
 """
 
 from dataclasses import dataclass
@@ -22,6 +20,7 @@ LONG_TOKEN = r"[\w+/-]{16,}+(?:\.[\w+/-]{8,}+){0,2}+(?!\p{L})"
 CANDIDATE = rf"(?<![\p{{L}}\d_+/-])(?:{ASSIGNED_VALUE}|{LONG_TOKEN})"
 CONTEXT_CHARS = 48
 PLACEHOLDER = "[SECRET]"
+FINDING_COLUMNS = "path string, before string, value string, after string, is_secret boolean"
 
 # Words that announce a credential, words that announce a harmless code, and marks of a stand-in value.
 SECRET_WORDS = "password|passwd|pwd|passphrase|secret|token|key|apikey|auth|authorization|bearer|credentials?"
@@ -44,7 +43,7 @@ class SecretModel:
 def train(
     findings: DataFrame, sample_size: int = 20_000, dictionary_words: int = 2000, trees: int = 25, depth: int = 8
 ) -> SecretModel:
-    """Learn from at most ``sample_size`` labelled findings, which must include both kinds.
+    """Learn from at most ``sample_size`` findings with the `FINDING_COLUMNS`, which must be of both kinds.
 
     The dictionary is the commonest words around them. Findings without a label are ignored, and other nulls are empty.
     """
