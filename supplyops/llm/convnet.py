@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy (after Kim, "Convolutional Neural Networks for Sentence Classification").
 
 A word's vector joins several rows of a hashed embedding table: two for the word, so that a collision
-in one does not make it another word, and one for its stem. Filters of several widths slide over the
-vectors, each keeps its strongest response anywhere in the text, and a logistic unit weighs those.
+in one does not make it another word, and two for its first letters. Filters of several widths slide over the
+vectors, each keeps its few strongest responses anywhere in the text (k-max pooling, which tells one
+doubtful word from several), and a logistic unit weighs those.
 """
 
 import string
@@ -17,8 +18,8 @@ from supplyops.llm.words import Words, byte_set, names_of, scrambled
 
 SEPARATORS = byte_set((string.whitespace + string.punctuation).encode())
 OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
-STEM_CHARS = 5
-LOOKUPS = 3
+STEM_LENGTHS = (4, 5)
+LOOKUPS = 2 + len(STEM_LENGTHS)
 WORDS_PER_BLOCK = 2**15
 
 
@@ -28,10 +29,11 @@ class Settings:
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     steps: int = 400
     texts_per_step: int = 32
     learning_rate: float = 0.1
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.5
     seed: int = 0
 
 
@@ -39,8 +41,9 @@ def embedding_rows(texts: pa.Array, buckets: int) -> list[np.ndarray]:
     """For each text, a matrix with the table rows of each of its words. Row 0 is kept for padding."""
     words = Words(texts, SEPARATORS)
     spellings = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.large_string())), OTHER_PUNCTUATION)
-    whole, stems = names_of(spellings), names_of(pc.utf8_slice_codeunits(spellings, 0, STEM_CHARS))
-    hashes = np.column_stack([scrambled(names, seed) for seed, names in enumerate([whole, whole, stems])])
+    whole = names_of(spellings)
+    stems = (names_of(pc.utf8_slice_codeunits(spellings, 0, length)) for length in STEM_LENGTHS)
+    hashes = np.column_stack([scrambled(names, seed) for seed, names in enumerate([whole, whole, *stems])])
     rows = (hashes % np.uint64(buckets - 1) + np.uint64(1)).astype(np.int32).take(words.codes, axis=0)
     return [rows[first:last] for first, last in pairwise(words.bounds)]
 
@@ -61,7 +64,7 @@ class ConvNet:
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
         self.filters = np.zeros(self._taps.shape, np.float32)
         self.filter_biases = np.zeros(len(widths), np.float32)
-        self.weights = np.zeros(len(widths), np.float32)
+        self.weights = np.zeros((settings.maxima, len(widths)), np.float32)
         self.bias = np.zeros(1, np.float32)
 
     def logits(self, texts: pa.Array) -> np.ndarray:
@@ -89,34 +92,37 @@ class ConvNet:
         return self
 
     def _strongest_windows(self, rows: np.ndarray) -> np.ndarray:
-        """Max pooling: for each filter, the table rows of the window that excites it most in the whole text."""
-        padding = np.zeros((self._span, LOOKUPS), np.int32)
+        """Max pooling: the table rows of the windows that excite each filter most in the whole text, best first."""
+        padding = np.zeros((self._span + self.settings.maxima, LOOKUPS), np.int32)
         padded = np.concatenate([padding, rows, padding]).ravel()
         windows = np.lib.stride_tricks.sliding_window_view(padded, self._span * LOOKUPS)[::LOOKUPS]
-        strongest = windows[:0]
+        strongest, each_filter = np.zeros(0, np.int64), np.arange(self.filters.shape[1])
         for first in range(0, len(windows), WORDS_PER_BLOCK):
-            rivals = np.concatenate([strongest, windows[first : first + WORDS_PER_BLOCK]])
-            vectors = self.embeddings.take(rivals, axis=0).reshape(len(rivals), -1)
-            strongest = rivals[(self.filters.T @ vectors.T).argmax(axis=1)]
-        return strongest
+            rivals = np.concatenate([np.unique(strongest), np.arange(first, min(first + WORDS_PER_BLOCK, len(windows)))])
+            responses = self.filters.T @ self.embeddings.take(windows[rivals], axis=0).reshape(len(rivals), -1).T
+            strongest = np.empty(self.weights.shape, np.int64)
+            for places in strongest:
+                winners = responses.argmax(axis=1)
+                places[:], responses[each_filter, winners] = rivals[winners], -np.inf
+        return windows[strongest]
 
     def _respond(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For texts given by their strongest windows: those windows' vectors, the pooled responses and the logits."""
-        vectors = self.embeddings.take(windows, axis=0).reshape(*windows.shape[:2], -1)
-        pooled = np.maximum((vectors * self.filters.T).sum(axis=2) + self.filter_biases, 0)
-        return vectors, pooled, (pooled * self.weights).sum(axis=1) + self.bias
+        vectors = self.embeddings.take(windows, axis=0).reshape(*windows.shape[:-1], -1)
+        pooled = np.maximum((vectors * self.filters.T).sum(axis=-1) + self.filter_biases, 0)
+        return vectors, pooled, (pooled * self.weights).sum(axis=(1, 2)) + self.bias
 
     def _gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The mean loss's gradient by filters, filter biases, weights, bias and the windows' vectors."""
         vectors, pooled, logits = self._respond(windows)
-        by_logit = (sigmoid(logits) - labels) / len(labels)
-        by_response = by_logit[:, None] * self.weights * (pooled > 0)
+        by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        by_response = by_logit[:, None, None] * self.weights * (pooled > 0)
         return [
-            np.einsum("tfv,tf->vf", vectors, by_response) * self._taps,
-            by_response.sum(axis=0),
-            by_logit @ pooled,
+            np.einsum("tkfv,tkf->vf", vectors, by_response) * self._taps,
+            by_response.sum(axis=(0, 1)),
+            np.einsum("t,tkf->kf", by_logit, pooled),
             by_logit.sum(keepdims=True),
-            by_response[:, :, None] * self.filters.T,
+            by_response[..., None] * self.filters.T,
         ]
 
     def _initialise(self, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
@@ -130,7 +136,7 @@ class ConvNet:
         self.filters[:] = random.normal(0, 0.1, self.filters.shape)
         self.filters[: LOOKUPS * self.settings.dimensions : self.settings.dimensions] += 1 / LOOKUPS
         self.filters *= self._taps
-        self.weights[:] = 1 / len(self.weights)
+        self.weights[:] = 1 / self.weights.size
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -139,6 +145,6 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.n
     for rows, label in zip(texts, labels):
         counts[label, rows.ravel()] += 1
     sizes = np.bincount(labels)
-    at_least = np.maximum(counts[1] - 2 * np.sqrt(counts[1]), 0)
-    by_chance = counts[0] * sizes[1] / sizes[0]
+    at_least = np.maximum(counts[1] - 1.5 * np.sqrt(counts[1]), 0)
+    by_chance = (counts[0] + 1.5 * np.sqrt(counts[0])) * sizes[1] / sizes[0]
     return np.maximum(np.log((at_least + 1) / (by_chance + 1)), 0)
