@@ -11,6 +11,8 @@ from supplyops.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A set of ids is broadcast up to this many 64-bit masks: 16 MB of rows, for up to 64 million consecutive ids.
+MAX_BROADCAST_MASKS = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -43,10 +45,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return without(docs, unsound).where(F.isnotnull("doc_id")).unionByName(repeated)
 
 
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is in ``wanted``, with their columns in the same order."""
+    return _by_ids(docs, wanted, "left_semi")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``, with their columns in the same order."""
-    ids = dropped.select("doc_id").alias("dropped")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
+    """The documents that `among` leaves out."""
+    return _by_ids(docs, dropped, "left_anti")
 
 
 def lot() -> Column:
@@ -69,3 +75,12 @@ def stored(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materializ
         return store(rows)
     finally:
         settings.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The ids are packed into one bit each and counted. Only if they are too many to broadcast are texts shuffled."""
+    block, place = F.expr("shiftright(bigint(doc_id), 6)"), "int(bigint(doc_id) & 63)"
+    masks = stored(ids.groupBy(block.alias("block")).agg(F.expr(f"bit_or(shiftleft(1L, {place})) AS mask")))
+    if masks.count() <= MAX_BROADCAST_MASKS:
+        masks = F.broadcast(masks)
+    return docs.join(masks, (block == masks["block"]) & (F.bit_get(masks["mask"], F.expr(place)) == 1), how)

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.llm.documents import one_row_per_id, stored, texts, without
+from supplyops.llm.documents import among, one_row_per_id, stored, texts, without
 
 IDENTITY = ["digest", "size", "checksum"]
 SLICE_BYTES = 3
@@ -86,7 +86,7 @@ def _find_copies(docs: DataFrame, fold_case: bool, keep_largest: bool, fan_in: i
     )
     if compare_texts:
         copies = stored(verdicts.where("group_size > 1").select("doc_id", "keep_id"))
-        _require_equal(texts(docs).join(copies, "doc_id").select("keep_id", text.alias("text")))
+        _require_equal(among(texts(docs), copies).join(copies, "doc_id").select("keep_id", text.alias("text")))
     return verdicts
 
 

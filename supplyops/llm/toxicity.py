@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from supplyops.llm.batches import limit_batches, map_batches, objects, readable_text, readable_texts, shared
 from supplyops.llm.convnet import LOOKUPS, ConvNet, Settings, embedding_rows, sigmoid
-from supplyops.llm.documents import lot, stored
+from supplyops.llm.documents import among, lot, stored
 from supplyops.llm.language import LanguageModel
 
 # Logits are counted in bins of this width, the outermost open-ended, which bounds the histogram.
@@ -57,8 +57,7 @@ def train(
     sample = _training_sample(docs, known, sample_size, sample_bytes)
     network = ConvNet(settings).fit(*_hashed(sample, settings.buckets))
     model = ToxicityModel(network, languages, {}, NEVER_REACHED)
-    labelled_scores = score(readable_texts(docs).join(known, "doc_id", "left_semi"), model).join(known, "doc_id")
-    return _calibrated(model, labelled_scores)
+    return _calibrated(model, score(among(docs, known), model).join(known, "doc_id"))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

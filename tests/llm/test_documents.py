@@ -3,12 +3,15 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from supplyops.llm import documents
 from supplyops.llm.batches import BATCH_BYTES, map_batches, readable_texts
-from supplyops.llm.documents import one_row_per_id
+from supplyops.llm.documents import among, one_row_per_id
 from supplyops.llm.words import WordMemo, Words
+from tests.comparison import plan_of
 from tests.llm.corpus import by_id, table, with_clashes
 
 
@@ -20,6 +23,15 @@ def test_null_and_repeated_ids_are_settled_and_logged(spark, caplog):
     assert settled.columns == docs.columns and "3 document ids" in caplog.text
 
 
+@pytest.mark.parametrize("most_masks, join", [(6, "BroadcastHashJoin"), (5, "SortMergeJoin")])
+def test_wanted_ids_are_broadcast_only_within_their_bound(spark, as_if_large, monkeypatch, most_masks, join):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_MASKS", most_masks)
+    wanted = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
+    docs = table(spark, [(doc_id, "", "") for doc_id in [*wanted, -64, 1, 127, None]], "doc_id long, mask string, block string")
+    found = among(docs, table(spark, [(doc_id,) for doc_id in [*wanted, 0, None]], "doc_id long"))
+    assert [row.doc_id for row in by_id(found)] == wanted and join in plan_of(found)
+
+
 @given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\xa0é", max_size=12), max_size=6))
 def test_words_are_the_runs_between_ascii_white_space(texts):
     words = Words(pa.array(["before", *texts], pa.string())[1:])
