@@ -8,7 +8,9 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
-LIBRARY = Path(__file__).parent
+import supplyops
+
+LIBRARY = Path(supplyops.__file__).parent
 
 
 class Statements:

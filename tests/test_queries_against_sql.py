@@ -9,11 +9,11 @@ from contextlib import contextmanager
 
 import pytest
 
-from supplyops.crosscheck import Statements
 from supplyops.registry import all_queries
 from supplyops.warehouse.dimensions import date_dimension
 from tests.comparison import assert_same_rows, duckdb_over, plan_of
 from tests.conditions import nothing_is_small, settings
+from tests.statements import Statements
 
 QUERIES, STATEMENTS = all_queries(), Statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
@@ -29,6 +29,7 @@ WITHOUT_INPUT = (
     "quality_inventory",
     "mart_model_tests",
     "source_freshness",
+    "source_freshness_gate",
     "executive_six_month_trend",
     "shipment_kpi_cards",
     "supplier_kpi_cards",
@@ -36,6 +37,7 @@ WITHOUT_INPUT = (
     "kpi_aggregation_run",
     "warehouse_build",
     "daily_run",
+    "nightly_catch_up",
 )
 
 
