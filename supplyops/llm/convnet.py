@@ -7,6 +7,7 @@ doubtful word from several), and a logistic unit weighs those.
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,7 +21,7 @@ SEPARATORS = byte_set((string.whitespace + string.punctuation).encode())
 OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 STEM_LENGTHS = (4, 5)
 LOOKUPS = 2 + len(STEM_LENGTHS)
-WORDS_PER_BLOCK = 2**15
+WORDS_PER_BLOCK, TEXTS_PER_BLOCK = 2**15, 64
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,10 @@ class ConvNet:
         self.bias = np.zeros(1, np.float32)
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        windows = [self._strongest_windows(rows) for rows in embedding_rows(texts, self.settings.buckets)]
-        return self._respond(np.stack(windows))[2].astype(np.float64)
+        return self._respond(self._pooled(texts))[2].astype(np.float64)
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray) -> "ConvNet":
-        """Minimise the log loss over results of `embedding_rows` by Adagrad, drawing both classes equally often."""
+    def fit(self, texts: Sequence[bytes], labels: np.ndarray) -> "ConvNet":
+        """Minimise the log loss over texts in UTF-8 by Adagrad, drawing both classes equally often."""
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             return self
@@ -82,7 +82,7 @@ class ConvNet:
         squares = [np.full_like(layer, 1e-3) for layer in layers]
         for _ in range(settings.steps):
             drawn = np.concatenate([random.choice(members, settings.texts_per_step // 2) for members in classes])
-            windows = np.stack([self._strongest_windows(texts[text]) for text in drawn])
+            windows = self._pooled(pa.array([texts[text] for text in drawn]))
             *gradients, by_vector = self._gradients(windows, labels[drawn])
             for layer, square, gradient in zip(layers, squares, gradients):
                 square += gradient**2
@@ -91,6 +91,9 @@ class ConvNet:
             self.embeddings[0] = 0
         return self
 
+    def _pooled(self, texts: pa.Array) -> np.ndarray:
+        return np.stack([self._strongest_windows(rows) for rows in embedding_rows(texts, self.settings.buckets)])
+
     def _strongest_windows(self, rows: np.ndarray) -> np.ndarray:
         """Max pooling: the table rows of the windows that excite each filter most in the whole text, best first."""
         padding = np.zeros((self._span + self.settings.maxima, LOOKUPS), np.int32)
@@ -125,13 +128,14 @@ class ConvNet:
             by_response[..., None] * self.filters.T,
         ]
 
-    def _initialise(self, texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
+    def _initialise(self, texts: Sequence[bytes], labels: np.ndarray, random: np.random.Generator) -> None:
         """Start the first dimension at each row's evidence for label 1, and make the filters look at it.
 
         Max pooling passes gradients to one window per filter, so from a random start the few telling
         words of a long text would hardly ever be found.
         """
-        self.embeddings[1:] = 0.01 * random.standard_normal(self.embeddings[1:].shape, np.float32)
+        random.standard_normal(dtype=np.float32, out=self.embeddings[1:])
+        self.embeddings *= 0.01
         self.embeddings[:, 0] = _evidence(texts, labels, self.settings.buckets)
         self.filters[:] = random.normal(0, 0.1, self.filters.shape)
         self.filters[: LOOKUPS * self.settings.dimensions : self.settings.dimensions] += 1 / LOOKUPS
@@ -139,12 +143,13 @@ class ConvNet:
         self.weights[:] = 1 / self.weights.size
 
 
-def _evidence(texts: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence(texts: Sequence[bytes], labels: np.ndarray, buckets: int) -> np.ndarray:
     """Per table row, a cautious log ratio of the shares of texts with label 1 and with label 0 that use it."""
-    counts = np.zeros((2, buckets))
-    for rows, label in zip(texts, labels):
-        counts[label, rows.ravel()] += 1
-    sizes = np.bincount(labels)
+    counts, sizes = np.zeros((2, buckets), np.float32), np.bincount(labels).tolist()
+    for first in range(0, len(texts), TEXTS_PER_BLOCK):
+        block = embedding_rows(pa.array(texts[first : first + TEXTS_PER_BLOCK]), buckets)
+        for rows, label in zip(block, labels[first:]):
+            counts[label, rows.ravel()] += 1
     at_least = np.maximum(counts[1] - 1.5 * np.sqrt(counts[1]), 0)
     by_chance = (counts[0] + 1.5 * np.sqrt(counts[0])) * sizes[1] / sizes[0]
     return np.maximum(np.log((at_least + 1) / (by_chance + 1)), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.llm.batches import limit_batches, map_batches, objects, readable_text, readable_texts, shared
-from supplyops.llm.convnet import LOOKUPS, ConvNet, Settings, embedding_rows, sigmoid
+from supplyops.llm.convnet import ConvNet, Settings, sigmoid
 from supplyops.llm.documents import among, lot, stored
 from supplyops.llm.language import LanguageModel
 
@@ -55,7 +55,7 @@ def train(
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.isnotnull("doc_id"))
     known = stored(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     sample = _training_sample(docs, known, sample_size, sample_bytes)
-    network = ConvNet(settings).fit(*_hashed(sample, settings.buckets))
+    network = ConvNet(settings).fit(*_examples(sample))
     model = ToxicityModel(network, languages, {}, NEVER_REACHED)
     return _calibrated(model, score(among(docs, known), model).join(known, "doc_id"))
 
@@ -105,16 +105,11 @@ def _training_sample(docs: DataFrame, known: DataFrame, size: int, most_bytes: i
     return sample.where(F.col("turn") <= float(affordable.max(initial=-1)))
 
 
-def _hashed(sample: DataFrame, buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sample's embedding rows and labels, in a fixed order. Copies of a text count once."""
-
-    def to_rows(batch: pa.RecordBatch) -> dict:
-        return {"rows": [rows.tobytes() for rows in embedding_rows(batch["text"], buckets)], "toxic": batch["toxic"]}
-
-    hashed = map_batches(sample, to_rows, "rows binary, toxic int").toLocalIterator(prefetchPartitions=True)
-    examples = sorted({(bytes(rows), toxic) for rows, toxic in hashed})
-    texts = [np.frombuffer(rows, np.int32).reshape(-1, LOOKUPS) for rows, _ in examples]
-    return texts, np.array([toxic for _, toxic in examples], np.int64)
+def _examples(sample: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The sample's texts and labels, in a fixed order. Copies of a text count once."""
+    rows = sample.select("text", "toxic").toLocalIterator(prefetchPartitions=True)
+    examples = sorted({(text.encode(), toxic) for text, toxic in rows})
+    return [text for text, _ in examples], np.array([toxic for _, toxic in examples], np.int64)
 
 
 def _calibrated(model: ToxicityModel, labelled_scores: DataFrame) -> ToxicityModel:

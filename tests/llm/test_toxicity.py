@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from supplyops.llm import convnet, language, toxicity
-from supplyops.llm.convnet import ConvNet, Settings, embedding_rows
+from supplyops.llm.convnet import ConvNet, Settings
 from supplyops.llm.lattice import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
@@ -33,11 +33,11 @@ def model(training):
 
 
 def test_gradients_agree_with_finite_differences():
-    texts, labels = embedding_rows(pa.array([prose(1, 9), prose(2, 5), ""]), 64), np.array([1, 0, 1])
+    texts, labels = [prose(1, 9).encode(), prose(2, 5).encode(), b""], np.array([1, 0, 1])
     network = ConvNet(Settings(buckets=64, steps=3)).fit(texts, labels)
     network.embeddings = np.random.default_rng(0).normal(size=network.embeddings.shape)
     network.filters, network.weights = network.filters.astype(float), network.weights.astype(float)
-    windows = np.stack([network._strongest_windows(rows) for rows in texts])
+    windows = network._pooled(pa.array(texts))
     by_filters, _, by_weights, _, by_vectors = network._gradients(windows, labels)
     by_embeddings = np.zeros_like(network.embeddings)
     np.add.at(by_embeddings, windows, by_vectors.reshape(*windows.shape, -1))
@@ -55,7 +55,7 @@ def test_gradients_agree_with_finite_differences():
 def test_wide_filters_learn_the_order_of_words():
     texts = pa.array([f"{prose(n, 3)} {['wit grumble', 'grumble wit'][n % 2]} {prose(-n, 2)}" for n in range(600)])
     labels = np.arange(600) % 2
-    network = ConvNet(Settings(buckets=2**16, steps=600)).fit(embedding_rows(texts[:400], 2**16), labels[:400])
+    network = ConvNet(Settings(buckets=2**16, steps=600)).fit(texts[:400].cast(pa.binary()).to_pylist(), labels[:400])
     assert ((network.logits(texts[400:]) > 0) == labels[400:]).mean() > 0.95
 
 
