@@ -17,7 +17,6 @@ from supplyops.functions.dates import is_within
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import SUPPLIER_KPIS
 from supplyops.lake import Lake
-from supplyops.operators.layout import input_bytes
 from supplyops.session import run_together
 from supplyops.sources.raw import input_path, read_input
 from supplyops.sources.scratch import materialize
@@ -30,8 +29,6 @@ STAGING_VIEWS = ("stg_inventory", "stg_shipments", "stg_procurement", "stg_suppl
 # What is worth `Catalog.keeping` before the hospital, product and supplier dimensions are all used.
 DIMENSION_SOURCES = ("curated_shipments", "counted_products", "supplier_keys")
 
-# A stored curated table up to this size is copied into a few files before several jobs read it.
-_COMPACTED_BYTES = 64 * 1024**2
 _STAGING = {
     INVENTORY: staging.stage_inventory,
     SHIPMENTS: staging.stage_shipments,
@@ -75,6 +72,10 @@ class Catalog:
             return _STAGING[feed](self.curated(feed).where(is_within(F.col(feed.date_column), first, last)))
         return _STAGING[feed](feed.curate_period(self.raw(feed.raw_name), self.run_date, first, last))
 
+    def by_hospital(self, feed: Feed, first: date, last: date) -> DataFrame:
+        """`inventory_by_hospital` or `journeys_by_hospital`, dated from ``first`` to ``last``."""
+        return facts.with_keys(self.staged(feed, first, last), self.hospital_keys)
+
     def model(self, name: str) -> DataFrame:
         """Any of the tables below, by its name."""
         return getattr(self, name)
@@ -96,6 +97,7 @@ class Catalog:
 
         Call this before using any table that is derived from them.
         """
+        names = [name for name in names if name not in self._kept_names]
         kept = run_together(self.spark, (partial(self._kept, name) for name in names))
         for name, rows in zip(names, kept):
             setattr(self, name, rows)
@@ -257,11 +259,14 @@ class StoredCatalog(Catalog):
     inventory_by_hospital = _stored("fact_inventory")
     journeys_by_hospital = _stored("fact_shipments")
 
-    def __init__(self, data_dir: str, run_date: date, lake: Lake):
-        super().__init__(lake.spark, data_dir, run_date)
+    def __init__(self, data_dir: str, run_date: date, lake: Lake, landed_before: datetime | None = None):
+        super().__init__(lake.spark, data_dir, run_date, landed_before)
         self.lake = lake
         self.warehouse = lake.warehouse
 
+    def by_hospital(self, feed: Feed, first: date, last: date) -> DataFrame:
+        return self.warehouse.table(f"fact_{feed.name}").read_period(first, last)
+
     @cached_property
     def named_products(self) -> DataFrame:
         return dimensions.products_by_name(self.dim_product)
@@ -271,11 +276,8 @@ class StoredCatalog(Catalog):
         return self.lake.kpis(SUPPLIER_KPIS.name, self.run_date).read()
 
     def _kept(self, name: str) -> DataFrame:
-        """Stored tables need no copy, except a curated one so small that opening its many files is the work."""
-        rows = self.model(name)
-        if name in CURATED_TABLES and input_bytes(rows) <= _COMPACTED_BYTES:
-            return materialize(rows.coalesce(self.spark.sparkContext.defaultParallelism))
-        return rows
+        """Stored tables need no copy."""
+        return self.model(name) if name in (*CURATED_TABLES, *STORED_MODELS) else super()._kept(name)
 
     def _curated(self, feed: Feed) -> DataFrame:
         return self.lake.curated(feed).read().drop(SOURCE_ROW)

@@ -24,6 +24,7 @@ _AUDIT = schema_of(
     dedup_count=BIGINT,
     status=STRING,
     error_message=STRING,
+    input_state=STRING,
     created_at=TIMESTAMP,
 )
 
@@ -56,8 +57,10 @@ class LoadAudit:
     spark: SparkSession
     path: str
 
-    def append(self, feed: Feed, run_date: date, counts: DataFrame, error: str | None = None) -> None:
-        """Add the outcome of a run, given as one row of `LoadCounts`."""
+    def append(
+        self, feed: Feed, run_date: date, counts: DataFrame, input_state: str | None, error: str | None = None
+    ) -> None:
+        """Add the outcome of a run, given as one row of `LoadCounts`. ``input_state`` tells its input from any other."""
         row = counts.withColumns(
             {
                 "job_name": F.lit(feed.job_name),
@@ -65,25 +68,26 @@ class LoadAudit:
                 "dedup_count": F.expr("raw_count - curated_count - rejected_count"),
                 "status": F.lit("SUCCESS" if error is None else "FAILED"),
                 "error_message": F.lit(error).cast("string"),
+                "input_state": F.lit(input_state).cast("string"),
                 "created_at": F.current_timestamp(),
             }
         )
         row.write.mode("append").parquet(self._folder(feed, run_date))
 
-    def record_success(self, feed: Feed, run_date: date, counts: LoadCounts) -> None:
-        self.append(feed, run_date, literal_rows(self.spark, [counts], _COUNTS))
+    def record_success(self, feed: Feed, run_date: date, counts: LoadCounts, input_state: str) -> None:
+        self.append(feed, run_date, literal_rows(self.spark, [counts], _COUNTS), input_state)
 
     def record_failure(self, feed: Feed, run_date: date, error: Exception) -> None:
         unknown = literal_rows(self.spark, [(None, None, None)], _COUNTS)
-        self.append(feed, run_date, unknown, f"{type(error).__name__}: {error}")
+        self.append(feed, run_date, unknown, None, f"{type(error).__name__}: {error}")
 
-    def standing_load(self, feed: Feed, run_date: date) -> LoadCounts | None:
-        """The counts of the feed's latest successful load, if that load was for the run date."""
+    def standing_load(self, feed: Feed, run_date: date, input_state: str) -> LoadCounts | None:
+        """The counts of the feed's latest successful load, if that load was for the run date and the same input."""
         if not Folder(self.spark, self._folder(feed, run_date)).exists():
             return None
         successes = self.read().where((F.col("entity") == feed.name) & (F.col("status") == "SUCCESS"))
-        latest = successes.orderBy(F.desc("created_at")).select("run_date", *LoadCounts._fields).first()
-        return LoadCounts(*latest[1:]) if latest and latest.run_date == run_date.isoformat() else None
+        latest = successes.orderBy(F.desc("created_at")).select("run_date", "input_state", *LoadCounts._fields).first()
+        return LoadCounts(*latest[2:]) if latest and latest[:2] == (run_date.isoformat(), input_state) else None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_AUDIT).parquet(self.path).select(_AUDIT.names)

@@ -58,6 +58,11 @@ class Feed(ABC):
     def derivations(self) -> list[dict[str, Column]]:
         """The curated columns, in steps that may each use the steps before."""
 
+    @property
+    def curated_preference(self) -> Column:
+        """`preference` in terms of the curated columns."""
+        return self.preference
+
     @property
     def key_day(self) -> Column | None:
         """If the key fixes the business date: the only one that a raw row's key allows, or null for none."""
@@ -97,9 +102,13 @@ class Feed(ABC):
         """The raw rows that pass validation, `identified`."""
         return self.identified(raw.where(self.is_accepted))
 
-    def survivors(self, identified: DataFrame) -> DataFrame:
+    def survivors(self, identified: DataFrame, with_hash: bool = False) -> DataFrame:
         """The best row of each key. Ties go to the latest arrival, then to the smallest raw row."""
-        return keep_first(identified, [self.key], self._survivor_order)
+        return keep_first(identified, [self.key], self._survivor_order, with_hash)
+
+    def curated_survivors(self, curated: DataFrame) -> DataFrame:
+        """The same choice among curated rows that have all raw columns in their `SOURCE_ROW`."""
+        return keep_first(curated, [self.key], self._curated_order)
 
     def derived(self, identified: DataFrame) -> DataFrame:
         """Rows with every curated column added, or put in place of the raw column of its name."""
@@ -147,3 +156,8 @@ class Feed(ABC):
     @cached_property
     def _survivor_order(self) -> list[Column]:
         return [self.preference, F.desc("landed_at"), *smallest_row(self._fields)]
+
+    @cached_property
+    def _curated_order(self) -> list[Column]:
+        fields = smallest_row(f"{SOURCE_ROW}.{name}" for name in self._fields)
+        return [self.curated_preference, F.desc(f"{SOURCE_ROW}.landed_at"), *fields, F.desc("etl_load_ts")]

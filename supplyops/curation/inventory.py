@@ -58,6 +58,10 @@ class InventoryFeed(Feed):
     def preference(self) -> Column:
         return F.datediff("counted_on", "last_restocked_dt").asc_nulls_last()
 
+    @cached_property
+    def curated_preference(self) -> Column:
+        return F.asc_nulls_last("days_since_restock")
+
     @cached_property
     def derivations(self) -> list[dict[str, Column]]:
         standardised = {

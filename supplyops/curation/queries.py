@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ def quarantine_procurement(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def load_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How many raw rows of each feed are curated, rejected or dropped as duplicates, as audited."""
+    """How many raw rows of each feed are curated, rejected or dropped as duplicates: this run's audit rows."""
     tables = open_catalog(spark, data_dir, **options)
-    audit = tables.output.load_audit
+    audit, this_run = tables.output.load_audit, f"counted without curating, {uuid4()}"
     counts = {feed: count_outcomes(feed, tables.raw(feed.raw_name)) for feed in FEEDS}
-    run_together(spark, (partial(audit.append, feed, tables.run_date, counts[feed]) for feed in FEEDS))
-    return audit.read().drop("error_message", "created_at")
+    run_together(spark, (partial(audit.append, feed, tables.run_date, counts[feed], this_run) for feed in FEEDS))
+    return audit.read().where(F.col("input_state") == this_run).drop("error_message", "input_state", "created_at")
 
 
 def quarantine_reason_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:

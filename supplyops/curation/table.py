@@ -13,9 +13,11 @@ from supplyops.schemas import LOAD_STAMPS, STRING, schema_of
 from supplyops.sources.tables import NULL_PARTITION, ParquetTable
 
 # A folder name cannot hold every text, such as an empty or a very long one. A row with such a label is
-# filed under the null partition, and the label itself is kept in this column.
-_UNFILED_LABEL = "unfiled_label"
-_MAX_LABEL_BYTES = 80
+# filed under a name of its own, apart from nulls, and the label itself is kept in a column.
+UNFILED_PARTITION, _UNFILED_LABEL = "__UNFILED__", "unfiled_label"
+_MAX_FOLDER_BYTES = 255
+# The characters that Spark spells with three bytes in a folder name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\\[\]^{]"""
 
 
 @dataclass(frozen=True)
@@ -55,10 +57,12 @@ class CuratedTable:
     def _filed(self, rows: DataFrame) -> DataFrame:
         name = self.feed.partition_by[1]
         label = F.col(name)
-        fits = F.octet_length(label).between(1, _MAX_LABEL_BYTES) & ~label.contains("\0") & (label != NULL_PARTITION)
-        return rows.withColumns({name: F.when(fits, label), _UNFILED_LABEL: F.when(~fits, label)})
+        folder_bytes = len(name) + 1 + F.octet_length(label) + 2 * F.regexp_count(label, F.lit(_ESCAPED))
+        unfit = (folder_bytes > _MAX_FOLDER_BYTES) | label.contains("\0") | label.isin("", NULL_PARTITION)
+        filed = F.when(unfit, UNFILED_PARTITION).otherwise(label)
+        return rows.withColumns({name: filed, _UNFILED_LABEL: F.when(unfit, label)})
 
     def _unfiled(self, rows: DataFrame) -> DataFrame:
         name = self.feed.partition_by[1]
         undeclared = [column for column in rows.columns if column not in self.files.schema.names]
-        return rows.withColumn(name, F.coalesce(name, _UNFILED_LABEL)).select(*self.schema.names, *undeclared)
+        return rows.withColumn(name, F.coalesce(_UNFILED_LABEL, name)).select(*self.schema.names, *undeclared)

@@ -29,3 +29,10 @@ def prefixed(prefix: str, value: Column) -> Column:
 def surrogate_key(*parts: Column) -> Column:
     """The MD5 of the parts joined by hyphens: the same on every run, and no sequence is needed."""
     return F.md5(F.concat_ws("-", *(F.coalesce(part.cast("string"), F.lit(_NULL_PART)) for part in parts)))
+
+
+def rows_digest(*columns: str) -> Column:
+    """Aggregate: a text that depends on the rows' values and repeats, but not on their order."""
+    # A hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)")))

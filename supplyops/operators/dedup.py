@@ -5,16 +5,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], with_hash: bool = False) -> DataFrame:
     """Keep the first row of each key in the given order.
 
     Spark plans this as a group limit on both sides of the shuffle, so each map task sends at most
     one row per key and a hot key never gathers in one reducer. The window leads with a hash of the
     key because the sorter compares an eight-byte prefix first, and ids tend to share theirs.
+    ``with_hash`` leaves that hash in `KEY_HASH`; grouping by it and the keys needs no further shuffle.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*order))
+    first = rows.withColumn(KEY_HASH, F.xxhash64(*keys)).withColumn("_place", place).where("_place = 1")
+    return first.drop("_place") if with_hash else first.drop("_place", KEY_HASH)
 
 
 def smallest_row(columns: Iterable[str]) -> list[Column]:

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Below this size the work per file outweighs the work per row, and no group can be too large.
-SMALL_TABLE_BYTES = 8 * 1024**2
+from supplyops.session import set_if_unset
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -19,20 +18,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(_plan(rows).stats().sizeInBytes()) <= limit
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
 def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for writing in folders by ``columns``, so that each folder gets few, well-sized files.
 
-    Rebalancing merges small groups and splits hot ones. It would merge a small table into one task,
-    which then creates all partition folders in turn, so its outer folders are dealt out over the cores.
+    Rebalancing merges small groups and splits hot ones. A folder costs time however few rows it gets, so
+    unless the session says otherwise, groups are not merged so far that cores are left idle.
     """
-    if columns and input_bytes(rows) <= SMALL_TABLE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, columns[0])
+    set_if_unset(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
     return rows.hint("rebalance", *columns)
 
 

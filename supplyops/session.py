@@ -47,7 +47,7 @@ def build_session(
         builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local_master(master) else {})
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
-        _set_if_unset(spark, key, value)
+        set_if_unset(spark, key, value)
     return spark
 
 
@@ -64,7 +64,7 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """
     wanted = min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
     width = max(wanted, spark.sparkContext.defaultParallelism)
-    _set_if_unset(spark, "spark.sql.shuffle.partitions", str(width))
+    set_if_unset(spark, "spark.sql.shuffle.partitions", str(width))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -77,10 +77,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
-def _is_local_master(master: str) -> bool:
-    return master.partition("[")[0] == "local"
-
-
-def _set_if_unset(spark: SparkSession, key: str, value: str) -> None:
+def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"

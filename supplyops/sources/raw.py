@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from supplyops.functions.keys import rows_digest
 from supplyops.schemas import RAW_SCHEMAS
 from supplyops.sources.csv import CsvFiles, CsvFolder
 from supplyops.sources.files import Folder
@@ -21,9 +23,17 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the named input with its declared schema. Files ending in .csv are read as CSV."""
-    if ".csv" in (Folder(spark, path).first_data_file() or "").lower():
-        return read_csv_input(spark, path, name)
-    return _read_parquet(spark, path, name)
+    return read_csv_input(spark, path, name) if is_csv(spark, path) else _read_parquet(spark, path, name)
+
+
+def is_csv(spark: SparkSession, path: str) -> bool:
+    return ".csv" in (Folder(spark, path).first_data_file() or "").lower()
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when any file of an input is added, removed or written again. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.agg(rows_digest("path", "length", "modificationTime")).first()[0]
 
 
 def read_csv_input(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:

@@ -7,8 +7,6 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from supplyops.operators import layout
-
 
 class Killed(BaseException):
     """Stands for the death of the process, so no ``except Exception`` gets to tidy up."""
@@ -31,8 +29,8 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Makes the jobs take the paths that they take when no table is small and nothing fits a broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(layout, "SMALL_TABLE_BYTES", -1):
+    """Makes the jobs take the paths that they take when nothing fits a broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -3,9 +3,11 @@
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from supplyops.curation import job
 from supplyops.curation.audit import LoadCounts
 from supplyops.curation.feeds import FEEDS, INVENTORY, PROCUREMENT, SHIPMENTS
 from supplyops.curation.job import run_curation
@@ -125,11 +127,28 @@ class TestJob:
         assert [lake.quarantine(INVENTORY, day).read().count() for day in (YESTERDAY, RUN_DATE)] == [1, 0]
         assert values(lake.load_audit.read(), "run_date") == ["2024-06-29", "2024-06-30", "2024-06-30"]
 
-    def test_a_resumed_job_that_has_finished_writes_nothing(self, lake, run_job):
+    def test_a_resumed_job_that_has_finished_writes_nothing(self, lake, run_job, tmp_path):
         counts, files = run_job(SHIPMENTS, shipment()), data_files(lake.root)
-        assert run_job(SHIPMENTS, shipment(), resume=True) == counts
+        assert run_curation(SHIPMENTS, str(tmp_path / "raw.parquet"), lake, RUN_DATE, resume=True) == counts
         assert data_files(lake.root) == files
 
+    def test_a_resumed_job_curates_a_correction_of_the_same_length(self, lake, run_job):
+        run_job(INVENTORY, count(quantity_on_hand=20))
+        run_job(INVENTORY, count(quantity_on_hand=0), resume=True)
+        assert values(lake.curated(INVENTORY).read(), "stock_status") == ["STOCKOUT"]
+
+    def test_only_a_category_that_cannot_name_a_folder_is_filed_elsewhere(self, lake, run_job):
+        categories = ["A" * 81, "B" * 246, "/" * 82, "C" * 247, "?" * 83, None]
+        run_job(INVENTORY, *(count(item_id=str(number), category=name) for number, name in enumerate(categories)))
+        folders = {path.name.removeprefix("category=") for path in Path(lake.curated(INVENTORY).path).glob("*/*")}
+        assert folders == {"A" * 81, "B" * 246, "%2F" * 82, "__UNFILED__", "__HIVE_DEFAULT_PARTITION__"}
+
+    def test_csv_is_parsed_once(self, lake, tmp_path):
+        write_csv(tmp_path / "drop" / "night.csv", INVENTORY.raw_name, [count()])
+        with patch.object(job, "_write_tables", wraps=job._write_tables) as write_tables:
+            run_curation(INVENTORY, str(tmp_path / "drop"), lake, RUN_DATE)
+        assert all(file.endswith(".parquet") for file in write_tables.call_args.args[1].inputFiles())
+
     def test_a_resumed_job_runs_again_if_another_date_has_replaced_its_table(self, lake, run_job):
         run_job(INVENTORY, count(), run_date=YESTERDAY)
         run_job(INVENTORY, count())
