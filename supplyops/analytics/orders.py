@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from supplyops.curation.feeds import PROCUREMENT
 from supplyops.functions.dates import month_start
-from supplyops.functions.numbers import exact, exact_sum, percent
+from supplyops.functions.numbers import amount_sum, exact_sum, oversize_sum, percent, whole_amount
 from supplyops.functions.text import clean_upper
 
 
@@ -18,14 +18,14 @@ def spend_coverage(procurement_raw: DataFrame, curated: DataFrame) -> DataFrame:
         PROCUREMENT.key_value.alias("purchase_order_id"),
         clean_upper("product_name").alias("product_name"),
         "order_item_quantity",
-        exact(F.col("order_item_total")).alias("total"),
+        F.col("order_item_total").alias("total"),
     )
     orders = (
         lines.distinct()
         .groupBy("purchase_order_id")
-        .agg(F.count("*").alias("lines"), F.sum("total").alias("line_total"))
+        .agg(F.count("*").alias("lines"), exact_sum("total").alias("exact"), oversize_sum("total").alias("oversize"))
     )
-    reported, ordered = exact_sum("total_order_value"), F.sum("line_total")
+    reported, ordered = amount_sum("total_order_value"), whole_amount(F.sum("exact"), F.sum("oversize"))
     return (
         curated.join(orders, "purchase_order_id")
         .groupBy(month_start("order_date").alias("month_start"))
@@ -33,8 +33,8 @@ def spend_coverage(procurement_raw: DataFrame, curated: DataFrame) -> DataFrame:
             F.count("*").alias("total_orders"),
             F.count_if(F.col("lines") > 1).alias("multi_line_orders"),
             F.sum("lines").alias("total_lines"),
-            reported.cast("double").alias("reported_spend"),
-            ordered.cast("double").alias("all_lines_spend"),
+            reported.alias("reported_spend"),
+            ordered.alias("all_lines_spend"),
             percent(reported, ordered).alias("coverage_pct"),
         )
     )

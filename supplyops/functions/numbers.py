@@ -4,25 +4,44 @@ Amounts arrive as doubles but stand for decimals: 10.1 means exactly 10.10. Comp
 puts half-cent ties on the right side, and makes sums independent of how rows are partitioned.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Both leave room for a 32-bit factor. The first keeps the digits of a double below a billion, the
 # second those of a larger one.
 _FACTOR_TYPES = ("decimal(27,18)", "decimal(27,7)")
-_AMOUNT_TYPE = "decimal(28,10)"
+_AMOUNT_TYPE, _AMOUNT_LIMIT = "decimal(28,10)", 1e18
 
 
 def exact(amount: Column) -> Column:
-    """An amount as a decimal that can be summed safely; null if it is not finite or exceeds 10^18."""
+    """An amount as a decimal that can be summed safely; null if it is not finite or reaches 10^18."""
     return amount.try_cast(_AMOUNT_TYPE)
 
 
 def exact_sum(name: str) -> Column:
-    """Aggregate: the decimal sum of a column of amounts, null without values."""
+    """Aggregate: the decimal sum of a column whose values `exact` can hold, null without values."""
     return F.sum(exact(F.col(name)))
 
 
+def oversize_sum(name: str) -> Column:
+    """Aggregate: the sum, as a double, of the finite amounts that are too large for `exact_sum`."""
+    amount = F.col(name)
+    return F.sum(F.when((F.abs(amount) >= _AMOUNT_LIMIT) & (F.abs(amount) < math.inf), amount))
+
+
+def whole_amount(exact_part: Column, oversize_part: Column) -> Column:
+    """An `exact_sum` and an `oversize_sum` together, as a double; null if both are."""
+    exact_part = exact_part.cast("double")
+    return F.coalesce(exact_part + oversize_part, exact_part, oversize_part)
+
+
+def amount_sum(name: str) -> Column:
+    """Aggregate: the sum of a column of amounts of any size, null without values."""
+    return whole_amount(exact_sum(name), oversize_sum(name))
+
+
 def times_in_cents(amount: Column, factor: Column) -> Column:
     """The exact product of an amount and an integer or decimal, rounded half away from zero."""
     products = (F.round(amount.try_cast(kind) * factor, 2).cast("double") for kind in _FACTOR_TYPES)
@@ -50,8 +69,9 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def variance_percent(actual: Column, budget: Column) -> Column:
-    """By how many percent spending exceeds its budget, rounded to two places."""
-    return rounded_percent(exact(actual) - exact(budget), exact(budget))
+    """By how many percent spending exceeds its budget, rounded to two places. Oversize amounts go as doubles."""
+    approximate = F.round(percent(actual - budget, budget), 2)
+    return F.coalesce(rounded_percent(exact(actual) - exact(budget), exact(budget)), approximate)
 
 
 def hundredths(rounded: Column) -> Column:

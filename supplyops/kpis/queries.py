@@ -40,6 +40,11 @@ def critical_shortage_counts(spark: SparkSession, data_dir: str, **options) -> D
     return targets.critical_shortages(tables.stg_inventory, tables.dim_product)
 
 
+def life_critical_stockout_rate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The stockout rate of life-critical products against its target of 0. A null hospital or month means all."""
+    return targets.life_critical_stockouts(critical_shortage_counts(spark, data_dir, **options))
+
+
 def delivery_time_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each priority's monthly SLA, change in delays, and mean delivery days against its target."""
     return targets.delivery_trend(open_catalog(spark, data_dir, **options).journeys)
@@ -52,7 +57,7 @@ def shipment_sla_segments(spark: SparkSession, data_dir: str, **options) -> Data
 
 def kpi_target_evaluation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The seven network-wide KPIs, each with its target and whether it is met or in alert."""
-    tables = open_catalog(spark, data_dir, **options)
+    tables = open_catalog(spark, data_dir, **options).keeping("curated_shipments")
     return targets.evaluate_targets(
         tables.stg_inventory, tables.stg_shipments, tables.stg_procurement, tables.supplier_scores
     )

@@ -5,6 +5,7 @@ The nightly job sums the totals over a curated table; a stream adjusts them batc
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from supplyops import config
 from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY, PROCUREMENT, SHIPMENTS
+from supplyops.functions import numbers
 from supplyops.functions.cases import banded
 from supplyops.functions.dates import month_start, utc_midnight
-from supplyops.functions.numbers import exact_sum, hundredths, rounded_percent, rounded_ratio, variance_percent
+from supplyops.functions.numbers import hundredths, rounded_percent, rounded_ratio, variance_percent
 from supplyops.kpis import measures
 
 
@@ -30,7 +32,7 @@ class KpiTable(ABC):
 
     @abstractmethod
     def totals(self, curated: DataFrame) -> DataFrame:
-        """The keys and their additive totals, all of them integers or decimals."""
+        """The keys and their additive totals, which are exact unless an amount reaches 10^18."""
 
     @abstractmethod
     def figures(self) -> list[Column | str]:
@@ -57,7 +59,7 @@ class InventoryKpis(KpiTable):
             *measures.stock_counts(),
             measures.critical_shortage_count(),
             F.sum("quantity_on_hand").alias("total_units_on_hand"),
-            exact_sum("inventory_value").alias("value_sum"),
+            *_amount_totals("inventory_value", "value_sum"),
             F.sum("restock_urgency_score").alias("urgency_sum"),
         )
 
@@ -89,8 +91,8 @@ class ShipmentKpis(KpiTable):
                 *measures.delivery_counts("total_shipments"),
                 F.sum("actual_transit_days").alias("transit_sum"),
                 F.sum("delivery_delay_days").alias("delay_sum"),
-                exact_sum("shipment_cost").alias("cost_sum"),
-                exact_sum("cost_per_unit").alias("unit_cost_sum"),
+                *_amount_totals("shipment_cost", "cost_sum"),
+                *_amount_totals("cost_per_unit", "unit_cost_sum"),
             )
         )
 
@@ -102,7 +104,7 @@ class ShipmentKpis(KpiTable):
             _mean("transit_sum", "total_shipments").alias("avg_delivery_days"),
             _mean("delay_sum", "total_shipments").alias("avg_delay_days"),
             _amount("cost_sum").alias("total_shipment_cost"),
-            _mean("unit_cost_sum", "total_shipments").alias("avg_cost_per_unit"),
+            _mean(_amount("unit_cost_sum"), "total_shipments").alias("avg_cost_per_unit"),
             measures.sla_rate("total_shipments", rounded_percent),
         ]
 
@@ -117,15 +119,15 @@ class SupplierKpis(KpiTable):
     keys = ("supplier_id", "supplier_name")
     count_column, amount_column = "total_shipments", "total_freight_cost"
 
-    def totals(self, curated: DataFrame) -> DataFrame:
+    def totals(self, curated: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         return (
             measures.delivered(curated)
-            .groupBy(*self.keys)
+            .groupBy(*within, *self.keys)
             .agg(
                 *measures.delivery_counts("total_shipments"),
                 F.sum("delivery_delay_days").alias("delay_sum"),
-                exact_sum("cost_per_unit").alias("unit_cost_sum"),
-                exact_sum("freight_cost").alias("freight_sum"),
+                *_amount_totals("cost_per_unit", "unit_cost_sum"),
+                *_amount_totals("freight_cost", "freight_sum"),
             )
         )
 
@@ -141,7 +143,7 @@ class SupplierKpis(KpiTable):
             shipments,
             F.col("on_time_count").alias("on_time_deliveries"),
             _mean("delay_sum", "total_shipments").alias("avg_delay_days"),
-            _mean("unit_cost_sum", "total_shipments").alias("avg_cost_per_unit"),
+            _mean(_amount("unit_cost_sum"), "total_shipments").alias("avg_cost_per_unit"),
             _amount("freight_sum").alias("total_freight_cost"),
             on_time_rate.alias("on_time_rate"),
             score.alias("reliability_score"),
@@ -159,10 +161,10 @@ class ProcurementKpis(KpiTable):
     def totals(self, curated: DataFrame) -> DataFrame:
         return curated.groupBy(_month("order_date"), "category").agg(
             F.count("*").alias("total_orders"),
-            exact_sum("total_order_value").alias("actual_sum"),
-            exact_sum("budget_amount").alias("budget_sum"),
+            *_amount_totals("total_order_value", "actual_sum"),
+            *_amount_totals("budget_amount", "budget_sum"),
             F.count("total_order_value").alias("value_count"),
-            exact_sum("cost_variance_pct").alias("variance_sum"),
+            *_amount_totals("cost_variance_pct", "variance_sum"),
             F.count("cost_variance_pct").alias("variance_count"),
             F.sum("quantity_ordered").alias("quantity_sum"),
             F.count("quantity_ordered").alias("quantity_count"),
@@ -171,13 +173,17 @@ class ProcurementKpis(KpiTable):
     def figures(self) -> list[Column | str]:
         # A sum from which every value has been subtracted again is 0, but has to be published as null.
         valued, quantified = F.col("value_count") > 0, F.col("quantity_count") > 0
+        is_exact = (F.zeroifnull("oversize_actual_sum") == 0) & (F.zeroifnull("oversize_budget_sum") == 0)
+        variance = F.when(is_exact, variance_percent(F.col("actual_sum"), F.col("budget_sum"))).otherwise(
+            variance_percent(_amount("actual_sum"), _amount("budget_sum"))
+        )
         return [
             "total_orders",
             F.when(valued, _amount("actual_sum")).alias("actual_spend"),
             F.when(valued, _amount("budget_sum")).alias("budget_spend"),
-            _mean("variance_sum", "variance_count").alias("avg_cost_variance_pct"),
+            _mean(_amount("variance_sum"), "variance_count").alias("avg_cost_variance_pct"),
             F.when(quantified, F.col("quantity_sum")).alias("total_units_ordered"),
-            variance_percent(F.col("actual_sum"), F.col("budget_sum")).alias("total_cost_variance_pct"),
+            variance.alias("total_cost_variance_pct"),
         ]
 
 
@@ -193,9 +199,13 @@ def _month(day: str) -> Column:
     return utc_midnight(month_start(day)).alias("month")
 
 
+def _amount_totals(amount: str, total: str) -> list[Column]:
+    return [numbers.exact_sum(amount).alias(total), numbers.oversize_sum(amount).alias(f"oversize_{total}")]
+
+
 def _amount(total: str) -> Column:
-    return F.col(total).cast("double")
+    return numbers.whole_amount(F.col(total), F.col(f"oversize_{total}"))
 
 
-def _mean(total: str, count: str) -> Column:
-    return F.try_divide(_amount(total), count)
+def _mean(total: Column | str, count: str) -> Column:
+    return F.try_divide(total, count)

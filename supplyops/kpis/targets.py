@@ -51,6 +51,15 @@ def critical_shortages(inventory: DataFrame, dim_product: DataFrame) -> DataFram
     return counts.withColumn("meets_target", F.col("life_critical_shortage_count") == 0)
 
 
+def life_critical_stockouts(daily_shortages: DataFrame) -> DataFrame:
+    """`critical_shortages` by hospital and month with all subtotals, against the target of no life-critical stockout."""
+    skus, stockouts = "life_critical_skus", "life_critical_stockout_count"
+    months = daily_shortages.withColumn("month_start", month_start("record_date"))
+    totals = months.cube("hospital_id", "month_start").agg(*(F.sum(name).alias(name) for name in (skus, stockouts)))
+    status = first_match({"NO_DATA": F.col(skus) == 0, "MET": F.col(stockouts) == 0}, "MISSED")
+    return totals.withColumns({"life_critical_stockout_pct": percent(F.col(stockouts), F.col(skus)), "status": status})
+
+
 def delivery_trend(shipments: DataFrame) -> DataFrame:
     """SLA, delays and mean delivery days per priority and month, against last month and the target."""
     months = (
