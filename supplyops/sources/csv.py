@@ -5,7 +5,7 @@ malformed number therefore costs only its own field, and a ragged line does not
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ FILE_KEY = ["entity", "file_name"]
 INTEGER_SHAPE = r"^[+-]?\d+\z"
 DECIMAL_SHAPE = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
-_HEADER_FIELD = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
+_FIELD = r'("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 # Even in permissive mode the parser fails on a line with more than its maximum of fields.
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColumns": "1000000"}
 
@@ -29,6 +29,8 @@ _PARSER_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColum
 class CsvFiles(ABC):
     """A set of header CSV files. Subclasses say where the lines come from."""
 
+    _keep = staticmethod(materialize)
+
     @abstractmethod
     def _header_lines(self) -> DataFrame:
         """One row per file: its key and its ``header`` line."""
@@ -40,9 +42,9 @@ class CsvFiles(ABC):
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file, with the array of its normalised column ``names``."""
-        fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_HEADER_FIELD))
+        fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_FIELD))
         names = F.transform(fields, lambda field: header_name(_unquoted(field)))
-        return materialize(self._header_lines().select(*FILE_KEY, names.alias("names")))
+        return self._keep(self._header_lines().select(*FILE_KEY, names.alias("names")))
 
     def records(self, width: int | None = None) -> DataFrame:
         """One row per data line, with an array of ``width`` text ``fields``; empty ones are null.
@@ -67,22 +69,39 @@ class CsvFiles(ABC):
 
 
 class LandedLines(CsvFiles):
-    """Files kept as rows of ``entity``, ``file_name``, ``line_no``, ``line_text`` and ``landed_at``."""
+    """Files kept as rows of ``entity``, ``file_name``, ``line_no``, ``line_text`` and ``landed_at``.
+
+    ``keep`` stores the files' header lines.
+    """
+
+    def __init__(self, lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize):
+        self.lines = lines
+        self._keep = keep
+
+    def of_entity(self, entity: str) -> "LandedLines":
+        """The files of one entity. Their headers are not searched for again."""
+        files = LandedLines(self.lines.where(F.col("entity") == entity), self._keep)
+        files._first_lines = self._first_lines.where(F.col("entity") == entity)
+        return files
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
+    def shapes(self) -> DataFrame:
+        """One row per data line, which ``is_ragged`` if it has more or fewer fields than its file's header."""
+        return self._data_lines().select(*FILE_KEY, (_field_count("line_text") != F.col("width")).alias("is_ragged"))
+
+    @cached_property
+    def _first_lines(self) -> DataFrame:
+        header, number = F.min_by("line_text", "line_no").alias("header"), F.min("line_no").alias("header_no")
+        return self._keep(self.lines.groupBy(FILE_KEY).agg(header, number).withColumn("width", _field_count("header")))
 
     def _header_lines(self) -> DataFrame:
-        return self._lines.groupBy(FILE_KEY).agg(F.min_by("line_text", "line_no").alias("header"))
+        return self._first_lines
+
+    def _data_lines(self) -> DataFrame:
+        return self.lines.where("trim(line_text) != ''").join(self._first_lines, FILE_KEY).where("line_no > header_no")
 
     def _split_lines(self, text_schema: str) -> DataFrame:
-        header_numbers = self._lines.groupBy(FILE_KEY).agg(F.min("line_no").alias("header_no"))
-        return (
-            look_up(self._lines.where("trim(line_text) != ''"), header_numbers, FILE_KEY, "inner")
-            .where("line_no > header_no")
-            .withColumn("parsed", F.from_csv("line_text", text_schema, _PARSER_OPTIONS))
-            .select(*FILE_KEY, "landed_at", "parsed.*")
-        )
+        parsed = self._data_lines().withColumn("parsed", F.from_csv("line_text", text_schema, _PARSER_OPTIONS))
+        return parsed.select(*FILE_KEY, "landed_at", "parsed.*")
 
 
 class CsvFolder(CsvFiles):
@@ -108,6 +127,17 @@ class CsvFolder(CsvFiles):
         return reader.csv(self._paths, text_schema).select(*self._file_key, landed_at, "*")
 
 
+def file_lines(spark: SparkSession, paths: Sequence[str], entity: str) -> DataFrame:
+    """Text files as rows for `LandedLines`. Store them first: ``line_no`` is only an order, and differs per scan."""
+    return spark.read.text(list(paths)).select(
+        F.lit(entity).alias("entity"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def typed(text: Column, kind: T.DataType) -> Column:
     """A field as a value of the given type, or null if it is not one."""
     if kind == T.StringType():
@@ -123,6 +153,10 @@ def _typed_rows(records: DataFrame, schema: T.StructType, texts: Sequence[Column
     return records.select("file_name", *columns, "landed_at")
 
 
+def _field_count(line: str) -> Column:
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_FIELD))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_extract(field, '^"(.*)"$', 1), F.lit('\\"'), F.lit('"'))
     return F.when(field.rlike('^".*"$'), inner).otherwise(field)

@@ -1,17 +1,17 @@
 """Parquet tables that are upserted into, and must stay readable if a load is stopped.
 
 A Parquet folder cannot be overwritten while it is being read. A load therefore writes new folders, one
-per month, and ends by publishing the list of folders that now make up the table. Readers see all of a
-load or none of it, and a folder is written again only if it holds a replaced key. The list grows with
-the calendar and the loads, never with the rows. One job at a time may write a table.
+per month or day, and ends by publishing the list of folders that now make up the table. Readers see all
+of a load or none of it, and a folder is written again only if it holds a replaced key. The list grows
+with the calendar and the loads, never with the rows. One job at a time may write a table.
 
-    data/<write id>/_month=202406/
+    data/<write id>/_period=202406/
     versions/0000000002.json
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -21,20 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplyops.functions.dates import Days, is_within
+from supplyops.functions.dates import Days, date_number, is_among, is_within
 from supplyops.operators.evolution import SchemaChanges, sync_columns
-from supplyops.operators.joins import flag_keys, having_keys
+from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.layout import clustered
 from supplyops.sources.files import Folder
-from supplyops.sources.scratch import scratch_tables
 from supplyops.sources.tables import IncompleteTable
 
 log = logging.getLogger(__name__)
 
-_MONTH = "_month"
-# What stands in place of a month for rows without a date, and for rows that a load takes out.
-_UNDATED, _DISPLACED = 0, -1
-# Every date is dealt out over this many tasks, and adaptive execution divides a large one further.
-_TASKS_PER_DATE = 16
+_PERIOD = "_period"
+# What stands in place of a period for rows without a date.
+_UNDATED = 0
 
 
 class Version(NamedTuple):
@@ -45,31 +43,30 @@ class Version(NamedTuple):
     folders: Sequence[str] = ()
     # Columns that have left the table but linger in older folders.
     dropped_columns: Sequence[str] = ()
-    # The load that made this version, the folders of its rows, and those of the rows it took out.
+    # The load that made this version, and the folders of its rows.
     load_id: str | None = None
     loaded: Sequence[str] = ()
-    displaced: Sequence[str] = ()
+    # After `sync_days`: a digest of what each day's rows were made from.
+    day_digests: Mapping[str, str] | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
 
-class Change(NamedTuple):
-    """The rows of the keys that a load wrote, before and after it."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with atomic upserts by ``key``, filed by the month of ``date_column``."""
+    """A table with atomic upserts by ``key``, filed by the month of ``date_column`` or ``by_day``.
+
+    Files are in the order of those ``sorted_by`` columns that the rows have, so a filter on them skips most pages.
+    """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...]
     date_column: str | None = None
+    by_day: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     def version(self) -> Version | None:
         """The published version, or None before the first load."""
@@ -85,32 +82,68 @@ class VersionedTable:
         version = self.version()
         return version is not None and version.load_id == load_id
 
-    def read(self) -> DataFrame:
+    def read(self, combine_loads: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """All rows, passed through ``combine_loads`` if more than one load has written them."""
         version = self._published()
-        return self._scan(version.folders, version.schema)
+        rows, writes = self._scan(version.folders, version.schema), {name.partition("/")[0] for name in version.folders}
+        return combine_loads(rows) if combine_loads and len(writes) > 1 else rows
+
+    def read_period(self, first: date, last: date) -> DataFrame:
+        """The rows dated from ``first`` to ``last``. No other period's folder is even listed."""
+        version, wanted = self._published(), range(self._period_number(first), self._period_number(last) + 1)
+        rows = self._scan(_in_periods(version.folders, wanted), version.schema)
+        return rows.where(is_within(F.col(self.date_column), first, last))
 
-    def last_change(self) -> Change:
-        """What the last `upsert` or `merge` did, for tables that are kept in step with this one."""
+    def last_loaded(self) -> DataFrame:
+        """The rows that the last load added."""
         version = self._published()
-        return Change(self._scan(version.displaced, version.schema), self._scan(version.loaded, version.schema))
+        return self._scan(version.loaded, version.schema)
+
+    def rivals_of_last_load(self, days: Days | None = None) -> DataFrame:
+        """The earlier rows with a key of `last_loaded`. ``days`` may name the only dates that they can have."""
+        version, keys = self._published(), self.last_loaded().select(*self.key)
+        earlier = sorted({*version.folders} - {*version.loaded})
+        searched = earlier if days is None else _in_periods(earlier, set(map(self._period_number, days)))
+        return having_keys(self._scan(self._folders_holding(keys, searched, version.schema), version.schema), keys)
 
     def greatest_date(self, up_to: date = date.max) -> date | None:
         """The high-water mark: the greatest date stored, not counting any after ``up_to``."""
-        version = self._published()
+        version, limit = self._published(), self._period_number(up_to)
         # The month of the limit may hold only later dates, and the mark then lies in the one stored before it.
-        months = sorted(month for month in set(map(_month_of, version.folders)) if month <= _month_number(up_to))
-        newest = self._scan(_in_months(version.folders, months[-2:]), version.schema)
+        periods = sorted(period for period in set(map(_period_of, version.folders)) if period <= limit)
+        newest = self._scan(_in_periods(version.folders, periods[-2:]), version.schema)
         day = F.col(self.date_column)
         return newest.where(is_within(day, date.min, up_to)).agg(F.max(day)).first()[0]
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make ``rows`` the table's whole content, clustered by date into well-sized files."""
-        current = self.version()
-        emptied = Version(current.number if current else 0, rows.schema.toNullable().jsonValue())
-        if self.date_column:
-            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.key), _TASKS_PER_DATE))
-            rows = salted.hint("rebalance", self.date_column, "_salt").drop("_salt")
-        self._commit(emptied, self._write(rows), load_id)
+        """Make ``rows`` the table's whole content."""
+        self._commit(self._emptied(rows.schema), self._write(self._clustered(rows)), load_id)
+
+    def restate(self, rows: DataFrame) -> None:
+        """Store rows that mean the same as the table's content in its place. This is no load, and adds nothing."""
+        load_id, folders = self._published().load_id, self._write(self._clustered(rows))
+        self._commit(self._emptied(rows.schema)._replace(folders=folders), [], load_id)
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add ``rows`` beside any stored rows of their keys. Nothing stored is read."""
+        base = self._evolved(rows.schema) if self.is_complete() else self._emptied(rows.schema)
+        self._commit(base, self._write(self._clustered(rows)), load_id)
+
+    def sync_days(self, rows: DataFrame, digests: Mapping[date, str]) -> list[date]:
+        """Bring a table that is filed by day in line with ``rows``, and return the days that had to be written.
+
+        ``digests`` has a value for each day of the rows, which changes when what they are made from does.
+        The rows of days with an unchanged digest are never computed, and days without a digest are removed.
+        """
+        if not self.by_day:
+            raise ValueError(f"{self.path} is not filed by day")
+        known = (version.day_digests if (version := self.version()) else None) or {}
+        changed = sorted(day for day, digest in digests.items() if known.get(day.isoformat()) != digest)
+        base = self._evolved(rows.schema) if known else self._emptied(rows.schema)
+        kept = _in_periods(base.folders, set(map(self._period_number, digests.keys() - changed)))
+        base = base._replace(folders=kept, day_digests={day.isoformat(): digest for day, digest in digests.items()})
+        self._commit(base, self._write(self._clustered(rows.where(is_among(F.col(self.date_column), changed)))))
+        return changed
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -120,45 +153,28 @@ class VersionedTable:
     def replace_undated(self, rows: DataFrame) -> None:
         """Add ``rows``, dated or not, in place of all stored rows that have no date."""
         base = self._evolved(rows.schema)
-        dated = [name for name in base.folders if _month_of(name) != _UNDATED]
+        dated = [name for name in base.folders if _period_of(name) != _UNDATED]
         self._commit(base._replace(folders=dated), self._write(rows))
 
     def upsert(self, rows: DataFrame, load_id: str | None = None, keys_keep_date: bool = False) -> None:
         """Add ``rows``, in place of every stored row with one of their keys.
 
         The table takes on the columns of ``rows``. If a key can never move to another date, say so
-        with ``keys_keep_date``, and only the months being loaded are searched for stored rows.
+        with ``keys_keep_date``, and only the periods being loaded are searched for stored rows.
         """
         if not self.is_complete():
             return self.replace(rows, load_id)
         base = self._evolved(rows.schema)
         if loaded := self._write(rows):
             keys = self._scan(loaded, base.schema).select(*self.key).distinct()
-            base = self._without(keys, base, set(map(_month_of, loaded)) if keys_keep_date else None)
+            base = self._without(keys, base, set(map(_period_of, loaded)) if keys_keep_date else None)
         self._commit(base, loaded, load_id)
 
-    def merge(
-        self,
-        keys: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        load_id: str | None = None,
-        days: Days | None = None,
-    ) -> None:
-        """Replace the stored rows of some keys by ``rewrite(those rows)``, which may add and delete rows too.
-
-        ``days`` may name the only dates under which the keys can be stored.
-        """
-        months = None if days is None else set(map(_month_number, days))
-        with scratch_tables(self.spark) as keep:
-            base = self._without(keep(keys.distinct()), self._published(), months)
-        rows = rewrite(self._scan(base.displaced, base.schema))
-        self._commit(base, self._write(rows.to(base.schema)), load_id)
-
     def unused_folders(self) -> list[str]:
         """Paths of the data folders that the table no longer needs, for a retention job that runs between loads."""
         version = self._published()
-        stored = Folder(self.spark, f"{self.path}/data").glob(f"*/{_MONTH}=*")
-        return [f"{self.path}/data/{name}" for name in sorted(set(stored) - {*version.folders, *version.displaced})]
+        stored = Folder(self.spark, f"{self.path}/data").glob(f"*/{_PERIOD}=*")
+        return [f"{self.path}/data/{name}" for name in sorted(set(stored) - set(version.folders))]
 
     def _published(self) -> Version:
         version = self.version()
@@ -166,6 +182,10 @@ class VersionedTable:
             raise IncompleteTable(f"{self.path} has not been loaded yet")
         return version
 
+    def _emptied(self, model: StructType) -> Version:
+        current = self.version()
+        return Version(current.number if current else 0, model.toNullable().jsonValue())
+
     def _evolved(self, model: StructType) -> Version:
         """The published version under the model's columns.
 
@@ -181,17 +201,12 @@ class VersionedTable:
             folders, dropped = self._write(sync_columns(self._scan(folders, current.schema), model)), []
         return Version(current.number, model.jsonValue(), folders, dropped)
 
-    def _without(self, keys: DataFrame, base: Version, months: Collection[int] | None) -> Version:
-        """Take out the rows of distinct keys. One pass divides the folders that hold any into those and the rest."""
-        searched = base.folders if months is None else _in_months(base.folders, months)
+    def _without(self, keys: DataFrame, base: Version, periods: Collection[int] | None) -> Version:
+        """Take out the rows of some keys, by writing the rest of the folders that hold any."""
+        searched = base.folders if periods is None else _in_periods(base.folders, periods)
         holding = self._folders_holding(keys, searched, base.schema)
-        if not holding:
-            return base._replace(displaced=[])
-        flagged = flag_keys(self._scan(holding, base.schema), keys, "_leaves")
-        month = F.when(F.col("_leaves"), _DISPLACED).otherwise(self._month())
-        written = self._write_filed(flagged.withColumn(_MONTH, month).drop("_leaves"))
-        displaced = _in_months(written, [_DISPLACED])
-        return base._replace(folders=sorted({*base.folders, *written} - {*holding, *displaced}), displaced=displaced)
+        rest = self._write(lacking_keys(self._scan(holding, base.schema), keys)) if holding else []
+        return base._replace(folders=sorted({*base.folders, *rest} - set(holding)))
 
     def _folders_holding(self, keys: DataFrame, searched: Sequence[str], schema: StructType) -> list[str]:
         """Which of the searched folders have any of the keys. Only their key columns are read."""
@@ -206,19 +221,24 @@ class VersionedTable:
             return sync_columns(self.spark.range(0).select(), schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
 
-    def _month(self) -> Column:
+    def _period(self) -> Column:
         if not self.date_column:
             return F.lit(_UNDATED)
-        return F.coalesce(F.year(self.date_column) * 100 + F.month(self.date_column), F.lit(_UNDATED))
+        day = date_number(self.date_column)
+        return F.coalesce(day if self.by_day else (day / 100).cast("int"), F.lit(_UNDATED))
+
+    def _period_number(self, day: date | None) -> int:
+        return (day.year * 10_000 + day.month * 100 + day.day) // (1 if self.by_day else 100) if day else _UNDATED
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, [self.date_column] if self.date_column else [])
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders and return their names."""
-        return self._write_filed(rows.withColumn(_MONTH, self._month()))
-
-    def _write_filed(self, rows: DataFrame) -> list[str]:
-        write_id = uuid4().hex
-        rows.write.partitionBy(_MONTH).parquet(f"{self.path}/data/{write_id}")
-        return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/{_MONTH}=*")
+        write_id, order = uuid4().hex, [name for name in self.sorted_by if name in rows.columns]
+        filed = rows.withColumn(_PERIOD, self._period()).sortWithinPartitions(_PERIOD, *order)
+        filed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{write_id}")
+        return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/{_PERIOD}=*")
 
     def _commit(self, base: Version, loaded: Sequence[str], load_id: str | None = None) -> None:
         folders = [*base.folders, *loaded]
@@ -227,13 +247,9 @@ class VersionedTable:
         Folder(self.spark, f"{self.path}/versions").create_text(name, json.dumps(version._asdict()))
 
 
-def _month_number(day: date | None) -> int:
-    return day.year * 100 + day.month if day else _UNDATED
-
-
-def _month_of(folder: str) -> int:
+def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _in_months(folders: Sequence[str], months: Collection[int]) -> list[str]:
-    return [name for name in folders if _month_of(name) in months]
+def _in_periods(folders: Sequence[str], periods: Collection[int]) -> list[str]:
+    return [name for name in folders if _period_of(name) in periods]

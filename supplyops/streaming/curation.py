@@ -1,24 +1,30 @@
 """Curating a feed continuously.
 
-The curated table is the stream's only state. It keeps each surviving raw row, so a new row competes
-with the stored one exactly as in the nightly job, however late it is, and no watermark is needed.
+A batch appends its own best row per key to the curated table, with the raw row behind it. Readers let
+those rows compete exactly as in the nightly job, so no row is ever too late and no watermark is needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from supplyops.curation.feed import SOURCE_ROW
+from supplyops.curation.feed import SOURCE_ROW, Feed
 from supplyops.operators.spines import distinct_days
 from supplyops.schemas import STRING, schema_of
 from supplyops.session import run_together
+from supplyops.sources.journal import Journal
+from supplyops.sources.scratch import scratch_tables
 from supplyops.sources.tables import ParquetTable
 from supplyops.sources.versioned import VersionedTable
-from supplyops.streaming.landing import Landing, triggered
-from supplyops.streaming.views import LiveView
+from supplyops.streaming.landing import Landing, batch_load_id, triggered
+from supplyops.streaming.views import Change, LiveView
+
+
+def curated_journal(spark: SparkSession, feed: Feed, root: str) -> Journal:
+    return Journal(VersionedTable(spark, f"{root}/curated", (feed.key,), feed.date_column), feed.curated_survivors)
 
 
 class CurationStream:
@@ -37,11 +43,12 @@ class CurationStream:
         self._root = root
         self._run_date = run_date
         self._views = views
-        self._curated = VersionedTable(spark, f"{root}/curated", (self._feed.key,), self._feed.date_column)
+        self._curated = curated_journal(spark, self._feed, root)
+        self._entries = self._curated.entries
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream; see `triggered` for ``every``. Views that are new or behind catch up first."""
-        if self._curated.is_complete():
+        if self._entries.is_complete():
             self._update_views()
         writer = self._landing.stream(self._spark).writeStream.option("checkpointLocation", f"{self._root}/checkpoint")
         return triggered(writer.foreachBatch(self._on_batch), every).start()
@@ -59,31 +66,29 @@ class CurationStream:
 
     def apply(self, raw: DataFrame, load_id: str) -> None:
         """Process one batch of raw rows."""
-        run_together(self._spark, (partial(step, raw, load_id) for step in (self._quarantine, self._merge)))
+        run_together(self._spark, (partial(step, raw, load_id) for step in (self._quarantine, self._append)))
         self._update_views()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(self._landing.rows(batch), f"{stream_id}-{batch_id}")
+        self.apply(self._landing.rows(batch), batch_load_id(self._spark, batch_id))
 
     def _quarantine(self, raw: DataFrame, load_id: str) -> None:
         held = ParquetTable(self._spark, f"{self._root}/quarantine/load_id={load_id}", sparse=True)
         held.replace(self._feed.rejected(raw))
 
-    def _merge(self, raw: DataFrame, load_id: str) -> None:
-        feed = self._feed
-
-        def curated(rows: DataFrame) -> DataFrame:
-            return feed.curate(rows, self._run_date, traced=feed.raw_schema.names)
-
-        def against(stored: DataFrame) -> DataFrame:
-            return curated(raw.unionByName(stored.select(f"{SOURCE_ROW}.*")))
-
-        if not self._curated.is_complete():
-            self._curated.replace(curated(raw), load_id)
-        elif not self._curated.has_loaded(load_id):
-            days = None if feed.key_day is None else {None, *distinct_days(raw, feed.key_day)}
-            self._curated.merge(feed.accepted(raw).select(feed.key), against, load_id, days)
+    def _append(self, raw: DataFrame, load_id: str) -> None:
+        if not self._entries.has_loaded(load_id):
+            self._entries.append(self._feed.curate(raw, self._run_date, self._feed.raw_schema.names), load_id)
 
     def _update_views(self) -> None:
-        run_together(self._spark, (partial(view.follow, self._curated) for view in self._views))
+        with scratch_tables(self._spark) as keep:
+            last_change = cache(partial(self._last_change, keep))
+            for view in self._views:
+                view.follow(self._curated, last_change)
+
+    def _last_change(self, keep: Callable[[DataFrame], DataFrame]) -> Change:
+        """Only views need to know which stored rows a batch competed with."""
+        loaded, key_day = self._entries.last_loaded(), self._feed.key_day
+        days = None if key_day is None else {None, *distinct_days(loaded.select(f"{SOURCE_ROW}.*"), key_day)}
+        before = keep(self._curated.resolve(self._entries.rivals_of_last_load(days)))
+        return Change(before, keep(self._curated.resolve(before.unionByName(loaded))))

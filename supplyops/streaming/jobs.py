@@ -6,7 +6,8 @@ from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY
 from supplyops.kpis.tables import KPI_TABLES, KpiTable
 from supplyops.lake import Lake
-from supplyops.streaming.curation import CurationStream
+from supplyops.sources.journal import Journal
+from supplyops.streaming.curation import CurationStream, curated_journal
 from supplyops.streaming.landing import Landing
 from supplyops.streaming.views import LiveKpis, LiveView, ShortageBoard
 
@@ -15,15 +16,21 @@ def live_kpis(kpis: KpiTable, lake: Lake, run_date: date) -> LiveKpis:
     return LiveKpis(lake.spark, kpis, lake.live_path(kpis.name), run_date)
 
 
-def shortage_board(lake: Lake, run_date: date) -> ShortageBoard:
-    return ShortageBoard(lake.spark, lake.live_path(f"shortage_board/run_date={run_date.isoformat()}"), run_date)
+def shortage_board(lake: Lake, run_date: date | None = None) -> ShortageBoard:
+    return ShortageBoard(lake.spark, lake.live_path("shortage_board"), run_date)
 
 
-def views_of(feed: Feed, lake: Lake, run_date: date) -> list[LiveView]:
-    """All tables that can follow a feed's stream."""
+def views_of(feed: Feed, lake: Lake, run_date: date, continuous: bool = False) -> list[LiveView]:
+    """All tables that can follow a feed's stream. The board of a ``continuous`` one moves on with the calendar."""
     views = [live_kpis(kpis, lake, run_date) for kpis in KPI_TABLES if kpis.feed is feed]
-    return [*views, shortage_board(lake, run_date)] if feed is INVENTORY else views
+    return [*views, shortage_board(lake, None if continuous else run_date)] if feed is INVENTORY else views
 
 
 def curation_stream(landing: Landing, lake: Lake, run_date: date, *views: LiveView) -> CurationStream:
     return CurationStream(lake.spark, landing, lake.live_path(landing.feed.name), run_date, views)
+
+
+def live_journals(feed: Feed, lake: Lake, run_date: date) -> list[Journal]:
+    """The tables that a feed's stream appends to."""
+    views = (view.journal for view in views_of(feed, lake, run_date))
+    return [curated_journal(lake.spark, feed, lake.live_path(feed.name)), *views]

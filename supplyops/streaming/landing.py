@@ -31,9 +31,17 @@ class Landing:
     def rows(self, batch: DataFrame) -> DataFrame:
         if self.file_format == "parquet":
             return batch
-        # At most `files_per_batch` names, escaped because a reader takes each path for a pattern.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.collect()]
-        return read_csv_input(batch.sparkSession, paths, self.feed.raw_name)
+        return read_csv_input(batch.sparkSession, listed_paths(batch), self.feed.raw_name)
+
+
+def listed_paths(batch: DataFrame) -> list[str]:
+    """A CSV batch's at most ``files_per_batch`` paths, escaped because a reader takes each for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.collect()]
+
+
+def batch_load_id(spark: SparkSession, batch_id: int) -> str:
+    """Inside ``foreachBatch``: a name for the batch that is the same if it is delivered again."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

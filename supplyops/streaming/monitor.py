@@ -24,7 +24,7 @@ class FeedMonitor:
 
     def __init__(self, spark: SparkSession, landings: Sequence[Landing], root: str):
         if any(landing.file_format != "parquet" for landing in landings):
-            raise ValueError("the feed monitor reads Parquet landings only")
+            raise ValueError("the feed monitor reads Parquet landings; `FileMonitor` watches CSV files")
         # A stream keeps one state store per shuffle partition, so it gets a session with few of them.
         self._spark = spark.newSession()
         self._spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)

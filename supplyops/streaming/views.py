@@ -1,7 +1,9 @@
-"""Tables that follow a curation stream. Each is adjusted by what a batch changed, not computed afresh."""
+"""Tables that follow a curation stream. Each appends what a batch changed, and never rewrites what it has."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,39 +11,44 @@ from pyspark.sql import functions as F
 from supplyops.dashboards.inventory import ALERT_COLUMNS, shortage_alerts
 from supplyops.kpis.measures import STOCK_KEY, current_positions
 from supplyops.kpis.tables import KpiTable
+from supplyops.operators.dedup import keep_first
 from supplyops.operators.joins import having_keys, lacking_keys, side_by_side
-from supplyops.operators.spines import distinct_days
-from supplyops.sources.scratch import scratch_tables
+from supplyops.sources.journal import Journal
 from supplyops.sources.versioned import VersionedTable
 from supplyops.warehouse.staging import stage_inventory
 
-_TOTALS = "totals"
+
+class Change(NamedTuple):
+    """The curated rows of the keys that a batch had, before and after it."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 class LiveView(ABC):
-    """A stored table that records which version of a stream's curated table it reflects."""
+    """A journal that records which version of a stream's curated table it reflects."""
 
-    table: VersionedTable
+    journal: Journal
 
-    def follow(self, curated: VersionedTable) -> None:
+    def follow(self, curated: Journal, last_change: Callable[[], Change]) -> None:
         """Take in the curated table's last change. A view that is new, or has missed a change, is rebuilt."""
-        number = curated.version().number
-        if self.table.has_loaded(f"curated-{number - 1}"):
-            self._adjust(curated, f"curated-{number}")
-        elif not self.table.has_loaded(f"curated-{number}"):
-            self.table.replace(self._computed(curated.read()), f"curated-{number}")
+        entries, number = self.journal.entries, curated.entries.version().number
+        if entries.has_loaded(f"curated-{number - 1}"):
+            entries.append(self._adjust(last_change(), curated, number), f"curated-{number}")
+        elif not entries.has_loaded(f"curated-{number}"):
+            entries.replace(self._computed(curated.read(), number), f"curated-{number}")
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as its readers see it."""
 
     @abstractmethod
-    def _computed(self, curated: DataFrame) -> DataFrame:
-        """The stored rows for a whole curated table."""
+    def _computed(self, curated: DataFrame, version: int) -> DataFrame:
+        """The entries for a whole curated table."""
 
     @abstractmethod
-    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
-        """Merge in the curated table's last change."""
+    def _adjust(self, change: Change, curated: Journal, version: int) -> DataFrame:
+        """The entries to append for a change."""
 
 
 class LiveKpis(LiveView):
@@ -50,68 +57,68 @@ class LiveKpis(LiveView):
     def __init__(self, spark: SparkSession, kpis: KpiTable, path: str, run_date: date):
         self._kpis = kpis
         self._run_date = run_date
-        day = kpis.feed.date_column
-        self.table = VersionedTable(spark, path, kpis.keys, day if day in kpis.keys else None)
+        self.journal = Journal(VersionedTable(spark, path, kpis.keys), self._summed)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_TOTALS)
-
-    def _computed(self, curated: DataFrame) -> DataFrame:
-        return self._published(self._kpis.totals(curated))
-
-    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
-        keys, day = self._kpis.keys, self.table.date_column
-        withdrawn, added = map(self._kpis.totals, curated.last_change())
-        negated = withdrawn.withColumns({name: -F.col(name) for name in self._total_names(withdrawn)})
-        with scratch_tables(self.table.spark) as keep:
-            changes = keep(added.unionByName(negated))
-
-            def adjusted(stored: DataFrame) -> DataFrame:
-                totals = side_by_side(keys, changes, stored.select(*keys, f"{_TOTALS}.*"))
-                return self._published(totals.where(F.col(self._kpis.count_column) > 0))
+        return self._kpis.published(self.journal.read(), self._run_date)
 
-            self.table.merge(changes.select(*keys), adjusted, load_id, distinct_days(changes, day) if day else None)
+    def _computed(self, curated: DataFrame, version: int) -> DataFrame:
+        return self._kpis.totals(curated)
 
-    def _published(self, totals: DataFrame) -> DataFrame:
-        return self._kpis.published(totals, self._run_date, F.struct(*self._total_names(totals)).alias(_TOTALS))
+    def _adjust(self, change: Change, curated: Journal, version: int) -> DataFrame:
+        keys, (withdrawn, added) = self._kpis.keys, map(self._kpis.totals, change)
+        negated = withdrawn.withColumns({name: -F.col(name) for name in withdrawn.columns if name not in keys})
+        return side_by_side(keys, added, negated)
 
-    def _total_names(self, totals: DataFrame) -> list[str]:
-        return [name for name in totals.columns if name not in self._kpis.keys]
+    def _summed(self, entries: DataFrame) -> DataFrame:
+        return side_by_side(self._kpis.keys, entries).where(F.col(self._kpis.count_column) > 0)
 
 
 class ShortageBoard(LiveView):
-    """The open shortage alerts.
+    """The shortage alerts that are open on ``run_date``, or without one on the current day in UTC.
 
-    The table keeps the current position of stock that is not short as well. That is what stops a late
-    count from reviving an alert which a newer count has cleared.
+    The entries hold the current position of stock that is not short as well, which stops a late count
+    from reviving an alert that a newer count has cleared. They also hold every count of a later date,
+    so the board can be read for any day from the one that it was written for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, run_date: date):
+    def __init__(self, spark: SparkSession, path: str, run_date: date | None):
         self._run_date = run_date
-        self.table = VersionedTable(spark, path, STOCK_KEY)
+        self.journal = Journal(VersionedTable(spark, path, STOCK_KEY), self._standing)
 
     def read(self) -> DataFrame:
-        return shortage_alerts(self.table.read())
+        return shortage_alerts(current_positions(self.journal.read(), self._run_date or today()))
 
-    def _computed(self, curated: DataFrame) -> DataFrame:
-        return current_positions(_counts(curated), self._run_date)
+    def _computed(self, curated: DataFrame, version: int) -> DataFrame:
+        return _entries(self._relevant(_counts(curated)), version, stands=True)
 
-    def _adjust(self, curated: VersionedTable, load_id: str) -> None:
-        before, after = curated.last_change()
-        withdrawn, added = _counts(before), _counts(after)
-        changed = withdrawn.unionByName(added).select(*STOCK_KEY)
+    def _adjust(self, change: Change, curated: Journal, version: int) -> DataFrame:
+        withdrawn, added = map(_counts, change)
         # A recount can take a count out of its series, for instance by having an unreadable date. Only
         # then can a position fall back to an older count, which has to be found in the curated table.
         set_back = lacking_keys(withdrawn, added.select("inventory_id", *STOCK_KEY))
         if not set_back.isEmpty():
             added = added.unionByName(having_keys(_counts(curated.read()), set_back.select(*STOCK_KEY)))
+        return _entries(self._relevant(added), version, True).unionByName(_entries(withdrawn, version, False))
 
-        def newest(stored: DataFrame) -> DataFrame:
-            standing = lacking_keys(stored, withdrawn.select("inventory_id"))
-            return current_positions(standing.unionByName(added), self._run_date)
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        latest = keep_first(entries, ["inventory_id"], [F.desc("version"), F.desc("stands")])
+        return self._relevant(latest.where("stands"))
 
-        self.table.merge(changed, newest, load_id)
+    def _relevant(self, counts: DataFrame) -> DataFrame:
+        """The counts that are a current position on the board's day or on a later one."""
+        timed = counts.withColumn("_current_from", F.greatest("record_date", F.lit(self._run_date or today())))
+        newest = keep_first(timed, [*STOCK_KEY, "_current_from"], [F.desc("record_date"), F.desc("inventory_id")])
+        return newest.drop("_current_from")
+
+
+def today() -> date:
+    return datetime.now(timezone.utc).date()
 
 
 def _counts(curated: DataFrame) -> DataFrame:
     return stage_inventory(curated).select(*ALERT_COLUMNS, "inventory_id", "is_critical_shortage")
+
+
+def _entries(counts: DataFrame, version: int, stands: bool) -> DataFrame:
+    return counts.withColumns({"version": F.lit(version), "stands": F.lit(stands)})

@@ -1,9 +1,11 @@
 """However a feed is cut into batches, and wherever a stream is stopped, it ends with the nightly result."""
 
 import random
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,15 +15,18 @@ from supplyops.dashboards.inventory import shortage_alerts
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import KPI_TABLES, PROCUREMENT_KPIS, SUPPLIER_KPIS
 from supplyops.lake import Lake
+from supplyops.sources.versioned import VersionedTable
+from supplyops.streaming import views
 from supplyops.streaming.curation import CurationStream
-from supplyops.streaming.jobs import curation_stream, live_kpis, shortage_board, views_of
+from supplyops.streaming.files import FileMonitor
+from supplyops.streaming.jobs import curation_stream, live_journals, live_kpis, shortage_board, views_of
 from supplyops.streaming.landing import Landing
 from supplyops.streaming.monitor import FeedMonitor
 from supplyops.streaming.views import LiveKpis
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, unstamped
 from tests.odd_tables import odd_tables
-from tests.rows import RUN_DATE, at, count, frame, order, shipment, values, write_csv, write_table
+from tests.rows import RUN_DATE, at, count, data_files, frame, order, shipment, values, write_csv, write_table
 
 EARLIER = at("2024-06-20 01:00")
 
@@ -109,6 +114,55 @@ def test_alerts_are_raised_cleared_and_never_revived_by_a_late_count(spark, lake
         assert values(board.read(), "quantity_on_hand") == alerts, step
 
 
+def test_a_small_batch_writes_little_however_large_the_tables_are(spark, lake, landing_of):
+    stream = full_stream(landing_of(INVENTORY), lake)
+    stored = [count(item_id=str(item), category=str(item), landed_at=EARLIER) for item in range(2000)]
+    batch = [count(item_id=str(item), quantity_on_hand=0) for item in range(1990, 2010)]
+    stream.apply(frame(spark, "inventory_raw", stored), "large")
+    files = data_files(lake.root)
+    stream.apply(frame(spark, "inventory_raw", batch), "small")
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(lake.root) - files) <= 4 * len(batch)
+    for journal in live_journals(INVENTORY, lake, RUN_DATE):
+        journal.compact()
+    stream.apply(frame(spark, "inventory_raw", batch), "small")
+    huge = [count(item_id="1999", quantity_on_hand=1, unit_cost=2e18, last_restocked_date="2024-06-30")]
+    stream.apply(frame(spark, "inventory_raw", huge), "huge")
+    assert_equals_nightly_run(stream, INVENTORY, stored + batch + huge, lake)
+
+
+def test_a_running_board_moves_on_with_the_calendar(spark, lake, landing_of):
+    *_, board = views_of(INVENTORY, lake, RUN_DATE, continuous=True)
+    stream = curation_stream(landing_of(INVENTORY), lake, RUN_DATE, board)
+    with patch.object(views, "today", return_value=RUN_DATE) as today:
+        stream.apply(frame(spark, "inventory_raw", [count(), count(record_date="2024-07-01", quantity_on_hand=0)]), "1")
+        assert board.read().isEmpty()
+        today.return_value = date(2024, 7, 1)
+        stream.apply(frame(spark, "inventory_raw", [count(item_id="B", record_date="2024-07-01", quantity_on_hand=0)]), "2")
+        assert values(board.read(), "product_id") == ["B", "ITM1"]
+
+
+def test_each_csv_file_is_reported_once_even_after_a_stop(spark, lake, landing_of):
+    counts, orders = landings = landing_of(INVENTORY, "csv"), landing_of(PROCUREMENT, "csv")
+    write_csv(Path(counts.path, "good.csv"), "inventory_raw", [count(item_name='a, "b"'), count(item_id=None)])
+    write_csv(Path(orders.path, "header only.csv"), "procurement_raw", [])
+    # The ragged and broken lines are made up for the test.
+    Path(orders.path, "bad [1].csv").write_text('Product Name,Order Id\nSplint,2\n\nSplint\nSplint,3,\n,"4\n')
+    monitor, append = FileMonitor(spark, lake.live_path("files")), VersionedTable.append
+
+    def appends_and_dies(*arguments):
+        append(*arguments)
+        raise OSError("lost")
+
+    with patch.object(VersionedTable, "append", appends_and_dies), pytest.raises(StreamingQueryException):
+        monitor.watch_folders(landings).awaitTermination()
+    monitor.watch_folders(landings).awaitTermination()
+    assert values(monitor.read(), "entity", "raw_count", "ragged_count", "rejected_count", "pass_rate") == [
+        ("inventory", 2, 0, 1, 50.0),
+        ("procurement", 0, 0, 0, None),
+        ("procurement", 4, 2, 2, 50.0),
+    ]
+
+
 def test_csv_files_are_streamed_by_their_own_headers(lake, landing_of):
     landing = landing_of(PROCUREMENT, "csv")
     write_csv(Path(landing.path, "first.csv"), "procurement_raw", [order()])

@@ -8,10 +8,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from supplyops.operators.dedup import keep_first
 from supplyops.operators.spines import literal_rows
 from supplyops.schemas import DATE, INT, STRING, schema_of
 from supplyops.sources import scratch
 from supplyops.sources.files import Folder
+from supplyops.sources.journal import Journal
 from supplyops.sources.tables import IncompleteTable, ParquetTable
 from supplyops.sources.versioned import VersionedTable
 from tests.conditions import killed_at
@@ -91,8 +93,7 @@ class TestVersionedTable:
         versioned.upsert(rows(("b", JUNE, 20), ("d", APRIL, 4)))
         assert april in versioned.version().folders
         assert versioned.unused_folders() == [f"{versioned.path}/data/{may}"]
-        before, after = versioned.last_change()
-        assert (values(before, "units"), values(after, "units")) == ([2], [4, 20])
+        assert (values(versioned.last_loaded(), "units"), values(versioned.read(), "units")) == ([4, 20], [1, 3, 4, 20])
 
     def test_a_stopped_load_is_invisible_and_can_be_repeated(self, versioned, rows):
         versioned.replace(rows(("a", MAY, 1), ("b", MAY, 2)))
@@ -109,11 +110,20 @@ class TestVersionedTable:
         versioned.upsert(rows(("a", MAY, 2)))
         assert values(opened, "units") == [1]
 
-    def test_a_merge_can_change_and_delete_rows(self, versioned, rows):
-        versioned.replace(rows(("a", MAY, 1), ("b", None, 2), ("c", MAY, 3)))
-        keys = rows(("a", None, None), ("b", None, None), ("b", None, None)).select("id")
-        versioned.merge(keys, lambda old: old.where("id = 'b'").withColumn("units", F.lit(7)), days=[MAY, None])
-        assert content(versioned) == [("b", None, 7), ("c", MAY, 3)]
+    def test_a_journal_can_change_and_delete_rows_and_be_compacted(self, versioned, rows):
+        journal = Journal(versioned, lambda entries: keep_first(entries, ["id"], [F.desc("units")]).where("units < 9"))
+        versioned.append(rows(("a", MAY, 1), ("b", None, 2), ("c", MAY, 3)), "first")
+        versioned.append(rows(("a", JUNE, 9), ("b", None, 7)), "second")
+        assert [values(versioned.rivals_of_last_load(days), "units") for days in (None, [None])] == [[1, 2], [2]]
+        assert content(journal) == [("b", None, 7), ("c", MAY, 3)] and not versioned.unused_folders()
+        journal.compact()
+        assert content(journal) == content(versioned) == [("b", None, 7), ("c", MAY, 3)]
+        assert versioned.has_loaded("second") and len(versioned.unused_folders()) == 4
+
+    def test_only_the_folders_of_a_wanted_period_are_opened(self, versioned, rows):
+        versioned.replace(rows(("a", APRIL, 1), ("b", MAY, 2), ("c", date(2024, 5, 3), 3), ("d", JUNE, 4), ("e", None, 5)))
+        wanted = versioned.read_period(date(2024, 5, 1), MAY)
+        assert values(wanted, "id") == ["b"] and all("=202405/" in file for file in wanted.inputFiles())
 
     def test_the_high_water_mark_falls_when_its_row_moves_back(self, versioned, rows):
         versioned.replace(rows())
