@@ -23,6 +23,8 @@ ALERT_COLUMNS = (
     "restock_urgency_score",
 )
 
+TOP_PRODUCTS = 10
+
 _FILL_RATE = "inventory_fill_rate_pct"
 
 
@@ -33,7 +35,7 @@ def fill_rate_matrix(inventory: DataFrame) -> DataFrame:
     return cells.select("*", measures.fill_rate()).withColumn("band", band)
 
 
-def most_urgent_products(positions: DataFrame, n: int = 10) -> DataFrame:
+def most_urgent_products(positions: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` products with the highest restock urgency, summed over the hospitals that stock them."""
     products = positions.groupBy("product_id").agg(
         F.min("product_name").alias("product_name"),

@@ -1,95 +1,102 @@
-"""One query for each visual of the four dashboards."""
+"""One query for each visual of the four dashboards.
 
-from datetime import timedelta
+Besides the catalog's options, a visual takes a ``viewer``, a ``month`` and a ``region``; see `scope.Scope`.
+The three reports at the end cover all viewers or all slicer settings at once, and take none of these.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.catalog import open_catalog
 from supplyops.curation.feeds import INVENTORY, SHIPMENTS
-from supplyops.dashboards import executive, inventory, logistics, security, suppliers
-from supplyops.functions.dates import months_before
+from supplyops.dashboards import executive, inventory, logistics, security, slices, suppliers, viewers
+from supplyops.dashboards.scope import open_scope
 
 TREND_MONTHS = 6
 TREND_DAYS = 30
 
 
 def executive_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fill rate, SLA, shortages and health score for every setting of the month and region slicers."""
-    tables = open_catalog(spark, data_dir, **options).keeping("dim_hospital")
-    return executive.kpi_cards(tables.inventory_by_hospital, tables.journeys_by_hospital, tables.dim_hospital)
+    """Fill rate, SLA, shortages and health score for every setting of the month and region slicers, or a given one."""
+    scope, month, region = open_scope(spark, data_dir, **options), options.get("month"), options.get("region")
+    hospitals = scope.tables.keeping("dim_hospital").dim_hospital
+    cards = executive.kpi_cards(scope.fact(INVENTORY), scope.fact(SHIPMENTS), hospitals)
+    return cards if month is None and region is None else executive.sliced(cards, month, region)
 
 
 def executive_six_month_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fill rate and shipment SLA in the run date's month and the five before it."""
-    tables = open_catalog(spark, data_dir, **options)
-    first = months_before(tables.run_date, TREND_MONTHS - 1)
-    last = months_before(tables.run_date, -1) - timedelta(days=1)
-    counts, shipments = (tables.staged(feed, first, last) for feed in (INVENTORY, SHIPMENTS))
-    return executive.monthly_trend(counts, shipments, first, TREND_MONTHS)
+    """Fill rate and shipment SLA in the chosen month, or else the run date's, and the five before it."""
+    scope = open_scope(spark, data_dir, **options)
+    first, last = scope.months(TREND_MONTHS)
+    counts, shipments = (scope.staged(feed, first, last) for feed in (INVENTORY, SHIPMENTS))
+    return scope.shown(executive.monthly_trend(counts, shipments, first, TREND_MONTHS))
 
 
 def inventory_value_by_category(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each category's share of the stock value now on hand."""
-    return executive.value_by_category(open_catalog(spark, data_dir, **options).positions)
+    return executive.value_by_category(open_scope(spark, data_dir, **options).positions)
 
 
 def stock_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The fill rate of every hospital and category, banded red, amber or green."""
-    return inventory.fill_rate_matrix(open_catalog(spark, data_dir, **options).stg_inventory)
+    return inventory.fill_rate_matrix(open_scope(spark, data_dir, **options).counts)
 
 
 def top_restock_urgency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The ten products that the network most needs to restock."""
-    return inventory.most_urgent_products(open_catalog(spark, data_dir, **options).positions)
+    return inventory.most_urgent_products(open_scope(spark, data_dir, **options).positions)
 
 
 def daily_fill_rate_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fill rate and stockout rate on each of the 30 days up to the run date."""
-    tables = open_catalog(spark, data_dir, **options)
-    period = tables.run_date - timedelta(days=TREND_DAYS - 1), tables.run_date
-    return inventory.daily_fill_rate(tables.staged(INVENTORY, *period), *period)
+    """Fill rate and stockout rate on each of the 30 days up to the run date, or to the end of an earlier month."""
+    scope = open_scope(spark, data_dir, **options)
+    period = _trend_days(min(scope.months(1)[1], scope.tables.run_date))
+    return scope.shown(inventory.daily_fill_rate(scope.staged(INVENTORY, *period), *period))
 
 
 def critical_shortage_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every product whose latest count at a hospital is out of stock or below safety stock."""
-    return inventory.shortage_alerts(open_catalog(spark, data_dir, **options).positions)
+    return inventory.shortage_alerts(open_scope(spark, data_dir, **options).positions)
 
 
 def shipment_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Total shipments, SLA, delayed shipments and mean delivery days, in one row."""
-    return logistics.kpi_cards(open_catalog(spark, data_dir, **options).journeys)
+    scope = open_scope(spark, data_dir, **options)
+    return scope.shown(logistics.kpi_cards(scope.journeys))
 
 
 def delayed_by_carrier(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Carriers ranked from the most delayed shipments to the fewest."""
-    return logistics.carrier_ranking(open_catalog(spark, data_dir, **options).journeys)
+    return logistics.carrier_ranking(open_scope(spark, data_dir, **options).journeys)
 
 
 def sla_heat_map(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Shipment SLA per month, with one column per priority."""
-    return logistics.sla_by_month_and_priority(open_catalog(spark, data_dir, **options).journeys)
+    return logistics.sla_by_month_and_priority(open_scope(spark, data_dir, **options).journeys)
 
 
 def supplier_kpi_cards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Active suppliers, mean reliability score and size of the watch list, in one row."""
-    tables = open_catalog(spark, data_dir, **options)
-    return suppliers.kpi_cards(tables.supplier_scores, tables.dim_supplier)
+    scope = open_scope(spark, data_dir, **options)
+    return scope.shown(suppliers.kpi_cards(scope.supplier_scores, scope.tables.dim_supplier))
 
 
 def top_bottom_suppliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The ten most and the ten least reliable suppliers."""
-    return suppliers.best_and_worst(open_catalog(spark, data_dir, **options).supplier_scores)
+    return suppliers.best_and_worst(open_scope(spark, data_dir, **options).supplier_scores)
 
 
 def supplier_tier_distribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How suppliers and their deliveries spread over the reliability tiers."""
-    return suppliers.tier_distribution(open_catalog(spark, data_dir, **options).supplier_scores)
+    scope = open_scope(spark, data_dir, **options)
+    return scope.shown(suppliers.tier_distribution(scope.supplier_scores))
 
 
 def supplier_watch_list(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The least reliable tier of suppliers, with their current details from the master."""
-    tables = open_catalog(spark, data_dir, **options)
-    return suppliers.watch_list(tables.supplier_scores, tables.dim_supplier)
+    scope = open_scope(spark, data_dir, **options)
+    return suppliers.watch_list(scope.supplier_scores, scope.tables.dim_supplier)
 
 
 def row_level_security(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -97,3 +104,40 @@ def row_level_security(spark: SparkSession, data_dir: str, **options) -> DataFra
     tables = open_catalog(spark, data_dir, **options).keeping("dim_hospital")
     access = security.viewer_access(tables.raw("report_viewers"), tables.dim_hospital)
     return security.visibility_report(access, tables.inventory_by_hospital, tables.journeys_by_hospital)
+
+
+def viewer_dashboards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The main figure of six panels for every viewer, each computed from the rows that the viewer may see."""
+    tables = open_catalog(spark, data_dir, **options).keeping("curated_inventory", "curated_shipments")
+    access = security.viewer_access(tables.raw("report_viewers"), tables.keeping("dim_hospital").dim_hospital)
+    return viewers.panels(tables, access, _trend_days(tables.run_date)[0])
+
+
+def executive_page_slices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The executive page's trends, category values and supplier tiers for every setting of its slicers."""
+    tables = open_catalog(spark, data_dir, **options).keeping("curated_inventory", "curated_shipments")
+    sources = tables.stg_inventory, tables.stg_shipments, tables.curated_shipments
+    return slices.visuals(*sources, tables.keeping("dim_hospital").dim_hospital, tables.run_date, TREND_MONTHS)
+
+
+# The visuals of each dashboard.
+PAGES = {
+    "executive": (
+        executive_kpi_cards,
+        executive_six_month_trend,
+        inventory_value_by_category,
+        supplier_tier_distribution,
+    ),
+    "inventory": (stock_matrix, top_restock_urgency, daily_fill_rate_trend, critical_shortage_alerts),
+    "logistics": (shipment_kpi_cards, delayed_by_carrier, sla_heat_map),
+    "suppliers": (supplier_kpi_cards, top_bottom_suppliers, supplier_tier_distribution, supplier_watch_list),
+}
+
+
+def page(name: str, spark: SparkSession, data_dir: str, **options) -> dict[str, DataFrame]:
+    """All visuals of one of the `PAGES` by name, for the same viewer, month and region."""
+    return {visual.__name__: visual(spark, data_dir, **options) for visual in PAGES[name]}
+
+
+def _trend_days(last: date) -> tuple[date, date]:
+    return last - timedelta(days=TREND_DAYS - 1), last
