@@ -3,9 +3,11 @@
 import logging
 import math
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.session import is_local
@@ -47,19 +49,27 @@ class Database:
         return cls(f"jdbc:derby:{scratch_folder(spark).removeprefix('file:')}/database;create=true")
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
-        """Fill a table through parallel connections, creating it or emptying it first. Returns its rows.
+        """Replace a table's rows in one transaction, creating it if need be. Returns its rows.
 
-        An existing table is truncated, where the database allows that, to keep its keys and grants. A task
-        whose executor is lost just after it has committed inserts its rows twice, so the table is counted
-        and, if need be, loaded again. Numbers that are not finite, which SQL cannot hold, are loaded as null.
+        Parallel connections first fill a staging table, so a failed load leaves the live one as it was, and
+        its keys and grants are kept. Numbers that are not finite, which SQL cannot hold, are loaded as null
+        and counted in the log.
         """
-        expected = rows.count()
-        for _ in range(_ATTEMPTS):
-            self._write(name, rows)
-            if (loaded := self.count(rows.sparkSession, name)) == expected:
-                return loaded
-            log.warning("%s holds %d rows instead of %d", name, loaded, expected)
-        raise RuntimeError(f"{name} does not hold its {expected} rows after {_ATTEMPTS} loads")
+        spark, staging = rows.sparkSession, f"{name}_{uuid4().hex[:8]}"
+        is_finite = {column: F.abs(column) < math.inf for column, kind in rows.dtypes if kind == "double"}
+        expected, *nulled = rows.agg(F.count("*"), *(F.count_if(~finite) for finite in is_finite.values())).first()
+        if any(nulled):
+            log.warning("%d numbers for %s are not finite and are loaded as null", sum(nulled), name)
+        rows = rows.withColumns({column: F.when(finite, F.col(column)) for column, finite in is_finite.items()})
+        for table in (name, staging):
+            self._writer(table, rows.limit(0)).mode("ignore").save()
+        try:
+            self._stage(staging, rows, expected)
+            refill = f"INSERT INTO {name} ({self._column_list(rows)}) SELECT * FROM {staging}"
+            self._execute(spark, f"DELETE FROM {name}", refill)
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+        return self.count(spark, name)
 
     def read(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that runs inside the database."""
@@ -68,10 +78,37 @@ class Database:
     def count(self, spark: SparkSession, name: str) -> int:
         return int(self.read(spark, f"SELECT COUNT(*) AS row_count FROM {name}").first()[0])
 
+    def _stage(self, name: str, rows: DataFrame, expected: int) -> None:
+        """A task whose executor is lost just after it has committed inserts its rows twice, so they are counted."""
+        for _ in range(_ATTEMPTS):
+            self._write(name, rows)
+            if (loaded := self.count(rows.sparkSession, name)) == expected:
+                return
+            log.warning("%s holds %d rows instead of %d", name, loaded, expected)
+        raise RuntimeError(f"{name} does not hold its {expected} rows after {_ATTEMPTS} loads")
+
     def _write(self, name: str, rows: DataFrame) -> None:
-        doubles = [column for column, kind in rows.dtypes if kind == "double"]
-        finite = {column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles}
         # A shuffle, unlike the writer's own coalescing, leaves the scan its full parallelism.
-        writer = rows.withColumns(finite).repartition(self.connections).write.format("jdbc").mode("overwrite")
-        writer.options(url=self.url, dbtable=name, batchsize=self.batch_size, truncate=True)
-        writer.options(**self.options).save()
+        self._writer(name, rows.repartition(self.connections)).mode("overwrite").option("truncate", True).save()
+
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(url=self.url, dbtable=name, batchsize=self.batch_size)
+        return writer.options(**self.options)
+
+    def _column_list(self, rows: DataFrame) -> str:
+        dialect = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return ", ".join(map(dialect.quoteIdentifier, rows.columns))
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
