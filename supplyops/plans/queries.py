@@ -1,18 +1,19 @@
 """The composed jobs as queries. Each runs into the output lake and returns an account of what it stored."""
 
 import logging
-from functools import partial
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyops.catalog import CURATED_TABLES, Catalog, StoredCatalog, open_catalog
+from supplyops.catalog import Catalog, StoredCatalog, open_catalog
 from supplyops.curation.feeds import FEEDS
-from supplyops.curation.job import run_curation
+from supplyops.functions.dates import run_time
 from supplyops.kpis.job import publish_kpis
+from supplyops.plans.catch_up import curate_all, run_night
 from supplyops.plans.daily_run import DailyRun, RunFailed
 from supplyops.plans.export import column_overflows, export_curated
 from supplyops.plans.warehouse_build import build_warehouse
-from supplyops.session import run_together
 from supplyops.sources.jdbc import Database
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def kpi_aggregation_run(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def warehouse_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Curate the feeds and build the warehouse from empty; one row per model with its layer and size."""
-    return build_warehouse(_after_curation(open_catalog(spark, data_dir, **options)).keeping(*CURATED_TABLES))
+    return build_warehouse(_after_curation(open_catalog(spark, data_dir, **options)))
 
 
 def daily_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -40,8 +41,22 @@ def daily_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return tasks.drop("problem")
 
 
+def nightly_catch_up(spark: SparkSession, data_dir: str, nights: int = 3, **options) -> DataFrame:
+    """Replay the last nights into one lake; each fact's totals per business date as stored after each night.
+
+    Earlier nights see the rows that had landed when they ran. The run date's sees all.
+    """
+    tables = open_catalog(spark, data_dir, **options)
+    earlier = (tables.run_date - timedelta(days=back) for back in range(nights - 1, 0, -1))
+    reports = [run_night(data_dir, tables.output, day, run_time(day)) for day in earlier]
+    return reduce(DataFrame.unionByName, [*reports, run_night(data_dir, tables.output, tables.run_date)])
+
+
 def external_warehouse_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Load the curated tables into the session's JDBC database; one row per table with the rows it holds."""
+    """Load the curated tables into the session's JDBC database; one row per table with the rows it holds.
+
+    Every row passes through a few connections. For large tables, have the warehouse copy in `write_load_files`.
+    """
     tables = open_catalog(spark, data_dir, **options)
     return export_curated(tables, tables.output, Database.from_session(spark))
 
@@ -53,7 +68,4 @@ def warehouse_column_overflows(spark: SparkSession, data_dir: str, **options) ->
 
 
 def _after_curation(tables: Catalog) -> StoredCatalog:
-    lake = tables.output
-    jobs = [partial(run_curation, feed, tables.path(feed.raw_name), lake, tables.run_date) for feed in FEEDS]
-    run_together(tables.spark, jobs)
-    return StoredCatalog(tables.data_dir, tables.run_date, lake)
+    return curate_all(tables.data_dir, tables.output, tables.run_date)

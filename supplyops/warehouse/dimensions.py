@@ -54,7 +54,10 @@ def hospital_dimension(master: DataFrame, curated_shipments: DataFrame) -> DataF
 
 def counted_products(curated_inventory: DataFrame) -> DataFrame:
     """One row per item of the stock counts, with its name and category."""
-    return curated_inventory.groupBy("product_id").agg(
+    # The minimum of a text is found by sorting, so the many counts of an item are first merged by hashing.
+    # The optimizer would remove a plain ``distinct`` as redundant.
+    spellings = curated_inventory.groupBy("product_id", "product_name", "category").count().where("count > 0")
+    return spellings.groupBy("product_id").agg(
         F.min("product_name").alias("product_name"), F.min("category").alias("category")
     )
 

@@ -1,6 +1,7 @@
 """The warehouse's models as queries. A stored model is built in the output lake and read back from it."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from supplyops.catalog import DIMENSION_SOURCES, Catalog, open_catalog
 from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import INVENTORY, SHIPMENTS
+from supplyops.dashboards.scope import open_scope
 from supplyops.functions.dates import months_before, run_time
 from supplyops.lake import Lake
 from supplyops.session import run_together
@@ -84,8 +86,12 @@ def fact_procurement(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def operational_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Stock and delivery figures per day and hospital, with the operational health score."""
-    return _store(open_catalog(spark, data_dir, **options).keeping("hospital_keys"), "operational_summary")
+    """Stock and delivery figures per day and hospital, with the operational health score.
+
+    The whole table is stored. A viewer, month or region narrows what is returned, as on the dashboards.
+    """
+    scope = open_scope(spark, data_dir, **options)
+    return scope.narrowed(_store(scope.tables.keeping("hospital_keys"), "operational_summary"), "kpi_date")
 
 
 def fact_inventory_incremental(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -160,7 +166,7 @@ def _monthly_loads(
     def rows_from(seen: Catalog, load_no: int, first: date) -> DataFrame:
         return to_fact(seen.staged(feed, first)).withColumn("load_no", F.lit(load_no))
 
-    fact = Lake.scratch(tables.spark).warehouse.table(f"fact_{feed.name}")
+    fact = replace(Lake.scratch(tables.spark).warehouse.table(f"fact_{feed.name}"), by_day=False)
     for load_no, seen in enumerate((_at_month_end(tables, 2), _at_month_end(tables, 1), tables), start=1):
         load_increment(fact, partial(rows_from, seen, load_no), policy, f"load-{load_no}")
     return fact.read().drop(*_STAMPS)

@@ -24,6 +24,7 @@ _PROCUREMENT_MONEY = {
     "budget_amount": "decimal(14,2)",
     "cost_variance_pct": "decimal(6,2)",
 }
+MONEY_TYPES = _INVENTORY_MONEY | _SHIPMENT_MONEY | _PROCUREMENT_MONEY
 _SHIPMENT_COLUMNS = (
     "shipment_id",
     "supplier_id",

@@ -20,11 +20,11 @@ STORED_MODELS = {
     "operational_summary": "kpi",
 }
 
-# The models that loads are merged into, with their key and the date they are filed by. The others are replaced.
-_MERGED_MODELS = {
-    "supplier_snapshot": (("supplier_id", "valid_from"), "valid_to"),
+# Each fact's key and the date that it is filed by.
+_FACTS = {
     "fact_inventory": (("inventory_id",), "record_date"),
     "fact_shipments": (("shipment_id",), "ship_date"),
+    "fact_procurement": (("purchase_order_id",), "order_date"),
 }
 
 
@@ -36,7 +36,10 @@ class Warehouse:
     root: str
 
     def table(self, model: str) -> ParquetTable | VersionedTable:
+        """Loads are merged into the facts and the supplier history. The other models are replaced."""
         path = f"{self.root}/{STORED_MODELS[model]}/{model}"
-        if model in _MERGED_MODELS:
-            return VersionedTable(self.spark, path, *_MERGED_MODELS[model])
+        if model in _FACTS:
+            return VersionedTable(self.spark, path, *_FACTS[model], by_day=True, sorted_by=("hospital_key",))
+        if model == "supplier_snapshot":
+            return VersionedTable(self.spark, path, ("supplier_id", "valid_from"), "valid_to")
         return ParquetTable(self.spark, path)

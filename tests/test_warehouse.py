@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from supplyops.catalog import Catalog, StoredCatalog, open_catalog
 from supplyops.curation.feeds import FEEDS, SHIPMENTS
+from supplyops.functions.dates import run_time
+from supplyops.plans.catch_up import curate_all, run_night
 from supplyops.plans.warehouse_build import build_warehouse
 from supplyops.sources.files import Folder
+from supplyops.sources.versioned import VersionedTable
 from supplyops.warehouse.incremental import load_increment, shipment_policy
 from supplyops.warehouse.snapshot import merge_extracts, supplier_history
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, unstamped
 from tests.conditions import killed_at
 from tests.rows import RUN_DATE, at, clean_inputs, count, frame, hospital, shipment, supplier, values
 
@@ -92,12 +95,12 @@ def test_a_load_takes_only_rows_past_the_mark_less_its_look_back(catalog, lake,
         assert values(stored, "shipment_id", "day", "delivery_performance") == expected
 
 
-def test_a_build_adds_new_dates_despite_a_mistyped_year_and_a_full_refresh_adds_late_ones(spark, catalog, lake):
+def test_a_mark_admits_new_dates_despite_a_mistyped_year_and_a_full_refresh_adds_late_ones(spark, catalog, lake):
     def build(*counted_on: str, **options) -> list[date]:
         derived = catalog(inventory_raw=[count(record_date=day) for day in (*counted_on, mistyped)])
         for feed in FEEDS:
             lake.curated(feed).replace(derived.curated(feed))
-        build_warehouse(StoredCatalog(derived.data_dir, RUN_DATE, lake), **options)
+        build_warehouse(StoredCatalog(derived.data_dir, RUN_DATE, lake), lookback_days=0, **options)
         return [day.day for day in values(lake.warehouse.table("fact_inventory").read(), "record_date")]
 
     mistyped = "2042-06-01"
@@ -109,6 +112,39 @@ def test_a_build_adds_new_dates_despite_a_mistyped_year_and_a_full_refresh_adds_
         assert lake.warehouse.table(model).read().where("etl_load_ts <= updated_at").count() == 1
 
 
+@pytest.mark.parametrize("lookback_days", [None, 0])
+def test_shipments_that_share_an_id_survive_a_second_build(lake, tmp_path, lookback_days):
+    twins = [shipment(po_sent_to_vendor_date="6/1/2024"), shipment(id="S1 ", po_sent_to_vendor_date="6/30/2024")]
+    inputs = clean_inputs(tmp_path / "inputs", shipments_raw=twins)
+    for _ in range(2):
+        build_warehouse(curate_all(inputs, lake, RUN_DATE), lookback_days)
+        assert values(lake.warehouse.table("fact_shipments").read(), "shipment_id") == ["S1", "S1"]
+
+
+def test_each_night_leaves_exactly_the_staged_rows_and_writes_only_changed_days(spark, lake, tmp_path):
+    def sent(name: str, day: int, night: int, **changes) -> dict:
+        return shipment(id=name, po_sent_to_vendor_date=f"6/{day}/2024", landed_at=at(f"2024-06-{night} 01:00"), **changes)
+
+    def night(day: int) -> list[int]:
+        run_date = date(2024, 6, day)
+        run_night(inputs, lake, run_date, run_time(run_date))
+        seen, stored = Catalog(spark, inputs, run_date, run_time(run_date)), StoredCatalog(inputs, run_date, lake)
+        for model in ("fact_inventory", "fact_shipments", "fact_procurement", "operational_summary"):
+            assert_same_rows(*(unstamped(tables.model(model)).drop("etl_run_date") for tables in (stored, seen)))
+        return [written.day for written in values(fact.last_loaded(), "ship_date")]
+
+    shipments = [sent("still", 1, 27), sent("open", 2, 27, delivered_to_client_date=None), sent("open", 2, 28)]
+    shipments += [sent("moved", 9, 27), sent("moved", 3, 28), sent("gone", 8, 27), sent("gone", 8, 29, shipment_mode="TBD")]
+    counts = [count(record_date=f"2024-0{month}-01", landed_at=at(f"2024-06-{33 - month} 01:00")) for month in (6, 5, 4)]
+    inputs = clean_inputs(tmp_path / "inputs", shipments_raw=[*shipments, sent("late", 4, 29)], inventory_raw=counts)
+    fact = lake.warehouse.table("fact_shipments")
+    assert night(26) == [1, 2, 8, 9]
+    with killed_at(VersionedTable, "_commit", lambda table: table.by_day):
+        night(27)
+    assert fact.read().count() == 4
+    assert [night(27), night(28), night(28)] == [[2, 3], [4], []]
+
+
 def test_sql_can_join_the_models_by_name(catalog):
     statement = """
         SELECT hospital_name, day_name, sum(quantity_on_hand)
