@@ -11,6 +11,7 @@ from supplyops.config import FRESHNESS_WARN_HOURS
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import hours_between
 from supplyops.functions.numbers import rounded_percent
+from supplyops.operators.dedup import KEY_HASH
 from supplyops.operators.joins import side_by_side
 from supplyops.operators.spines import literal_rows
 from supplyops.quality.rules import DUPLICATE, ERROR, FRESHNESS, ROW_RULES, Rule, quoted
@@ -32,12 +33,18 @@ def usable_rules(rules: Iterable[Rule], rows: DataFrame) -> list[Rule]:
     return usable
 
 
-def evaluate_rules(rows: DataFrame, rules: Iterable[Rule], checked_at: datetime) -> DataFrame:
-    """One row per usable rule, with its failed records, pass rate and status."""
+def evaluate_rules(
+    rows: DataFrame, rules: Iterable[Rule], checked_at: datetime, hashed_key: Sequence[str] = ()
+) -> DataFrame:
+    """One row per usable rule, with its failed records, pass rate and status.
+
+    ``hashed_key`` names the key by which `dedup.keep_first` has left the rows arranged, with its hash.
+    """
     rules = usable_rules(rules, rows)
     named = {f"rule_{number}": rule for number, rule in enumerate(rules)}
     failures = F.array(*(_failures(rule, name, checked_at) for name, rule in named.items())).cast("array<bigint>")
-    results = _measures(rows, named).select("total_records", F.posexplode(failures).alias("rule_no", "failed_records"))
+    measured = _measures(rows, named, tuple(hashed_key))
+    results = measured.select("total_records", F.posexplode(failures).alias("rule_no", "failed_records"))
     labels = [
         (number, rule.rule_id, rule.rule_name, rule.rule_type, rule.severity, ", ".join(rule.columns))
         for number, rule in enumerate(rules)
@@ -55,14 +62,15 @@ def split_by_rules(rows: DataFrame, rules: Iterable[Rule]) -> tuple[DataFrame, D
     return rows.where(passes), rows.where(~passes).withColumns(tags)
 
 
-def _measures(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def _measures(rows: DataFrame, rules: Mapping[str, Rule], hashed_key: tuple[str, ...]) -> DataFrame:
     """One row: ``total_records``, and under each rule's name its violations, repeats or newest time."""
     keys = {name: tuple(sorted(set(rule.columns))) for name, rule in rules.items() if rule.rule_type == DUPLICATE}
     first_key = next(iter(keys.values()), ())
     by_key: dict[tuple[str, ...], dict[str, Rule]] = {first_key: {}}
     for name, rule in rules.items():
         by_key.setdefault(keys.get(name, first_key), {})[name] = rule
-    first, *others = (_one_pass(rows, key, shared) for key, shared in by_key.items())
+    arranged = {hashed_key: (KEY_HASH, *hashed_key)} if hashed_key else {}
+    first, *others = (_one_pass(rows, arranged.get(key, key), shared) for key, shared in by_key.items())
     return side_by_side([], first, *(other.drop("total_records") for other in others)) if others else first
 
 

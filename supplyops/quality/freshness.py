@@ -1,7 +1,7 @@
 """Whether the feeds were there, and fresh, at each nightly run, and how late their rows come."""
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +13,11 @@ from supplyops.curation.feeds import INVENTORY
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, hours_between, utc_date, utc_midnight
 from supplyops.functions.numbers import percent
+from supplyops.operators.dedup import keep_first
 from supplyops.operators.spines import day_spine
 
+FAILING_STATUSES = ("MISSING", "ERROR")
+
 
 def first_check_date(landed_at: Column | str) -> Column:
     """The day of the first nightly check that sees a row; one that lands on the hour is still seen."""
@@ -38,7 +41,6 @@ def feed_freshness(feeds: Mapping[str, DataFrame], first: date, last: date) -> D
     so_far = Window.partitionBy("entity").orderBy("check_date")
     checked_at = utc_midnight("check_date") + F.expr(f"INTERVAL {NIGHTLY_RUN_HOUR} HOURS")
     age = hours_between("last_landed_at", checked_at)
-    statuses = {"MISSING": age.isNull(), "ERROR": age > FRESHNESS_ERROR_HOURS, "WARN": age > FRESHNESS_WARN_HOURS}
     return (
         checks.join(nights, ["entity", "check_date"], "left")
         .withColumn("last_landed_at", F.max("newest").over(so_far))
@@ -49,11 +51,35 @@ def feed_freshness(feeds: Mapping[str, DataFrame], first: date, last: date) -> D
             "last_landed_at",
             age.alias("age_hours"),
             F.zeroifnull("new_rows").alias("new_rows"),
-            first_match(statuses, "PASS").alias("status"),
+            _status(age).alias("status"),
         )
     )
 
 
+def curated_freshness(feeds: Mapping[Feed, DataFrame], check_times: Sequence[datetime]) -> DataFrame:
+    """For each check and raw feed: when its newest curated row landed, its status, and whether the check passes.
+
+    Rows that are rejected, or that lose to another row of their key, keep no source fresh.
+    """
+
+    def newest(feed: Feed, raw: DataFrame) -> DataFrame:
+        # Rows that tie on both counts landed together, so no other column has to be shuffled to settle the tie.
+        survivors = keep_first(feed.accepted(raw), [feed.key], [feed.preference, F.desc("landed_at")])
+        return survivors.agg(F.lit(feed.name).alias("entity"), F.max("landed_at").alias("last_loaded_at"))
+
+    sources = reduce(DataFrame.unionByName, (newest(feed, raw) for feed, raw in feeds.items()))
+    checks = sources.withColumn("checked_at", F.explode(F.lit(list(check_times))))
+    age = hours_between("last_loaded_at", "checked_at")
+    return checks.select(
+        utc_date("checked_at").alias("check_date"),
+        "entity",
+        "last_loaded_at",
+        age.alias("age_hours"),
+        _status(age).alias("status"),
+        F.bool_and(~_status(age).isin(*FAILING_STATUSES)).over(Window.partitionBy("checked_at")).alias("gate_passed"),
+    )
+
+
 def partition_history(inventory_raw: DataFrame, curated: DataFrame, first: date, last: date) -> DataFrame:
     """For each run date: did its inventory partition PASS that night, was it BACKFILLED, or is it MISSING?"""
     run_date = F.col("run_date")
@@ -99,3 +125,8 @@ def lateness_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     whole_feed, rows = Window.partitionBy("entity"), F.sum("row_count")
     covered = percent(rows.over(whole_feed.orderBy("nights_late")), rows.over(whole_feed))
     return nights.withColumn("covered_pct", covered)
+
+
+def _status(age: Column) -> Column:
+    statuses = {"MISSING": age.isNull(), "ERROR": age > FRESHNESS_ERROR_HOURS, "WARN": age > FRESHNESS_WARN_HOURS}
+    return first_match(statuses, "PASS")

@@ -4,6 +4,7 @@ The jobs behind them raise `ChecksFailed` once their results are stored. A query
 returns the results, so that failing rules can be reported like passing ones.
 """
 
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,13 @@ def source_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return freshness.feed_freshness(feeds, FIRST_FEED_DATE, run_time(tables.run_date).date())
 
 
+def source_freshness_gate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether the curated sources are fresh at the run date's nightly check and, if nothing more lands, at the next."""
+    tables = open_catalog(spark, data_dir, **options)
+    checks = [run_time(tables.run_date + timedelta(days=later)) for later in (0, 1)]
+    return freshness.curated_freshness({feed: tables.raw(feed.raw_name) for feed in FEEDS}, checks)
+
+
 def inventory_partition_gate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every run date, whether its inventory partition was there that night, came later, or never."""
     tables = open_catalog(spark, data_dir, **options)

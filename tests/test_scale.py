@@ -12,10 +12,12 @@ from supplyops.catalog import open_catalog
 from supplyops.curation.feeds import FEEDS, INVENTORY
 from supplyops.dashboards import queries as dashboards
 from supplyops.functions.dates import run_time
+from supplyops.kpis.queries import kpi_target_evaluation
 from supplyops.operators.dedup import keep_first
 from supplyops.operators.joins import look_up
 from supplyops.operators.layout import clustered
 from supplyops.quality.evaluation import evaluate_rules
+from supplyops.quality.jobs import stage_results
 from supplyops.quality.rules import DUPLICATE, NULL_CHECK, Rule
 from supplyops.session import size_shuffles
 from supplyops.sources.scratch import materialize
@@ -104,6 +106,21 @@ def test_rules_share_one_scan_and_only_a_second_duplicate_key_adds_another(spark
     assert scanned_columns(plan) == [raw.columns[:4], ["category"]]
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_rules_on_curated_rows_reuse_the_shuffle_of_curation(spark, sample_dir, whole_plan, feed):
+    results = stage_results(feed, open_catalog(spark, sample_dir).raw(feed.raw_name), "CURATED", RUN_DATE)
+    assert whole_plan(results).count("Exchange hashpartitioning") == 1
+
+
+def test_targets_are_evaluated_on_shipments_that_were_curated_once(spark, sample_dir):
+    assert not any("shipments_raw" in file for file in kpi_target_evaluation(spark, sample_dir).inputFiles())
+
+
+def test_counts_are_merged_by_hashing_before_product_names_are_sorted(spark, sample_dir, whole_plan):
+    plan = whole_plan(open_catalog(spark, sample_dir).counted_products)
+    assert plan.rindex("SortAggregate") < plan.index("HashAggregate")
+
+
 def test_shuffles_widen_with_the_input_unless_a_width_is_set(spark):
     session, width = spark.newSession(), "spark.sql.shuffle.partitions"
     size_shuffles(session, 1024**4)
