@@ -25,7 +25,14 @@ def days_of_supply(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which overstocked hospital should send how many units of a product to which hospital that is short of it."""
-    return replenishment.transfer_plan(open_catalog(spark, data_dir, **options).positions)
+    tables = open_catalog(spark, data_dir, **options)
+    return replenishment.transfer_plan(tables.positions, tables.hospital_keys)
+
+
+def overstock_exposure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The money tied up in each hospital's overstock of each product, and how long the excess has lasted."""
+    tables = open_catalog(spark, data_dir, **options)
+    return replenishment.overstock_exposure(tables.stg_inventory, tables.run_date)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame:

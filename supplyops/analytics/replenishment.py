@@ -9,13 +9,14 @@ from supplyops.analytics.shortages import count_series, daily_counts
 from supplyops.config import CALENDAR_END
 from supplyops.curation.inventory import overstock_level
 from supplyops.kpis.measures import STOCK_KEY
+from supplyops.operators.joins import look_up
 
 
 def days_of_supply(inventory: DataFrame, run_date: date) -> DataFrame:
     """One row per hospital and product: its latest count, its daily use, and the day on which it runs out.
 
     Use is seen only between two counts with no restock between them, and only if stock was left at the
-    second. Without any use, or if stock would outlast the calendar, there is no such day.
+    second. An empty shelf has 0 days. Other stock has no such day without any use, or beyond the calendar.
     """
     day, quantity = F.col("record_date"), F.col("quantity_on_hand")
     previous_day, previous_quantity = (F.lag(column).over(count_series()) for column in (day, quantity))
@@ -30,24 +31,54 @@ def days_of_supply(inventory: DataFrame, run_date: date) -> DataFrame:
         F.sum(F.when(shows_use, F.col("days")).otherwise(0)).alias("observed_days"),
         F.sum(F.when(shows_use, F.col("used")).otherwise(0)).alias("units_used"),
     )
-    lasts = F.try_divide(quantity * F.col("observed_days"), "units_used")
+    lasts = F.when(quantity == 0, 0.0).otherwise(F.try_divide(quantity * F.col("observed_days"), "units_used"))
     run_out = F.when(lasts <= F.datediff(F.lit(CALENDAR_END), day), F.date_add(day, lasts.try_cast("int")))
     return series.withColumns(
         {"daily_use": F.try_divide("units_used", "observed_days"), "days_of_supply": lasts, "run_out_date": run_out}
     )
 
 
-def transfer_plan(positions: DataFrame) -> DataFrame:
+def overstock_exposure(inventory: DataFrame, run_date: date) -> DataFrame:
+    """One row per hospital and product that is now overstocked: the excess, its value, and since when it has lasted.
+
+    Any count of another status ends a spell of overstock. Days without a count do not.
+    """
+    day, overstocked = F.col("record_date"), F.col("stock_status") == "OVERSTOCK"
+    spell_start = F.when(~F.lag(overstocked, default=False).over(count_series()), day)
+    series = daily_counts(inventory.where(day <= run_date)).withColumns(
+        {"spell_start": spell_start, "is_latest": F.lead(day).over(count_series()).isNull()}
+    )
+    latest = series.withColumn("since", F.max("spell_start").over(count_series())).where(F.col("is_latest") & overstocked)
+    excess = F.col("quantity_on_hand") - overstock_level()
+    return latest.select(
+        *STOCK_KEY,
+        "category",
+        day,
+        "quantity_on_hand",
+        excess.alias("excess_units"),
+        (excess * F.col("unit_cost")).cast("decimal(24,4)").alias("excess_value"),
+        F.col("since").alias("overstock_since"),
+        F.datediff(day, "since").alias("days_overstocked"),
+    )
+
+
+def transfer_plan(positions: DataFrame, open_hospitals: DataFrame) -> DataFrame:
     """Transfers that bring critical shortages up to their reorder level out of other hospitals' overstock.
 
+    Only ``open_hospitals`` give or receive, and blank ids take no part. A giver keeps its overstock level or
+    its safety stock, whichever is greater.
+
     A product's needs, most urgent first, and its surpluses, largest first, are each laid end to end along
     one line of units. Every stretch between two ends is a transfer, so hospitals are never paired up and
     a product's window holds one row per hospital at most.
     """
     quantity, gives = F.col("quantity_on_hand"), F.col("stock_status") == "OVERSTOCK"
     need = F.greatest("reorder_level", "safety_stock").cast("bigint") - quantity
-    amount = F.when(gives, quantity - F.greatest(overstock_level(), F.lit(0))).when(F.col("is_critical_shortage"), need)
-    parties = positions.withColumns({"gives": gives, "amount": amount}).where("amount > 0")
+    surplus = quantity - F.greatest(overstock_level(), "safety_stock", F.lit(0))
+    amount = F.when(gives, surplus).when(F.col("is_critical_shortage"), need)
+    named = positions.where(F.col("hospital_id").rlike(r"\S") & F.col("product_id").rlike(r"\S"))
+    offers = named.withColumns({"gives": gives, "amount": amount}).where("amount > 0")
+    parties = look_up(offers, open_hospitals.select("hospital_id"), "hospital_id", "left_semi")
     queue = Window.partitionBy("product_id", "gives").orderBy(
         F.desc("restock_urgency_score"), F.desc("amount"), "hospital_id"
     )

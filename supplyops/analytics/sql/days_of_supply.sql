@@ -17,7 +17,7 @@ WITH counts AS (
     FROM steps GROUP BY 1, 2
 )
 SELECT *, units_used / nullif(observed_days, 0) AS daily_use,
-    quantity_on_hand * observed_days / nullif(units_used, 0) AS days_of_supply,
+    if(quantity_on_hand = 0, 0, quantity_on_hand * observed_days / nullif(units_used, 0)) AS days_of_supply,
     CASE WHEN days_of_supply <= DATE '2030-12-31' - record_date THEN record_date + floor(days_of_supply)::INT END
         AS run_out_date
 FROM series

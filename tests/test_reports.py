@@ -6,6 +6,7 @@ import pytest
 
 from supplyops.analytics import queries as analytics
 from supplyops.catalog import open_catalog
+from supplyops.curation.queries import load_audit
 from supplyops.dashboards import queries as dashboards
 from supplyops.dashboards.executive import sliced
 from supplyops.dashboards.security import viewer_access, visible_rows
@@ -97,11 +98,53 @@ def test_use_is_measured_only_between_counts_without_a_restock(run):
 def test_the_largest_overstock_goes_to_the_most_urgent_shortage_first(run):
     units = {"EMPTY": 0, "SHORT": 4, "UNSERVED": 4, "LOW": 7, "FULL": 38, "SPARE": 35}
     counts = [count(hospital_id=name, quantity_on_hand=found) for name, found in units.items()]
-    plan = run(analytics.stock_transfer_plan, inventory_raw=[*counts, count(item_id="other", quantity_on_hand=99)])
+    counts.append(count(item_id="other", hospital_id="FULL", quantity_on_hand=99))
+    plan = run(analytics.stock_transfer_plan, inventory_raw=counts, hospitals_raw=[hospital(hospital_id=n) for n in units])
     expected = [("FULL", "EMPTY", 8), ("SPARE", "EMPTY", 2), ("SPARE", "SHORT", 3)]
     assert values(plan, "from_hospital_id", "to_hospital_id", "units") == expected
 
 
+def test_no_transfer_leaves_its_giver_short_or_involves_a_closed_or_blank_party(run):
+    counts = [count(hospital_id=name, quantity_on_hand=0) for name in ("", "\t", "CLOSED", "NOWHERE", "TAKER")]
+    counts.append(count(hospital_id="GIVER", quantity_on_hand=50, safety_stock=47))
+    for item, giver in (("", "GIVER"), ("B", "CLOSED")):
+        counts += [count(item_id=item, hospital_id=name, quantity_on_hand=n) for name, n in ((giver, 99), ("TAKER", 0))]
+    hospitals = [hospital(hospital_id=name, is_active=name != "CLOSED") for name in ("", "\t", "CLOSED", "TAKER", "GIVER")]
+    plan = run(analytics.stock_transfer_plan, inventory_raw=counts, hospitals_raw=hospitals)
+    assert values(plan, *plan.columns) == [("ITM1", "GIVER", "TAKER", 3)]
+
+
+def test_an_empty_shelf_has_no_days_left_even_without_any_observed_use(run):
+    supply = run(analytics.days_of_supply, inventory_raw=[count(quantity_on_hand=0), count(item_id="B")])
+    assert values(supply, "days_of_supply", "run_out_date") == [(0, date(2024, 6, 30)), (None, None)]
+
+
+def test_huge_amounts_reach_every_sum(run):
+    amounts = {"A": 2e18, "B": 4096.0}
+    tables = {
+        "inventory_raw": [count(item_id=key, quantity_on_hand=1, unit_cost=cost) for key, cost in amounts.items()],
+        "shipments_raw": [
+            shipment(id=key, line_item_value=cost, unit_price=cost, freight_cost_usd=cost) for key, cost in amounts.items()
+        ],
+        "procurement_raw": [order(order_id=ord(key), order_item_total=cost) for key, cost in amounts.items()],
+    }
+    total = sum(amounts.values())
+    for query, expected in {
+        kpis.inventory_kpis: {"total_inventory_value": total},
+        kpis.shipment_kpis: {"total_shipment_cost": total, "avg_cost_per_unit": total / 2},
+        kpis.supplier_reliability: {"total_freight_cost": total},
+        kpis.procurement_kpis: {"actual_spend": total, "avg_cost_variance_pct": -4.76, "total_cost_variance_pct": -4.76},
+        analytics.procurement_spend_coverage: {"reported_spend": total, "coverage_pct": 100},
+    }.items():
+        assert [row.asDict() for row in run(query, **tables).select(*expected).collect()] == [expected]
+
+
+def test_an_audit_returns_its_own_rows_and_keeps_the_earlier_ones(spark, lake, tmp_path):
+    inputs = clean_inputs(tmp_path / "inputs")
+    assert [load_audit(spark, inputs, output=lake).count() for _ in range(2)] == [3, 3]
+    assert lake.load_audit.read().count() == 6
+
+
 def test_a_query_stores_its_table_in_the_lake_it_is_given(spark, lake, tmp_path):
     inputs, days = clean_inputs(tmp_path / "inputs"), [date(2024, 6, 29), date(2024, 6, 30)]
     for day in (*days, days[1]):
