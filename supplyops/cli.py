@@ -9,39 +9,62 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.catalog import CURATED_TABLES, Catalog, StoredCatalog, open_catalog
+from supplyops.catalog import Catalog, StoredCatalog, open_catalog
 from supplyops.curation.feeds import FEEDS, FEEDS_BY_NAME, INVENTORY
 from supplyops.curation.job import run_curation
 from supplyops.curation.maintenance import refresh_inventory_dates, replay_shipment_quarantine
+from supplyops.dashboards import queries as dashboards
 from supplyops.dashboards.security import viewer_access, visible_rows
 from supplyops.kpis.job import publish_kpis
 from supplyops.lake import Lake
+from supplyops.operators.spines import literal_rows
+from supplyops.plans.catch_up import run_night
 from supplyops.plans.daily_run import DailyRun, RunFailed
 from supplyops.plans.export import export_curated, write_load_files
 from supplyops.plans.warehouse_build import build_warehouse
 from supplyops.prediction.jobs import MODELS, score_with_stored_model, train_and_score
-from supplyops.quality.jobs import check_configured_rules, check_feed, check_models, quarantine_by_rules
+from supplyops.quality.jobs import check_configured_rules, check_feed, check_freshness, check_models, quarantine_by_rules
 from supplyops.quality.outcome import ChecksFailed
 from supplyops.quality.rules import load_rules
 from supplyops.registry import all_queries
+from supplyops.schemas import STRING, schema_of
 from supplyops.session import build_session, size_shuffles
 from supplyops.sources.files import Folder
 from supplyops.sources.jdbc import Database
 from supplyops.sources.raw import read_input
-from supplyops.streaming.jobs import curation_stream, views_of
+from supplyops.sources.versioned import VersionedTable
+from supplyops.streaming.files import FileMonitor
+from supplyops.streaming.jobs import curation_stream, live_journals, shortage_board, views_of
 from supplyops.streaming.landing import Landing
 from supplyops.streaming.monitor import FeedMonitor
+from supplyops.warehouse.tables import STORED_MODELS
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 40
 
+Result = DataFrame | dict[str, DataFrame] | None
 
-def daily(data_dir: str, lake: Lake, run_date: date, lookback_days: int = 0, again: bool = False) -> DataFrame:
+
+def daily(
+    data_dir: str, lake: Lake, run_date: date, lookback_days: int | None = None, again: bool = False
+) -> DataFrame:
     """The nightly run, from the source gate to the model tests. Start it again after a stop."""
     return DailyRun(data_dir, lake, run_date, not again, lookback_days).run()
 
 
+def catch_up(data_dir: str, lake: Lake, run_date: date, landed_before: datetime | None = None) -> DataFrame:
+    """Curate the feeds and update the warehouse, without gates or tests."""
+    return run_night(data_dir, lake, run_date, landed_before)
+
+
+def freshness(spark: SparkSession, data_dir: str, checked_at: datetime | None = None) -> DataFrame:
+    """Fail if a feed has no curated row, or none that landed in the last 49 hours. Warn after 25."""
+    checked_at = checked_at or datetime.now(timezone.utc)
+    raw = Catalog(spark, data_dir, checked_at.date()).raw
+    return check_freshness({feed: raw(feed.raw_name) for feed in FEEDS}, checked_at)
+
+
 def curate(feed: str, source: str, lake: Lake, run_date: date, check: bool = False) -> None:
     """Validate and deduplicate one feed into its curated table, quarantine and audit."""
     if check:
@@ -55,10 +78,10 @@ def kpis(lake: Lake, run_date: date, kpi_lake: str | None = None) -> DataFrame:
 
 
 def warehouse(
-    data_dir: str, lake: Lake, run_date: date, lookback_days: int = 0, full_refresh: bool = False
+    data_dir: str, lake: Lake, run_date: date, lookback_days: int | None = None, full_refresh: bool = False
 ) -> DataFrame:
     """Build the supplier history, dimensions, facts and summary from the curated tables and the masters."""
-    return build_warehouse(_stored(lake, run_date, data_dir).keeping(*CURATED_TABLES), lookback_days, full_refresh)
+    return build_warehouse(_stored(lake, run_date, data_dir), lookback_days, full_refresh)
 
 
 def model_tests(lake: Lake, run_date: date) -> DataFrame:
@@ -109,14 +132,38 @@ def export(lake: Lake, run_date: date) -> DataFrame:
 def stream(feed: str, source: str, lake: Lake, run_date: date, csv: bool = False, every: str | None = None) -> None:
     """Curate the files that land in a folder, and keep the feed's KPIs and alerts current."""
     landing = Landing(FEEDS_BY_NAME[feed], source, "csv" if csv else "parquet")
-    curation_stream(landing, lake, run_date, *views_of(landing.feed, lake, run_date)).start(every).awaitTermination()
+    views = views_of(landing.feed, lake, run_date, continuous=every is not None)
+    curation_stream(landing, lake, run_date, *views).start(every).awaitTermination()
+
 
+def alerts(lake: Lake, run_date: date | None = None) -> DataFrame:
+    """The live board's open shortage alerts, as of today unless a date is given."""
+    return shortage_board(lake, run_date).read()
 
-def monitor(data_dir: str, lake: Lake, every: str | None = None) -> DataFrame:
-    """Count the rows and rejects of the three feeds as their Parquet files land."""
-    landings = [Landing(feed, f"{data_dir}/{feed.raw_name}") for feed in FEEDS]
-    history = FeedMonitor(lake.spark, landings, lake.live_path("feed_monitor"))
-    history.start(every).awaitTermination()
+
+def compact(feed: str, lake: Lake, run_date: date) -> None:
+    """Merge the batches in a stopped stream's tables, which makes them faster to read."""
+    for journal in live_journals(FEEDS_BY_NAME[feed], lake, run_date):
+        journal.compact()
+
+
+def unused(lake: Lake, run_date: date) -> DataFrame:
+    """List the superseded folders of the warehouse and the streams, for a retention job to delete."""
+    live = (journal.entries for feed in FEEDS for journal in live_journals(feed, lake, run_date))
+    tables = [table for table in (*map(lake.warehouse.table, STORED_MODELS), *live) if isinstance(table, VersionedTable)]
+    folders = [(folder,) for table in tables if table.is_complete() for folder in table.unused_folders()]
+    return literal_rows(lake.spark, folders, schema_of(folder=STRING))
+
+
+def monitor(data_dir: str, lake: Lake, csv: bool = False, every: str | None = None) -> DataFrame:
+    """Count the rows and rejects of the three feeds as they land: per day, or for CSV per file."""
+    landings = [Landing(feed, f"{data_dir}/{feed.raw_name}", "csv" if csv else "parquet") for feed in FEEDS]
+    if csv:
+        history = FileMonitor(lake.spark, lake.live_path("file_monitor"))
+        history.watch_folders(landings, every).awaitTermination()
+    else:
+        history = FeedMonitor(lake.spark, landings, lake.live_path("feed_monitor"))
+        history.start(every).awaitTermination()
     return history.read()
 
 
@@ -130,6 +177,20 @@ def query(spark: SparkSession, name: str, data_dir: str, run_date: date, lake: L
     return all_queries()[name](spark, data_dir, run_date=run_date, lake=lake)
 
 
+def dashboard(
+    spark: SparkSession,
+    page: str,
+    data_dir: str,
+    run_date: date,
+    lake: Lake | None = None,
+    viewer: str | None = None,
+    month: date | None = None,
+    region: str | None = None,
+) -> dict[str, DataFrame]:
+    """All visuals of one dashboard, optionally as one viewer sees them and for one month or region."""
+    return dashboards.page(page, spark, data_dir, run_date=run_date, lake=lake, viewer=viewer, month=month, region=region)
+
+
 def sql(spark: SparkSession, statement: str, data_dir: str, run_date: date, lake: Lake | None = None) -> DataFrame:
     """Run Spark SQL over the curated tables, staging views, dimensions, facts and summary."""
     return open_catalog(spark, data_dir, run_date, lake).sql(statement)
@@ -152,6 +213,8 @@ def _utc_time(text: str) -> datetime:
 
 COMMANDS = (
     daily,
+    catch_up,
+    freshness,
     curate,
     kpis,
     warehouse,
@@ -163,15 +226,19 @@ COMMANDS = (
     load_files,
     export,
     stream,
+    alerts,
+    compact,
+    unused,
     monitor,
     predict,
     query,
+    dashboard,
     sql,
     view,
 )
 
 # How each parameter of a command is given. One without a default is required.
-_POSITIONAL = ("feed", "model", "name", "statement", "fact")
+_POSITIONAL = ("feed", "model", "name", "statement", "fact", "page")
 _ARGUMENTS = {
     "feed": {"choices": FEEDS_BY_NAME},
     "model": {"choices": MODELS},
@@ -179,6 +246,9 @@ _ARGUMENTS = {
     "statement": {"help": "a SELECT statement"},
     "fact": {"choices": ("fact_inventory", "fact_shipments")},
     "viewer": {"help": "a sign-in name from the report_viewers table"},
+    "page": {"choices": dashboards.PAGES},
+    "month": {"type": lambda text: date.fromisoformat(f"{text}-01"), "help": "as yyyy-mm"},
+    "region": {"help": "a hospital region of the facility master"},
     "data_dir": {"help": "folder with the raw inputs"},
     "source": {"help": "the feed: a Parquet table or a folder of header CSV files"},
     "lake": {"help": "root folder of the stored tables"},
@@ -186,7 +256,9 @@ _ARGUMENTS = {
     "run_date": {"type": date.fromisoformat, "help": "the day that is reported on, as yyyy-mm-dd"},
     "cutoff": {"type": date.fromisoformat, "help": "the model learns from the time before this day"},
     "landed_since": {"type": _utc_time, "help": "rows landed from this UTC time on are new"},
-    "lookback_days": {"type": int, "help": "days before the facts' high-water mark to load again"},
+    "landed_before": {"type": _utc_time, "help": "leave out the rows landed from this UTC time on"},
+    "checked_at": {"type": _utc_time, "help": "the UTC time of the check, if it is not now"},
+    "lookback_days": {"type": int, "help": "load facts only past their high-water mark, less so many days"},
     "stages": {"nargs": "+", "choices": ("INCOMING", "CURATED"), "help": "which rows to check"},
     "every": {"help": 'keep running at an interval such as "5 minutes", instead of stopping when caught up'},
     "again": {"action": "store_true", "help": "repeat curations that have already finished for the run date"},
@@ -204,7 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.description = command.__doc__
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, lake=None)
         for name, parameter in inspect.signature(command).parameters.items():
             if name in _POSITIONAL:
                 options.add_argument(name, **_ARGUMENTS[name])
@@ -238,13 +310,17 @@ def _input_bytes(spark: SparkSession, given: argparse.Namespace) -> int:
     return max(Folder(spark, path).size() for path in paths if path)
 
 
-def _call(command: Callable, spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
+def _call(command: Callable, spark: SparkSession, given: argparse.Namespace) -> Result:
     values = vars(given) | {"spark": spark, "lake": given.lake and Lake(spark, given.lake, given.warehouse)}
     return command(**{name: values[name] for name in inspect.signature(command).parameters})
 
 
-def _report(result: DataFrame | None, output: str | None) -> None:
-    if result is not None and output:
+def _report(result: Result, output: str | None) -> None:
+    if isinstance(result, dict):
+        for name, part in result.items():
+            print(name)
+            _report(part, output and f"{output}/{name}")
+    elif result is not None and output:
         result.write.parquet(output)
     elif result is not None:
         result.show(SHOWN_ROWS, truncate=False)

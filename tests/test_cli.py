@@ -50,6 +50,9 @@ def built(spark, inputs, tmp_path_factory) -> Lake:
         ("sql 'SELECT hospital_name FROM dim_hospital' --data-dir {inputs}", "Alpha General"),
         ("view fact_shipments --viewer hosp-alph --data-dir {inputs}", "S1"),
         ("refresh --source {inputs}/inventory_raw.parquet --landed-since 2024-06-30T03:00", ""),
+        ("dashboard executive --viewer hosp-alph --month 2024-06 --region North --data-dir {inputs}", "DRESSINGS"),
+        ("catch-up --data-dir {inputs}", "fact_procurement"),
+        ("unused", "fact_shipments/data"),
         ("replay", ""),
         ("load-files", ""),
     ],
@@ -77,6 +80,18 @@ def test_a_stream_stops_when_it_has_caught_up(lake, tmp_path):
     assert values(live_kpis(SUPPLIER_KPIS, lake, RUN_DATE).read(), "reliability_tier") == ["PLATINUM"]
 
 
+def test_the_live_board_can_be_compacted_and_shown(lake, tmp_path, capsys):
+    write_table(tmp_path / "drop" / "night.parquet", INVENTORY.raw_name, [count(quantity_on_hand=0)])
+    assert [run(command, lake) for command in (f"stream inventory --source {tmp_path}/drop", "compact inventory", "alerts")] == [0] * 3
+    assert "STOCKOUT" in capsys.readouterr().out
+
+
+def test_stale_sources_are_named_and_end_with_status_one_but_warnings_do_not(spark, inputs, caplog):
+    assert main(["freshness", "--data-dir", inputs, "--checked-at", "2024-07-03T02:00"]) == 0
+    assert main(["freshness", "--data-dir", inputs, "--checked-at", "2024-07-03T02:01"]) == 1
+    assert "shipments is 49.0 hours old" in caplog.text and "shipments: ERROR" in caplog.text
+
+
 def test_a_missing_argument_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["daily", "--lake", "anywhere"])
