@@ -101,7 +101,8 @@ class ConvNet:
         windows = np.lib.stride_tricks.sliding_window_view(padded, self._span * LOOKUPS)[::LOOKUPS]
         strongest, each_filter = np.zeros(0, np.int64), np.arange(self.filters.shape[1])
         for first in range(0, len(windows), WORDS_PER_BLOCK):
-            rivals = np.concatenate([np.unique(strongest), np.arange(first, min(first + WORDS_PER_BLOCK, len(windows)))])
+            block = np.arange(first, min(first + WORDS_PER_BLOCK, len(windows)))
+            rivals = np.concatenate([np.unique(strongest), block]) if first else block
             responses = self.filters.T @ self.embeddings.take(windows[rivals], axis=0).reshape(len(rivals), -1).T
             strongest = np.empty(self.weights.shape, np.int64)
             for places in strongest:

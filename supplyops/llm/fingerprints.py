@@ -27,6 +27,7 @@ from supplyops.llm.words import Words, pair_names
 LANE = np.dtype("<i2")
 EQUALITY_LANES, LIKENESS_LANES = 64, 128
 LANES = EQUALITY_LANES + LIKENESS_LANES
+EQUALITY_BYTES = EQUALITY_LANES * LANE.itemsize
 PARAGRAPHS_PER_BLOCK = 2**16
 
 
@@ -87,7 +88,7 @@ def _vector_sums(texts: pa.Array) -> np.ndarray:
 
     for first in range(0, len(paragraphs), PARAGRAPHS_PER_BLOCK):
         block = paragraphs[first : first + PARAGRAPHS_PER_BLOCK]
-        digests = b"".join([shake_128(line).digest(EQUALITY_LANES * LANE.itemsize) for line in objects(lines.take(block))])
+        digests = b"".join([shake_128(line).digest(EQUALITY_BYTES) for line in objects(lines.take(block))])
         owners, starts = np.unique(text_of_line[block], return_index=True)
         vectors = np.frombuffer(digests, LANE).reshape(-1, EQUALITY_LANES)
         sums[owners, :EQUALITY_LANES] += np.add.reduceat(vectors, starts, dtype=np.int16)

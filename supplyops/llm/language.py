@@ -65,7 +65,9 @@ class LanguageModel:
         return cut_bytes(logs.ravel(), np.arange(len(words) + 1) * logs[0].nbytes)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, sample_size: int | None = 5000, iterations: int = 3) -> LanguageModel:
+def train(
+    docs: DataFrame, vocabulary: Vocabulary, sample_size: int | None = 5000, iterations: int = 3
+) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of the rows whose ``lang`` is not null.
 
     ``sample_size`` bounds the expected number of whole documents used per language; None uses all.

@@ -33,9 +33,12 @@ GENERATED_PATHS = ["package-lock.json", "go.sum"]
 
 def starter_findings(docs: DataFrame, passages: int = 200) -> DataFrame:
     """One finding of each kind in each of so many passages, from as many documents. An empty corpus will do."""
-    drawn = docs.where(lot() < 2 * passages / max(docs.count(), 1)).select(lot().alias("lot"), _passage().alias("passage"))
+    share = 2 * passages / max(docs.count(), 1)
+    drawn = docs.where(lot() < share).select(lot().alias("lot"), _passage().alias("passage"))
     found = [row.passage for row in drawn.orderBy("lot", "passage").take(passages)] or [""]
-    findings = [finding for number in range(passages) for finding in _findings(found[number % len(found)], Random(number))]
+    findings = [
+        finding for number in range(passages) for finding in _findings(found[number % len(found)], Random(number))
+    ]
     rows = F.inline(F.from_json(F.lit(json.dumps(findings)), f"array<struct<{FINDING_COLUMNS}>>"))
     return stored(docs.sparkSession.range(1, numPartitions=1).select(rows))
 
@@ -49,7 +52,9 @@ def _findings(passage: str, draw: Random) -> list[dict]:
         before, after = f"{passage} {lead}"[-CONTEXT_CHARS:], f"{trail} {passage}"[:CONTEXT_CHARS]
         return {"path": draw.choice(paths), "before": before, "value": value, "after": after, "is_secret": is_secret}
 
-    secret_name, harmless_name = (draw.choice(names) + draw.choice(ASSIGNMENTS) for names in (SECRET_NAMES, HARMLESS_NAMES))
+    secret_name, harmless_name = (
+        draw.choice(names) + draw.choice(ASSIGNMENTS) for names in (SECRET_NAMES, HARMLESS_NAMES)
+    )
     name_or_not = draw.choice([harmless_name, ""])
     words = draw.choices(re.findall("[a-z]+", passage.lower()) or ["information"], k=20)
     long_word = draw.choice([str.lower, str.lower, str.title, str.upper])("".join(words))

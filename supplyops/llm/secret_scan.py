@@ -6,6 +6,7 @@ findings, removes those by a candidate's length, its transitions between kinds o
 of it a dictionary covers, the document's path and the neighbouring words.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +49,7 @@ def train(
     The dictionary is the commonest words around them. Findings without a label are ignored, and other nulls are empty.
     """
     fields = [text_or_empty(name).alias(name) for name in ("path", "before", "value", "after")]
-    labelled = findings.where(F.isnotnull("is_secret")).select(*fields, F.col("is_secret").cast("double").alias("label"))
+    labelled = findings.select(*fields, F.col("is_secret").cast("double").alias("label")).where(F.isnotnull("label"))
     sizes = dict(labelled.groupBy("label").count().collect())
     if sizes.keys() != {0, 1}:
         raise ValueError("training needs findings that are secrets and findings that are not")
@@ -57,7 +58,8 @@ def train(
         sample = store(labelled.where(lot < 2 * sample_size).orderBy(lot, *labelled.columns).limit(sample_size))
         trigrams = _dictionary_trigrams(sample, dictionary_words)
         features = _features(F.struct("before", "value", "after"), F.col("path"), trigrams)
-        return SecretModel(Forest.fit(store(sample.select(features.alias("features"), "label")), trees, depth), trigrams)
+        examples = store(sample.select(features.alias("features"), "label"))
+        return SecretModel(Forest.fit(examples, trees, depth), trigrams)
 
 
 def scan(docs: DataFrame, model: SecretModel, path: str | None = "source", threshold: float = 0.5) -> DataFrame:
@@ -90,7 +92,8 @@ def redact(docs: DataFrame, model: SecretModel, path: str | None = "source", thr
     def rewritten(piece: Column) -> Column:
         return F.concat_ws("", piece["gap"], F.when(piece["score"] >= threshold, PLACEHOLDER).otherwise(piece["value"]))
 
-    return docs.withColumn("text", F.coalesce(F.array_join(F.transform(_judged(_path(path), model), rewritten), ""), "text"))
+    redacted = F.array_join(F.transform(_judged(_path(path), model), rewritten), "")
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def candidates(text: Column) -> Column:
@@ -121,8 +124,8 @@ def _judged(path: Column, model: SecretModel) -> Column:
     """The `candidates` of ``text``, each with its ``score``."""
 
     def judge(piece: Column) -> Column:
-        votes = _once(_features(piece, path, model.trigrams), model.forest.votes)
-        return F.struct(piece["gap"].alias("gap"), piece["value"].alias("value"), F.when(F.isnotnull(piece["value"]), votes).alias("score"))
+        score = F.when(F.isnotnull(piece["value"]), _once(_features(piece, path, model.trigrams), model.forest.votes))
+        return F.struct(piece["gap"].alias("gap"), piece["value"].alias("value"), score.alias("score"))
 
     return F.transform(candidates(text_or_empty()), judge)
 
@@ -174,6 +177,6 @@ def _path(name: str | None) -> Column:
     return text_or_empty(name) if name else F.lit("")
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is referred to."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -129,7 +129,9 @@ class _Shard:
         buckets = reports["name"].to_numpy() % self._buckets
         reports = reports.take(np.argsort(buckets))
         used, sizes = np.unique(buckets, return_counts=True)
-        columns = {name: _lists(bounds_of(sizes), reports[name].combine_chunks()) for name in ("name", "several", *more)}
+        columns = {
+            name: _lists(bounds_of(sizes), reports[name].combine_chunks()) for name in ("name", "several", *more)
+        }
         return pa.table({"bucket": used, "shard": np.full(len(used), self._number), **columns})
 
     def _without(self, removed: np.ndarray) -> pa.Table:

@@ -84,7 +84,8 @@ class WordMemo:
         values = self._values.take(places)
         while self._words.nbytes + self._values.nbytes > self._most_bytes:
             recent = np.argsort(self._ages, kind="stable")[: len(self._ages) // 2]
-            self._words, self._values, self._ages = (kept.take(recent) for kept in (self._words, self._values, self._ages))
+            self._words, self._values = self._words.take(recent), self._values.take(recent)
+            self._ages = self._ages[recent]
         return values
 
 

@@ -59,7 +59,11 @@ def test_ids_that_no_text_encodes_to_decode_as_in_the_library(spark, codec, libr
     cases = [library.encode("日本語").ids[1:], [50256, 99_999, 64], []]
     rows = [*enumerate(np.array(ids, "<u4").tobytes() for ids in cases), (3, None), (4, b"\x40\0\0\0\x41")]
     decoded = by_id(decode(spark.createDataFrame(rows, "doc_id long, ids binary"), codec))
-    assert [row.text for row in decoded] == [*(library.decode(ids, skip_special_tokens=False) for ids in cases), "", "a"]
+    assert [row.text for row in decoded] == [
+        *(library.decode(ids, skip_special_tokens=False) for ids in cases),
+        "",
+        "a",
+    ]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, codec):

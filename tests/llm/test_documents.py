@@ -27,7 +27,9 @@ def test_null_and_repeated_ids_are_settled_and_logged(spark, caplog):
 def test_wanted_ids_are_broadcast_only_within_their_bound(spark, as_if_large, monkeypatch, most_masks, join):
     monkeypatch.setattr(documents, "MAX_BROADCAST_MASKS", most_masks)
     wanted = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
-    docs = table(spark, [(doc_id, "", "") for doc_id in [*wanted, -64, 1, 127, None]], "doc_id long, mask string, block string")
+    docs = table(
+        spark, [(doc_id, "", "") for doc_id in [*wanted, -64, 1, 127, None]], "doc_id long, mask string, block string"
+    )
     found = among(docs, table(spark, [(doc_id,) for doc_id in [*wanted, 0, None]], "doc_id long"))
     assert [row.doc_id for row in by_id(found)] == wanted and join in plan_of(found)
 

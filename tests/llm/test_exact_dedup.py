@@ -16,7 +16,21 @@ from tests.llm.corpus import ODD_TEXTS, assert_native, by_id, documents, prose,
 @pytest.mark.parametrize("fold_case, keep_largest, fan_in", [(False, False, 2), (True, True, 3)])
 def test_groups_equal_those_of_a_dictionary(spark, as_if_large, fold_case, keep_largest, fan_in):
     long = prose(0, 200_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "Éa", "ÉA", "éa", "Ab", "aB", "ab ", "K", "k", long, long, long + "."] + ["hot"] * 20
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "Éa",
+        "ÉA",
+        "éa",
+        "Ab",
+        "aB",
+        "ab ",
+        "K",
+        "k",
+        long,
+        long,
+        long + ".",
+    ] + ["hot"] * 20
     rows = [*enumerate(texts), (-(2**63), "hot"), (2**63 - 1, "hot")]
     groups = defaultdict(list)
     for doc_id, text in rows:

@@ -36,7 +36,10 @@ def test_paragraphs_are_inserted_and_deleted_without_the_rest(spark):
 
 def test_likeness_follows_the_share_of_common_wording(spark):
     shares = [0, 0.25, 0.5, 0.75] * 20
-    cases = [(n, prose(n, 400), f"{prose(n, int(400 * s))} {prose(n + 99, int(400 - 400 * s))}") for n, s in enumerate(shares)]
+    cases = [
+        (n, prose(n, 400), f"{prose(n, int(400 * s))} {prose(n + 99, int(400 - 400 * s))}")
+        for n, s in enumerate(shares)
+    ]
     rows = table(spark, [*cases, (99, "a", None)], PAIRS)
     *found, with_empty = by_id(rows.select("doc_id", likeness(fingerprint("one"), fingerprint("other")).alias("near")))
     assert np.allclose(np.reshape([row.near for row in found], (-1, 4)).mean(axis=0), shares[:4], atol=0.07)

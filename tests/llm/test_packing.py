@@ -32,12 +32,16 @@ def test_pieces_restore_each_document_and_fill_batches(spark, as_if_large, vocab
     for piece in pieces:
         assert piece.start == len(restored[piece.doc_id]) and len(piece.ids) == 4 * piece.length
         restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
-    assert list(restored.values()) == [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in TEXTS]
+    assert list(restored.values()) == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in TEXTS
+    ]
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
     assert sorted(piece.sequence_id for piece in pieces) == list(range(len(pieces)))
     assert {piece.length for piece in pieces} == {1, 2, 4, 8, 16, 32, 64}
     batches = Counter((piece.length, piece.batch) for piece in pieces)
-    assert all(length * count == 128 or (length, batch + 1) not in batches for (length, batch), count in batches.items())
+    assert all(
+        length * count == 128 or (length, batch + 1) not in batches for (length, batch), count in batches.items()
+    )
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark, vocabulary):

@@ -34,8 +34,11 @@ def test_each_stage_takes_out_its_own_cases_and_no_others(spark, data_dir):
         docs = kept
     expected = {"toxicity": set(range(0, 201, 4)), "exact_dedup": {1, 201, 300, None}, "near_dedup": {204}}
     assert dropped == expected | {"secret_scan": set()}
-    assert tuple(docs.where("doc_id = 205").select("text", "n_chars").first()) == ("log in with password=[SECRET] now", 33)
-    pieces = corpus_pipeline.pack(spark, docs, data_dir).groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("sum"))
+    redacted = docs.where("doc_id = 205").first()
+    assert (redacted.text, redacted.n_chars) == ("log in with password=[SECRET] now", 33)
+    pieces = corpus_pipeline.pack(spark, docs, data_dir).groupBy("doc_id", "doc_tokens").agg(
+        F.sum("length").alias("sum")
+    )
     assert pieces.where("sum = doc_tokens").count() == docs.count()
 
 

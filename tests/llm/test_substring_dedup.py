@@ -54,7 +54,9 @@ def test_the_removed_words_equal_those_of_brute_force(spark, width, shard_bytes)
     for number in range(150):
         start = draw.randrange(300)
         quoted = source[start : start + draw.choice([width - 1, width, width + 1, 80])]
-        texts.append("\n".join([prose(number + 1, draw.randrange(3) * 9), "\t ".join(quoted), prose(-number, number % 2)]))
+        texts.append(
+            "\n".join([prose(number + 1, draw.randrange(3) * 9), "\t ".join(quoted), prose(-number, number % 2)])
+        )
     texts += [" ".join(draw.choices("ab", k=60)) for _ in range(40)] + [" ".join(source)]
     draw.shuffle(texts)
     found = by_id(remove_repeats(documents(spark, texts), width, shard_bytes))

@@ -22,7 +22,9 @@ def written(number, name, is_toxic):
 @pytest.fixture(scope="module")
 def training(spark):
     cases = [(number, [*SYLLABLES][number % 2], int(number % 5 == 0)) for number in range(400)]
-    docs = table(spark, [(n, written(n, name, toxic), name) for n, name, toxic in cases], "doc_id long, text string, lang string")
+    docs = table(
+        spark, [(n, written(n, name, toxic), name) for n, name, toxic in cases], "doc_id long, text string, lang string"
+    )
     labels = table(spark, [*((n, toxic) for n, _, toxic in cases), (0, 0), (1, None), (None, 1), (999, 1)], LABELS)
     return with_clashes(docs), with_clashes(labels), language.train(docs, Vocabulary([]), iterations=1)
 
@@ -46,7 +48,11 @@ def test_gradients_agree_with_finite_differences():
         logits = network._respond(windows)[2]
         return (np.logaddexp(0, logits) - labels * logits).mean()
 
-    for layer, gradient in [(network.filters, by_filters), (network.weights, by_weights), (network.embeddings, by_embeddings)]:
+    for layer, gradient in [
+        (network.filters, by_filters),
+        (network.weights, by_weights),
+        (network.embeddings, by_embeddings),
+    ]:
         before = loss()
         layer += 1e-7 * gradient
         assert (loss() - before) / 1e-7 == pytest.approx((gradient**2).sum(), rel=1e-3)
