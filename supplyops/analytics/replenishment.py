@@ -48,9 +48,9 @@ def overstock_exposure(inventory: DataFrame, run_date: date) -> DataFrame:
     series = daily_counts(inventory.where(day <= run_date)).withColumns(
         {"spell_start": spell_start, "is_latest": F.lead(day).over(count_series()).isNull()}
     )
-    latest = series.withColumn("since", F.max("spell_start").over(count_series())).where(F.col("is_latest") & overstocked)
+    spells = series.withColumn("since", F.max("spell_start").over(count_series()))
     excess = F.col("quantity_on_hand") - overstock_level()
-    return latest.select(
+    return spells.where(F.col("is_latest") & overstocked).select(
         *STOCK_KEY,
         "category",
         day,

@@ -23,7 +23,13 @@ from supplyops.plans.daily_run import DailyRun, RunFailed
 from supplyops.plans.export import export_curated, write_load_files
 from supplyops.plans.warehouse_build import build_warehouse
 from supplyops.prediction.jobs import MODELS, score_with_stored_model, train_and_score
-from supplyops.quality.jobs import check_configured_rules, check_feed, check_freshness, check_models, quarantine_by_rules
+from supplyops.quality.jobs import (
+    check_configured_rules,
+    check_feed,
+    check_freshness,
+    check_models,
+    quarantine_by_rules,
+)
 from supplyops.quality.outcome import ChecksFailed
 from supplyops.quality.rules import load_rules
 from supplyops.registry import all_queries
@@ -150,7 +156,9 @@ def compact(feed: str, lake: Lake, run_date: date) -> None:
 def unused(lake: Lake, run_date: date) -> DataFrame:
     """List the superseded folders of the warehouse and the streams, for a retention job to delete."""
     live = (journal.entries for feed in FEEDS for journal in live_journals(feed, lake, run_date))
-    tables = [table for table in (*map(lake.warehouse.table, STORED_MODELS), *live) if isinstance(table, VersionedTable)]
+    tables = [
+        table for table in (*map(lake.warehouse.table, STORED_MODELS), *live) if isinstance(table, VersionedTable)
+    ]
     folders = [(folder,) for table in tables if table.is_complete() for folder in table.unused_folders()]
     return literal_rows(lake.spark, folders, schema_of(folder=STRING))
 
@@ -188,7 +196,9 @@ def dashboard(
     region: str | None = None,
 ) -> dict[str, DataFrame]:
     """All visuals of one dashboard, optionally as one viewer sees them and for one month or region."""
-    return dashboards.page(page, spark, data_dir, run_date=run_date, lake=lake, viewer=viewer, month=month, region=region)
+    return dashboards.page(
+        page, spark, data_dir, run_date=run_date, lake=lake, viewer=viewer, month=month, region=region
+    )
 
 
 def sql(spark: SparkSession, statement: str, data_dir: str, run_date: date, lake: Lake | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ class LoadAudit:
     def append(
         self, feed: Feed, run_date: date, counts: DataFrame, input_state: str | None, error: str | None = None
     ) -> None:
-        """Add the outcome of a run, given as one row of `LoadCounts`. ``input_state`` tells its input from any other."""
+        """Add the outcome of a run, given as one row of `LoadCounts`. ``input_state`` identifies its input."""
         row = counts.withColumns(
             {
                 "job_name": F.lit(feed.job_name),

@@ -50,7 +50,8 @@ class Scope:
         """The inventory or shipment fact, for readers that need no key but the hospital's."""
         if self.month:
             return self._at_hospitals(self.tables.by_hospital(feed, *self.months(1)))
-        return self._at_hospitals(self.tables.model("inventory_by_hospital" if feed is INVENTORY else "journeys_by_hospital"))
+        whole = self.tables.inventory_by_hospital if feed is INVENTORY else self.tables.journeys_by_hospital
+        return self._at_hospitals(whole)
 
     @cached_property
     def counts(self) -> DataFrame:

@@ -52,7 +52,7 @@ def critical_shortages(inventory: DataFrame, dim_product: DataFrame) -> DataFram
 
 
 def life_critical_stockouts(daily_shortages: DataFrame) -> DataFrame:
-    """`critical_shortages` by hospital and month with all subtotals, against the target of no life-critical stockout."""
+    """`critical_shortages` by hospital and month with all subtotals, against a life-critical stockout rate of 0."""
     skus, stockouts = "life_critical_skus", "life_critical_stockout_count"
     months = daily_shortages.withColumn("month_start", month_start("record_date"))
     totals = months.cube("hospital_id", "month_start").agg(*(F.sum(name).alias(name) for name in (skus, stockouts)))

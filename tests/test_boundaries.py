@@ -131,7 +131,9 @@ def test_a_month_is_compared_only_with_the_calendar_month_before_it(run):
 
 def test_a_segment_without_a_hospital_is_not_the_total_of_all_hospitals(run):
     shipments = [journey(str(number), "2024-06-03", min(number, 1), 1) for number in range(10)]
-    segments = run(kpis.shipment_sla_segments, shipments_raw=[*shipments, journey("X", "2024-06-03", 0, 1, country=None)])
+    segments = run(
+        kpis.shipment_sla_segments, shipments_raw=[*shipments, journey("X", "2024-06-03", 0, 1, country=None)]
+    )
     expected = [(False, "HOSP-ALPH", 10, True), (False, None, 1, False), (True, None, 11, False)]
     found = values(segments, "all_hospitals", "hospital_id", "total_shipments", "meets_target")
     assert found == [row for row in expected for _ in range(4)]
@@ -140,7 +142,11 @@ def test_a_segment_without_a_hospital_is_not_the_total_of_all_hospitals(run):
 def test_turnover_averages_each_stock_before_summing(run):
     counts = [count(record_date=f"2024-06-0{day}", quantity_on_hand=4 * day) for day in (1, 2, 3)]
     counts += [count(item_id="B", quantity_on_hand=12), count(record_date="2024-05-01", quantity_on_hand=0)]
-    shipments = [shipment(), shipment(id="2", item_description=None), shipment(id="3", item_description="Never counted")]
+    shipments = [
+        shipment(),
+        shipment(id="2", item_description=None),
+        shipment(id="3", item_description="Never counted"),
+    ]
     turnover = run(kpis.inventory_turnover, inventory_raw=counts, shipments_raw=shipments)
     assert values(turnover, "month_start", "category", "cogs", "avg_inventory_value", "turnover_ratio") == [
         (MAY, "DRESSINGS", 0, 0, None),
@@ -155,7 +161,9 @@ def test_a_life_critical_product_below_safety_stock_is_short_but_no_stockout(run
     counts = [count(record_date=day, quantity_on_hand=units) for day, units in found]
     counts.append(count(item_id="B", item_name="Splint", hospital_id="HOSP-BETA", quantity_on_hand=0))
     tables = {"inventory_raw": counts, "shipments_raw": [shipment(first_line_designation="TRUE")]}
-    shortages = values(run(kpis.critical_shortage_counts, **tables), "record_date", "critical_shortage_count", "meets_target")
+    shortages = values(
+        run(kpis.critical_shortage_counts, **tables), "record_date", "critical_shortage_count", "meets_target"
+    )
     assert [row[1:] for row in shortages] == [(0, True), (1, False), (1, False), (0, True), (1, True)]
     rates = run(kpis.life_critical_stockout_rate, **tables)
     by_month = [(APRIL, 0, "MET"), (MAY, 0, "MET"), (JUNE, 50, "MISSED"), (None, 25, "MISSED")]
@@ -186,7 +194,10 @@ def test_the_strict_mark_misses_a_late_row_of_its_own_day(run):
     counts = [count(record_date="2024-04-01", **early), count(record_date="2024-04-02")]
     counts.append(count(record_date="2024-04-01", item_id="LATE", landed_at=at("2024-05-01 03:00")))
     shipments = [journey("OPEN", "2024-04-01", 1, None, **early), journey("OPEN", "2024-04-01", 1, 1)]
-    shipments += [journey("GONE", "2024-04-01", 1, 1, **early), journey("GONE", "2024-04-01", 1, 1, shipment_mode="TBD")]
+    shipments += [
+        journey("GONE", "2024-04-01", 1, 1, **early),
+        journey("GONE", "2024-04-01", 1, 1, shipment_mode="TBD"),
+    ]
     gaps = run(warehouse.incremental_load_gaps, inventory_raw=counts, shipments_raw=shipments)
     assert values(gaps, "record_id", "gap_type", "business_date") == [
         ("GONE", "SURPLUS", APRIL),
@@ -196,10 +207,16 @@ def test_the_strict_mark_misses_a_late_row_of_its_own_day(run):
 
 
 def test_a_shipment_due_on_the_run_date_is_not_overdue(run):
-    counts = [count(hospital_id=name, quantity_on_hand=units) for name, units in {"HOSP-ALPH": 0, "B": 31, "C": 30, "D": 4}.items()]
+    counts = [
+        count(hospital_id=name, quantity_on_hand=units)
+        for name, units in {"HOSP-ALPH": 0, "B": 31, "C": 30, "D": 4}.items()
+    ]
     shipments = [journey(str(days), "2024-06-28", days, None) for days in (1, 2, 3)] + [shipment()]
     cover = run(analytics.shortage_inbound_cover, inventory_raw=counts, shipments_raw=shipments)
-    assert values(cover, "hospital_id", *cover.columns[4:]) == [("D", 0, 0, 0, None, 1), ("HOSP-ALPH", 3, 12, 1, date(2024, 6, 30), 1)]
+    assert values(cover, "hospital_id", *cover.columns[4:]) == [
+        ("D", 0, 0, 0, None, 1),
+        ("HOSP-ALPH", 3, 12, 1, date(2024, 6, 30), 1),
+    ]
 
 
 def test_no_fact_multiplies_another_on_the_scorecard(run):
@@ -225,7 +242,9 @@ def test_spellings_split_a_supplier_and_four_letters_merge_places(run):
         ("shipments", "ABC", "ABC", 2, 2, 1),
         ("shipments", "abc ", "ABC", 1, 2, 1),
     ]
-    assert values(run(curation.hospital_id_crosswalk, **tables), "place", "hospital_id", "places_for_id", "is_listed") == [
+    assert values(
+        run(curation.hospital_id_crosswalk, **tables), "place", "hospital_id", "places_for_id", "is_listed"
+    ) == [
         (" alphaland", "HOSP-ALPH", 2, True),
         ("404", "HOSP-", 1, False),
         ("Alphaland", "HOSP-ALPH", 2, True),
@@ -236,7 +255,11 @@ def test_spellings_split_a_supplier_and_four_letters_merge_places(run):
 
 
 def test_a_row_is_quarantined_for_one_reason_but_violates_all(run):
-    counts = [count(item_id=None, quantity_on_hand=-1), count(quantity_on_hand=-1), count(quantity_on_hand=0, unit_cost=0.0)]
+    counts = [
+        count(item_id=None, quantity_on_hand=-1),
+        count(quantity_on_hand=-1),
+        count(quantity_on_hand=0, unit_cost=0.0),
+    ]
     summary = run(curation.quarantine_reason_summary, inventory_raw=counts).where("entity = 'inventory'")
     assert values(summary, "quarantine_reason", "quarantined_count", "violation_count") == [
         ("INVALID_UNIT_COST", 0, 0),
@@ -266,11 +289,17 @@ def test_a_tier_is_held_across_versions_that_change_something_else(run):
         for month, tier, active in extracts
     ]
     changes = run(analytics.supplier_tier_changes, suppliers_raw=master)
-    assert values(changes, *changes.columns) == [(APRIL, "GOLD", "SILVER", 1, 91, "DOWN"), (MAY, "SILVER", "PLATINUM", 1, 30, "UP")]
+    assert values(changes, *changes.columns) == [
+        (APRIL, "GOLD", "SILVER", 1, 91, "DOWN"),
+        (MAY, "SILVER", "PLATINUM", 1, 30, "UP"),
+    ]
 
 
 def test_values_overflow_by_their_bytes_and_after_rounding(run):
-    counts = [count(item_id="A", unit_cost=999_999.9999, category="é" * 50), count(unit_cost=999_999.99996, category="é" * 51)]
+    counts = [
+        count(item_id="A", unit_cost=999_999.9999, category="é" * 50),
+        count(unit_cost=999_999.99996, category="é" * 51),
+    ]
     report = materialize(run(plans.warehouse_column_overflows, inventory_raw=counts))
     assert values(report.where("status = 'OVERFLOWS'"), *report.columns[1:-1]) == [
         ("category", "varchar(100)", 2, 1, 102),

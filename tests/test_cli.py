@@ -82,7 +82,8 @@ def test_a_stream_stops_when_it_has_caught_up(lake, tmp_path):
 
 def test_the_live_board_can_be_compacted_and_shown(lake, tmp_path, capsys):
     write_table(tmp_path / "drop" / "night.parquet", INVENTORY.raw_name, [count(quantity_on_hand=0)])
-    assert [run(command, lake) for command in (f"stream inventory --source {tmp_path}/drop", "compact inventory", "alerts")] == [0] * 3
+    for command in (f"stream inventory --source {tmp_path}/drop", "compact inventory", "alerts"):
+        assert run(command, lake) == 0
     assert "STOCKOUT" in capsys.readouterr().out
 
 

@@ -26,7 +26,10 @@ PANELS = {
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> str:
     roles = {"hosp-alph": "HospitalOpsUser", "HOSP-SHUT": "HospitalOpsUser", "chief": "ExecutiveViewer"}
-    others = [hospital(hospital_id="HOSP-BETA", hospital_region="South"), hospital(hospital_id="HOSP-SHUT", is_active=False)]
+    others = [
+        hospital(hospital_id="HOSP-BETA", hospital_region="South"),
+        hospital(hospital_id="HOSP-SHUT", is_active=False),
+    ]
     late = {"po_sent_to_vendor_date": "5/3/2024", "delivered_to_client_date": "6/30/2024"}
     return clean_inputs(
         tmp_path_factory.mktemp("inputs"),
@@ -55,12 +58,18 @@ def test_hospital_staff_get_their_own_figures_and_executives_the_networks(spark,
         ("critical_shortage_alerts", "ITM1", 2),
         ("daily_fill_rate_trend", "2024-06-30", 100),
         ("delayed_by_carrier", "AIR", 1),
-        *(("operational_summary", f"2024-{day}", score) for day, score in [("05-03", 0), ("05-09", 40), ("06-03", 60), ("06-30", 40)]),
+        *(
+            ("operational_summary", f"2024-{day}", score)
+            for day, score in [("05-03", 0), ("05-09", 40), ("06-03", 60), ("06-30", 40)]
+        ),
         ("stock_matrix", "DRESSINGS", 100),
         ("top_restock_urgency", "ITM1", 80),
     ]
     everyone = values(dashboards.viewer_dashboards(spark, inputs), "principal_name", "panel", "item", "measure")
-    assert everyone == [*(("chief", *row) for row in served(spark, inputs, "chief")), *(("hosp-alph", *row) for row in own)]
+    assert everyone == [
+        *(("chief", *row) for row in served(spark, inputs, "chief")),
+        *(("hosp-alph", *row) for row in own),
+    ]
 
 
 def test_an_unlisted_viewer_gets_no_rows_on_any_page(spark, inputs):

@@ -99,7 +99,9 @@ def test_the_largest_overstock_goes_to_the_most_urgent_shortage_first(run):
     units = {"EMPTY": 0, "SHORT": 4, "UNSERVED": 4, "LOW": 7, "FULL": 38, "SPARE": 35}
     counts = [count(hospital_id=name, quantity_on_hand=found) for name, found in units.items()]
     counts.append(count(item_id="other", hospital_id="FULL", quantity_on_hand=99))
-    plan = run(analytics.stock_transfer_plan, inventory_raw=counts, hospitals_raw=[hospital(hospital_id=n) for n in units])
+    plan = run(
+        analytics.stock_transfer_plan, inventory_raw=counts, hospitals_raw=[hospital(hospital_id=n) for n in units]
+    )
     expected = [("FULL", "EMPTY", 8), ("SPARE", "EMPTY", 2), ("SPARE", "SHORT", 3)]
     assert values(plan, "from_hospital_id", "to_hospital_id", "units") == expected
 
@@ -109,7 +111,9 @@ def test_no_transfer_leaves_its_giver_short_or_involves_a_closed_or_blank_party(
     counts.append(count(hospital_id="GIVER", quantity_on_hand=50, safety_stock=47))
     for item, giver in (("", "GIVER"), ("B", "CLOSED")):
         counts += [count(item_id=item, hospital_id=name, quantity_on_hand=n) for name, n in ((giver, 99), ("TAKER", 0))]
-    hospitals = [hospital(hospital_id=name, is_active=name != "CLOSED") for name in ("", "\t", "CLOSED", "TAKER", "GIVER")]
+    hospitals = [
+        hospital(hospital_id=name, is_active=name != "CLOSED") for name in ("", "\t", "CLOSED", "TAKER", "GIVER")
+    ]
     plan = run(analytics.stock_transfer_plan, inventory_raw=counts, hospitals_raw=hospitals)
     assert values(plan, *plan.columns) == [("ITM1", "GIVER", "TAKER", 3)]
 
@@ -124,7 +128,9 @@ def test_huge_amounts_reach_every_sum(run):
     tables = {
         "inventory_raw": [count(item_id=key, quantity_on_hand=1, unit_cost=cost) for key, cost in amounts.items()],
         "shipments_raw": [
-            shipment(id=key, line_item_value=cost, unit_price=cost, freight_cost_usd=cost) for key, cost in amounts.items()
+            shipment(
+                id=key, line_item_value=cost, unit_price=cost, freight_cost_usd=cost
+            ) for key, cost in amounts.items()
         ],
         "procurement_raw": [order(order_id=ord(key), order_item_total=cost) for key, cost in amounts.items()],
     }
@@ -133,7 +139,11 @@ def test_huge_amounts_reach_every_sum(run):
         kpis.inventory_kpis: {"total_inventory_value": total},
         kpis.shipment_kpis: {"total_shipment_cost": total, "avg_cost_per_unit": total / 2},
         kpis.supplier_reliability: {"total_freight_cost": total},
-        kpis.procurement_kpis: {"actual_spend": total, "avg_cost_variance_pct": -4.76, "total_cost_variance_pct": -4.76},
+        kpis.procurement_kpis: {
+            "actual_spend": total,
+            "avg_cost_variance_pct": -4.76,
+            "total_cost_variance_pct": -4.76,
+        },
         analytics.procurement_spend_coverage: {"reported_spend": total, "coverage_pct": 100},
     }.items():
         assert [row.asDict() for row in run(query, **tables).select(*expected).collect()] == [expected]

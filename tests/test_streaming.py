@@ -137,7 +137,9 @@ def test_a_running_board_moves_on_with_the_calendar(spark, lake, landing_of):
         stream.apply(frame(spark, "inventory_raw", [count(), count(record_date="2024-07-01", quantity_on_hand=0)]), "1")
         assert board.read().isEmpty()
         today.return_value = date(2024, 7, 1)
-        stream.apply(frame(spark, "inventory_raw", [count(item_id="B", record_date="2024-07-01", quantity_on_hand=0)]), "2")
+        stream.apply(
+            frame(spark, "inventory_raw", [count(item_id="B", record_date="2024-07-01", quantity_on_hand=0)]), "2"
+        )
         assert values(board.read(), "product_id") == ["B", "ITM1"]
 
 

@@ -121,7 +121,9 @@ class TestVersionedTable:
         assert versioned.has_loaded("second") and len(versioned.unused_folders()) == 4
 
     def test_only_the_folders_of_a_wanted_period_are_opened(self, versioned, rows):
-        versioned.replace(rows(("a", APRIL, 1), ("b", MAY, 2), ("c", date(2024, 5, 3), 3), ("d", JUNE, 4), ("e", None, 5)))
+        versioned.replace(
+            rows(("a", APRIL, 1), ("b", MAY, 2), ("c", date(2024, 5, 3), 3), ("d", JUNE, 4), ("e", None, 5))
+        )
         wanted = versioned.read_period(date(2024, 5, 1), MAY)
         assert values(wanted, "id") == ["b"] and all("=202405/" in file for file in wanted.inputFiles())
 

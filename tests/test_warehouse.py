@@ -123,7 +123,9 @@ def test_shipments_that_share_an_id_survive_a_second_build(lake, tmp_path, lookb
 
 def test_each_night_leaves_exactly_the_staged_rows_and_writes_only_changed_days(spark, lake, tmp_path):
     def sent(name: str, day: int, night: int, **changes) -> dict:
-        return shipment(id=name, po_sent_to_vendor_date=f"6/{day}/2024", landed_at=at(f"2024-06-{night} 01:00"), **changes)
+        return shipment(
+            id=name, po_sent_to_vendor_date=f"6/{day}/2024", landed_at=at(f"2024-06-{night} 01:00"), **changes
+        )
 
     def night(day: int) -> list[int]:
         run_date = date(2024, 6, day)
@@ -134,8 +136,15 @@ def test_each_night_leaves_exactly_the_staged_rows_and_writes_only_changed_days(
         return [written.day for written in values(fact.last_loaded(), "ship_date")]
 
     shipments = [sent("still", 1, 27), sent("open", 2, 27, delivered_to_client_date=None), sent("open", 2, 28)]
-    shipments += [sent("moved", 9, 27), sent("moved", 3, 28), sent("gone", 8, 27), sent("gone", 8, 29, shipment_mode="TBD")]
-    counts = [count(record_date=f"2024-0{month}-01", landed_at=at(f"2024-06-{33 - month} 01:00")) for month in (6, 5, 4)]
+    shipments += [
+        sent("moved", 9, 27),
+        sent("moved", 3, 28),
+        sent("gone", 8, 27),
+        sent("gone", 8, 29, shipment_mode="TBD"),
+    ]
+    counts = [
+        count(record_date=f"2024-0{month}-01", landed_at=at(f"2024-06-{33 - month} 01:00")) for month in (6, 5, 4)
+    ]
     inputs = clean_inputs(tmp_path / "inputs", shipments_raw=[*shipments, sent("late", 4, 29)], inventory_raw=counts)
     fact = lake.warehouse.table("fact_shipments")
     assert night(26) == [1, 2, 8, 9]
