@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyops.llm.batches import map_batches, objects, readable_texts
-from supplyops.llm.documents import one_row_per_id, stored, without
+from supplyops.llm.documents import among, one_row_per_id, stored, without
 from supplyops.llm.sketches import band_keys, bands_needed, shingle_names, shingle_set, sketch
 from supplyops.operators.components import component_roots
 from supplyops.sources.scratch import scratch_tables
@@ -96,14 +96,14 @@ class _Linker:
         placed = banded.where("size > 0").select(F.explode("bands").alias("group"), "doc_id", "size")
         shared = store(placed.groupBy("group").count().where("count > 1").select("group"))
         members = store(placed.join(shared, "group").withColumn("reach", F.col("size")))
-        texts = store(texts.join(store(members.select("doc_id").distinct()), "doc_id"))
+        texts = store(among(texts, members))
 
         members = members.withColumn("component", F.col("doc_id"))
         roots = members.select("doc_id", F.col("component").alias("root")).limit(0)
         members, roots = self._advance(members, roots, texts, leaders := BUCKET_LEADERS)
         if members.isEmpty():
             return roots
-        texts = store(texts.join(members.select("doc_id").distinct(), "doc_id"))
+        texts = store(among(texts, members))
         members = self._unsettled(self._by_rare_shingles(texts), roots)
         while not members.isEmpty():
             members, roots = self._advance(members, roots, texts, leaders := leaders * LEADER_GROWTH)
