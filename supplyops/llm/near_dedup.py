@@ -6,8 +6,8 @@ settled once its other members all lie in one component, however many they are.
 
 The members of unsettled buckets are regrouped by their rarest shingles, of which any two similar
 sets must share one (the prefix filter of Chaudhuri et al., 2006). That parts documents which have
-only boilerplate in common. These groups get ever more leaders until all are settled, so no link
-within a bucket is lost.
+only boilerplate in common. These groups get ever more leaders, from outside their central component,
+until all are settled. So no link within a bucket is lost.
 """
 
 from collections.abc import Callable
@@ -98,7 +98,7 @@ class _Linker:
         members = store(placed.join(shared, "group").withColumn("reach", F.col("size")))
         texts = store(among(texts, members))
 
-        members = members.withColumn("component", F.col("doc_id"))
+        members = members.withColumns({"component": F.col("doc_id"), "may_lead": F.lit(True)})
         roots = members.select("doc_id", F.col("component").alias("root")).limit(0)
         members, roots = self._advance(members, roots, texts, leaders := BUCKET_LEADERS)
         if members.isEmpty():
@@ -109,24 +109,21 @@ class _Linker:
             members, roots = self._advance(members, roots, texts, leaders := leaders * LEADER_GROWTH)
         return roots
 
-    def _advance(self, members: DataFrame, roots: DataFrame, texts: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-        """Compare each group with ``count`` leaders, which then leave it. Gives the members left, and the new roots.
-
-        The members with the least of their own lead, since they are the likeliest to link the others.
-        """
-        rank = F.row_number().over(Window.partitionBy("group").orderBy(F.col("size") - F.col("reach"), "size", "doc_id"))
-        leaders = self._store(members.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank"))
+    def _advance(self, members: DataFrame, roots: DataFrame, texts: DataFrame, count: int) -> tuple[DataFrame, ...]:
+        """Compare each group with ``count`` leaders, which then leave it. Gives the members left and the new roots."""
+        rank = F.row_number().over(Window.partitionBy("group").orderBy(_remoteness()))
+        leaders = self._store(members.where("may_lead").withColumn("rank", rank).where(F.col("rank") <= count))
         roots = self._merged(roots, self._confirmed(self._pairs(members, leaders), texts))
-        followers = members.drop("component").join(leaders, ["group", "doc_id"], "left_anti")
+        followers = members.drop("component", "may_lead").join(leaders, ["group", "doc_id"], "left_anti")
         return self._unsettled(followers, roots), roots
 
     def _pairs(self, members: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Each member with the leaders that rank before it, lie in another component and are not ruled out by size."""
+        """Each member with the leaders in other components that its size does not rule out. Two leaders meet once."""
         joined = members.alias("member").join(leaders.alias("leader"), "group")
-        ranks = [F.expr(f"({side}.size - {side}.reach, {side}.size, {side}.doc_id)") for side in ("leader", "member")]
+        leads_instead = F.col("member.may_lead") & (_remoteness("member.") < _remoteness("leader."))
         common = F.least("member.reach", "leader.reach")
         possible = self._similarity.reached(common, F.col("member.size"), F.col("leader.size"))
-        pairs = joined.where((ranks[0] < ranks[1]) & possible).where("member.component != leader.component")
+        pairs = joined.where(possible & ~leads_instead).where("member.component != leader.component")
         return pairs.select(
             F.col("member.doc_id"),
             F.col("leader.doc_id").alias("leader_id"),
@@ -153,12 +150,13 @@ class _Linker:
         partner_size = (100 + self._similarity.percent) * F.col("reach") / self._similarity.percent - F.col("size")
         groups = members.groupBy("group").agg(
             (F.min("component") < F.max("component")).alias("mixed"),
+            F.min_by("component", _remoteness()).alias("centre"),
             F.min("size").alias("smallest"),
             F.max(partner_size).alias("largest_partner"),
         )
         hopeful = (F.col("smallest") <= partner_size) & (F.col("size") <= F.col("largest_partner"))
         mixed = members.join(self._store(groups.where("mixed")), "group")
-        return self._store(mixed.where(hopeful).select(*members.columns))
+        return self._store(mixed.where(hopeful).select(*members.columns, F.expr("component != centre AS may_lead")))
 
     def _by_rare_shingles(self, texts: DataFrame) -> DataFrame:
         """Groups by shingle, each responsible for the pairs that have no rarer shingle in common."""
@@ -170,6 +168,11 @@ class _Linker:
         return ranked.where(100 * F.col("reach") >= self._similarity.percent * F.col("size"))
 
 
+def _remoteness(table: str = "") -> Column:
+    """Orders a group's members. Those with the least of their own come first, as the likeliest to link the others."""
+    return F.expr(f"({table}size - {table}reach, {table}size, {table}doc_id)")
+
+
 def _bands(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_names(batch["text"], similarity.shingle_words)
     bands = bands_needed(similarity.percent / 100, similarity.bins_per_band, similarity.miss_rate)
