@@ -67,7 +67,8 @@ def _trends(totals: DataFrame, run_date: date, months: int) -> list[DataFrame]:
     """A month of a setting's trend has the totals of the setting with that month and the same region."""
     steps = totals.select("setting", F.explode(F.sequence(F.lit(1 - months), F.lit(0))).alias("step"))
     month = F.add_months(F.coalesce("setting.month_start", F.lit(run_date.replace(day=1))), "step")
-    points = steps.withColumn("point", F.col("setting").withField("month_start", month))
+    point = F.col("setting").withField("all_months", F.lit(False)).withField("month_start", month)
+    points = steps.withColumn("point", point)
     filled = points.join(totals.withColumnRenamed("setting", "point"), "point", "left").fillna(0)
     return [
         _figures("FILL_TREND", filled, "point.month_start", "total_skus", measures.fill_rate()),
