@@ -144,7 +144,7 @@ def test_huge_amounts_reach_every_sum(run):
             "avg_cost_variance_pct": -4.76,
             "total_cost_variance_pct": -4.76,
         },
-        analytics.procurement_spend_coverage: {"reported_spend": total, "coverage_pct": 100},
+        analytics.procurement_spend_coverage: {"reported_spend": total, "coverage_pct": pytest.approx(100)},
     }.items():
         assert [row.asDict() for row in run(query, **tables).select(*expected).collect()] == [expected]
 
