@@ -25,7 +25,7 @@ from supplyops.llm.sketches import band_keys, bands_needed, shingle_names, shing
 from supplyops.operators.components import component_roots
 from supplyops.sources.scratch import scratch_tables
 
-BUCKET_LEADERS = 2
+CENTRAL_LEADERS = 2
 LEADER_GROWTH = 16
 
 
@@ -82,10 +82,10 @@ def _find_near_copies(docs: DataFrame, similarity: Similarity) -> DataFrame:
 class _Linker:
     """Settles groups of candidates.
 
-    A table of members has ``group``, ``doc_id``, the ``size`` of its set, and ``reach``: the most
-    shingles that it can share with a partner for which this group is responsible. A table of roots
-    has ``doc_id`` and ``root`` for every linked document but the smallest of its component. Both sides
-    of a join are stored tables, so that adaptive execution can split its hot keys.
+    A table of members has ``group``, ``doc_id``, the ``size`` of its set, its next ``rarer`` shingle, and
+    ``reach``: the most shingles that it can share with a partner for which this group is responsible.
+    A table of roots has ``doc_id`` and ``root`` for every linked document but the smallest of its
+    component. Both sides of a join are stored tables, so that adaptive execution can split its hot keys.
     """
 
     def __init__(self, similarity: Similarity, store: Callable[[DataFrame], DataFrame]):
@@ -98,9 +98,9 @@ class _Linker:
         members = store(placed.join(shared, "group").withColumn("reach", F.col("size")))
         texts = store(among(texts, members))
 
-        members = members.withColumns({"component": F.col("doc_id"), "may_lead": F.lit(True)})
+        members = members.selectExpr("*", "bigint(NULL) AS rarer", "doc_id AS component", "false AS outside")
         roots = members.select("doc_id", F.col("component").alias("root")).limit(0)
-        members, roots = self._advance(members, roots, texts, leaders := BUCKET_LEADERS)
+        members, roots = self._advance(members, roots, texts, leaders := CENTRAL_LEADERS)
         if members.isEmpty():
             return roots
         texts = store(among(texts, members))
@@ -110,20 +110,25 @@ class _Linker:
         return roots
 
     def _advance(self, members: DataFrame, roots: DataFrame, texts: DataFrame, count: int) -> tuple[DataFrame, ...]:
-        """Compare each group with ``count`` leaders, which then leave it. Gives the members left and the new roots."""
-        rank = F.row_number().over(Window.partitionBy("group").orderBy(_remoteness()))
-        leaders = self._store(members.where("may_lead").withColumn("rank", rank).where(F.col("rank") <= count))
+        """Compare each group with its leaders, which then leave it. Gives the members left and the new roots.
+
+        A few lead from the group's central component, and ``count`` from outside it.
+        """
+        rank = F.row_number().over(Window.partitionBy("group").orderBy(_remoteness())).alias("rank")
+        central = members.where("NOT outside").select("*", rank).where(F.col("rank") <= CENTRAL_LEADERS)
+        leaders = self._store(central.union(members.where("outside").select("*", rank).where(F.col("rank") <= count)))
         roots = self._merged(roots, self._confirmed(self._pairs(members, leaders), texts))
-        followers = members.drop("component", "may_lead").join(leaders, ["group", "doc_id"], "left_anti")
+        followers = members.drop("component", "outside").join(leaders, ["group", "doc_id"], "left_anti")
         return self._unsettled(followers, roots), roots
 
     def _pairs(self, members: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Each member with the leaders in other components that its size does not rule out. Two leaders meet once."""
+        """Each member with the leaders in other components, unless sizes rule it out or a rarer shingle pairs them."""
         joined = members.alias("member").join(leaders.alias("leader"), "group")
-        leads_instead = F.col("member.may_lead") & (_remoteness("member.") < _remoteness("leader."))
+        leads_instead = F.expr("member.outside = leader.outside") & (_remoteness("member.") < _remoteness("leader."))
         common = F.least("member.reach", "leader.reach")
         possible = self._similarity.reached(common, F.col("member.size"), F.col("leader.size"))
-        pairs = joined.where(possible & ~leads_instead).where("member.component != leader.component")
+        responsible = F.expr("(member.rarer = leader.rarer) IS NOT TRUE")
+        pairs = joined.where(possible & responsible & ~leads_instead).where("member.component != leader.component")
         return pairs.select(
             F.col("member.doc_id"),
             F.col("leader.doc_id").alias("leader_id"),
@@ -150,21 +155,23 @@ class _Linker:
         partner_size = (100 + self._similarity.percent) * F.col("reach") / self._similarity.percent - F.col("size")
         groups = members.groupBy("group").agg(
             (F.min("component") < F.max("component")).alias("mixed"),
+            F.expr("count(rarer) < count(*) OR min(rarer) < max(rarer)").alias("responsible"),
             F.min_by("component", _remoteness()).alias("centre"),
             F.min("size").alias("smallest"),
             F.max(partner_size).alias("largest_partner"),
         )
         hopeful = (F.col("smallest") <= partner_size) & (F.col("size") <= F.col("largest_partner"))
-        mixed = members.join(self._store(groups.where("mixed")), "group")
-        return self._store(mixed.where(hopeful).select(*members.columns, F.expr("component != centre AS may_lead")))
+        mixed = members.join(self._store(groups.where("mixed AND responsible")), "group")
+        return self._store(mixed.where(hopeful).select(*members.columns, F.expr("component != centre AS outside")))
 
     def _by_rare_shingles(self, texts: DataFrame) -> DataFrame:
         """Groups by shingle, each responsible for the pairs that have no rarer shingle in common."""
         sets = map_batches(texts, partial(_shingles, self._similarity), "doc_id long, size long, shingles array<long>")
         placed = self._store(sets).select(F.explode("shingles").alias("group"), "doc_id", "size")
         holders = self._store(placed.groupBy("group").count().where("count > 1"))
-        reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")).cast("long")
-        ranked = placed.join(holders, "group").select("group", "doc_id", "size", reach.alias("reach"))
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")
+        reach, rarer = F.row_number().over(commonest_first).cast("long"), F.lead("group").over(commonest_first)
+        ranked = placed.join(holders, "group").withColumns({"reach": reach, "rarer": rarer}).drop("count")
         return ranked.where(100 * F.col("reach") >= self._similarity.percent * F.col("size"))
 
 
