@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from supplyops.llm.batches import map_batches, objects, readable_texts
 from supplyops.llm.documents import among, one_row_per_id, stored, without
-from supplyops.llm.sketches import band_keys, bands_needed, shingle_names, shingle_set, sketch
+from supplyops.llm.sketches import band_keys, bands_needed, parities, shingle_names, shingle_set, sketch
 from supplyops.operators.components import component_roots
 from supplyops.sources.scratch import scratch_tables
 
 CENTRAL_LEADERS = 2
 LEADER_GROWTH = 16
+PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -104,12 +105,16 @@ class _Linker:
         if members.isEmpty():
             return roots
         texts = store(among(texts, members))
-        members = self._unsettled(self._by_rare_shingles(texts), roots)
+        columns = "doc_id long, size long, shingles array<long>, parity array<long>"
+        sets = store(map_batches(texts, partial(_shingles, self._similarity), columns))
+        members = self._unsettled(self._by_rare_shingles(sets), roots)
         while not members.isEmpty():
-            members, roots = self._advance(members, roots, texts, leaders := leaders * LEADER_GROWTH)
+            members, roots = self._advance(members, roots, texts, leaders := leaders * LEADER_GROWTH, sets)
         return roots
 
-    def _advance(self, members: DataFrame, roots: DataFrame, texts: DataFrame, count: int) -> tuple[DataFrame, ...]:
+    def _advance(
+        self, members: DataFrame, roots: DataFrame, texts: DataFrame, count: int, sets: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """Compare each group with its leaders, which then leave it. Gives the members left and the new roots.
 
         A few lead from the group's central component, and ``count`` from outside it.
@@ -117,16 +122,23 @@ class _Linker:
         rank = F.row_number().over(Window.partitionBy("group").orderBy(_remoteness())).alias("rank")
         central = members.where("NOT outside").select("*", rank).where(F.col("rank") <= CENTRAL_LEADERS)
         leaders = self._store(central.union(members.where("outside").select("*", rank).where(F.col("rank") <= count)))
-        roots = self._merged(roots, self._confirmed(self._pairs(members, leaders), texts))
+        roots = self._merged(roots, self._confirmed(self._pairs(members, leaders, sets), texts))
         followers = members.drop("component", "outside").join(leaders, ["group", "doc_id"], "left_anti")
         return self._unsettled(followers, roots), roots
 
-    def _pairs(self, members: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Each member with the leaders in other components, unless sizes rule it out or a rarer shingle pairs them."""
+    def _pairs(self, members: DataFrame, leaders: DataFrame, sets: DataFrame | None) -> DataFrame:
+        """Each member with the leaders in other components that no rarer shingle pairs it with.
+
+        Pairs that cannot share enough, by their reach or by their parities in ``sets``, are left out.
+        """
+        limits = [F.col("member.reach"), F.col("leader.reach")]
+        if sets is not None:
+            members, leaders = (side.join(sets.select("doc_id", "parity"), "doc_id") for side in (members, leaders))
+            differing = sum(F.expr(f"bit_count(member.parity[{n}] ^ leader.parity[{n}])") for n in range(PARITY_WORDS))
+            limits.append((F.expr("member.size + leader.size") - differing) / 2)
         joined = members.alias("member").join(leaders.alias("leader"), "group")
         leads_instead = F.expr("member.outside = leader.outside") & (_remoteness("member.") < _remoteness("leader."))
-        common = F.least("member.reach", "leader.reach")
-        possible = self._similarity.reached(common, F.col("member.size"), F.col("leader.size"))
+        possible = self._similarity.reached(F.least(*limits), F.col("member.size"), F.col("leader.size"))
         responsible = F.expr("(member.rarer = leader.rarer) IS NOT TRUE")
         pairs = joined.where(possible & responsible & ~leads_instead).where("member.component != leader.component")
         return pairs.select(
@@ -164,10 +176,9 @@ class _Linker:
         mixed = members.join(self._store(groups.where("mixed AND responsible")), "group")
         return self._store(mixed.where(hopeful).select(*members.columns, F.expr("component != centre AS outside")))
 
-    def _by_rare_shingles(self, texts: DataFrame) -> DataFrame:
+    def _by_rare_shingles(self, sets: DataFrame) -> DataFrame:
         """Groups by shingle, each responsible for the pairs that have no rarer shingle in common."""
-        sets = map_batches(texts, partial(_shingles, self._similarity), "doc_id long, size long, shingles array<long>")
-        placed = self._store(sets).select(F.explode("shingles").alias("group"), "doc_id", "size")
+        placed = sets.select(F.explode("shingles").alias("group"), "doc_id", "size")
         holders = self._store(placed.groupBy("group").count().where("count > 1"))
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")
         reach, rarer = F.row_number().over(commonest_first).cast("long"), F.lead("group").over(commonest_first)
@@ -191,7 +202,8 @@ def _bands(similarity: Similarity, batch: pa.RecordBatch) -> dict:
 def _shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_names(batch["text"], similarity.shingle_words)
     lists = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
-    return {"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": lists}
+    parity = list(parities(shingles, bounds, PARITY_WORDS))
+    return {"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": lists, "parity": parity}
 
 
 def _links(similarity: Similarity, pairs: pa.RecordBatch) -> dict:

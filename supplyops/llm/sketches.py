@@ -73,6 +73,17 @@ def band_keys(sketches: np.ndarray, bins_per_band: int) -> np.ndarray:
     return keys
 
 
+def parities(members: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """So many 64-bit words per set, in which each member flips one bit.
+
+    Common members cancel, so two sets differ in at least as many members as their words differ in bits
+    (the bitmap filter of Sandes et al., 2017).
+    """
+    flipped, bits = np.zeros((len(bounds) - 1, words), np.int64), members.view(np.int64) % (64 * words)
+    np.bitwise_xor.at(flipped.reshape(-1), owners_of(bounds) * words + bits // 64, 1 << bits % 64)
+    return flipped
+
+
 def bands_needed(similarity: float, bins_per_band: int, miss_rate: float) -> int:
     """How many bands make two sets of that similarity differ in all of them with at most that probability."""
     return 1 if similarity >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-(similarity**bins_per_band)))

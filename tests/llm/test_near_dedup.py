@@ -9,7 +9,7 @@ import pytest
 
 from supplyops.llm import near_dedup
 from supplyops.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
-from supplyops.llm.sketches import EMPTY_BIN, sketch
+from supplyops.llm.sketches import EMPTY_BIN, parities, sketch
 from supplyops.llm.words import scrambled
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
@@ -42,6 +42,13 @@ def test_every_bin_fills_and_bins_agree_as_often_as_the_sets_do(size):
     assert abs(agreement.mean() - 0.6) < 0.02 and agreement.std() < 1.3 * np.sqrt(0.6 * 0.4 / 256)
 
 
+@pytest.mark.parametrize("own", [0, 1, 20, 5000])
+def test_parities_never_overstate_a_difference(own):
+    names, bounds = scrambled(np.arange(9000 + own, dtype=np.uint64)), np.array([0, 9000])
+    differing = np.bitwise_count((parities(names[:9000], bounds, 32) ^ parities(names[own:], bounds, 32)).view("u8"))
+    assert min(1.8 * own, 900) <= differing.sum() <= 2 * own
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_components_equal_those_of_all_pairs(spark, size):
     draw, chain, boilerplate = random.Random(size), prose(1, 400).split(), prose(2, 80)
