@@ -6,8 +6,8 @@ settled once its other members all lie in one component, however many they are.
 
 The members of unsettled buckets are regrouped by their rarest shingles, of which any two similar
 sets must share one (the prefix filter of Chaudhuri et al., 2006). That parts documents which have
-only boilerplate in common. These groups get ever more leaders, from outside their central component,
-until all are settled. So no link within a bucket is lost.
+only boilerplate in common. These groups get ever more leaders until all are settled, so no link
+within a bucket is lost.
 """
 
 from collections.abc import Callable
@@ -86,7 +86,7 @@ class _Linker:
     A table of members has ``group``, ``doc_id``, the ``size`` of its set, its next ``rarer`` shingle, and
     ``reach``: the most shingles that it can share with a partner for which this group is responsible.
     A table of roots has ``doc_id`` and ``root`` for every linked document but the smallest of its
-    component. Both sides of a join are stored tables, so that adaptive execution can split its hot keys.
+    component. An aggregate is stored before it is joined, so that adaptive execution can split hot keys.
     """
 
     def __init__(self, similarity: Similarity, store: Callable[[DataFrame], DataFrame]):
@@ -101,15 +101,18 @@ class _Linker:
 
         members = members.selectExpr("*", "bigint(NULL) AS rarer", "doc_id AS component", "false AS outside")
         roots = members.select("doc_id", F.col("component").alias("root")).limit(0)
-        members, roots = self._advance(members, roots, texts, leaders := CENTRAL_LEADERS)
+        outside_leaders = CENTRAL_LEADERS
+        members, roots = self._advance(members, roots, texts, outside_leaders)
         if members.isEmpty():
             return roots
+
         texts = store(among(texts, members))
         columns = "doc_id long, size long, shingles array<long>, parity array<long>"
         sets = store(map_batches(texts, partial(_shingles, self._similarity), columns))
         members = self._unsettled(self._by_rare_shingles(sets), roots)
         while not members.isEmpty():
-            members, roots = self._advance(members, roots, texts, leaders := leaders * LEADER_GROWTH, sets)
+            outside_leaders *= LEADER_GROWTH
+            members, roots = self._advance(members, roots, texts, outside_leaders, sets)
         return roots
 
     def _advance(
