@@ -70,7 +70,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def variance_percent(actual: Column, budget: Column) -> Column:
     """By how many percent spending exceeds its budget, rounded to two places. Oversize amounts go as doubles."""
-    approximate = F.round(percent(actual - budget, budget), 2)
+    approximate = F.nanvl(F.round(percent(actual - budget, budget), 2), F.lit(None))
     return F.coalesce(rounded_percent(exact(actual) - exact(budget), exact(budget)), approximate)
 
 
