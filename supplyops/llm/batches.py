@@ -1,7 +1,9 @@
 """Handing texts to numpy in batches of bounded size, and the array idioms that this needs."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from a batch take some thirty times its size.
 BATCH_BYTES = 2 * 1024**2
 
+T = TypeVar("T")
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
@@ -65,12 +68,26 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in compute(batch for batch in batches if batch.num_rows):
+        for result in compute(batch for batch in tidily(batches) if batch.num_rows):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def tidily(batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches, with `release_memory` before and after them."""
+    release_memory()
+    yield from batches
+    release_memory()
+
+
+def release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise keep earlier jobs' models and every freed page."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an array of strings or binaries, and the offsets at which the values start and end."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -5,7 +5,7 @@ histogram per language gives the threshold with the best F1. A text's language i
 text, and its logit is shifted by that language's threshold, so 0.5 divides the classes in every language.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyops.llm.batches import limit_batches, map_batches, objects, readable_text, readable_texts, shared
+from supplyops.llm.batches import limit_batches, map_batches, objects, readable_text, readable_texts, shared, tidily
 from supplyops.llm.convnet import ConvNet, Settings, sigmoid
 from supplyops.llm.documents import among, lot, stored
 from supplyops.llm.language import LanguageModel
@@ -80,8 +80,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared_model = shared(docs.sparkSession, model)
 
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(shared_model.value.predict(texts)["score"])
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in tidily(batches):
+            yield pa.array(shared_model.value.predict(texts)["score"])
 
     return docs.where(toxicity(readable_text()) < 0.5)
 

@@ -10,6 +10,7 @@ from xxhash import xxh3_64_intdigest
 from supplyops.llm.batches import bounds_of, cut_bytes, flat_bytes, objects, owners_of
 
 MEMO_BYTES = 32 * 1024**2
+WORDS_PER_COMPUTATION = 2**13
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -78,7 +79,8 @@ class WordMemo:
         self._ages += 1
         self._ages[hits] = 0
         if len(unknown):
-            self._values = pa.concat_arrays([self._values, self._compute(unknown)])
+            blocks = (unknown.slice(at, WORDS_PER_COMPUTATION) for at in range(0, len(unknown), WORDS_PER_COMPUTATION))
+            self._values = pa.concat_arrays([self._values, *map(self._compute, blocks)])
             self._words = pa.concat_arrays([self._words, unknown])
             self._ages = np.pad(self._ages, (0, len(unknown)))
         values = self._values.take(places)
