@@ -3,14 +3,26 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return their input's columns, extra ones too. A null text counts as empty, an
 empty table stays empty, and rows with a null or repeated id are settled when exact copies are dropped.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.llm import exact_dedup, near_dedup, secret_scan, toxicity
 from supplyops.llm.documents import read_table, stored
+from supplyops.llm.packing import write_buckets
 from supplyops.llm.queries import secret_model, toxicity_model, training_sequences
+from supplyops.llm.resuming import tables_state, written_once
+from supplyops.session import build_session, size_shuffles
+from supplyops.sources.files import Folder
+
+INPUT_TABLES = ("documents", "labels", "secret_findings")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +65,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's result below ``output``, the sequences in one folder per length.
+
+    Returns each stage's path. Started again, it skips the stages that have finished, unless an input file
+    has changed. It does not notice other code or vocabularies; give those another ``output``.
+    """
+    source, origin, paths = f"{data_dir}/documents.parquet", tables_state(spark, data_dir, INPUT_TABLES), {}
+    size_shuffles(spark, Folder(spark, source).size())
+    for name, stage in STAGES:
+        write = partial(_write_stage, spark, stage, data_dir, source)
+        source = paths[name] = written_once(spark, f"{output}/{name}", origin, write)
+        origin = source.removeprefix(output)
+    return paths
+
+
+def _write_stage(spark: SparkSession, stage: Callable[..., DataFrame], data_dir: str, source: str, path: str) -> None:
+    result = stage(spark, spark.read.parquet(source), data_dir)
+    if stage is pack:
+        write_buckets(result, path)
+    else:
+        result.write.parquet(path)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; a stopped run goes on from them")
+    given = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    for name, path in build(spark, given.data_dir, given.output).items():
+        print(name, spark.read.schema("doc_id long").parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
