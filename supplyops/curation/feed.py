@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import is_within
 from supplyops.operators.dedup import keep_first, smallest_row
+from supplyops.operators.repeats import drop_repeats
 from supplyops.schemas import LOAD_STAMPS, RAW_SCHEMAS
 
 # Raw columns of the row behind a curated row. With them it can later compete with more raw rows.
@@ -22,7 +23,7 @@ SOURCE_ROW = "source_row"
 class Feed(ABC):
     """A feed is curated in three steps: reject bad rows, keep one row per key, derive the columns.
 
-    Rows compete while they are still raw, so that the one shuffle carries no derived columns and
+    Rows compete while they are still raw, so that their shuffle carries no derived columns and
     nothing is derived for rows that lose. Expressions are cached because each costs calls to the JVM.
     """
 
@@ -104,7 +105,9 @@ class Feed(ABC):
 
     def survivors(self, identified: DataFrame, with_hash: bool = False) -> DataFrame:
         """The best row of each key. Ties go to the latest arrival, then to the smallest raw row."""
-        return keep_first(identified, [self.key], self._survivor_order, with_hash)
+        if with_hash:
+            return keep_first(identified, [self.key], self._survivor_order, with_hash)
+        return drop_repeats(identified, [self.key], self._survivor_order)
 
     def curated_survivors(self, curated: DataFrame) -> DataFrame:
         """The same choice among curated rows that have all raw columns in their `SOURCE_ROW`."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplyops.config import FILL_RATE_WEIGHT_PCT, KPI_TARGETS, SLA_WEIGHT_PCT
 from supplyops.functions.numbers import exact_sum, percent
-from supplyops.operators.dedup import keep_first
+from supplyops.operators.repeats import keep_latest
 
 Percent = Callable[[Column, Column], Column]
 
@@ -35,7 +35,7 @@ def delivered(shipments: DataFrame) -> DataFrame:
 def current_positions(staged_inventory: DataFrame, run_date: date) -> DataFrame:
     """The latest count of each product at each hospital up to the run date, however old it is."""
     counted = staged_inventory.where(F.col("record_date") <= run_date)
-    return keep_first(counted, STOCK_KEY, [F.desc("record_date"), F.desc("inventory_id")])
+    return keep_latest(counted, STOCK_KEY, "record_date", [F.desc("inventory_id")])
 
 
 def stock_counts() -> list[Column]:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.session import set_if_unset
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def is_stored(rows: DataFrame) -> bool:
     """Whether the rows are read as they are, with nothing computed."""
@@ -14,8 +16,26 @@ def is_stored(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate, which assumes that no row is filtered, is within the broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(_plan(rows).stats().sizeInBytes()) <= limit
+    return int(_plan(rows).stats().sizeInBytes()) <= _broadcast_limit(rows)
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether the rows come from any table that is known to exceed the broadcast limit.
+
+    Below that size, a job that finds out what need not be shuffled costs more than the shuffle.
+    """
+    tables = _plan(rows).collectLeaves()
+    sizes = (int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+    return any(_broadcast_limit(rows) < size < _UNKNOWN_SIZE for size in sizes)
+
+
+def limit_scans(spark: SparkSession) -> None:
+    """Give a task no more input than it can sort in memory, unless the session has sizes of its own.
+
+    Rows take about twenty times their Parquet bytes in a sorter, so the usual 128 MB would all be spilled.
+    """
+    set_if_unset(spark, "spark.sql.files.maxPartitionBytes", "16m")
+    set_if_unset(spark, "spark.sql.files.openCostInBytes", "128k")
 
 
 def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -28,5 +48,9 @@ def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
