@@ -1,11 +1,19 @@
 """How large a table is, and how its rows are arranged for writing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from supplyops.session import set_if_unset
+from supplyops.sources.scratch import scratch_tables
 
+# Ids and hexadecimal keys make up most of a table, and Snappy hardly shrinks them.
+COMPRESSION = "zstd"
+# Rows are worth a file if they are many, or else more than a few and a good share of their folder.
+MANY_ROWS, FEW_ROWS, GOOD_SHARE = 100_000, 100, 0.2
+MAX_ROWS_PER_COPIED_FILE = 1_000_000
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -48,6 +56,28 @@ def clustered(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+@contextmanager
+def laid_out(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """Like `clustered`, for a write inside the block, but without shuffling rows that already lie together.
+
+    A large table is copied to Parquet as it comes, which takes a fraction of the bytes of a shuffle. Where a
+    file of the copy has enough rows of a folder, they go straight there. Only the scattered rest is clustered.
+    """
+    if not is_large(rows):
+        yield clustered(rows, columns)
+        return
+    limit_scans(rows.sparkSession)
+    with scratch_tables(rows.sparkSession, compression=COMPRESSION, maxRecordsPerFile=MAX_ROWS_PER_COPIED_FILE) as keep:
+        copied = keep(rows).withColumn("_piece", F.xxhash64("_metadata.file_name", *columns))
+        size = F.col("count")
+        share = size / F.sum(size).over(Window.partitionBy(*columns))
+        pieces = copied.groupBy("_piece", *columns).count().withColumn("_share", share)
+        worthwhile = (size >= MANY_ROWS) | ((size > FEW_ROWS) & (F.col("_share") >= GOOD_SHARE))
+        whole = F.broadcast(keep(pieces.where(worthwhile).select("_piece")))
+        in_place, scattered = (copied.join(whole, "_piece", how).drop("_piece") for how in ("left_semi", "left_anti"))
+        yield in_place.unionByName(clustered(scattered, columns))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

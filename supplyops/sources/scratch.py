@@ -41,11 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like `materialize` whose tables are removed at the end of the block."""
+def scratch_tables(spark: SparkSession, **options) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize` whose tables are written with ``options`` and removed after the block."""
     folder = _new_folder(spark)
     try:
-        yield lambda rows: _store(rows, folder.path)
+        yield lambda rows: _store(rows, folder.path, **options)
     finally:
         folder.remove()
 
@@ -54,7 +54,7 @@ def _new_folder(spark: SparkSession) -> OwnFolder:
     return Folder(spark, shared_root(spark)).new_subfolder("supplyops-scratch")
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, **options) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Plain Parquet folders, which any tool can read, for outputs that a job replaces."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplyops.functions.dates import Days, is_among
-from supplyops.operators.layout import clustered
+from supplyops.operators.layout import COMPRESSION, clustered, laid_out
 from supplyops.operators.spines import distinct_days
 from supplyops.session import run_together
 from supplyops.sources.files import Folder
@@ -63,12 +64,14 @@ class ParquetTable:
         """Replace the whole table and return the number of rows written."""
         # Counted after the last shuffle, where a task that is run again cannot count twice.
         written = Observation()
-        self._overwrite(self._arranged(rows).observe(written, F.count("*").alias("rows")))
+        with self._arranged(rows) as arranged:
+            self._overwrite(arranged.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._overwrite(self._arranged(rows))
+        with self._arranged(rows) as arranged:
+            self._overwrite(arranged)
         return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
@@ -84,11 +87,12 @@ class ParquetTable:
             # one has become empty are therefore overwritten whole.
             emptied = stored.select(*self.partition_by).subtract(rows.select(*self.partition_by))
             shrunk = distinct_days(emptied, day)
-            writes = [partial(self._overwrite, self._arranged(rows.where(~is_among(day, shrunk))), "dynamic")]
-            writes += [partial(self._overwrite_day, rows, shrunk_day) for shrunk_day in shrunk]
-            flag = Folder(self.spark, self.path).new_subfolder(_REWRITE_FLAG)
-            run_together(self.spark, writes)
-            flag.remove()
+            with self._arranged(rows.where(~is_among(day, shrunk))) as arranged:
+                writes = [partial(self._overwrite, arranged, "dynamic")]
+                writes += [partial(self._overwrite_day, rows, shrunk_day) for shrunk_day in shrunk]
+                flag = Folder(self.spark, self.path).new_subfolder(_REWRITE_FLAG)
+                run_together(self.spark, writes)
+                flag.remove()
 
     def _require_complete(self) -> None:
         if not self.is_complete():
@@ -97,8 +101,10 @@ class ParquetTable:
     def _day_folder(self, day: date | None) -> str:
         return f"{self.partition_by[0]}={day or NULL_PARTITION}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows, self.partition_by) if self.partition_by or self.sparse else rows
+    def _arranged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        if self.partition_by:
+            return laid_out(rows, self.partition_by)
+        return nullcontext(clustered(rows) if self.sparse else rows)
 
     def _overwrite(self, rows: DataFrame, overwrite: str = "static") -> None:
         self._writer(rows, overwrite).partitionBy(*self.partition_by).parquet(self.path)
@@ -112,6 +118,7 @@ class ParquetTable:
     def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         return (
             rows.write.mode("overwrite")
+            .options(**({"compression": COMPRESSION} if self.partition_by else {}))
             .option("partitionOverwriteMode", overwrite)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         )

@@ -77,3 +77,12 @@ def test_positions_shuffle_only_the_last_counts(spark, curated):
         result = materialize(current_positions(curated, RUN_DATE))
     assert used.shuffled < ALL_NAMES
     assert_same_rows(unstamped(result), unstamped(curated.where("record_date = '2024-06-04'")))
+
+
+def test_rows_that_lie_together_reach_their_folder_unshuffled(spark, raw, curated, lake):
+    table = lake.curated(INVENTORY)
+    with traffic(spark) as used:
+        assert table.replace(INVENTORY.curate(raw, RUN_DATE)) == ROWS
+    assert used.shuffled < ALL_NAMES / 3
+    assert len(table.read().inputFiles()) <= 2 * DAYS
+    assert_same_rows(unstamped(table.read()), unstamped(curated))
