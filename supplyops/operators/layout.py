@@ -22,9 +22,9 @@ def is_stored(rows: DataFrame) -> bool:
     return _plan(rows).children().isEmpty()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's estimate, which assumes that no row is filtered, is within the broadcast limit."""
-    return int(_plan(rows).stats().sizeInBytes()) <= _broadcast_limit(rows)
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the planner's estimate, which assumes that no row is filtered, is within ``times`` the limit."""
+    return int(_plan(rows).stats().sizeInBytes()) <= times * _broadcast_limit(rows)
 
 
 def is_large(rows: DataFrame) -> bool:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from supplyops.functions.dates import Days, date_number, is_among, is_within
 from supplyops.operators.evolution import SchemaChanges, sync_columns
 from supplyops.operators.joins import having_keys, lacking_keys
-from supplyops.operators.layout import clustered
+from supplyops.operators.layout import COMPRESSION, clustered, laid_out
 from supplyops.sources.files import Folder
 from supplyops.sources.tables import IncompleteTable
 
@@ -117,17 +117,17 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(self._emptied(rows.schema), self._write(self._clustered(rows)), load_id)
+        self._commit(self._emptied(rows.schema), self._write_arranged(rows), load_id)
 
     def restate(self, rows: DataFrame) -> None:
         """Store rows that mean the same as the table's content in its place. This is no load, and adds nothing."""
-        load_id, folders = self._published().load_id, self._write(self._clustered(rows))
+        load_id, folders = self._published().load_id, self._write_arranged(rows)
         self._commit(self._emptied(rows.schema)._replace(folders=folders), [], load_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` beside any stored rows of their keys. Nothing stored is read."""
         base = self._evolved(rows.schema) if self.is_complete() else self._emptied(rows.schema)
-        self._commit(base, self._write(self._clustered(rows)), load_id)
+        self._commit(base, self._write_arranged(rows), load_id)
 
     def sync_days(self, rows: DataFrame, digests: Mapping[date, str]) -> list[date]:
         """Bring a table that is filed by day in line with ``rows``, and return the days that had to be written.
@@ -142,7 +142,7 @@ class VersionedTable:
         base = self._evolved(rows.schema) if known else self._emptied(rows.schema)
         kept = _in_periods(base.folders, set(map(self._period_number, digests.keys() - changed)))
         base = base._replace(folders=kept, day_digests={day.isoformat(): digest for day, digest in digests.items()})
-        self._commit(base, self._write(self._clustered(rows.where(is_among(F.col(self.date_column), changed)))))
+        self._commit(base, self._write_arranged(rows.where(is_among(F.col(self.date_column), changed))))
         return changed
 
     def publish(self, rows: DataFrame) -> DataFrame:
@@ -230,14 +230,18 @@ class VersionedTable:
     def _period_number(self, day: date | None) -> int:
         return (day.year * 10_000 + day.month * 100 + day.day) // (1 if self.by_day else 100) if day else _UNDATED
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows, [self.date_column] if self.date_column else [])
+    def _write_arranged(self, rows: DataFrame) -> list[str]:
+        """Like `_write`, in few files."""
+        if self.by_day:
+            with laid_out(rows, [self.date_column]) as arranged:
+                return self._write(arranged)
+        return self._write(clustered(rows, [self.date_column] if self.date_column else []))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders and return their names."""
         write_id, order = uuid4().hex, [name for name in self.sorted_by if name in rows.columns]
         filed = rows.withColumn(_PERIOD, self._period()).sortWithinPartitions(_PERIOD, *order)
-        filed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{write_id}")
+        filed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{write_id}", compression=COMPRESSION)
         return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/{_PERIOD}=*")
 
     def _commit(self, base: Version, loaded: Sequence[str], load_id: str | None = None) -> None:

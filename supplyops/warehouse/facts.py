@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from supplyops.config import CALENDAR_END, CALENDAR_START
 from supplyops.functions.dates import date_number
 from supplyops.functions.keys import surrogate_key
-from supplyops.operators.joins import look_up
+from supplyops.operators.joins import measured
+from supplyops.operators.layout import fits_broadcast
+
+# A table of keys is broadcast up to this many times the session's limit, as the other way shuffles a whole fact.
+KEY_BROADCAST_FACTOR = 8
 
 _STAMPS = ("etl_run_date", "etl_load_ts", "current_timestamp() AS updated_at")
 
@@ -116,4 +120,9 @@ def date_key(day: str) -> Column:
 
 def with_keys(rows: DataFrame, *key_tables: DataFrame) -> DataFrame:
     """Look rows up in tables of two columns each: a natural key that the rows have, and its surrogate key."""
-    return reduce(lambda keyed, keys: look_up(keyed, keys, keys.columns[0]), key_tables, rows)
+    return reduce(_with_key, key_tables, rows)
+
+
+def _with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = measured(keys)
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys, KEY_BROADCAST_FACTOR) else keys, keys.columns[0], "left")

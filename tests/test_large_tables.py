@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyops.curation.feeds import INVENTORY
 from supplyops.kpis.measures import current_positions
 from supplyops.sources.scratch import materialize
+from supplyops.warehouse import facts
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
 from tests.rows import RUN_DATE, count, frame
@@ -86,3 +87,8 @@ def test_rows_that_lie_together_reach_their_folder_unshuffled(spark, raw, curate
     assert used.shuffled < ALL_NAMES / 3
     assert len(table.read().inputFiles()) <= 2 * DAYS
     assert_same_rows(unstamped(table.read()), unstamped(curated))
+
+
+def test_keys_somewhat_beyond_the_broadcast_limit_do_not_shuffle_a_fact(spark, curated):
+    keys = spark.range(2_000).selectExpr("string(id) AS supplier_id", "md5(string(id)) AS supplier_key").coalesce(1)
+    assert "hashpartitioning" not in plan_of(facts.with_keys(curated, materialize(keys)))
