@@ -92,7 +92,7 @@ def inventory_fact(
     if product_keys is None:
         keyed = keyed.withColumn("product_key", surrogate_key(F.col("product_id")))
     else:
-        keyed = with_keys(keyed, product_keys)
+        keyed = _with_product_key(keyed, staged, product_keys)
     return keyed.withColumn("date_key", date_key("record_date")).selectExpr(*INVENTORY_FACT_COLUMNS, *_STAMPS)
 
 
@@ -126,3 +126,14 @@ def with_keys(rows: DataFrame, *key_tables: DataFrame) -> DataFrame:
 def _with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     keys = measured(keys)
     return rows.join(F.broadcast(keys) if fits_broadcast(keys, KEY_BROADCAST_FACTOR) else keys, keys.columns[0], "left")
+
+
+def _with_product_key(rows: DataFrame, staged: DataFrame, product_keys: DataFrame) -> DataFrame:
+    """A large dimension meets only the distinct products. Rows look up just those whose key is not their hash."""
+    if fits_broadcast(product_keys):
+        return with_keys(rows, product_keys)
+    usual = surrogate_key(F.col("product_id"))
+    found = staged.select("product_id").distinct().join(product_keys, "product_id", "left")
+    unusual = found.where(~usual.eqNullSafe(F.col("product_key"))).withColumn("_unusual", F.lit(True))
+    is_usual = F.isnull("_unusual") & F.isnotnull("product_id")
+    return _with_key(rows, unusual).withColumn("product_key", F.when(is_usual, usual).otherwise(F.col("product_key")))

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.curation.feeds import INVENTORY
+from supplyops.functions.keys import surrogate_key
 from supplyops.kpis.measures import current_positions
 from supplyops.sources.scratch import materialize
 from supplyops.warehouse import facts
+from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
 from tests.rows import RUN_DATE, count, frame
@@ -92,3 +94,15 @@ def test_rows_that_lie_together_reach_their_folder_unshuffled(spark, raw, curate
 def test_keys_somewhat_beyond_the_broadcast_limit_do_not_shuffle_a_fact(spark, curated):
     keys = spark.range(2_000).selectExpr("string(id) AS supplier_id", "md5(string(id)) AS supplier_key").coalesce(1)
     assert "hashpartitioning" not in plan_of(facts.with_keys(curated, materialize(keys)))
+
+
+def test_a_large_product_dimension_does_not_shuffle_the_counts(spark, curated):
+    key = F.when(F.col("product_id") == "ITM-2", "renamed").otherwise(surrogate_key(F.col("product_id")))
+    ids = spark.range(1, 20_000).selectExpr("concat('ITM-', id) AS product_id")
+    products = materialize(ids.withColumn("product_key", key))
+    others = [spark.sql(f"SELECT 'X' AS {name}_id, 'x' AS {name}_key") for name in ("hospital", "supplier")]
+    staged = stage_inventory(curated).withColumn("inventory_id", F.col("product_name"))
+    with traffic(spark) as used:
+        result = materialize(facts.inventory_fact(staged, *others, products).select("inventory_id", "product_key"))
+    assert used.shuffled < ALL_NAMES * 1.5
+    assert_same_rows(result, staged.join(products, "product_id", "left").select(*result.columns))
