@@ -111,7 +111,7 @@ class Feed(ABC):
 
     def curated_survivors(self, curated: DataFrame) -> DataFrame:
         """The same choice among curated rows that have all raw columns in their `SOURCE_ROW`."""
-        return keep_first(curated, [self.key], self._curated_order)
+        return drop_repeats(curated, [self.key], self._curated_order)
 
     def derived(self, identified: DataFrame) -> DataFrame:
         """Rows with every curated column added, or put in place of the raw column of its name."""

@@ -14,6 +14,7 @@ from supplyops.curation.feeds import INVENTORY
 from supplyops.functions.keys import surrogate_key
 from supplyops.kpis.measures import current_positions
 from supplyops.sources.scratch import materialize
+from supplyops.sources.versioned import VersionedTable
 from supplyops.warehouse import facts
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
@@ -106,3 +107,10 @@ def test_a_large_product_dimension_does_not_shuffle_the_counts(spark, curated):
         result = materialize(facts.inventory_fact(staged, *others, products).select("inventory_id", "product_key"))
     assert used.shuffled < ALL_NAMES * 1.5
     assert_same_rows(result, staged.join(products, "product_id", "left").select(*result.columns))
+
+
+def test_a_large_batch_is_appended_without_a_shuffle(spark, curated, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ("inventory_id",), "record_date")
+    with traffic(spark) as used:
+        table.append(curated)
+    assert (used.shuffled, table.read().count()) == (0, ROWS)
