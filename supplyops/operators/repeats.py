@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.operators.dedup import keep_first
+from supplyops.operators.joins import having_keys
 from supplyops.operators.layout import is_large, limit_scans
 from supplyops.sources.scratch import materialize
 
@@ -57,3 +58,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[
     if is_large(rows):
         rows = KeyFilter(rows.groupBy(*keys).agg(F.max(time).alias(time))).suspects(rows)
     return keep_first(rows, keys, [F.desc(time), *ties])
+
+
+def having_shared_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`having_keys` for two tables with few keys in common. Only rows that may have a match are shuffled."""
+    if not is_large(keys):
+        return having_keys(rows, keys)
+    shared = KeyFilter(rows.select(*keys.columns).union(keys), at_least=2)
+    return having_keys(shared.suspects(rows), shared.suspects(keys))

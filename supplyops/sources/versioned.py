@@ -25,6 +25,7 @@ from supplyops.functions.dates import Days, date_number, is_among, is_within
 from supplyops.operators.evolution import SchemaChanges, sync_columns
 from supplyops.operators.joins import having_keys, lacking_keys
 from supplyops.operators.layout import COMPRESSION, clustered, is_large, laid_out
+from supplyops.operators.repeats import having_shared_keys
 from supplyops.sources.files import Folder
 from supplyops.sources.tables import IncompleteTable
 
@@ -104,6 +105,8 @@ class VersionedTable:
         version, keys = self._published(), self.last_loaded().select(*self.key)
         earlier = sorted({*version.folders} - {*version.loaded})
         searched = earlier if days is None else _in_periods(earlier, set(map(self._period_number, days)))
+        if searched and is_large(keys):
+            return having_shared_keys(self._scan(searched, version.schema), keys)
         return having_keys(self._scan(self._folders_holding(keys, searched, version.schema), version.schema), keys)
 
     def greatest_date(self, up_to: date = date.max) -> date | None:

@@ -114,3 +114,13 @@ def test_a_large_batch_is_appended_without_a_shuffle(spark, curated, tmp_path):
     with traffic(spark) as used:
         table.append(curated)
     assert (used.shuffled, table.read().count()) == (0, ROWS)
+
+
+def test_only_possible_rivals_of_a_batch_are_shuffled(spark, curated, tmp_path):
+    table, lot = VersionedTable(spark, str(tmp_path), ("inventory_id",), "record_date"), F.crc32("inventory_id") % 100
+    table.append(curated.where(lot <= 50))
+    table.append(curated.where(lot >= 50))
+    with traffic(spark) as used:
+        rivals = materialize(table.rivals_of_last_load())
+    assert used.shuffled < ALL_NAMES / 4
+    assert_same_rows(unstamped(rivals), unstamped(curated.where(lot == 50)))
