@@ -12,7 +12,8 @@ from supplyops.dashboards.inventory import ALERT_COLUMNS, shortage_alerts
 from supplyops.kpis.measures import STOCK_KEY, current_positions
 from supplyops.kpis.tables import KpiTable
 from supplyops.operators.dedup import keep_first
-from supplyops.operators.joins import having_keys, lacking_keys, side_by_side
+from supplyops.operators.joins import having_keys, lacking_keys, measured, side_by_side
+from supplyops.operators.repeats import having_shared_keys, keep_latest
 from supplyops.sources.journal import Journal
 from supplyops.sources.versioned import VersionedTable
 from supplyops.warehouse.staging import stage_inventory
@@ -96,9 +97,10 @@ class ShortageBoard(LiveView):
         withdrawn, added = map(_counts, change)
         # A recount can take a count out of its series, for instance by having an unreadable date. Only
         # then can a position fall back to an older count, which has to be found in the curated table.
-        set_back = lacking_keys(withdrawn, added.select("inventory_id", *STOCK_KEY))
+        before, after = (counts.select("inventory_id", *STOCK_KEY) for counts in (withdrawn, added))
+        set_back = measured(lacking_keys(before, having_shared_keys(after, before)).select(*STOCK_KEY))
         if not set_back.isEmpty():
-            added = added.unionByName(having_keys(_counts(curated.read()), set_back.select(*STOCK_KEY)))
+            added = added.unionByName(having_keys(_counts(curated.read()), set_back))
         return _entries(self._relevant(added), version, True).unionByName(_entries(withdrawn, version, False))
 
     def _standing(self, entries: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ class ShortageBoard(LiveView):
     def _relevant(self, counts: DataFrame) -> DataFrame:
         """The counts that are a current position on the board's day or on a later one."""
         timed = counts.withColumn("_current_from", F.greatest("record_date", F.lit(self._run_date or today())))
-        newest = keep_first(timed, [*STOCK_KEY, "_current_from"], [F.desc("record_date"), F.desc("inventory_id")])
+        newest = keep_latest(timed, [*STOCK_KEY, "_current_from"], "record_date", [F.desc("inventory_id")])
         return newest.drop("_current_from")
 
 

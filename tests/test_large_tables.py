@@ -15,6 +15,7 @@ from supplyops.functions.keys import surrogate_key
 from supplyops.kpis.measures import current_positions
 from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
+from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
@@ -124,3 +125,11 @@ def test_only_possible_rivals_of_a_batch_are_shuffled(spark, curated, tmp_path):
         rivals = materialize(table.rivals_of_last_load())
     assert used.shuffled < ALL_NAMES / 4
     assert_same_rows(unstamped(rivals), unstamped(curated.where(lot == 50)))
+
+
+def test_the_board_shuffles_only_the_last_counts_of_a_batch(spark, curated, tmp_path):
+    change = Change(materialize(curated.where("product_id = 'ITM-1'")), curated)
+    with traffic(spark) as used:
+        entries = materialize(ShortageBoard(spark, str(tmp_path), RUN_DATE)._adjust(change, None, 2))
+    assert used.shuffled < ALL_NAMES * 1.2
+    assert dict(entries.groupBy("stands").count().collect()) == {True: ROWS // DAYS, False: DAYS}
