@@ -59,7 +59,7 @@ def load_gaps(loaded: DataFrame, rebuilt: DataFrame, key: str, day: str, compare
     """The keys on which an incrementally loaded table differs from a full rebuild.
 
     A key is MISSING from the loaded table, SURPLUS in it, or STALE if the two tables have different
-    sets of ``compared`` values for it.
+    sets of ``compared`` values for it. A key has few rows, so both groupings share one shuffle by it.
     """
 
     def side(rows: DataFrame, is_rebuilt: bool) -> DataFrame:
@@ -68,6 +68,7 @@ def load_gaps(loaded: DataFrame, rebuilt: DataFrame, key: str, day: str, compare
     combinations = (
         side(loaded, False)
         .unionByName(side(rebuilt, True))
+        .repartition(key)
         .groupBy(key, *compared)
         .agg(
             F.expr("bool_or(NOT _rebuilt) AS in_loaded"),

@@ -17,6 +17,7 @@ from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
+from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
@@ -133,3 +134,9 @@ def test_the_board_shuffles_only_the_last_counts_of_a_batch(spark, curated, tmp_
         entries = materialize(ShortageBoard(spark, str(tmp_path), RUN_DATE)._adjust(change, None, 2))
     assert used.shuffled < ALL_NAMES * 1.2
     assert dict(entries.groupBy("stands").count().collect()) == {True: ROWS // DAYS, False: DAYS}
+
+
+def test_loads_are_reconciled_in_one_shuffle(curated):
+    gaps = load_gaps(curated.where("product_id != 'ITM-1'"), curated, "inventory_id", "record_date", ["stock_status"])
+    assert plan_of(gaps).count("Exchange") == 1
+    assert [row.gap_type for row in gaps.collect()] == ["MISSING"] * DAYS
