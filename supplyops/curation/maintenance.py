@@ -13,6 +13,7 @@ from supplyops.curation.shipments import ShipmentFeed
 from supplyops.functions.dates import is_among
 from supplyops.lake import Lake
 from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.repeats import having_shared_keys, lacking_shared_keys
 from supplyops.operators.spines import distinct_days
 from supplyops.sources.scratch import scratch_tables
 
@@ -26,12 +27,12 @@ def refresh_inventory_dates(lake: Lake, earlier: DataFrame, arrivals: DataFrame,
     feed, table = INVENTORY, lake.curated(INVENTORY)
     with scratch_tables(lake.spark) as keep:
         new = keep(feed.accepted(arrivals))
-        new_ids = new.select(feed.key).distinct()
+        new_ids = keep(new.select(feed.key).distinct())
         # An id fixes its date, so the counts of all other dates are left out before the join.
         same_days = earlier.where(is_among(feed.key_day, distinct_days(new, feed.key_day)))
-        contenders = new.unionByName(keep(having_keys(feed.accepted(same_days), new_ids)))
+        contenders = new.unionByName(keep(having_shared_keys(feed.accepted(same_days), new_ids)))
         if days := distinct_days(contenders, "counted_on"):
-            unchanged = feed.stamped(lacking_keys(table.read_days(days), new_ids), run_date)
+            unchanged = feed.stamped(lacking_shared_keys(table.read_days(days), new_ids), run_date)
             table.replace_days(unchanged.unionByName(feed.finished(feed.survivors(contenders), run_date)), days)
     return days
 

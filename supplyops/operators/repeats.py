@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyops.operators.dedup import keep_first
-from supplyops.operators.joins import having_keys
+from supplyops.operators.joins import having_keys, lacking_keys
 from supplyops.operators.layout import is_large, limit_scans
 from supplyops.sources.scratch import materialize
 
@@ -66,3 +66,12 @@ def having_shared_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return having_keys(rows, keys)
     shared = KeyFilter(rows.select(*keys.columns).union(keys), at_least=2)
     return having_keys(shared.suspects(rows), shared.suspects(keys))
+
+
+def lacking_shared_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `having_shared_keys` leaves out."""
+    if not is_large(keys):
+        return lacking_keys(rows, keys)
+    shared = KeyFilter(rows.select(*keys.columns).union(keys), at_least=2)
+    unmatched, suspects = shared.split(rows)
+    return unmatched.unionByName(lacking_keys(suspects, shared.suspects(keys)))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyops.curation.feeds import INVENTORY
 from supplyops.functions.keys import surrogate_key
 from supplyops.kpis.measures import current_positions
+from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.repeats import having_shared_keys, lacking_shared_keys
 from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
@@ -140,3 +142,10 @@ def test_loads_are_reconciled_in_one_shuffle(curated):
     gaps = load_gaps(curated.where("product_id != 'ITM-1'"), curated, "inventory_id", "record_date", ["stock_status"])
     assert plan_of(gaps).count("Exchange") == 1
     assert [row.gap_type for row in gaps.collect()] == ["MISSING"] * DAYS
+
+
+@pytest.mark.parametrize("filtered, plain", [(having_shared_keys, having_keys), (lacking_shared_keys, lacking_keys)])
+def test_shared_keys_may_be_null_repeated_or_of_a_narrower_type(spark, as_if_large, filtered, plain):
+    rows = spark.range(300).selectExpr("nullif(id % 200, 7) AS key", "id")
+    keys = spark.range(150, 400).selectExpr("nullif(int(id DIV 2), 80) AS key")
+    assert_same_rows(filtered(rows, keys), plain(rows, keys))
