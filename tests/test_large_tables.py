@@ -19,6 +19,7 @@ from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
+from supplyops.warehouse.incremental import load_changed_days
 from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
@@ -149,3 +150,12 @@ def test_shared_keys_may_be_null_repeated_or_of_a_narrower_type(spark, as_if_lar
     rows = spark.range(300).selectExpr("nullif(id % 200, 7) AS key", "id")
     keys = spark.range(150, 400).selectExpr("nullif(int(id DIV 2), 80) AS key")
     assert_same_rows(filtered(rows, keys), plain(rows, keys))
+
+
+def test_a_fact_is_written_straight_from_a_table_that_is_filed_by_day(spark, curated, lake):
+    lake.curated(INVENTORY).replace(curated)
+    fact, staged = lake.warehouse.table("fact_inventory"), lake.curated(INVENTORY).read()
+    with traffic(spark) as used:
+        load_changed_days(fact, staged, lambda rows: rows, filed_by_day=True)
+    assert used.shuffled < ALL_NAMES / 100
+    assert_same_rows(unstamped(fact.read()), unstamped(curated))
