@@ -9,7 +9,7 @@ Texts are dealt out once into shards of a few megabytes. After that only names t
 3. Each shard cuts the words that those windows cover.
 
 A shard reports each name once, so a passage that a third of all documents share is no hotter than
-the number of shards, and Spark's sort, which can spill, is all that ever holds a name's reports.
+the number of shards. Names meet in buckets, which grow in number with the input and not in size.
 """
 
 from collections.abc import Callable
@@ -30,6 +30,8 @@ SHARDS_PER_BUCKET = 2
 
 ANCHOR_REPORTS = "bucket long, shard long, name array<long>, several array<boolean>"
 WINDOW_REPORTS = f"{ANCHOR_REPORTS}, check array<int>, holder array<long>"
+ANCHOR_REPLIES = "shard long, name array<long>"
+WINDOW_REPLIES = f"{ANCHOR_REPLIES}, check array<int>, earliest array<boolean>"
 RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, length: long>>, text string"
 
 
@@ -58,37 +60,51 @@ def remove_repeats(docs: DataFrame, width: int = 13, shard_bytes: int = SHARD_BY
         )
 
     anchored = shards.applyInArrow(lambda rows: _Shard(rows, width, buckets).report_anchors(), ANCHOR_REPORTS)
-    named = with_replies(_shared_anchors(anchored), _Shard.report_windows, WINDOW_REPORTS)
-    return with_replies(_repeated_windows(named), _Shard.cut, RESULT)
+    shared = anchored.groupBy("bucket").applyInArrow(_shared_anchors, ANCHOR_REPLIES)
+    named = with_replies(shared, _Shard.report_windows, WINDOW_REPORTS)
+    repeated = named.groupBy("bucket").applyInArrow(_repeated_windows, WINDOW_REPLIES)
+    return with_replies(repeated, _Shard.cut, RESULT)
 
 
-def _shared_anchors(reports: DataFrame) -> DataFrame:
-    shared = F.col("several") | (F.count("*").over(Window.partitionBy("name", "bucket")) > 1)
-    return _replies(_by_bucket(reports).withColumn("shared", shared), "name")
+def _shared_anchors(bucket: pa.Table) -> pa.Table:
+    reports = _unpacked(bucket)
+    return _replies(bucket, _is_shared(reports, _numbered(reports["name"].to_numpy())), reports.select(["name"]))
 
 
-def _repeated_windows(reports: DataFrame) -> DataFrame:
-    same_words = Window.partitionBy("name", "check", "bucket")
-    verdicts = {
-        "shared": F.col("several") | (F.count("*").over(same_words) > 1),
-        "earliest": F.col("holder") == F.min("holder").over(same_words),
-    }
-    return _replies(_by_bucket(reports).withColumns(verdicts), "name", "check", "earliest")
+def _repeated_windows(bucket: pa.Table) -> pa.Table:
+    reports = _unpacked(bucket)
+    windows = _numbered(_numbered(reports["name"].to_numpy()) << 32 | reports["check"].to_numpy().astype(np.uint32))
+    earliest = pa.array(_is_smallest(reports["holder"].to_numpy(), windows))
+    verdicts = reports.select(["name", "check"]).append_column("earliest", earliest)
+    return _replies(bucket, _is_shared(reports, windows), verdicts)
 
 
-def _by_bucket(reports: DataFrame) -> DataFrame:
-    """One row per reported name. They cross the network as arrays, which takes half the bytes of rows."""
-    return reports.repartition("bucket").select("bucket", "shard", F.inline(F.arrays_zip(*reports.columns[2:])))
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _replies(verdicts: DataFrame, *columns: str) -> DataFrame:
-    """The shared names as one block per bucket and shard, which is never larger than the block that came."""
-    blocks = verdicts.where("shared").groupBy("bucket", "shard").agg(F.collect_list(F.struct(*columns)).alias("block"))
-    return blocks.select("shard", *(F.col("block").getField(name).alias(name) for name in columns))
+def _is_shared(reports: pa.Table, groups: np.ndarray) -> np.ndarray:
+    return reports["several"].to_numpy() | (np.bincount(groups)[groups] > 1)
+
+
+def _is_smallest(ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    smallest = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, groups, ids)
+    return ids == smallest[groups]
+
+
+def _replies(bucket: pa.Table, shared: np.ndarray, verdicts: pa.Table) -> pa.Table:
+    """The shared names as one block per shard, which is never larger than the block that came."""
+    bounds = bounds_of(shared)[bounds_of(pc.list_value_length(bucket["name"]).to_numpy())]
+    blocks = {name: _lists(bounds, verdicts[name].combine_chunks().filter(shared)) for name in verdicts.column_names}
+    return pa.table({"shard": bucket["shard"], **blocks}).filter(np.diff(bounds) > 0)
 
 
 def _unpacked(blocks: pa.Table) -> pa.Table:
-    return pa.table({name: blocks[name].combine_chunks().flatten() for name in blocks.column_names[1:]})
+    """One row per name. Names cross the network as arrays, which takes half the bytes of rows."""
+    lists = (field.name for field in blocks.schema if pa.types.is_list(field.type))
+    return pa.table({name: blocks[name].combine_chunks().flatten() for name in lists})
 
 
 class _Shard:
@@ -110,10 +126,10 @@ class _Shard:
         return self._blocks(_first_holders(self._windows(self._starts[suspect]), "check"), "check", "holder")
 
     def cut(self, repeated_windows: pa.Table) -> pa.Table:
-        key = ["name", "check"]
-        found = self._windows(self._starts).join(repeated_windows, key, join_type="inner", use_threads=False)
-        found = found.join(_first_holders(found, "check"), key, join_type="inner", use_threads=False)
-        starts = found.filter(~pc.field("earliest") | (pc.field("doc_id") > pc.field("holder")))["start"].to_numpy()
+        numbered = repeated_windows.append_column("window", pa.array(np.arange(len(repeated_windows))))
+        found = self._windows(self._starts).join(numbered, ["name", "check"], join_type="inner", use_threads=False)
+        stays = found["earliest"].to_numpy() & _is_smallest(found["doc_id"].to_numpy(), found["window"].to_numpy())
+        starts = found["start"].to_numpy()[~stays]
         opened = np.bincount(starts, minlength=len(self._words) + 1)
         return self._without(np.cumsum(opened - np.roll(opened, self._width))[:-1] > 0)
 
@@ -127,7 +143,7 @@ class _Shard:
 
     def _blocks(self, reports: pa.Table, *more: str) -> pa.Table:
         buckets = reports["name"].to_numpy() % self._buckets
-        reports = reports.take(np.argsort(buckets))
+        reports = reports.take(np.argsort(buckets.astype(np.min_scalar_type(self._buckets)), kind="stable"))
         used, sizes = np.unique(buckets, return_counts=True)
         columns = {
             name: _lists(bounds_of(sizes), reports[name].combine_chunks()) for name in ("name", "several", *more)

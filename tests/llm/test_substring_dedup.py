@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from supplyops.llm.recompression import anchors, compress
-from supplyops.llm.substring_dedup import remove_repeats
+from supplyops.llm.substring_dedup import _repeated_windows, remove_repeats
 from supplyops.llm.words import Words, scrambled
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
@@ -78,3 +78,17 @@ def test_texts_are_shuffled_once(spark, sample_dir):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_names_are_compared_without_becoming_rows(spark):
+    plan = plan_of(remove_repeats(documents(spark, [prose(1, 20)] * 2)))
+    assert "Generate" not in plan and "collect_list" not in plan
+
+
+def test_windows_repeat_only_if_both_parts_of_their_names_agree():
+    names = {"shard": [0, 1, 2], "name": [[7, 7], [7, 8], [7]], "check": [[-1, 2], [-1, -1], [3]]}
+    holders = {"holder": [[5, 5], [4, 6], [1]], "several": [[False, False], [False, True], [False]]}
+    assert _repeated_windows(pa.table(names | holders)).to_pylist() == [
+        {"shard": 0, "name": [7], "check": [-1], "earliest": [False]},
+        {"shard": 1, "name": [7, 8], "check": [-1, -1], "earliest": [True, True]},
+    ]
