@@ -108,14 +108,16 @@ def row_level_security(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def viewer_dashboards(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The main figure of six panels for every viewer, each computed from the rows that the viewer may see."""
-    tables = open_catalog(spark, data_dir, **options).keeping("curated_inventory", "curated_shipments")
+    tables = open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY)
+    tables.keeping("curated_inventory", "curated_shipments")
     access = security.viewer_access(tables.raw("report_viewers"), tables.keeping("dim_hospital").dim_hospital)
     return viewers.panels(tables, access, _trend_days(tables.run_date)[0])
 
 
 def executive_page_slices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The executive page's trends, category values and supplier tiers for every setting of its slicers."""
-    tables = open_catalog(spark, data_dir, **options).keeping("curated_inventory", "curated_shipments")
+    tables = open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY)
+    tables.keeping("curated_inventory", "curated_shipments")
     sources = tables.stg_inventory, tables.stg_shipments, tables.curated_shipments
     return slices.visuals(*sources, tables.keeping("dim_hospital").dim_hospital, tables.run_date, TREND_MONTHS)
 

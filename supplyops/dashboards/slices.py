@@ -78,7 +78,9 @@ def _trends(totals: DataFrame, run_date: date, months: int) -> list[DataFrame]:
 
 def _month_end_positions(counts: DataFrame, run_date: date) -> DataFrame:
     """The last count of each stock in each month, which ``is_current`` if no later month has one."""
-    next_day = F.lead("record_date").over(Window.partitionBy(*STOCK_KEY).orderBy("record_date", "inventory_id"))
+    # The ids of a stock all start with its product and hospital, so only the rest is needed to order them.
+    id_ending = F.substr(F.col("inventory_id").cast("binary"), F.octet_length(F.concat(*STOCK_KEY)) + 3)
+    next_day = F.lead("record_date").over(Window.partitionBy(*STOCK_KEY).orderBy("record_date", id_ending))
     series = counts.where(F.col("record_date") <= run_date).withColumn("next_day", next_day)
     last_in_month = series.where(~month_start("next_day").eqNullSafe(month_start("record_date")))
     return last_in_month.withColumn("is_current", F.isnull("next_day"))

@@ -70,7 +70,7 @@ def staging_model_tests(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def mart_model_tests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The 12 declared tests of the facts and the operational summary, each with its number of failures."""
-    tables = open_catalog(spark, data_dir, **options)
+    tables = open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY)
     tables.keeping("curated_inventory", "curated_shipments", "supplier_keys")
     tables.keeping("hospital_keys", "counted_products", "shipped_products")
     results = tables.output.test_results("mart", tables.run_date)

@@ -3,19 +3,30 @@
 All names and ids are made up for the tests.
 """
 
-from collections.abc import Iterator
+import random
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyops.curation.feeds import INVENTORY
+from supplyops.catalog import open_catalog
+from supplyops.curation.feeds import INVENTORY, SHIPMENTS
+from supplyops.curation.job import run_curation
+from supplyops.dashboards.queries import executive_page_slices, viewer_dashboards
 from supplyops.functions.keys import surrogate_key
 from supplyops.kpis.measures import current_positions
+from supplyops.kpis.queries import inventory_turnover
 from supplyops.operators.joins import having_keys, lacking_keys
+from supplyops.operators.layout import laid_out
 from supplyops.operators.repeats import having_shared_keys, lacking_shared_keys
+from supplyops.quality.model_tests import evaluate_suite, not_null, unique
+from supplyops.quality.queries import mart_model_tests
 from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
@@ -25,7 +36,7 @@ from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
-from tests.rows import RUN_DATE, count, frame
+from tests.rows import RUN_DATE, clean_inputs, count, frame, shipment
 
 ROWS, DAYS, NAME_BYTES = 8_000, 4, 256
 # What the names alone take in a shuffle, however well it is compressed.
@@ -160,3 +171,113 @@ def test_a_fact_is_written_straight_from_a_table_that_is_filed_by_day(spark, cur
         load_changed_days(fact, staged, lambda rows: rows, filed_by_day=True)
     assert used.shuffled < ALL_NAMES / 100
     assert_same_rows(unstamped(fact.read()), unstamped(curated))
+
+
+def test_catching_up_writes_only_the_curated_days_that_have_changed(spark, raw, lake, tmp_path):
+    table, source = lake.curated(INVENTORY), str(tmp_path / "raw")
+    table.replace(INVENTORY.curate(raw, RUN_DATE))
+    untouched = {name for name in table.read().inputFiles() if "=2024-06-01" in name or "=2024-06-04" in name}
+    corrected = F.expr("IF(record_date = '2024-06-02' AND item_id = 'ITM-7', 12345, quantity_on_hand)")
+    late = frame(spark, "inventory_raw", [count(record_date="2024-05-01"), count(record_date="unreadable")])
+    seen = raw.where("record_date != '2024-06-03'").withColumn("quantity_on_hand", corrected).unionByName(late)
+    seen.write.parquet(source)
+    counts = run_curation(INVENTORY, source, lake, RUN_DATE, changed_days_only=True)
+    assert counts.curated_count == ROWS - ROWS // DAYS + 2
+    assert untouched and untouched < set(table.read().inputFiles())
+    assert_same_rows(unstamped(table.read()), unstamped(INVENTORY.curate(seen, RUN_DATE)))
+
+
+def test_rows_in_no_order_reach_their_folder_unshuffled(spark, curated, lake):
+    table, scattered = lake.curated(INVENTORY), materialize(curated.repartition(24))
+    with traffic(spark) as used:
+        assert table.replace(scattered) == ROWS
+    assert used.shuffled < ALL_NAMES / 100
+    assert len(table.read().inputFiles()) == DAYS
+    assert_same_rows(unstamped(table.read()), unstamped(curated))
+
+
+@pytest.mark.parametrize("column, task_bytes", [("product_id", 2**30), ("hospital_id", 2**16)])
+def test_neither_many_small_folders_nor_a_hot_one_are_left_to_one_task(curated, monkeypatch, column, task_bytes):
+    monkeypatch.setattr("supplyops.operators.layout.COPIED_BYTES_PER_TASK", task_bytes)
+    with laid_out(curated, [column]) as arranged:
+        assert arranged.rdd.getNumPartitions() > 1
+        assert arranged.count() == ROWS
+
+
+def test_uniqueness_is_tested_without_shuffling_every_value(spark, curated):
+    repeated = curated.where("product_id = 'ITM-1'").select("product_name")
+    names = curated.select("product_name").union(repeated).union(repeated).union(repeated.select(F.lit(None)))
+    with traffic(spark) as used:
+        results = evaluate_suite({"names": [unique("product_name"), *not_null("product_name")]}, lambda _: names)
+        assert dict(results.select("test_name", "failures").collect()) == {"unique": DAYS, "not_null": DAYS}
+    assert used.shuffled < ALL_NAMES / 4
+
+
+@pytest.mark.parametrize("quantity, rejected_rows", [(-1, ROWS + ROWS // 100), (1, 0)])
+def test_a_quarantine_is_gathered_without_a_shuffle(spark, raw, lake, quantity, rejected_rows):
+    table = lake.quarantine(INVENTORY, RUN_DATE)
+    rejected = INVENTORY.rejected(raw.withColumn("quantity_on_hand", F.lit(quantity)))
+    with traffic(spark) as used:
+        assert table.replace(rejected) == rejected_rows
+    assert used.shuffled < ALL_NAMES / 100
+    assert [name.endswith(".zstd.parquet") for name in table.read().inputFiles()] == [True]
+    assert_same_rows(table.read(), rejected)
+
+
+def test_a_load_of_recent_shipments_does_not_shuffle_the_older_ones(spark):
+    varied = {
+        "id": F.expr("string(line DIV 2)"),
+        "item_description": F.expr("concat(sha2(string(line), 512), sha2(string(-line), 512))"),
+        "po_sent_to_vendor_date": F.expr("IF(line % 101 = 0, '6/5/2024', '1/5/2024')"),
+        "landed_at": F.timestamp_seconds("line"),
+    }
+    template = F.broadcast(frame(spark, "shipments_raw", [shipment()]))
+    lines = materialize(spark.range(ROWS).toDF("line").crossJoin(template).withColumns(varied).drop("line"))
+    with traffic(spark) as used:
+        recent = materialize(SHIPMENTS.curate_period(lines, RUN_DATE, date(2024, 6, 1), date.max))
+    assert used.shuffled < ALL_NAMES / 4
+    assert recent.count() == 40
+    assert_same_rows(unstamped(recent), unstamped(SHIPMENTS.curate(lines, RUN_DATE).where("ship_date >= '2024-06-01'")))
+
+
+def test_the_shipments_that_several_loads_share_are_compressed_tightly(spark, tmp_path):
+    tables = open_catalog(spark, clean_inputs(tmp_path)).keeping("curated_shipments")
+    assert {name.endswith(".zstd.parquet") for name in tables.curated_shipments.inputFiles()} == {True}
+
+
+@pytest.fixture(scope="module")
+def large_dir(tmp_path_factory) -> str:
+    """Inputs whose counts have supplier ids that do not compress. Some counts have a rival or a second spelling."""
+    draw = random.Random(0)
+    days = [f"2024-{month:02d}-{day:02d}" for month in (5, 6) for day in range(1, 21)]
+    counts = [
+        count(item_id=f"ITM-{item}", record_date=day, supplier_id=draw.randbytes(NAME_BYTES // 2).hex())
+        for item in range(ROWS // len(days))
+        for day in days
+    ]
+    counts += [count(item_id="ITM-1", record_date=day, quantity_on_hand=0) for day in ("2024-06-20", "05/20/2024")]
+    return clean_inputs(tmp_path_factory.mktemp("large"), inventory_raw=counts)
+
+
+def assert_counts_are_not_copied(spark: SparkSession, query: Callable, data_dir: str, scratch: Path) -> None:
+    with patch("supplyops.sources.scratch.shared_root", return_value=str(scratch)):
+        result = query(spark, data_dir)
+    assert 0 < sum(file.stat().st_size for file in scratch.rglob("*.parquet")) < ALL_NAMES / 2
+    with settings(spark, {BROADCAST_LIMIT: "10m"}):
+        assert_same_rows(result, query(spark, data_dir))
+
+
+def test_the_executive_page_does_not_copy_the_counts(spark, large_dir, tmp_path):
+    assert_counts_are_not_copied(spark, executive_page_slices, large_dir, tmp_path)
+
+
+def test_turnover_does_not_copy_the_counts(spark, large_dir, tmp_path):
+    assert_counts_are_not_copied(spark, inventory_turnover, large_dir, tmp_path)
+
+
+def test_the_dashboards_of_all_viewers_do_not_copy_the_counts(spark, large_dir, tmp_path):
+    assert_counts_are_not_copied(spark, viewer_dashboards, large_dir, tmp_path)
+
+
+def test_the_tests_of_the_marts_do_not_copy_the_counts(spark, large_dir, tmp_path):
+    assert_counts_are_not_copied(spark, mart_model_tests, large_dir, tmp_path)
