@@ -36,7 +36,7 @@ from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
-from tests.rows import RUN_DATE, clean_inputs, count, frame, shipment
+from tests.rows import RUN_DATE, at, clean_inputs, count, frame, shipment
 
 ROWS, DAYS, NAME_BYTES = 8_000, 4, 256
 # What the names alone take in a shuffle, however well it is compressed.
@@ -187,6 +187,34 @@ def test_catching_up_writes_only_the_curated_days_that_have_changed(spark, raw,
     assert_same_rows(unstamped(table.read()), unstamped(INVENTORY.curate(seen, RUN_DATE)))
 
 
+def test_a_later_night_shuffles_only_the_keys_with_new_rows(spark, raw, lake, tmp_path):
+    table, source = lake.curated(INVENTORY), str(tmp_path / "raw")
+    raw.union(raw.withColumn("item_name", F.reverse("item_name"))).write.parquet(source)
+    run_curation(INVENTORY, source, lake, RUN_DATE, changed_days_only=True)
+    later = {"item_id": "ITM-7", "category": "Moved", "landed_at": at("2024-07-02 01:00")}
+    added = [count(record_date=day, **later) for day in ("2024-06-02", "2024-05-01", "unreadable")]
+    frame(spark, "inventory_raw", added).write.parquet(source, mode="append")
+    with traffic(spark) as used:
+        counts = run_curation(INVENTORY, source, lake, RUN_DATE, changed_days_only=True)
+    assert used.shuffled < ALL_NAMES / 10
+    assert counts.curated_count == ROWS + 2
+    assert table.read().where("category = 'MOVED'").count() == 3
+    assert_same_rows(unstamped(table.read()), unstamped(INVENTORY.curate(spark.read.parquet(source), RUN_DATE)))
+
+
+def test_a_mark_lapses_when_an_earlier_row_the_rules_or_the_table_change(raw, curated, lake, monkeypatch):
+    table, marks = lake.curated(INVENTORY), lake.curation_marks(INVENTORY)
+    table.replace(curated)
+    marks.record(raw)
+    assert lake.curation_marks(type(INVENTORY)()).additions(raw).isEmpty()
+    assert marks.additions(raw.replace("ITM-7", "ITM-X")) is None
+    assert marks.additions(raw.where("item_id != 'ITM-7'")) is None
+    monkeypatch.setattr("supplyops.config.OVERSTOCK_FACTOR", 17)
+    assert lake.curation_marks(type(INVENTORY)()).additions(raw) is None
+    table.replace_days(curated.limit(0), [date(2024, 6, 1)])
+    assert marks.additions(raw) is None
+
+
 def test_rows_in_no_order_reach_their_folder_unshuffled(spark, curated, lake):
     table, scattered = lake.curated(INVENTORY), materialize(curated.repartition(24))
     with traffic(spark) as used:
