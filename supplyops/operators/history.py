@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyops.operators.dedup import keep_first, smallest_row
+from supplyops.operators.dedup import smallest_row
+from supplyops.operators.repeats import drop_repeats
 
 
 def observations(extracts: DataFrame, key: str, time: str) -> DataFrame:
@@ -15,7 +16,7 @@ def observations(extracts: DataFrame, key: str, time: str) -> DataFrame:
     """
     attributes = [name for name in extracts.columns if name not in (key, time)]
     keyed = extracts.where(F.isnotnull(key))
-    return keep_first(keyed, [key, time], smallest_row(attributes)).withColumnRenamed(time, "valid_from")
+    return drop_repeats(keyed, [key, time], smallest_row(attributes)).withColumnRenamed(time, "valid_from")
 
 
 def versions(

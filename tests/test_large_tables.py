@@ -33,10 +33,11 @@ from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
 from supplyops.warehouse.incremental import load_changed_days
 from supplyops.warehouse.reconcile import load_gaps
+from supplyops.warehouse.snapshot import supplier_history
 from supplyops.warehouse.staging import stage_inventory
 from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.conditions import settings
-from tests.rows import RUN_DATE, at, clean_inputs, count, frame, shipment
+from tests.rows import RUN_DATE, at, clean_inputs, count, frame, shipment, supplier
 
 ROWS, DAYS, NAME_BYTES = 8_000, 4, 256
 # What the names alone take in a shuffle, however well it is compressed.
@@ -232,6 +233,23 @@ def test_neither_many_small_folders_nor_a_hot_one_are_left_to_one_task(curated,
         assert arranged.count() == ROWS
 
 
+def test_supplier_extracts_are_shuffled_only_once(spark):
+    varied = {
+        "supplier_id": F.expr("concat('SUP-', id)"),
+        "supplier_name": F.expr("concat(sha2(string(id), 512), sha2(string(-id), 512))"),
+    }
+    template = F.broadcast(frame(spark, "suppliers_raw", [supplier()]))
+    listed = spark.range(ROWS).crossJoin(template).withColumns(varied)
+    repeated = listed.where("id % 100 = 0").withColumn("supplier_name", F.lit("z"))
+    extracts = materialize(listed.union(repeated).drop("id"))
+    with traffic(spark) as once:
+        materialize(extracts.repartition("supplier_id"))
+    with traffic(spark) as used:
+        history = materialize(supplier_history(extracts))
+    assert used.shuffled < 1.5 * once.shuffled
+    assert_same_rows(history.select(*varied), listed.select(*varied))
+
+
 def test_uniqueness_is_tested_without_shuffling_every_value(spark, curated):
     repeated = curated.where("product_id = 'ITM-1'").select("product_name")
     names = curated.select("product_name").union(repeated).union(repeated).union(repeated.select(F.lit(None)))
