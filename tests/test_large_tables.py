@@ -31,6 +31,7 @@ from supplyops.sources.scratch import materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
+from supplyops.warehouse.dimensions import counted_products
 from supplyops.warehouse.incremental import load_changed_days
 from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.snapshot import supplier_history
@@ -327,3 +328,24 @@ def test_the_dashboards_of_all_viewers_do_not_copy_the_counts(spark, large_dir,
 
 def test_the_tests_of_the_marts_do_not_copy_the_counts(spark, large_dir, tmp_path):
     assert_counts_are_not_copied(spark, mart_model_tests, large_dir, tmp_path)
+
+
+@pytest.fixture
+def daily_files(spark, curated) -> Iterator[DataFrame]:
+    """The same stocks counted day after day up to the run date, in so many files that each core scans eight."""
+    days = 8 * spark.sparkContext.defaultParallelism
+    stocks = F.broadcast(curated.where("record_date = '2024-06-01'"))
+    counts = spark.range(days, numPartitions=days).crossJoin(stocks)
+    stored = materialize(counts.withColumn("record_date", F.date_sub(F.lit(RUN_DATE), F.col("id").cast("int"))))
+    file_bytes = stored.agg(F.max("_metadata.file_size")).first()[0]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(file_bytes)}):
+        yield stored.drop("id")
+
+
+def test_a_product_is_not_shuffled_once_for_every_file_that_counts_it(spark, curated, daily_files):
+    with traffic(spark) as per_file:
+        materialize(daily_files.select("product_id", "product_name", "category").distinct())
+    with traffic(spark) as used:
+        products = materialize(counted_products(daily_files))
+    assert used.shuffled < per_file.shuffled / 3
+    assert_same_rows(products, curated.where("record_date = '2024-06-01'").select(*products.columns))
