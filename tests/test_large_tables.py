@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyops.catalog import open_catalog
-from supplyops.curation.feeds import INVENTORY, SHIPMENTS
+from supplyops.curation.feeds import FEEDS, INVENTORY, SHIPMENTS
 from supplyops.curation.job import run_curation
 from supplyops.dashboards.queries import executive_page_slices, viewer_dashboards
 from supplyops.functions.keys import surrogate_key
@@ -27,7 +27,7 @@ from supplyops.operators.layout import laid_out
 from supplyops.operators.repeats import having_shared_keys, lacking_shared_keys
 from supplyops.quality.model_tests import evaluate_suite, not_null, unique
 from supplyops.quality.queries import mart_model_tests
-from supplyops.sources.scratch import materialize
+from supplyops.sources.scratch import _store, materialize
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
@@ -349,3 +349,42 @@ def test_a_product_is_not_shuffled_once_for_every_file_that_counts_it(spark, cur
         products = materialize(counted_products(daily_files))
     assert used.shuffled < per_file.shuffled / 3
     assert_same_rows(products, curated.where("record_date = '2024-06-01'").select(*products.columns))
+
+
+@contextmanager
+def copied_rows() -> Iterator[list[int]]:
+    """The number of rows in each scratch table that the block writes."""
+    counts = []
+
+    def counted(*arguments, **options) -> DataFrame:
+        stored = _store(*arguments, **options)
+        counts.append(stored.count())
+        return stored
+
+    with patch("supplyops.sources.scratch._store", counted):
+        yield counts
+
+
+def test_the_counts_of_a_day_that_land_together_are_written_only_once(spark, lake, tmp_path):
+    table, source, rows = lake.curated(INVENTORY), str(tmp_path / "raw"), 24_000
+    varied = {
+        "item_id": F.expr("concat('ITM-', IF(id % 100 = 1, id - 1, id))"),
+        "record_date": F.expr(f"IF(id % 100 = 2, '05/01/2024', concat('2024-06-0', 1 + id DIV {rows // 2}))"),
+        "quantity_on_hand": F.expr("int(id % 7)"),
+    }
+    template = F.broadcast(frame(spark, "inventory_raw", [count()]))
+    spark.range(rows, numPartitions=2).crossJoin(template).withColumns(varied).drop("id").write.parquet(source)
+    with copied_rows() as copied:
+        assert run_curation(INVENTORY, source, lake, RUN_DATE).curated_count == rows - rows // 100
+    assert sum(copied) < rows / 10
+    assert len(table.read().inputFiles()) == 5
+    assert_same_rows(unstamped(table.read()), unstamped(INVENTORY.curate(spark.read.parquet(source), RUN_DATE)))
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_every_curated_row_is_filed_by_exactly_one_way(spark, odd_dir, as_if_large, monkeypatch, feed):
+    monkeypatch.setattr("supplyops.curation.feed.MIN_ROWS_TOGETHER", 2)
+    raw = open_catalog(spark, odd_dir).raw(feed.raw_name)
+    scattered, together = feed.curate_for_filing(raw, RUN_DATE)
+    assert not scattered.isEmpty() and not together.isEmpty()
+    assert_same_rows(unstamped(scattered.union(together)), unstamped(feed.curate(raw, RUN_DATE, feed.traced_columns)))
