@@ -106,12 +106,12 @@ class Catalog:
         self._kept_names.update(names)
         return self
 
-    def without_copy_of(self, feed: Feed) -> "Catalog":
+    def without_copy_of(self, *feeds: Feed) -> "Catalog":
         """Have `keeping` store only the winners among a large feed's rival rows, and read the rest from the input.
 
         This suits readers of a few columns. Each derives them anew, but none repeats a shuffle.
         """
-        self._read_in_place[f"curated_{feed.name}"] = feed
+        self._read_in_place |= {f"curated_{feed.name}": feed for feed in feeds}
         return self
 
     def _kept(self, name: str) -> DataFrame:

@@ -151,7 +151,7 @@ def _store(tables: Catalog, model: str) -> DataFrame:
 
 def _key_tables(tables: Catalog, product_keys: str) -> dict[str, DataFrame]:
     """The dimensions' keys, built once for a series of loads."""
-    tables.keeping(*DIMENSION_SOURCES).keeping("hospital_keys", product_keys)
+    tables.without_copy_of(SHIPMENTS).keeping(*DIMENSION_SOURCES).keeping("hospital_keys", product_keys)
     return {name: tables.model(name) for name in ("hospital_keys", "supplier_keys", product_keys)}
 
 

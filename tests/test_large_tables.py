@@ -33,6 +33,7 @@ from supplyops.streaming.views import Change, ShortageBoard
 from supplyops.warehouse import facts
 from supplyops.warehouse.dimensions import counted_products
 from supplyops.warehouse.incremental import load_changed_days
+from supplyops.warehouse.queries import fact_shipments_late_merge
 from supplyops.warehouse.reconcile import load_gaps
 from supplyops.warehouse.snapshot import supplier_history
 from supplyops.warehouse.staging import stage_inventory
@@ -388,3 +389,23 @@ def test_every_curated_row_is_filed_by_exactly_one_way(spark, odd_dir, as_if_lar
     scattered, together = feed.curate_for_filing(raw, RUN_DATE)
     assert not scattered.isEmpty() and not together.isEmpty()
     assert_same_rows(unstamped(scattered.union(together)), unstamped(feed.curate(raw, RUN_DATE, feed.traced_columns)))
+
+
+@pytest.fixture(scope="module")
+def many_shipments_dir(tmp_path_factory) -> str:
+    """Inputs with many shipments, of which a hundredth are sent again with another destination."""
+    lines = [shipment(id=str(number)) for number in range(ROWS)]
+    lines += [shipment(id=str(number), country="Abelia") for number in range(0, ROWS, 100)]
+    return clean_inputs(tmp_path_factory.mktemp("shipments"), shipments_raw=lines)
+
+
+def assert_shipments_are_not_copied(spark: SparkSession, query: Callable, data_dir: str) -> None:
+    with copied_rows() as copied:
+        result = query(spark, data_dir)
+    assert 0 < max(copied) < ROWS / 10
+    with settings(spark, {BROADCAST_LIMIT: "10m"}):
+        assert_same_rows(result, query(spark, data_dir))
+
+
+def test_the_keys_for_a_series_of_loads_do_not_copy_the_shipments(spark, many_shipments_dir):
+    assert_shipments_are_not_copied(spark, fact_shipments_late_merge, many_shipments_dir)
