@@ -117,7 +117,7 @@ class Catalog:
     def _kept(self, name: str) -> DataFrame:
         feed = self._read_in_place.get(name)
         if feed and not is_csv(self.spark, self.path(feed.raw_name)) and is_large(raw := self.raw(feed.raw_name)):
-            return feed.curate(raw, self.run_date, keep=materialize)
+            return feed.curate(raw, self.run_date, keep=partial(materialize, compression=COMPRESSION))
         return materialize(self.model(name), **({"compression": COMPRESSION} if name in CURATED_TABLES else {}))
 
     def _curated(self, feed: Feed) -> DataFrame:

@@ -409,3 +409,9 @@ def assert_shipments_are_not_copied(spark: SparkSession, query: Callable, data_d
 
 def test_the_keys_for_a_series_of_loads_do_not_copy_the_shipments(spark, many_shipments_dir):
     assert_shipments_are_not_copied(spark, fact_shipments_late_merge, many_shipments_dir)
+
+
+def test_the_winners_among_rival_shipments_are_compressed_tightly(spark, many_shipments_dir):
+    tables = open_catalog(spark, many_shipments_dir).without_copy_of(SHIPMENTS).keeping("curated_shipments")
+    winners = [name for name in tables.curated_shipments.inputFiles() if SHIPMENTS.key in spark.read.load(name).columns]
+    assert {name.endswith(".zstd.parquet") for name in winners} == {True}
