@@ -116,7 +116,7 @@ def viewer_dashboards(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def executive_page_slices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The executive page's trends, category values and supplier tiers for every setting of its slicers."""
-    tables = open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY)
+    tables = open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY, SHIPMENTS)
     tables.keeping("curated_inventory", "curated_shipments")
     sources = tables.stg_inventory, tables.stg_shipments, tables.curated_shipments
     return slices.visuals(*sources, tables.keeping("dim_hospital").dim_hospital, tables.run_date, TREND_MONTHS)

@@ -415,3 +415,7 @@ def test_the_winners_among_rival_shipments_are_compressed_tightly(spark, many_sh
     tables = open_catalog(spark, many_shipments_dir).without_copy_of(SHIPMENTS).keeping("curated_shipments")
     winners = [name for name in tables.curated_shipments.inputFiles() if SHIPMENTS.key in spark.read.load(name).columns]
     assert {name.endswith(".zstd.parquet") for name in winners} == {True}
+
+
+def test_the_executive_page_does_not_copy_the_shipments(spark, many_shipments_dir):
+    assert_shipments_are_not_copied(spark, executive_page_slices, many_shipments_dir)
