@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyops.catalog import Catalog, open_catalog
-from supplyops.curation.feeds import INVENTORY
+from supplyops.curation.feeds import INVENTORY, SHIPMENTS
 from supplyops.kpis import targets
 from supplyops.kpis.job import publish_kpi_table
 from supplyops.kpis.tables import INVENTORY_KPIS, PROCUREMENT_KPIS, SHIPMENT_KPIS, SUPPLIER_KPIS, KpiTable
@@ -31,7 +31,7 @@ def procurement_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def inventory_turnover(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How often each category's stock turns over in a month."""
-    tables = _with_products(open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY))
+    tables = _with_products(open_catalog(spark, data_dir, **options).without_copy_of(INVENTORY, SHIPMENTS))
     return targets.turnover(tables.stg_inventory, tables.stg_shipments, tables.named_products)
 
 

@@ -419,3 +419,7 @@ def test_the_winners_among_rival_shipments_are_compressed_tightly(spark, many_sh
 
 def test_the_executive_page_does_not_copy_the_shipments(spark, many_shipments_dir):
     assert_shipments_are_not_copied(spark, executive_page_slices, many_shipments_dir)
+
+
+def test_turnover_does_not_copy_the_shipments(spark, many_shipments_dir):
+    assert_shipments_are_not_copied(spark, inventory_turnover, many_shipments_dir)
