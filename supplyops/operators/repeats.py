@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplyops.operators.dedup import keep_first
 from supplyops.operators.joins import having_keys, lacking_keys
-from supplyops.operators.layout import is_large, limit_scans
+from supplyops.operators.layout import in_long_tasks, is_large, limit_scans
 from supplyops.sources.scratch import Keep, materialize
 
 # The upper 20 bits of a hash choose one of the filter's words, and the lower 18 choose three bits in it.
@@ -67,7 +67,7 @@ def singles_and_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
 def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[Column]) -> DataFrame:
     """The latest row of each long series. Of a large table, only rows that may have its last time are shuffled."""
     if is_large(rows):
-        rows = KeyFilter(rows.groupBy(*keys).agg(F.max(time).alias(time))).suspects(rows)
+        rows = KeyFilter(in_long_tasks(rows).groupBy(*keys).agg(F.max(time).alias(time))).suspects(rows)
     return keep_first(rows, keys, [F.desc(time), *ties])
 
 

@@ -423,3 +423,17 @@ def test_the_executive_page_does_not_copy_the_shipments(spark, many_shipments_di
 
 def test_turnover_does_not_copy_the_shipments(spark, many_shipments_dir):
     assert_shipments_are_not_copied(spark, inventory_turnover, many_shipments_dir)
+
+
+def test_the_dashboards_of_all_viewers_do_not_copy_the_shipments(spark, many_shipments_dir):
+    assert_shipments_are_not_copied(spark, viewer_dashboards, many_shipments_dir)
+
+
+def test_the_last_date_of_a_stock_is_not_shuffled_once_for_every_file(spark, daily_files):
+    counts = daily_files.selectExpr("hospital_id", "product_name AS product_id", "record_date", "inventory_id")
+    with traffic(spark) as per_file:
+        materialize(counts.groupBy("hospital_id", "product_id").agg(F.max("record_date").alias("last_date")))
+    with traffic(spark) as used:
+        positions = materialize(current_positions(counts, RUN_DATE))
+    assert used.shuffled < per_file.shuffled / 3
+    assert_same_rows(positions, counts.where(F.col("record_date") == RUN_DATE))
