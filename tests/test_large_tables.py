@@ -437,3 +437,7 @@ def test_the_last_date_of_a_stock_is_not_shuffled_once_for_every_file(spark, dai
         positions = materialize(current_positions(counts, RUN_DATE))
     assert used.shuffled < per_file.shuffled / 3
     assert_same_rows(positions, counts.where(F.col("record_date") == RUN_DATE))
+
+
+def test_the_tests_of_the_marts_do_not_copy_the_shipments(spark, many_shipments_dir):
+    assert_shipments_are_not_copied(spark, mart_model_tests, many_shipments_dir)
