daily_run: scan feeds and staging views fewer times

Symptom: The nightly run read each raw feed and curated table again for counts and row sets that another scan already had in hand.
Evidence: At 4.1 million stock counts, inventory curation scanned the feed 7 times (29.7 million rows read), with separate scans for the row count, the rejects, the rivals and the strays. Each staging view was scanned once more only to be counted.
Fix: The raw count comes from the scan that finds the runs of a day, and the staged counts from the scan that makes the day digests. When runs hold most of a feed, one scan sets the other rows aside for their three readers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4258 -> 4464 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 21.71 -> 18.98 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 434 -> 434 MB; at 6 GB of input CPU 19918 -> 14373 s, shuffle 14.18 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 69.15 -> 53.99 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 4888 -> 4898 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 19.13 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from supplyops.functions.cases import first_match
 from supplyops.functions.dates import is_within
 from supplyops.operators.dedup import keep_first, smallest_row
-from supplyops.operators.layout import is_large
+from supplyops.operators.layout import is_large, limit_scans
 from supplyops.operators.repeats import KeyFilter, drop_repeats, singles_and_winners
 from supplyops.schemas import LOAD_STAMPS, RAW_SCHEMAS
 from supplyops.sources.scratch import Keep, materialize
@@ -22,6 +23,17 @@ from supplyops.sources.scratch import Keep, materialize
 SOURCE_ROW = "source_row"
 # So many rows of one day, within a stretch of so many rows of a raw file, are worth curated files of their own.
 MIN_ROWS_TOGETHER, ROWS_PER_STRETCH = 10_000, 2**18
+# The other rows have three readers. Up to this share of a feed, a copy of them costs less than two more scans.
+MAX_SHARE_SET_ASIDE = 0.25
+
+
+class Triage(NamedTuple):
+    """What becomes of a feed's raw rows. The survivors are ``scattered``, or already lie ``together`` by day."""
+
+    raw_count: int
+    rejected: DataFrame
+    scattered: DataFrame
+    together: DataFrame | None = None
 
 
 class Feed(ABC):
@@ -143,20 +155,40 @@ class Feed(ABC):
         """The curated table for some raw rows. See `drop_repeats` for ``keep``."""
         return self.finished(self.survivors(self.accepted(raw), keep=keep), run_date, traced)
 
-    def curate_for_filing(self, raw: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame | None]:
-        """The traced rows of `curate` in two parts: those that must be brought together by day, and any that are.
+    def triage(self, raw: DataFrame, keep: Keep = materialize) -> Triage:
+        """Count the raw rows and divide them for filing, with ``keep`` storing what several parts share.
 
         ``raw`` is read from Parquet files. How its days lie in them is counted, so any order gives the same rows.
         """
         if not is_large(raw):
-            return self.curate(raw, run_date, self.traced_columns), None
+            return Triage(raw.count(), self.rejected(raw), self.survivors(self.accepted(raw)))
+        limit_scans(raw.sparkSession)
+        repeated = KeyFilter(self.accepted(raw).select(self.key), at_least=2)
         # Unlike the task that reads a row, its place in its file is the same in every scan.
         stretch = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index DIV {ROWS_PER_STRETCH})")
-        rows = self.accepted(raw.withColumn("_stretch", stretch)).withColumn("_day", self.business_day)
-        single, winners = singles_and_winners(rows, [self.key], self._survivor_order)
-        runs = materialize(single.groupBy("_stretch", "_day").count().where(F.col("count") >= MIN_ROWS_TOGETHER))
-        strays, together = (single, None) if runs.isEmpty() else KeyFilter(runs.drop("count")).split(single)
-        scattered = self.finished(strays.unionByName(winners), run_date, self.traced_columns)
+        rows = self.identified(raw.withColumn("_stretch", stretch)).withColumn("_day", self.business_day)
+        flagged = repeated.flagged(rows, "_repeated").withColumn("_single", self.is_accepted & ~F.col("_repeated"))
+        raw_count, rows_in_runs, runs = _find_runs(flagged, keep)
+        if rows_in_runs > raw_count * (1 - MAX_SHARE_SET_ASIDE):
+            rows = keep(runs.flagged(flagged, "_in_run").where("NOT (_single AND _in_run)").select(rows.columns))
+        rejected = self.rejected(rows.select(raw.columns))
+        single, winners = singles_and_winners(rows.where(self.is_accepted), [self.key], self._survivor_order, repeated)
+        if runs is None:
+            return Triage(raw_count, rejected, single.unionByName(winners))
+        strays, _ = runs.split(single)
+        return Triage(raw_count, rejected, strays.unionByName(winners), runs.suspects(flagged.where("_single")))
+
+    def curate_for_filing(
+        self, raw: DataFrame, run_date: date, triage: Triage | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The traced rows of `curate` in two parts: those that must be brought together by day, and any that are.
+
+        Pass the `triage` of ``raw`` if it has been made already.
+        """
+        if not is_large(raw):
+            return self.curate(raw, run_date, self.traced_columns), None
+        *_, scattered, together = triage or self.triage(raw)
+        scattered = self.finished(scattered, run_date, self.traced_columns)
         return scattered, None if together is None else self.finished(together, run_date, self.traced_columns)
 
     def curate_period(self, raw: DataFrame, run_date: date, first: date, last: date) -> DataFrame:
@@ -194,3 +226,12 @@ class Feed(ABC):
     def _curated_order(self) -> list[Column]:
         fields = smallest_row(f"{SOURCE_ROW}.{name}" for name in self._fields)
         return [self.curated_preference, F.desc(f"{SOURCE_ROW}.landed_at"), *fields, F.desc("etl_load_ts")]
+
+
+def _find_runs(rows: DataFrame, keep: Keep) -> tuple[int, int, KeyFilter | None]:
+    """From one scan: the number of rows, that of the single ones in long runs of a day, and a filter of any runs."""
+    counts = F.count("*").alias("total"), F.count_if("_single").alias("single")
+    days = keep(rows.groupBy("_stretch", "_day").agg(*counts))
+    is_run = F.col("single") >= MIN_ROWS_TOGETHER
+    total, in_runs = days.agg(F.sum("total"), F.sum(F.when(is_run, F.col("single")))).first()
+    return total or 0, in_runs or 0, KeyFilter(days.where(is_run).select("_stretch", "_day")) if in_runs else None

@@ -57,10 +57,15 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return single.unionByName(keep(winners) if keep else winners)
 
 
-def singles_and_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    """The two parts of a large `drop_repeats`: rows that stay in the task that reads them, and the best of the rest."""
+def singles_and_winners(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], repeated: KeyFilter | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The two parts of a large `drop_repeats`: rows that stay in the task that reads them, and the best of the rest.
+
+    Passing the filter of the ``repeated`` keys saves the scan that finds them.
+    """
     limit_scans(rows.sparkSession)
-    single, suspects = KeyFilter(rows.select(*keys), at_least=2).split(rows)
+    single, suspects = (repeated or KeyFilter(rows.select(*keys), at_least=2)).split(rows)
     return single, keep_first(suspects, keys, order)
 
 

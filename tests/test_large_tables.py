@@ -25,6 +25,8 @@ from supplyops.kpis.queries import inventory_turnover
 from supplyops.operators.joins import having_keys, lacking_keys
 from supplyops.operators.layout import laid_out
 from supplyops.operators.repeats import having_shared_keys, lacking_shared_keys
+from supplyops.plans.catch_up import curate_all
+from supplyops.plans.warehouse_build import build_warehouse, describe_warehouse
 from supplyops.quality.model_tests import evaluate_suite, not_null, unique
 from supplyops.quality.queries import mart_model_tests
 from supplyops.sources.scratch import _store, materialize
@@ -391,6 +393,37 @@ def test_every_curated_row_is_filed_by_exactly_one_way(spark, odd_dir, as_if_lar
     assert_same_rows(unstamped(scattered.union(together)), unstamped(feed.curate(raw, RUN_DATE, feed.traced_columns)))
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_rejects_rivals_and_strays_share_one_scan_of_a_feed(spark, odd_dir, as_if_large, monkeypatch, feed):
+    monkeypatch.setattr("supplyops.curation.feed.MIN_ROWS_TOGETHER", 2)
+    monkeypatch.setattr("supplyops.curation.feed.MAX_SHARE_SET_ASIDE", 1)
+    raw = open_catalog(spark, odd_dir).raw(feed.raw_name)
+    triage = feed.triage(raw)
+    scattered, together = feed.curate_for_filing(raw, RUN_DATE, triage)
+    assert set(raw.inputFiles()).isdisjoint(triage.rejected.inputFiles() + scattered.inputFiles())
+    assert triage.raw_count == raw.count()
+    assert_same_rows(triage.rejected, feed.rejected(raw))
+    assert_same_rows(unstamped(scattered.union(together)), unstamped(feed.curate(raw, RUN_DATE, feed.traced_columns)))
+
+
+def test_a_feed_whose_rows_do_not_lie_together_is_not_set_aside(raw):
+    with copied_rows() as copied:
+        assert INVENTORY.triage(raw).raw_count == ROWS + ROWS // 100
+    assert sum(copied) < ROWS / 10
+
+
+def test_an_empty_feed_is_audited_with_zeros(empty_dir, lake, as_if_large):
+    assert run_curation(INVENTORY, f"{empty_dir}/inventory_raw.parquet", lake, RUN_DATE) == (0, 0, 0)
+
+
+def test_a_build_does_not_read_the_curated_tables_again_to_count_them(lake, tmp_path):
+    counts = [count(), count(), count(record_date=None), count(item_id=None), count(record_date="2024-06-01")]
+    tables = curate_all(clean_inputs(tmp_path / "inputs", inventory_raw=counts, procurement_raw=[]), lake, RUN_DATE)
+    described = build_warehouse(tables)
+    assert not [name for name in described.inputFiles() if f"{lake.root}/curated/" in name]
+    assert_same_rows(described, describe_warehouse(tables))
+
+
 @pytest.fixture(scope="module")
 def many_shipments_dir(tmp_path_factory) -> str:
     """Inputs with many shipments, of which a hundredth are sent again with another destination."""
