stream_shortage_alerts: file a batch without sorting it

Symptom: The memory of a stream's writing tasks grew with the size of the landed files, so large files spill to disk.
Evidence: Each task sorted all its curated rows, raw columns attached, only to file them by month. At 4.1 million stock counts that took 322 MB for a task of 500,000 rows, while no other stage passed 85 MB.
Fix: A stream's tasks keep a file open per month, with row groups of 16 MB, and sort only if they meet 24 months. The settings stay on the stream's own copy of the session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3254 -> 3486 s, shuffle 3.56 -> 3.47 GB, spill 6.07 -> 0.00 GB, read 21.78 -> 17.37 GB, longest task 52 -> 57 s, peak JVM execution memory of a task 1830 -> 432 MB; at 6 GB of input CPU 16316 -> 14867 s, shuffle 23.68 -> 23.76 GB, spill 31.54 -> 0.00 GB, read 134.64 -> 124.66 GB, longest task 82 -> 73 s, peak JVM execution memory of a task 2588 -> 764 MB; with hot keys, at 1 GB of input CPU 3422 -> 2954 s, shuffle 3.82 -> 3.81 GB, spill 5.05 -> 0.00 GB, read 21.57 -> 20.24 GB, longest task 69 -> 51 s, peak JVM execution memory of a task 2134 -> 433 MB.

@@ -18,6 +18,8 @@ INPUT_BYTES_PER_BUCKET, MAX_BUCKETS = 4 * 1024**2, 64
 COPIED_BYTES_PER_TASK = 16 * 1024**2
 # A task that merges rows by hashing holds only their groups, so it can read far more than one that sorts.
 MERGED_BYTES_PER_TASK = 128 * 1024**2
+# A task that writes without sorting keeps so many files open at most, and buffers one row group for each.
+MAX_OPEN_FILES, ROW_GROUP_BYTES = 24, 16 * 1024**2
 _BUCKET = "_bucket"
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -55,6 +57,15 @@ def limit_scans(spark: SparkSession) -> None:
     set_if_unset(spark, "spark.sql.files.openCostInBytes", "128k")
 
 
+def write_unsorted(spark: SparkSession) -> None:
+    """Have tasks keep a file open per folder instead of sorting by folder, unless the session says otherwise.
+
+    This suits a session whose writes have few folders. A task that meets too many still sorts its remaining rows.
+    """
+    set_if_unset(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+    set_if_unset(spark, "parquet.block.size", str(ROW_GROUP_BYTES))
+
+
 def in_long_tasks(rows: DataFrame) -> DataFrame:
     """Undo `limit_scans` for a hash aggregate whose groups recur all through the table.
 

@@ -247,7 +247,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders and return their names."""
         write_id, order = uuid4().hex, [name for name in self.sorted_by if name in rows.columns]
-        filed = rows.withColumn(_PERIOD, self._period()).sortWithinPartitions(_PERIOD, *order)
+        filed = rows.withColumn(_PERIOD, self._period())
+        if order:
+            filed = filed.sortWithinPartitions(_PERIOD, *order)
         filed.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{write_id}", compression=COMPRESSION)
         return Folder(self.spark, f"{self.path}/data").glob(f"{write_id}/{_PERIOD}=*")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from supplyops.curation.feed import SOURCE_ROW, Feed
+from supplyops.operators.layout import write_unsorted
 from supplyops.operators.spines import distinct_days
 from supplyops.schemas import STRING, schema_of
 from supplyops.session import run_together
@@ -70,6 +71,8 @@ class CurationStream:
         self._update_views()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Sorting by month would hold all of a task's wide rows at once. The stream has its own copy of the session.
+        write_unsorted(batch.sparkSession)
         self.apply(self._landing.rows(batch), batch_load_id(self._spark, batch_id))
 
     def _quarantine(self, raw: DataFrame, load_id: str) -> None:

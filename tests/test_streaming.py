@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from supplyops.curation.feed import Feed
 from supplyops.curation.feeds import FEEDS, INVENTORY, PROCUREMENT, SHIPMENTS
@@ -15,6 +16,7 @@ from supplyops.dashboards.inventory import shortage_alerts
 from supplyops.kpis.measures import current_positions
 from supplyops.kpis.tables import KPI_TABLES, PROCUREMENT_KPIS, SUPPLIER_KPIS
 from supplyops.lake import Lake
+from supplyops.operators.layout import MAX_OPEN_FILES
 from supplyops.sources.versioned import VersionedTable
 from supplyops.streaming import views
 from supplyops.streaming.curation import CurationStream
@@ -24,11 +26,12 @@ from supplyops.streaming.landing import Landing
 from supplyops.streaming.monitor import FeedMonitor
 from supplyops.streaming.views import LiveKpis
 from supplyops.warehouse.staging import stage_inventory
-from tests.comparison import assert_same_rows, unstamped
+from tests.comparison import assert_same_rows, plan_of, unstamped
 from tests.odd_tables import odd_tables
 from tests.rows import RUN_DATE, at, count, data_files, frame, order, shipment, values, write_csv, write_table
 
 EARLIER = at("2024-06-20 01:00")
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def land(landing: Landing, *files: list[dict]) -> None:
@@ -130,6 +133,22 @@ def test_a_small_batch_writes_little_however_large_the_tables_are(spark, lake, l
     assert_equals_nightly_run(stream, INVENTORY, stored + batch + huge, lake)
 
 
+@pytest.mark.parametrize("months", [3, MAX_OPEN_FILES + 3])
+def test_a_batch_is_filed_by_month_without_being_sorted_first(spark, lake, landing_of, as_if_large, months):
+    days = [None, "unreadable", *(f"{2022 + month // 12}-{1 + month % 12:02d}-15" for month in range(months))]
+    rows = [count(item_id=item, record_date=day) for item in ("A", "B", "C", "C", None) for day in days]
+    land(landing := landing_of(INVENTORY), rows)
+    stream = curation_stream(landing, lake, RUN_DATE)
+    with patch.object(DataFrameWriter, "partitionBy", autospec=True, side_effect=DataFrameWriter.partitionBy) as filed:
+        stream.catch_up()
+    written = filed.call_args.args[0]._df
+    assert "Sort [_period" not in plan_of(written)
+    assert [int(session.conf.get(OPEN_FILES)) for session in (written.sparkSession, spark)] == [MAX_OPEN_FILES, 0]
+    assert len({Path(name).parent for name in stream.curated().inputFiles()}) == months + 1
+    nightly = INVENTORY.curate(frame(spark, "inventory_raw", rows), RUN_DATE)
+    assert_same_rows(unstamped(stream.curated()), unstamped(nightly))
+
+
 def test_a_running_board_moves_on_with_the_calendar(spark, lake, landing_of):
     *_, board = views_of(INVENTORY, lake, RUN_DATE, continuous=True)
     stream = curation_stream(landing_of(INVENTORY), lake, RUN_DATE, board)
