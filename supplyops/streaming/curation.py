stream_inventory_kpis: copy no raw rows for the views

Symptom: The stream's tasks carried each curated row with its whole raw row, both through the sort by month and into the copy of a batch that the KPI view reads.
Evidence: At 0.4 million stock counts the sort took 89 MB in a task, and the copies made up 15 MB of the 39 MB written. No view reads the raw columns.
Fix: The raw columns are dropped once the winners are known, before the copy is buffered and written. The sort went with the previous change, which both streams share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2794 -> 2115 s, shuffle 1.67 -> 1.70 GB, spill 5.05 -> 0.00 GB, read 11.53 -> 10.70 GB, longest task 74 -> 51 s, peak JVM execution memory of a task 2166 -> 336 MB; at 6 GB of input CPU 10070 -> 9047 s, shuffle 9.79 -> 9.92 GB, spill 32.87 -> 0.00 GB, read 70.64 -> 64.97 GB, longest task 67 -> 57 s, peak JVM execution memory of a task 1817 -> 671 MB; with hot keys, at 1 GB of input CPU 2134 -> 1817 s, shuffle 1.69 -> 1.71 GB, spill 5.05 -> 0.00 GB, read 11.47 -> 10.61 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 2134 -> 336 MB.

@@ -90,8 +90,9 @@ class CurationStream:
                 view.follow(self._curated, last_change)
 
     def _last_change(self, keep: Callable[[DataFrame], DataFrame]) -> Change:
-        """Only views need to know which stored rows a batch competed with."""
+        """Only views need to know which stored rows a batch competed with. None reads the raw row behind a winner."""
         loaded, key_day = self._entries.last_loaded(), self._feed.key_day
         days = None if key_day is None else {None, *distinct_days(loaded.select(f"{SOURCE_ROW}.*"), key_day)}
         before = keep(self._curated.resolve(self._entries.rivals_of_last_load(days)))
-        return Change(before, keep(self._curated.resolve(before.unionByName(loaded))))
+        after = self._curated.resolve(before.unionByName(loaded))
+        return Change(before.drop(SOURCE_ROW), keep(after.drop(SOURCE_ROW)))

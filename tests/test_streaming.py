@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from supplyops.curation.feed import Feed
+from supplyops.curation.feed import SOURCE_ROW, Feed
 from supplyops.curation.feeds import FEEDS, INVENTORY, PROCUREMENT, SHIPMENTS
 from supplyops.dashboards.inventory import shortage_alerts
 from supplyops.kpis.measures import current_positions
-from supplyops.kpis.tables import KPI_TABLES, PROCUREMENT_KPIS, SUPPLIER_KPIS
+from supplyops.kpis.tables import INVENTORY_KPIS, KPI_TABLES, PROCUREMENT_KPIS, SUPPLIER_KPIS
 from supplyops.lake import Lake
 from supplyops.operators.layout import MAX_OPEN_FILES
 from supplyops.sources.versioned import VersionedTable
@@ -149,6 +149,23 @@ def test_a_batch_is_filed_by_month_without_being_sorted_first(spark, lake, landi
     assert_same_rows(unstamped(stream.curated()), unstamped(nightly))
 
 
+def test_a_batch_is_copied_for_the_views_without_its_raw_rows(spark, lake, landing_of, as_if_large):
+    first = [count(landed_at=EARLIER), count(record_date=None, category=None), count(item_id=None)]
+    second = [count(category="Moved"), count(category="Moved"), count(record_date=None, quantity_on_hand=None)]
+    kpis, adjust, copied = live_kpis(INVENTORY_KPIS, lake, RUN_DATE), LiveKpis._adjust, set()
+
+    def inspected(view, change, *arguments):
+        copied.update(spark.read.parquet(*change.after.inputFiles()).columns)
+        return adjust(view, change, *arguments)
+
+    land(landing := landing_of(INVENTORY), first, second)
+    with patch.object(LiveKpis, "_adjust", inspected):
+        curation_stream(landing, lake, RUN_DATE, kpis).catch_up()
+    assert INVENTORY.key in copied and SOURCE_ROW not in copied
+    nightly = INVENTORY.curate(frame(spark, "inventory_raw", first + second), RUN_DATE)
+    assert_same_rows(kpis.read(), INVENTORY_KPIS.compute(nightly, RUN_DATE))
+
+
 def test_a_running_board_moves_on_with_the_calendar(spark, lake, landing_of):
     *_, board = views_of(INVENTORY, lake, RUN_DATE, continuous=True)
     stream = curation_stream(landing_of(INVENTORY), lake, RUN_DATE, board)
